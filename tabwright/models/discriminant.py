@@ -50,7 +50,10 @@ def _solve(
     divisor = np.ones(features.width) if features.divisor is None else np.array(features.divisor)
     scatter = (gram - sums.T @ centred_means)[1:, 1:] / np.outer(divisor, divisor)
     sizes = np.sqrt(np.diag(gram)[1:]) / divisor
-    precision = _pseudo_inverse(scatter, sizes) * (counts.sum() - len(classes))
+    varying = np.flatnonzero(np.diag(scatter) > _RANK_TOLERANCE * sizes**2)
+    among = np.ix_(varying, varying)
+    precision = np.zeros_like(scatter)
+    precision[among] = _pseudo_inverse(scatter[among], sizes[varying]) * (counts.sum() - len(classes))
 
     raw_means = centred_means + np.pad(centre, (0, len(gram) - len(centre)))
     means = features.scale(raw_means.T)[1:].T
@@ -66,7 +69,6 @@ def _pseudo_inverse(scatter: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     Inverting at unit size gives some generalized inverse. Projecting the directions without
     scatter out of it leaves the Moore-Penrose one.
     """
-    sizes = np.where(sizes > 0, sizes, 1.0)
     spreads, axes = np.linalg.eigh(scatter / np.outer(sizes, sizes))
     axes = axes / sizes[:, None]
     varies = spreads > _RANK_TOLERANCE

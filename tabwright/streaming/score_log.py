@@ -3,8 +3,6 @@
 Rows may come late, twice or out of order by any amount, so no job here sets a watermark.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +14,7 @@ from tabwright.operators.joins import pair_on_key
 from tabwright.operators.metrics import confusion_counts, evaluable, with_rates
 from tabwright.operators.sweeps import sweep_bins, sweep_from_bins
 from tabwright.plans.score_log import MODEL, REPORT_ORDER, SCORE_ORDER
-from tabwright.sources.tables import read_table, stream_table
+from tabwright.sources.tables import stream_table
 from tabwright.sources.workspace import Outputs
 from tabwright.streaming.runner import for_each_delivery, publish_totals, store, upsert_stream
 from tabwright.streaming.stored import AppendTable, UpsertTable
@@ -102,22 +100,29 @@ def stream_score_label_join(
 def latest_score_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each model's current prediction per case, applying the score log in two deliveries.
+    """Keep each model's current prediction per case; a late, older score never replaces a newer one.
 
-    Keeps ``predictions``. A delivery is a range of score ids and is known by its last id, so a
-    later call applies only the scores that the log has gained since.
+    Keeps ``predictions``. Newly arrived scores are applied as two deliveries, by range of score id,
+    so that a stop during a long backlog does not lose all of the work.
     """
     outputs = Outputs(spark, "latest_score_upsert", output_dir)
     predictions = (
-        read_table(spark, data_dir, "scored_rows")
+        stream_table(spark, data_dir, "scored_rows")
         .where(is_finite(F.col("score")))
         .select(*MODEL, "case_id", "score_id", "scored_at", "score")
         .withColumn("predicted", threshold_label(F.col("score"), inclusive=True))
     )
     key = (*MODEL, "case_id")
     table = UpsertTable(spark, outputs.path("predictions"), predictions.schema, key, SCORE_ORDER)
-    for last_id, rows in _pending_ranges(predictions, "score_id", table.deliveries(), parts=2):
-        table.apply(rows, last_id)
+
+    def apply_in_halves(rows: DataFrame, number: int) -> None:
+        first, last = rows.agg(F.min("score_id"), F.max("score_id")).first()
+        if first is not None:
+            is_early = F.col("score_id") <= (first + last) // 2
+            table.apply(rows.where(is_early), 2 * number)
+            table.apply(rows.where(~is_early), 2 * number + 1)
+
+    for_each_delivery(predictions, outputs, apply_in_halves)
     return table.read()
 
 
@@ -140,16 +145,3 @@ def _new_pairs(events: DataFrame) -> DataFrame:
         .where(delay.between(0, PAIRING_WINDOW_MICROS))
         .where("score_is_new OR is_new")
     )
-
-
-def _pending_ranges(
-    log: DataFrame, key: str, applied: list[int], parts: int
-) -> Iterable[tuple[int, DataFrame]]:
-    """Cut the rows beyond the last applied id into equal id ranges, each with its last id."""
-    pending = log.where(F.col(key) > max(applied)) if applied else log
-    first, last = pending.agg(F.min(key), F.max(key)).first()
-    if first is None:
-        return []
-    ends = sorted({first + (last - first) * part // parts for part in range(1, parts + 1)})
-    starts = [first, *(end + 1 for end in ends)]
-    return [(end, log.where(F.col(key).between(start, end))) for start, end in zip(starts, ends)]
