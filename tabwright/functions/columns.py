@@ -1,11 +1,13 @@
-"""Column names, array literals and searches in sorted literals."""
+"""Column names, named SQL expressions, array literals and searches in sorted literals."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FAN_OUT = 32
+
 
 def quoted(name: str) -> str:
     """The SQL identifier for a column name, which may hold dots, spaces or backticks."""
@@ -22,28 +24,41 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def named_sql(expressions: Mapping[str, str]) -> list[Column]:
+    """A named column for each SQL expression."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def with_sql(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns given as SQL, which builds wide plans in few calls to the JVM."""
+    wanted = {name: quoted(name) for name in df.columns} | {
+        name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()
+    }
+    return df.selectExpr(*wanted.values())
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array. It reaches the JVM as one string, which Catalyst folds into a literal."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def edges_reached(value: Column, edges: Sequence, element_type: str = "double") -> Column:
-    """How many of the ascending ``edges`` are at most ``value``, by binary search."""
+def edges_below(value: Column, edges: Sequence, element_type: str = "double") -> Column:
+    """How many of the ascending ``edges`` are less than ``value``, by a search 32 edges at a time.
+
+    This avoids a lambda on purpose. Catalyst can overlook a column that a lambda captures, and then
+    copies a condition on it to the other side of a join, where the column does not exist.
+    """
     if not edges:
         return F.lit(0)
-    table = array_literal(edges, element_type)
-    strides = [1 << bit for bit in reversed(range(len(edges).bit_length()))]
-
-    def advance(reached: Column, stride: Column) -> Column:
-        ahead = reached + stride
-        return F.when(F.try_element_at(table, ahead) <= value, ahead).otherwise(reached)
-
-    return F.aggregate(array_literal(strides, "int"), F.lit(0), advance)
+    nearby, passed = array_literal(edges, element_type), F.lit(0)
+    if len(edges) >= _FAN_OUT:
+        passed = _FAN_OUT * edges_below(value, edges[_FAN_OUT - 1 :: _FAN_OUT], element_type)
+        nearby = F.slice(nearby, passed + 1, _FAN_OUT - 1)
+    place = F.call_function("array_position", F.sort_array(F.array_append(nearby, value)), value)
+    return passed + place.cast("int") - 1
 
 
 def indicator_array(code: Column, width: int) -> Column:
     """``width`` zeros with a 1 at position ``code``; all zeros if the code is null."""
-    zero = F.lit(0)
-    before, after = F.array_repeat(zero, code), F.array_repeat(zero, width - 1 - code)
-    hot = F.concat(before, F.array(F.lit(1)), after)
-    return F.coalesce(hot, F.array_repeat(zero, width))
+    ruler = array_literal([0] * width + [1] + [0] * width, "int")
+    return F.slice(ruler, F.coalesce(width + 1 - code, F.lit(1)), width)

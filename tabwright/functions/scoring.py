@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import quoted
 
 
-def linear_score(features: Sequence[str], coefficients: Sequence[float]) -> Column:
-    """``w0 + w1*x1 + ...`` over the named columns, summed left to right in double precision."""
+def linear_score(terms: Sequence[str], coefficients: Sequence[float]) -> Column:
+    """``w0 + w1*x1 + ...`` over SQL terms, summed left to right in double precision."""
     intercept, *weights = (f"double('{float(value)!r}')" for value in coefficients)
-    terms = [f"{weight} * {quoted(name)}" for weight, name in zip(weights, features, strict=True)]
-    return F.expr(" + ".join([intercept, *terms]))
+    products = [f"{weight} * ({term})" for weight, term in zip(weights, terms, strict=True)]
+    return F.expr(" + ".join([intercept, *products]))
 
 
 def sigmoid(margin: Column) -> Column:
@@ -22,7 +22,7 @@ def sigmoid(margin: Column) -> Column:
 
 def logistic_score(features: Sequence[str], coefficients: Sequence[float]) -> Column:
     """The probability of the positive class; ``coefficients`` starts with the intercept."""
-    return sigmoid(linear_score(features, coefficients))
+    return sigmoid(linear_score([quoted(name) for name in features], coefficients))
 
 
 def threshold_label(score: Column, threshold: float = 0.5, *, inclusive: bool) -> Column:

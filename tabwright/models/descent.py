@@ -58,33 +58,28 @@ class Descent:
         return local_table(spark, rows, f"epoch int, squared_error double, {names}")
 
 
+def in_batches(
+    df: DataFrame, numeric: Sequence[str], key: str, batches: int, label: str = "label"
+) -> TrainingSet:
+    """A training set whose subsets are contiguous runs of rows in ``key`` order."""
+    subsets = [F.expr(f"fold = {batch}") for batch in range(batches)]
+    return TrainingSet(kfold_assign(df, key, batches), Features(numeric), subsets, label)
+
+
 def descend(
-    df: DataFrame,
-    numeric: Sequence[str],
-    rate: float,
-    epochs: int,
-    batches: int = 1,
-    key: str | None = None,
-    start: Sequence[float] | None = None,
-    label: str = "label",
+    training: TrainingSet, rate: float, epochs: int, start: Sequence[float] | None = None
 ) -> Descent:
     """Train from ``start``, or from zero, without a penalty or an early stop.
 
-    An epoch visits ``batches`` contiguous runs of rows in ``key`` order. Each adds to the weights
+    An epoch visits the subsets of ``training`` in turn, as batches. Each adds to the weights
     ``rate`` times its mean of ``(label - p) * p * (1 - p) * (1, x)``, where ``p`` is the score.
     """
-    if epochs < 1 or (batches > 1 and key is None):
-        raise ValueError("a descent needs at least one epoch, and a key to cut batches by")
-    features = Features(numeric)
-    subsets = None
-    if batches > 1:
-        df = kfold_assign(df, key, batches)
-        subsets = [F.col("fold") == batch for batch in range(batches)]
+    features, batches = training.features, len(training.subsets)
+    if epochs < 1 or features.coded or features.mean is not None:
+        raise ValueError("a descent takes at least one epoch, on unscaled numeric features")
     weights = np.zeros(features.width + 1) if start is None else np.array(start, dtype=float)
-    with TrainingSet(df, features, subsets, label) as training:
-        steps = np.array(_take_steps(training, weights, rate, epochs * batches))
-    by_epoch = steps.reshape(epochs, batches, -1)
-    return Descent(features, by_epoch[:, :, 0].sum(axis=1), by_epoch[:, -1, 1:])
+    steps = np.reshape(_take_steps(training, weights, rate, epochs * batches), (epochs, batches, -1))
+    return Descent(features, steps[:, :, 0].sum(axis=1), steps[:, -1, 1:])
 
 
 def _take_steps(training: TrainingSet, start: np.ndarray, rate: float, n_steps: int) -> list:

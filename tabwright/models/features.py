@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quoted
 from tabwright.operators.encoding import Vocabulary, code_column
-from tabwright.operators.scaling import column_scales
+from tabwright.operators.scaling import scaler_statistics
+from tabwright.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -19,13 +20,15 @@ class Features:
     """The terms of a model: the constant 1, numeric columns, then one indicator per category code.
 
     Indicators are never materialized as columns; a row carries only its codes. ``mean`` and
-    ``divisor``, one per term after the constant, standardize the terms if they are set.
+    ``divisor``, one per term after the constant, standardize the terms if they are set. If
+    ``matrix`` names an array column, ``numeric`` names its elements rather than columns.
     """
 
     numeric: Sequence[str] = ()
     coded: Sequence[tuple[str, int]] = ()
     mean: Sequence[float] | None = None
     divisor: Sequence[float] | None = None
+    matrix: str | None = None
 
     @classmethod
     def of(cls, numeric: Sequence[str], vocabulary: Vocabulary) -> "Features":
@@ -43,16 +46,39 @@ class Features:
         indicators = [f"{name}={code}" for name, size in self.coded for code in range(size)]
         return ["intercept", *self.numeric, *indicators]
 
+    @property
+    def numbers(self) -> list[str]:
+        """SQL for each numeric term."""
+        if self.matrix:
+            return [f"get({quoted(self.matrix)}, {i})" for i in range(len(self.numeric))]
+        return [quoted(name) for name in self.numeric]
+
+    @property
+    def inputs(self) -> tuple[Column, Column]:
+        """The arrays that :meth:`block` reads: a row's numbers and the terms that its codes set."""
+        numbers = quoted(self.matrix) if self.matrix else f"array({', '.join(self.numbers)})"
+        start, hot = len(self.numeric) + 1, []
+        for name, size in self.coded:
+            hot.append(f"coalesce({quoted(name)} + {start}, {self.width + 1})")
+            start += size
+        return (
+            F.expr(f"cast({numbers} AS array<double>)"),
+            F.expr(f"cast(array({', '.join(hot)}) AS array<int>)"),
+        )
+
     def standardized(self, training_rows: DataFrame) -> "Features":
         """Scale every term by its mean and population deviation (1 if constant) in these rows."""
-        scales = column_scales(training_rows, self.numeric) if self.numeric else []
-        scales = [(mean or 0.0, divisor or 1.0) for mean, divisor in scales]
-        if self.coded:
-            terms = F.expr(f"explode(array(0, {', '.join(self._hot_terms())}))")
-            counts = dict(training_rows.select(terms.alias("term")).groupBy("term").count().collect())
-            for term in range(len(self.numeric) + 1, self.width + 1):
-                share = counts.get(term, 0) / counts.get(0, 1)
-                scales.append((share, (share * (1 - share)) ** 0.5 or 1.0))
+        numbers, hot = self.inputs
+        terms = training_rows.select(F.explode(F.array_prepend(hot, 0)).alias("term"))
+        statistics, counts = side_by_side(
+            training_rows.sparkSession,
+            scaler_statistics(training_rows, numbers, len(self.numeric)).collect,
+            lambda: dict(terms.groupBy("term").count().collect() if self.coded else ()),
+        )
+        scales = [(row.mean or 0.0, row.divisor or 1.0) for row in sorted(statistics)]
+        for term in range(len(self.numeric) + 1, self.width + 1):
+            share = counts.get(term, 0) / counts.get(0, 1)
+            scales.append((share, (share * (1 - share)) ** 0.5 or 1.0))
         return replace(self, mean=[s[0] for s in scales], divisor=[s[1] for s in scales])
 
     def scale(self, sums: np.ndarray) -> np.ndarray:
@@ -71,30 +97,22 @@ class Features:
         slopes = weights[1:] / self.divisor
         return np.concatenate([[weights[0] - slopes @ self.mean], slopes])
 
-    def inputs(self) -> list[str]:
-        """SQL for the columns that :meth:`block` reads."""
-        return [*(f"double({quoted(name)})" for name in self.numeric), *self._hot_terms()]
-
-    def block(self, arrays: Sequence[pa.Array]) -> "Block":
-        """Turn the Arrow columns of :meth:`inputs` into a block. Nulls become NaN."""
-        values = [array.to_numpy(zero_copy_only=False) for array in arrays]
-        n_rows, n_numeric = len(values[0]), len(self.numeric)
-        dense = np.column_stack([np.ones(n_rows), *values[:n_numeric]])
-        hot = np.array(values[n_numeric : n_numeric + len(self.coded)], dtype=np.int32)
-        return Block(dense, hot.reshape(len(self.coded), n_rows).T, self.width + 1)
-
-    def _hot_terms(self) -> list[str]:
-        """Per coded column, the term that the row sets, or one past the last term if none."""
-        start, terms = len(self.numeric) + 1, []
-        for name, size in self.coded:
-            terms.append(f"coalesce({quoted(name)} + {start}, {self.width + 1})")
-            start += size
-        return terms
+    def block(self, numbers: pa.ListArray, hot: pa.ListArray) -> "Block":
+        """Turn the Arrow form of :attr:`inputs` into a block. A null number becomes NaN."""
+        if pc.sum(pc.equal(numbers.value_lengths(), len(self.numeric)), min_count=0).as_py() < len(hot):
+            raise ValueError(f"every row must have {len(self.numeric)} numeric features")
+        dense = np.ones((len(numbers), len(self.numeric) + 1))
+        dense[:, 1:] = numbers.flatten().to_numpy(False).reshape(len(numbers), len(self.numeric))
+        return Block(dense, hot.flatten().to_numpy().reshape(len(hot), len(self.coded)), self.width + 1)
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some rows' raw terms X: ``dense`` holds the constant and the numbers, ``hot`` the indicators."""
+    """Some rows' raw terms X.
+
+    ``dense`` holds the constant and the numbers. ``hot`` holds, per coded column, the term that
+    the row sets, or ``n_terms`` if none. ``member`` tells which training subsets a row is in.
+    """
 
     dense: np.ndarray
     hot: np.ndarray
@@ -105,23 +123,19 @@ class Block:
     def __len__(self) -> int:
         return len(self.dense)
 
-    @classmethod
-    def joined(cls, blocks: Sequence["Block"]) -> "Block":
-        """The labelled rows of several blocks as one."""
-        dense, hot, label = map(np.concatenate, zip(*((b.dense, b.hot, b.label) for b in blocks)))
-        return cls(dense, hot, blocks[0].n_terms, label)
-
-    def rows(self, chosen) -> "Block":
-        """The labelled rows picked by a mask, a slice or an index array."""
-        return Block(self.dense[chosen], self.hot[chosen], self.n_terms, self.label[chosen])
+    def rows(self, chosen: slice | np.ndarray) -> "Block":
+        """The chosen rows with their labels."""
+        label = None if self.label is None else self.label[chosen]
+        return Block(self.dense[chosen], self.hot[chosen], self.n_terms, label)
 
     def training(self, subset: int) -> "Block":
         """The rows that belong to a training subset."""
-        return self.rows(self.member[:, subset])
+        member = self.member[:, subset]
+        return self if member.all() else self.rows(np.flatnonzero(member))
 
     def held_out(self, subset: int) -> "Block":
         """The rows that a training subset leaves out."""
-        return self.rows(~self.member[:, subset])
+        return self.rows(np.flatnonzero(~self.member[:, subset]))
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """``X w``."""
@@ -142,9 +156,10 @@ class Block:
         weighted = self.dense.T * row_weights
         if not self.hot.shape[1]:
             return weighted @ self.dense
-        upper = np.zeros((size, size))
-        for left, right in combinations(self.hot.T, 2):
-            upper += np.bincount(left * size + right, row_weights, size * size).reshape(size, size)
+        left, right = np.triu_indices(self.hot.shape[1], 1)
+        pairs = (self.hot[:, left] * size + self.hot[:, right]).ravel()
+        upper = np.bincount(pairs, row_weights.repeat(len(left)), size * size)
+        upper = upper.astype(float, copy=False).reshape(size, size)
         for terms in self.hot.T:
             upper[:n_dense] += [np.bincount(terms, values, size) for values in weighted]
         gram = (upper + upper.T)[:-1, :-1] + np.diag(self.sums(row_weights))

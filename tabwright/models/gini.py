@@ -9,6 +9,7 @@ searches one that is spread over the cluster, :func:`best_splits_in_memory` one
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -29,28 +30,69 @@ class Histogram(NamedTuple):
     counts: np.ndarray
 
 
+@dataclass(frozen=True)
 class RankedBlock:
-    """A block whose values are numbered in ascending order, ready to be counted at any level."""
+    """Labelled rows with each feature as its place among the ascending distinct ``values``.
 
-    def __init__(self, block: Block):
-        self.block = block
-        self.values = np.unique(block.dense[:, 1:])
-        self.ranks = np.searchsorted(self.values, block.dense[:, 1:])
+    Where values are few, as with pixels, a feature takes one byte.
+    """
 
-    def histogram(self, nodes: Nodes, depth: int, member: np.ndarray | bool = True) -> Histogram:
-        """Count the member rows that lie in the tree's open nodes at this depth."""
-        index = nodes.locate(self.block, depth)
-        rows = np.flatnonzero(nodes.is_open(depth)[index] & member)
+    values: np.ndarray
+    ranks: np.ndarray
+    label: np.ndarray
+    member: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.label)
+
+    @classmethod
+    def of(cls, block: Block) -> "RankedBlock":
+        """Rank the numeric features of a training block."""
+        values = np.unique(block.dense[:, 1:])
+        return cls(values, _places(block.dense[:, 1:], values), block.label, block.member)
+
+    @classmethod
+    def joined(cls, blocks: Sequence["RankedBlock"]) -> "RankedBlock":
+        """The rows of several blocks as one."""
+        values = np.unique(np.concatenate([block.values for block in blocks]))
+        parts = [(_places(b.values, values)[b.ranks], b.label, b.member) for b in blocks]
+        return cls(values, *map(np.concatenate, zip(*parts)))
+
+    def part(self, rows: np.ndarray, subset: int) -> "RankedBlock":
+        """Some rows, as members of one subset only."""
+        values, ranks = self.values, self.ranks[rows]
+        if len(values) > ranks.size:
+            used = np.unique(ranks)
+            values, ranks = values[used], _places(ranks, used)
+        member = self.member[rows] & (np.arange(self.member.shape[1]) == subset)
+        return RankedBlock(values, ranks, self.label[rows], member)
+
+    def open_rows(self, nodes: Nodes, depth: int, subset: int) -> tuple[np.ndarray, np.ndarray]:
+        """The subset's rows in the tree's open nodes at this depth, and the index of each one's node."""
+        index = nodes.locate(self.ranks, depth, self.values)
+        rows = np.flatnonzero(nodes.is_open(depth)[index] & self.member[:, subset])
+        return rows, index[rows]
+
+    def histogram(self, nodes: Nodes, depth: int, subset: int) -> Histogram:
+        """Count the :meth:`open_rows`."""
+        rows, index = self.open_rows(nodes, depth, subset)
+        reached, slot = np.unique(index, return_inverse=True)
         n_features, n_values, n_classes = self.ranks.shape[1], len(self.values), nodes.counts.shape[1]
-        cell = (index[rows, None] * n_features + np.arange(n_features)) * n_values + self.ranks[rows]
-        keys, sizes = np.unique(cell * n_classes + self.block.label[rows, None], return_counts=True)
+        cells = (slot[:, None] * n_features + np.arange(n_features)) * n_values + self.ranks[rows]
+
+        # Number the cells that occur: by marking them if there are few possible ones, else by sorting.
+        n_cells = len(reached) * n_features * n_values
+        if n_cells <= 4 * cells.size:
+            occurs = np.bincount(cells.ravel(), minlength=n_cells) > 0
+            occurring, entry = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[cells]
+        else:
+            occurring, entry = np.unique(cells, return_inverse=True)
+        keys = entry * n_classes + self.label[rows, None]
+        counts = np.bincount(keys.ravel(), minlength=len(occurring) * n_classes)
 
-        cell, label = np.divmod(keys, n_classes)
-        is_new = np.diff(cell, prepend=-1) != 0
-        counts = np.zeros((is_new.sum(), n_classes), np.int64)
-        counts[np.cumsum(is_new) - 1, label] = sizes
-        place, rank = np.divmod(cell[is_new], n_values)
-        return Histogram(nodes.node[place // n_features], place % n_features, self.values[rank], counts)
+        slot, feature, rank = np.unravel_index(occurring, (len(reached) + 1, n_features, n_values))
+        node = nodes.node[reached[slot]]
+        return Histogram(node, feature, self.values[rank], counts.reshape(-1, n_classes))
 
 
 def count_columns(n_classes: int) -> list[str]:
@@ -70,9 +112,9 @@ def best_splits(partial: DataFrame, n_classes: int, edges: Sequence[float]) -> D
     )
     candidates = (
         OrderedRows.of(histogram, "value", ["tree", "node", "feature"], edges=edges)
-        .with_next("above", F.col("value"))
-        .with_running_sums({f"left_{n}": F.col(n) for n in counts})
-        .table.where("above IS NOT NULL")
+        .with_next_key("above")
+        .running_sums({f"left_{n}": n for n in counts})
+        .where("above IS NOT NULL")
     )
     left = [f"left_{n}" for n in counts]
     right = [f"({name}_total - {name})" for name in left]
@@ -102,3 +144,7 @@ def best_splits_in_memory(histogram: Histogram, nodes: Nodes) -> Splits:
     below, above = value[entry], value[entry + 1]
     middle = below / 2 + above / 2
     return Splits(node[entry], feature[entry], np.where(middle < above, middle, below), left[best])
+
+
+def _places(cells: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.searchsorted(values, cells).astype(np.min_scalar_type(len(values)))

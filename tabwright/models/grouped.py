@@ -1,7 +1,6 @@
 """One logistic model per group, for any mix of small and huge groups."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from itertools import batched
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from tabwright.functions.columns import column
 from tabwright.models.features import Block, Features
 from tabwright.models.logistic import LogisticRegression, fit_weights, row_losses
-from tabwright.models.training import Measure, TrainingSet
+from tabwright.models.training import Measure, TrainingSet, labelled_block
 from tabwright.sources.tables import local_table
 
 ROWS_PER_TASK = 200_000
@@ -36,22 +35,21 @@ def fit_per_group(
     ``log_loss`` and ``accuracy``. A group of up to ``rows_per_task`` rows is fitted by one task.
     Larger groups are never shuffled: they are fitted where their rows lie, in shared passes.
     """
-    features = Features([f"x{i}" for i in range(len(numeric))])
+    numbers, hot = Features(numeric).inputs
+    features = Features(numeric, matrix="numbers")
     rows = df.where(column(group).isNotNull()).select(
-        *(column(name).cast("double").alias(x) for name, x in zip(numeric, features.numeric)),
-        column(label).alias("label"),
+        numbers.alias("numbers"),
+        hot.alias("hot"),
+        column(label).cast("int").alias("label"),
         column(group).alias("group"),
     )
     schema = StructType([rows.schema["group"], *StructType.fromDDL(_RESULT)])
     arrow_schema = to_arrow_schema(schema)
 
     def fit_in_task(table: pa.Table) -> pa.Table:
-        block = replace(
-            features.block([values.combine_chunks() for values in table.columns[:-1]]),
-            label=table["label"].to_numpy(),
-            member=np.ones((len(table), 1), bool),
-        )
-        (found,) = _fit(lambda measure: measure(block), [table["group"][0].as_py()], settings, features)
+        *inputs, names = (values.combine_chunks() for values in table.columns)
+        block = labelled_block(features, 2, *inputs, pa.repeat(True, len(table)))
+        (found,) = _fit(lambda measure: measure(block), [names[0].as_py()], settings, features)
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, found))], arrow_schema)
 
     sizes = rows.groupBy("group").count().where(F.col("count") > rows_per_task)

@@ -9,8 +9,9 @@ MLlib's tree is no substitute: it tries sampled thresholds only, and it merges s
 favour the same class, which changes which leaves have a majority.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -19,9 +20,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.models.features import Block
 from tabwright.models.gini import RankedBlock, best_splits, best_splits_in_memory, count_columns
-from tabwright.models.training import Classifier, TrainingSet, pack, unpack, unpacked
+from tabwright.models.training import (
+    PACKED,
+    Classifier,
+    TrainingSet,
+    pack,
+    packed_batch,
+    unpack,
+    unpacked,
+)
 from tabwright.models.tree import Nodes, Splits, TreeModel
 from tabwright.operators.ordered import range_edges
 from tabwright.session import shuffle_width
@@ -53,30 +61,38 @@ class DecisionTree(Classifier):
         cls, candidates: Sequence["DecisionTree"], training: TrainingSet
     ) -> list[list[TreeModel]]:
         """A split never depends on the depth limit, so every candidate is a top of the deepest."""
-        trees = _grow(training, max(candidates, key=lambda candidate: candidate.max_depth))
+        deepest = max(candidates, key=lambda candidate: candidate.max_depth)
+        blocks = training.blocks.mapInArrow(_rank, PACKED).persist()
+        try:
+            trees = _grow(blocks, _roots(training, deepest), deepest)
+        finally:
+            blocks.unpersist()
         return [
             [TreeModel(training.features, nodes, c.max_depth, c.needs_majority) for nodes in trees]
             for c in candidates
         ]
 
 
-def _grow(training: TrainingSet, settings: DecisionTree) -> list[Nodes]:
-    trees = _roots(training, settings)
-    edges = _value_edges(training.blocks, settings.rows_per_task)
-    blocks, finished = training.blocks, []
+def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (packed_batch(pack(RankedBlock.of(block))) for block in unpacked(batches))
+
+
+def _grow(blocks: DataFrame, trees: list[Nodes], settings: DecisionTree) -> list[Nodes]:
+    n_classes, finished = trees[0].counts.shape[1], []
+    edges = _value_edges(blocks, settings.rows_per_task)
     for depth in range(settings.max_depth):
-        sizes = np.concatenate([nodes.counts[nodes.is_open(depth)].sum(axis=1) for nodes in trees])
+        sizes = np.concatenate([nodes.sizes[nodes.is_open(depth)] for nodes in trees])
         if not len(sizes):
             break
         if depth and depth % settings.levels_per_shuffle == 0:
             if sizes.min() <= settings.rows_per_task:
                 small = _regroup(blocks, trees, depth, settings.rows_per_task, large=False)
-                finished.append(_finish(small, len(trees), training.n_classes, settings.max_depth))
+                finished.append(_finish(small, len(trees), n_classes, settings.max_depth))
             if sizes.max() <= settings.rows_per_task:
                 break
             blocks = _regroup(blocks, trees, depth, settings.rows_per_task, large=True)
             blocks = staged(blocks, "tree-rows")
-        splits = best_splits(_histograms(blocks, trees, depth), training.n_classes, edges)
+        splits = best_splits(_histograms(blocks, trees, depth), n_classes, edges)
         found = _by_tree(splits, len(trees))
         trees = [nodes.split(Splits(*arrays)) for nodes, arrays in zip(trees, found)]
     return [nodes.merged(*subtrees) for nodes, *subtrees in zip(trees, *finished)]
@@ -100,8 +116,8 @@ def _value_edges(blocks: DataFrame, values_per_task: int) -> list[float]:
     """Ranges for the split search; none if one task can hold all distinct feature values."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpacked(batches):
-            yield pa.record_batch({"value": np.unique(block.dense)})
+        for block in unpacked(batches, RankedBlock):
+            yield pa.record_batch({"value": block.values})
 
     values = blocks.mapInArrow(distinct, "value double")
     is_few = values.agg(F.approx_count_distinct("value")).first()[0] <= values_per_task
@@ -113,11 +129,9 @@ def _histograms(blocks: DataFrame, trees: list[Nodes], depth: int) -> DataFrame:
     n_classes = trees[0].counts.shape[1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpacked(batches):
-            ranked = RankedBlock(block)
+        for block in unpacked(batches, RankedBlock):
             for tree in np.flatnonzero(block.member.any(axis=0)):
-                histogram = ranked.histogram(trees[tree], depth, block.member[:, tree])
-                yield _node_batch(tree, *histogram, "value")
+                yield _node_batch(tree, *block.histogram(trees[tree], depth, tree), "value")
 
     return blocks.mapInArrow(count, _node_schema(n_classes, "value"))
 
@@ -132,25 +146,21 @@ def _regroup(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
-        for block in unpacked(batches):
+        for block in unpacked(batches, RankedBlock):
             for tree in np.flatnonzero(block.member.any(axis=0)):
-                nodes, rows = trees[tree], block.training(tree)
-                pieces = -(-nodes.counts.sum(axis=1) // rows_per_task)
-                index = nodes.locate(rows, depth)
-                wanted = nodes.is_open(depth) & ((pieces > 1) == large)
-                for i in np.unique(index[wanted[index]]):
-                    yield _block_batch(tree, nodes.node[i], source % pieces[i], rows.rows(index == i))
+                nodes = trees[tree]
+                rows, index = block.open_rows(nodes, depth, tree)
+                for i in np.unique(index):
+                    pieces = math.ceil(nodes.sizes[i] / rows_per_task)
+                    if (pieces > 1) == large:
+                        part = block.part(rows[index == i], tree)
+                        yield _block_batch(tree, nodes.node[i], source % pieces, part)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (
-            entry
-            for batch in batches
-            for entry in zip(batch["tree"].to_pylist(), batch["node"].to_pylist(), batch["packed"])
-        )
-        for (tree, node), entries in groupby(cells, key=lambda entry: entry[:2]):
-            for block in _filled((unpack(entry[2]) for entry in entries), rows_per_task):
-                member = np.tile(np.arange(len(trees)) == tree, (len(block), 1))
-                yield _block_batch(tree, node, 0, replace(block, member=member))
+        for (tree, node), entries in groupby(_entries(batches), key=lambda entry: entry[:2]):
+            parts = (unpack(entry[2], RankedBlock) for entry in entries)
+            for block in _filled(parts, rows_per_task):
+                yield _block_batch(tree, node, 0, block)
 
     schema = "tree long, node long, piece long, packed binary"
     return (
@@ -161,43 +171,46 @@ def _regroup(
     )
 
 
-def _filled(blocks: Iterator[Block], n_rows: int) -> Iterator[Block]:
+def _filled(blocks: Iterator[RankedBlock], n_rows: int) -> Iterator[RankedBlock]:
     """Join small blocks into ones of at least ``n_rows`` rows, but for the last."""
     waiting, size = [], 0
     for block in blocks:
         waiting.append(block)
         size += len(block)
         if size >= n_rows:
-            yield Block.joined(waiting)
+            yield RankedBlock.joined(waiting)
             waiting, size = [], 0
     if waiting:
-        yield Block.joined(waiting)
+        yield RankedBlock.joined(waiting)
 
 
 def _finish(small: DataFrame, n_trees: int, n_classes: int, max_depth: int) -> list[Nodes]:
     """Grow each small node's subtree in the task that holds its rows."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, root, cell in zip(batch["tree"], batch["node"], batch["packed"]):
-                ranked = RankedBlock(unpack(cell))
-                counts = np.bincount(ranked.block.label, minlength=n_classes)
-                nodes = Nodes.leaves([root.as_py()], [counts])
-                for depth in range(nodes.depth[0], max_depth):
-                    if not nodes.is_open(depth).any():
-                        break
-                    nodes = nodes.split(best_splits_in_memory(ranked.histogram(nodes, depth), nodes))
-                arrays = nodes.node, nodes.feature, nodes.threshold, nodes.counts
-                yield _node_batch(tree.as_py(), *arrays, "threshold")
+        for tree, root, cell in _entries(batches):
+            block = unpack(cell, RankedBlock)
+            nodes = Nodes.leaves([root], [np.bincount(block.label, minlength=n_classes)])
+            for depth in range(nodes.depth[0], max_depth):
+                if not nodes.is_open(depth).any():
+                    break
+                nodes = nodes.split(best_splits_in_memory(block.histogram(nodes, depth, tree), nodes))
+            arrays = nodes.node, nodes.feature, nodes.threshold, nodes.counts
+            yield _node_batch(tree, *arrays, "threshold")
 
     grown = small.mapInArrow(grow, _node_schema(n_classes, "threshold"))
     return [Nodes(*arrays) for arrays in _by_tree(grown, n_trees)]
 
 
-def _block_batch(tree: int, node: int, piece: int, block: Block) -> pa.RecordBatch:
+def _block_batch(tree: int, node: int, piece: int, block: RankedBlock) -> pa.RecordBatch:
     return pa.record_batch({"tree": [tree], "node": [node], "piece": [piece], "packed": [pack(block)]})
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.BinaryScalar]]:
+    for batch in batches:
+        yield from zip(batch["tree"].to_pylist(), batch["node"].to_pylist(), batch["packed"])
+
+
 def _node_schema(n_classes: int, number: str) -> str:
     counts = ", ".join(f"{name} long" for name in count_columns(n_classes))
     return f"tree long, node long, feature long, {number} double, {counts}"

@@ -6,7 +6,7 @@ Seeger, 2001). Their weights are fitted on all training rows, by Newton steps on
 corner is smoothed (Chapelle, 2007).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,8 @@ _CANDIDATES_PER_LANDMARK = 8
 _CORNER = 0.3
 _TOLERANCE = 1e-3
 _ROWS_PER_SLICE = 2048
+# Training passes run in single precision. Adding this share keeps their Hessians definite.
+_PRECISION = 1e-5
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,10 @@ class KernelModel(Model):
         """Add the decision value ``margin`` and ``predicted``, which is 1 if it is above 0."""
 
         @F.arrow_udf("double")
-        def margin(*arrays: pa.Array) -> pa.Array:
-            return pa.array(self.margins(self.features.block(arrays)), from_pandas=True)
+        def margin(numbers: pa.Array, hot: pa.Array) -> pa.Array:
+            return pa.array(self.margins(self.features.block(numbers, hot)), from_pandas=True)
 
-        scored = df.withColumn("margin", margin(*map(F.expr, self.features.inputs())))
+        scored = df.withColumn("margin", margin(*self.features.inputs))
         return scored.withColumn("predicted", threshold_label(F.col("margin"), 0.0, inclusive=False))
 
     def hits(self, block: Block) -> np.ndarray:
@@ -50,8 +52,9 @@ class KernelModel(Model):
 
     def margins(self, block: Block) -> np.ndarray:
         """The decision value of each row."""
-        slices = _kernel_terms(_points(self.features, block), self.landmarks, self.gamma)
-        return np.concatenate([terms @ self.weights for _, terms in slices])
+        kernel = _Kernel(self.landmarks, self.gamma)
+        slices = (_points(self.features, rows) for rows in _slices(block))
+        return np.concatenate([kernel.terms(points) @ self.weights for points in slices])
 
 
 @dataclass(frozen=True)
@@ -71,22 +74,24 @@ class RbfSvm(Classifier):
     def _fit(self, training: TrainingSet, subset: int) -> KernelModel:
         features = training.features
         gamma = self.gamma or 1 / features.width
-        landmarks = self._landmarks(training.rows.where(training.subsets[subset]), features, gamma)
-        ridge = np.pad(_kernel(landmarks, landmarks, gamma), (1, 0)) / self.c
+        landmarks = self._landmarks(training, subset, gamma)
+        kernel = _Kernel(landmarks, gamma)
+        ridge = np.pad(kernel.terms(landmarks)[:, 1:], (1, 0)) / self.c
 
         def objective(weights: np.ndarray, corner: float) -> tuple[float, np.ndarray, np.ndarray]:
             def measure(block: Block) -> np.ndarray:
-                rows = block.training(subset)
-                slices = _kernel_terms(_points(features, rows), landmarks, gamma)
-                return sum(_hinge(terms, rows.label[part], weights, corner) for part, terms in slices)
+                return sum(
+                    _hinge(kernel.terms(_points(features, rows), np.float32), rows.label, weights, corner)
+                    for rows in _slices(block.training(subset))
+                )
 
             loss, gradient, hessian = expansion_parts(training.total(measure), len(weights))
+            hessian = hessian + _PRECISION * np.diag(np.diag(hessian) + 1)
             return loss + weights @ ridge @ weights / 2, gradient + ridge @ weights, hessian + ridge
 
         # With a corner of 1, the first step from zero is a least-squares fit. Its Hessian covers
         # all rows, so it also serves to damp later steps, whose Hessians see only the corner.
         _, gradient, all_rows = objective(np.zeros(len(ridge)), 1.0)
-        all_rows += 1e-9 * np.eye(len(ridge))
         weights, damping = -np.linalg.solve(all_rows, gradient) / 2, 0.04
         current = objective(weights, _CORNER)
         for _ in range(MAX_PASSES):
@@ -101,24 +106,28 @@ class RbfSvm(Classifier):
                 damping *= 8
         raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
 
-    def _landmarks(self, rows: DataFrame, features: Features, gamma: float) -> np.ndarray:
+    def _landmarks(self, training: TrainingSet, subset: int, gamma: float) -> np.ndarray:
         """Choose well-spread landmarks by randomly pivoted Cholesky (Chen et al., 2022).
 
         Candidates are drawn by a hash of their values, so the same rows give the same landmarks.
         """
-        inputs = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(features.inputs())))
+        features, rows = training.features, training.rows.where(training.subsets[subset])
+        n_rows = training.total(lambda block: block.member.sum(axis=0))[subset]
+        inputs = rows.select(*features.inputs).toDF("numbers", "hot")
         wanted = _CANDIDATES_PER_LANDMARK * self.n_landmarks
         draw = F.xxhash64(F.lit(self.seed), *inputs.columns) / 2.0**64 + 0.5
-        drawn = inputs.where(draw < 2 * wanted / max(inputs.count(), 1)).distinct()
+        drawn = inputs.where(draw < 2 * wanted / max(n_rows, 1)).distinct()
         table = drawn.orderBy(draw).limit(wanted).toArrow()
-        candidates = _points(features, features.block([c.combine_chunks() for c in table.columns]))
+        candidates = _points(features, features.block(*(c.combine_chunks() for c in table.columns)))
 
+        centred = candidates - candidates[:1]
+        lengths = np.einsum("ij,ij->i", centred, centred)
         random = np.random.default_rng(self.seed)
         factor = np.zeros((self.n_landmarks, len(candidates)))
         unexplained, chosen = np.ones(len(candidates)), []
         while len(chosen) < self.n_landmarks and unexplained.any():
             pick, known = random.choice(len(candidates), p=unexplained / unexplained.sum()), len(chosen)
-            similarity = _kernel(candidates, candidates[[pick]], gamma)[:, 0]
+            similarity = np.exp(gamma * (2 * (centred @ centred[pick]) - lengths - lengths[pick]))
             residual = similarity - factor[:known, pick] @ factor[:known]
             factor[known] = residual / np.sqrt(residual[pick])
             unexplained -= factor[known] ** 2
@@ -131,27 +140,35 @@ def _points(features: Features, block: Block) -> np.ndarray:
     return features.scale(block.matrix().T)[1:].T
 
 
-def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    exponent = points @ (2 * gamma * landmarks.T)
-    exponent -= gamma * np.einsum("ij,ij->i", points, points)[:, None]
-    exponent -= gamma * np.einsum("ij,ij->i", landmarks, landmarks)
-    return np.exp(np.clip(exponent, -100.0, 0.0, out=exponent), out=exponent)
+def _slices(block: Block) -> Iterator[Block]:
+    """The block in pieces whose kernel terms stay in the processor's cache; at least one."""
+    starts = range(0, max(len(block), 1), _ROWS_PER_SLICE)
+    return (block.rows(slice(start, start + _ROWS_PER_SLICE)) for start in starts)
 
 
-def _kernel_terms(
-    points: np.ndarray, landmarks: Sequence, gamma: float
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """The constant and the kernel terms of the points, a cache-sized slice of rows at a time."""
-    for start in range(0, max(len(points), 1), _ROWS_PER_SLICE):
-        part = slice(start, start + _ROWS_PER_SLICE)
-        yield part, np.pad(_kernel(points[part], landmarks, gamma), ((0, 0), (1, 0)), constant_values=1)
+class _Kernel:
+    """The constant term and the landmarks' kernel terms, as one product followed by ``exp``."""
+
+    def __init__(self, landmarks: np.ndarray, gamma: float):
+        self.centre = landmarks.sum(axis=0) / max(len(landmarks), 1)
+        centred = landmarks - self.centre
+        exponents = np.column_stack([2 * centred, -np.ones(len(centred)), -(centred**2).sum(axis=1)])
+        self.exponents = np.pad(gamma * exponents, ((1, 0), (0, 0))).T
+
+    def terms(self, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
+        centred = points - self.centre
+        lifted = np.column_stack([centred, (centred**2).sum(axis=1), np.ones(len(centred))])
+        exponent = lifted.astype(precision) @ self.exponents.astype(precision)
+        # The floor keeps products of terms out of the subnormal range, where arithmetic is slow.
+        return np.exp(np.clip(exponent, -40.0, 0.0, out=exponent), out=exponent)
 
 
 def _hinge(terms: np.ndarray, label: np.ndarray, weights: np.ndarray, corner: float) -> np.ndarray:
     """The hinge loss, replaced by a parabola within ``corner`` of its kink."""
     side = 2.0 * label - 1
-    shortfall = 1 - side * (terms @ weights)
+    shortfall = 1 - side * (terms @ weights.astype(terms.dtype))
     pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
     loss = np.where(shortfall > corner, shortfall, corner * pull**2).sum()
     bending = terms[np.abs(shortfall) <= corner]
-    return expansion(loss, -(side * pull) @ terms, bending.T @ bending / (2 * corner))
+    gradient = (-side * pull).astype(terms.dtype) @ terms
+    return expansion(loss, gradient, bending.T @ bending / (2 * corner))

@@ -74,7 +74,7 @@ def _margin(features: Features, weights: Sequence[float]) -> Column:
     """The weighted sum, with the scaler folded into the weights and each code looking up its own."""
     raw = features.raw_weights(weights).tolist()
     start = len(features.numeric) + 1
-    margin = linear_score(features.numeric, raw[:start])
+    margin = linear_score(features.numbers, raw[:start])
     for name, size in features.coded:
         by_code = array_literal(raw[start : start + size], "double")
         margin += F.coalesce(F.get(by_code, column(name)), F.lit(0.0))

@@ -79,7 +79,8 @@ def fit_weights(
 
 def row_losses(margins: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Each row's natural-log loss."""
-    return np.logaddexp(0.0, margins * (1 - 2 * label))
+    wrongness = margins * (1 - 2 * label)
+    return np.maximum(wrongness, 0) + np.log1p(np.exp(-np.abs(wrongness)))
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:

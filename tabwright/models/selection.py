@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from statistics import fmean, pstdev
 from typing import NamedTuple
@@ -11,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import column
-from tabwright.functions.scoring import logistic_score, threshold_label
 from tabwright.models.features import Block, Features
+from tabwright.models.logistic import probabilities
 from tabwright.models.training import Classifier, Model, TrainingSet
 from tabwright.operators.splits import find_holdouts, kfold_assign
 from tabwright.sources.tables import local_table
 
 _SCORE = "n_train bigint, n_test bigint, accuracy double"
-_SCORERS_PER_PASS = 64
+_SCORERS_PER_PASS = 1000
 
 
 class HeldOutScore(NamedTuple):
@@ -162,20 +162,25 @@ def grid_search(
     return Search(local_table(df.sparkSession, rows, schema), names[best], grid[best][folds])
 
 
-def scorer_accuracies(
-    df: DataFrame, numeric: Sequence[str], scorers: DataFrame, label: str = "label"
-) -> DataFrame:
-    """Add ``n_rows``, ``n_right`` and ``accuracy`` on ``df`` to a table of logistic ``weights``.
+def scorer_accuracies(training: TrainingSet, scorers: DataFrame) -> DataFrame:
+    """Add ``n_rows``, ``n_right`` and ``accuracy`` on all rows to a table of logistic ``weights``.
 
-    Rows are not multiplied by scorers. Each scorer becomes one counter in an aggregate, and one
-    pass serves up to 64 of them.
+    Rows are not multiplied by scorers: each scorer is one counter, and a pass serves a thousand.
     """
-    schema = StructType([*scorers.schema, *StructType.fromDDL("n_rows bigint, n_right bigint")])
     rows = []
     for page in batched(scorers.toLocalIterator(), _SCORERS_PER_PASS):
-        scores = (logistic_score(numeric, scorer.weights) for scorer in page)
-        hits = [F.count_if(threshold_label(s, inclusive=False) == column(label)) for s in scores]
-        n_rows, *n_right = df.agg(F.count("*"), *hits).first()
+        counts = training.total(partial(_count_right, [scorer.weights for scorer in page]))
+        n_rows, *n_right = counts.astype(np.int64).tolist()
         rows += [(*scorer, n_rows, right) for scorer, right in zip(page, n_right)]
-    counted = local_table(df.sparkSession, rows, schema)
+    schema = StructType([*scorers.schema, *StructType.fromDDL("n_rows bigint, n_right bigint")])
+    counted = local_table(scorers.sparkSession, rows, schema)
     return counted.withColumn("accuracy", F.try_divide("n_right", "n_rows"))
+
+
+def _count_right(scorers: Sequence[Sequence[float]], block: Block) -> np.ndarray:
+    """The rows, then each scorer's right ones. Sums run left to right, as in column arithmetic."""
+    terms, counts = np.ascontiguousarray(block.dense.T), [len(block)]
+    for weights in scorers:
+        margins = sum(weight * values for weight, values in zip(weights, terms, strict=True))
+        counts.append(((probabilities(margins) > 0.5) == block.label).sum())
+    return np.array(counts)

@@ -19,7 +19,7 @@ Measure = Callable[[Block], np.ndarray]
 
 # No process ever adds up more partial sums than this; further ones are merged by tasks first.
 MERGE_FAN_IN = 64
-_PACKED = "packed binary"
+PACKED = "packed binary"
 
 
 class TrainingSet:
@@ -45,26 +45,15 @@ class TrainingSet:
         self.n_classes = n_classes
 
     def __enter__(self) -> "TrainingSet":
-        features, n_classes, n_subsets = self.features, self.n_classes, len(self.subsets)
+        features, n_classes = self.features, self.n_classes
 
         def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                label, *member = batch.columns[-1 - n_subsets :]
-                block = replace(
-                    features.block(batch.columns),
-                    label=label.fill_null(-1).to_numpy(),
-                    member=np.column_stack([m.fill_null(False).to_numpy(False) for m in member]),
-                )
-                if not np.isfinite(block.dense).all():
-                    raise ValueError("training features must be finite")
-                if ((block.label < 0) | (block.label >= n_classes)).any():
-                    raise ValueError(f"training labels must be 0 to {n_classes - 1}")
-                yield _binary_batch(pack(block))
-
-        inputs = [*map(F.expr, features.inputs()), column(self.label).cast("int"), *self.subsets]
-        table = self.rows.select(*inputs).toDF(*(f"input_{i}" for i in range(len(inputs))))
-        table = spread(table)
-        self.blocks = table.mapInArrow(pack_batches, _PACKED).persist()
+                yield packed_batch(pack(labelled_block(features, n_classes, *batch.columns)))
+
+        inputs = [*features.inputs, column(self.label).cast("int"), *self.subsets]
+        table = spread(self.rows).select(*inputs).toDF(*(f"input_{i}" for i in range(len(inputs))))
+        self.blocks = table.mapInArrow(pack_batches, PACKED).persist()
         self._partitions = self.blocks.rdd.getNumPartitions()
         return self
 
@@ -80,19 +69,19 @@ class TrainingSet:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(np.frombuffer(cell.as_buffer()) for b in batches for cell in b["packed"])
 
-        partial_sums, count = self.blocks.mapInArrow(measure_blocks, _PACKED), self._partitions
+        partial_sums, count = self.blocks.mapInArrow(measure_blocks, PACKED), self._partitions
         while count > MERGE_FAN_IN:
             count = math.ceil(count / MERGE_FAN_IN)
-            partial_sums = partial_sums.repartition(count).mapInArrow(merge, _PACKED)
+            partial_sums = partial_sums.repartition(count).mapInArrow(merge, PACKED)
         total = np.array(measure(self._empty_block()), dtype=float)
         for row in partial_sums.collect():
             total += np.frombuffer(row.packed).reshape(total.shape)
         return total
 
     def _empty_block(self) -> Block:
-        nothing = [pa.array([], pa.int32())] * (len(self.features.inputs()) + 1)
-        member = np.zeros((0, len(self.subsets)), bool)
-        return replace(self.features.block(nothing), label=np.zeros(0, np.int32), member=member)
+        types = [pa.list_(pa.float64()), pa.list_(pa.int32()), pa.int32()]
+        arrays = [pa.array([], kind) for kind in types + [pa.bool_()] * len(self.subsets)]
+        return labelled_block(self.features, self.n_classes, *arrays)
 
 
 class Model(ABC):
@@ -125,26 +114,48 @@ class Classifier(ABC):
             return self.fit_subsets(training)[0]
 
 
-def pack(block: Block) -> bytes:
-    """A block as one binary cell."""
+def labelled_block(
+    features: Features,
+    n_classes: int,
+    numbers: pa.ListArray,
+    hot: pa.ListArray,
+    label: pa.Array,
+    *member: pa.BooleanArray,
+) -> Block:
+    """A block of checked training rows, with one ``member`` array per subset."""
+    block = replace(
+        features.block(numbers, hot),
+        label=label.fill_null(-1).to_numpy(),
+        member=np.column_stack([flags.fill_null(False).to_numpy(False) for flags in member]),
+    )
+    if not np.isfinite(block.dense).all():
+        raise ValueError("training features must be finite")
+    if ((block.label < 0) | (block.label >= n_classes)).any():
+        raise ValueError(f"training labels must be 0 to {n_classes - 1}")
+    return block
+
+
+def pack(block) -> bytes:
+    """A dataclass of arrays as one binary cell."""
     return pickle.dumps(vars(block), pickle.HIGHEST_PROTOCOL)
 
 
-def unpack(cell: pa.BinaryScalar) -> Block:
-    """The block in a binary cell."""
-    return Block(**pickle.loads(cell.as_buffer()))
+def unpack(cell: pa.BinaryScalar, kind: type = Block):
+    """The dataclass in a binary cell."""
+    return kind(**pickle.loads(cell.as_buffer()))
+
 
+def unpacked(batches: Iterator[pa.RecordBatch], kind: type = Block) -> Iterator:
+    """The blocks in a task's share of a table of binary cells."""
+    return (unpack(cell, kind) for batch in batches for cell in batch["packed"])
 
-def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks in a task's share of :attr:`TrainingSet.blocks`."""
-    return (unpack(cell) for batch in batches for cell in batch["packed"])
+
+def packed_batch(cell: bytes) -> pa.RecordBatch:
+    """A one-row batch of the schema ``PACKED``."""
+    return pa.record_batch({"packed": pa.array([cell], pa.binary())})
 
 
 def _summed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(arrays, None)
     if first is not None:
-        yield _binary_batch(sum(arrays, np.asarray(first, dtype=float)).tobytes())
-
-
-def _binary_batch(cell: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"packed": pa.array([cell], pa.binary())})
+        yield packed_batch(sum(arrays, np.asarray(first, dtype=float)).tobytes())

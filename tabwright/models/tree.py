@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import indicator_array, quoted
+from tabwright.functions.columns import indicator_array
 from tabwright.models.features import Block, Features
 from tabwright.models.training import Model
 
@@ -53,18 +53,30 @@ class Nodes:
         """The index of each split node's left child; the right one follows it."""
         return np.searchsorted(self.node, 2 * self.node)
 
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """Each node's number of rows."""
+        return self.counts.sum(axis=1)
+
+    @cached_property
+    def is_mixed(self) -> np.ndarray:
+        """Which nodes hold more than one class."""
+        return self.counts.max(axis=1) < self.sizes
+
     def is_open(self, depth: int) -> np.ndarray:
-        """Which nodes are leaves at this depth and hold more than one class."""
-        mixed = np.count_nonzero(self.counts, axis=1) > 1
-        return (self.depth == depth) & (self.feature == LEAF) & mixed
-
-    def locate(self, block: Block, max_depth: int) -> np.ndarray:
-        """The index of the node at which each row ends, going no deeper than ``max_depth``."""
-        values, rows = block.dense[:, 1:], np.arange(len(block))
-        index = np.zeros(len(block), np.int64)
+        """Which nodes are mixed leaves at this depth."""
+        return (self.depth == depth) & (self.feature == LEAF) & self.is_mixed
+
+    def locate(self, cells: np.ndarray, max_depth: int, values: np.ndarray | None = None) -> np.ndarray:
+        """The index of the node at which each row ends, going no deeper than ``max_depth``.
+
+        ``cells`` holds the rows' features, or their places in ``values`` if that is given.
+        """
+        rows, index = np.arange(len(cells)), np.zeros(len(cells), np.int64)
         for _ in range(self.depth[0], min(max_depth, self.depth[-1])):
             feature = self.feature[index]
-            child = self.left[index] + ~(values[rows, feature] <= self.threshold[index])
+            tested = cells[rows, feature] if values is None else values[cells[rows, feature]]
+            child = self.left[index] + ~(tested <= self.threshold[index])
             index = np.where(feature == LEAF, index, child)
         return index
 
@@ -119,7 +131,8 @@ class TreeModel(Model):
         )
 
     def hits(self, block: Block) -> np.ndarray:
-        top_class, share = _top(self.nodes.counts[self.nodes.locate(block, self.max_depth)])
+        leaves = self.nodes.locate(block.dense[:, 1:], self.max_depth)
+        top_class, share = _top(self.nodes.counts[leaves])
         indicators = np.eye(self._n_classes, dtype=bool)
         predicted = indicators[top_class] & (share > self._needed_share)[:, None]
         return (predicted == indicators[block.label]).all(axis=1)
@@ -136,7 +149,7 @@ class TreeModel(Model):
             "depth": pa.array(nodes.depth, pa.int32()),
             "feature": pa.array(nodes.feature, pa.int32(), mask=is_leaf),
             "threshold": pa.array(nodes.threshold, mask=is_leaf),
-            "n_rows": nodes.counts.sum(axis=1),
+            "n_rows": nodes.sizes,
             "class_counts": pa.array(nodes.counts.tolist(), pa.list_(pa.int64())),
         }
         return spark.createDataFrame(pa.table(table))
@@ -156,19 +169,19 @@ class TreeModel(Model):
         def branch(index: int) -> str:
             if nodes.feature[index] == LEAF:
                 return f"named_struct('top_class', {top_class[index]}, 'top_share', {share[index]}D)"
-            test = f"{quoted(features.numeric[nodes.feature[index]])} <= {nodes.threshold[index]}D"
+            test = f"{features.numbers[nodes.feature[index]]} <= {nodes.threshold[index]}D"
             return f"if({test}, {branch(nodes.left[index])}, {branch(nodes.left[index] + 1)})"
 
         if len(nodes.node) <= INLINE_NODES:
             return F.expr(branch(0))
 
         @F.arrow_udf("top_class int, top_share double")
-        def walk(*arrays: pa.Array) -> pa.Array:
-            index = nodes.locate(features.block(arrays), max_depth)
+        def walk(numbers: pa.Array, hot: pa.Array) -> pa.Array:
+            index = nodes.locate(features.block(numbers, hot).dense[:, 1:], max_depth)
             fields = [pa.array(top_class[index], pa.int32()), pa.array(share[index])]
             return pa.StructArray.from_arrays(fields, ["top_class", "top_share"])
 
-        return walk(*map(F.expr, features.inputs()))
+        return walk(*features.inputs)
 
 
 def _top(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,16 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_literal, column, columns, quoted
+from tabwright.functions.columns import array_literal, column, columns, named_sql, quoted, with_sql
 from tabwright.functions.exact import WHOLE, fraction_order
 from tabwright.operators.metrics import class_counts, outcomes, with_rates
-from tabwright.operators.ordered import OrderedRows, range_edges
+from tabwright.operators.ordered import ALL_CELLS, CELLS, EARLIER_CELLS, OrderedRows, range_edges
 from tabwright.operators.sweeps import PERCENT_STEPS, sweep_from_bins, thresholds_reached
 from tabwright.operators.table import stack
 from tabwright.sources.workspace import staged
 
 ROC_COLUMNS = ("point", "threshold", "fpr", "tpr")
 
+_CLASS_SUMS = {"tp": "positives", "fp": "negatives"}
+_IS_TOP = "tp + fp = positives + negatives"
+_PRECISION = "tp / (tp + fp)"
 _FPR = "try_divide(fp, fp_total)"
 _TPR = "try_divide(tp, tp_total)"
 _POINTS_PER_STRETCH = 100_000
@@ -61,18 +64,13 @@ class ScoreRanking:
         Point 0 is the origin, one above the highest score. ``drop_intermediate`` omits an inner
         score whose class counts equal those of the next lower one, as it lies on a straight line.
         """
-        ordered, kept = self._ordered(descending=True), F.lit(True)
         if drop_intermediate:
-            step = F.struct("positives", "negatives")
-            ordered = ordered.with_next("_next_step", step)
-            kept = ~step.eqNullSafe(F.col("_next_step"))
-        counted = ordered.with_running_sums(_class_sums()).where(kept | _is_top())
-        points = counted.with_position("point").table.selectExpr(
-            "*", f"struct(point + 1 AS point, score AS threshold, {_FPR} AS fpr, {_TPR} AS tpr) AS own"
-        )
-        origin = "struct(0L AS point, score + 1 AS threshold, 0 * own.fpr AS fpr, 0 * own.tpr AS tpr)"
-        with_origin = F.expr(f"inline(if(point = 0, array({origin}, own), array(own)))")
-        return points.select(*columns(self.by), with_origin)
+            points = self._roc_corners()
+        else:
+            points = self._ordered().running_sums({**_CLASS_SUMS, "point": "1"})
+        own = f"struct(point, score AS threshold, {_FPR} AS fpr, {_TPR} AS tpr)"
+        origin = f"struct(0L AS point, score + 1 AS threshold, 0 * {_FPR} AS fpr, 0 * {_TPR} AS tpr)"
+        return self._unfold(points, f"if({_IS_TOP}, array({origin}, {own}), array({own}))")
 
     def pr_curve(self) -> DataFrame:
         """``point``, ``threshold``, ``precision`` and ``recall`` by ascending threshold.
@@ -80,60 +78,43 @@ class ScoreRanking:
         The curve starts at the lowest positive score, and ends at precision 1 and recall 0 with a
         null threshold. Groups without positives have no curve.
         """
-        below = {"fn": F.col("positives"), "tn": F.col("negatives")}
-        counted = self._ordered(descending=False).with_running_sums(below).where(F.col("fn") > 0)
-        points = counted.with_position("point").table.selectExpr(
-            "*", "fn_total - fn + positives AS tp", "tn_total - tn + negatives AS fp"
+        ordered, amounts = self._ordered(), {**_CLASS_SUMS, "depth": "1"}
+        cells = with_sql(
+            ordered.summaries(amounts, last_positive="max(if(positives > 0, depth, NULL))"),
+            {"full_recall_depth": f"max(depth_before + last_positive) OVER ({ALL_CELLS})"},
         )
-        own = "struct(point, score AS threshold, tp / (tp + fp) AS precision, tp / fn_total AS recall)"
+        points = with_sql(ordered.running_sums(amounts, cells), {"point": "full_recall_depth - depth"})
+        own = f"struct(point, score AS threshold, {_PRECISION} AS precision, {_TPR} AS recall)"
         end = "struct(point + 1 AS point, double(NULL) AS threshold, 1D AS precision, 0D AS recall)"
-        with_end = F.when(_is_top(), F.expr(f"array({own}, {end})")).otherwise(F.expr(f"array({own})"))
-        return points.select(*columns(self.by), F.inline(with_end))
+        return self._unfold(points.where("point >= 0"), f"if({_IS_TOP}, array({own}, {end}), array({own}))")
 
-    def areas(self, threshold: float = 0.5) -> DataFrame:
-        """One row per group; select what is needed and the rest is not computed.
+    def roc_summary(self, threshold: float = 0.5) -> DataFrame:
+        """One row per group, from a single sort of the tallies.
 
         - ``n_rows``, ``n_positive`` and ``n_negative`` count the rows.
         - ``tp``, ``fp``, ``fn``, ``tn``, ``accuracy`` and ``precision`` are taken at ``threshold``.
         - ``roc_auc`` is the share of positive-negative pairs in the right order, ties counting
           half. It is exactly ``half_wins / half_pairs``.
-        - ``average_precision`` is the step sum of precision over recall, and ``pr_area`` is the
-          trapezoid area of the same curve from precision 1 at recall 0.
         """
-        called = f"score >= {float(threshold)!r}D"
-        precision = "tp / (tp + fp)"
+        sums = _roc_sums(threshold)
+        cells = self._ordered().summaries({"tp": "positives"}, **sums)
+        # Pairs from different cells are won by the earlier cell, so cell totals decide them.
+        totals = {name: f"sum({name})" for name in sums}
+        totals["half_wins"] = f"sum(half_wins + cast(n_negative AS {WHOLE}) * 2 * tp_before)"
+        return self._summary(cells.selectExpr("_cell.group.*", "*"), totals)
+
+    def summary(self, threshold: float = 0.5) -> DataFrame:
+        """:meth:`roc_summary` with two areas under the precision-recall curve, at one more pass.
+
+        ``average_precision`` is the step sum of precision over recall. ``pr_area`` is the trapezoid
+        area, starting from precision 1 at recall 0.
+        """
         before = "coalesce(try_divide(tp - positives, tp + fp - positives - negatives), 1)"
-        sums = {
-            "n_positive": "sum(positives)",
-            "n_negative": "sum(negatives)",
-            "tp": f"sum(positives) FILTER (WHERE {called})",
-            "fp": f"sum(negatives) FILTER (WHERE {called})",
-            "half_wins": f"sum(cast(negatives AS {WHOLE}) * (2 * tp - positives))",
-            "steps": f"sum(positives * ({precision}))",
-            "trapezoids": f"sum(positives * ({precision} + {before}) / 2)",
+        areas = {
+            "average_precision": f"try_divide(sum(positives * ({_PRECISION})), sum(positives))",
+            "pr_area": f"try_divide(sum(positives * ({_PRECISION} + {before}) / 2), sum(positives))",
         }
-        half_pairs = f"2 * cast(n_positive AS {WHOLE}) * n_negative"
-        areas = (
-            self._counted()
-            .groupBy(*columns(self.by))
-            .agg(*(F.expr(f"coalesce({total}, 0) AS {name}") for name, total in sums.items()))
-            .selectExpr(
-                *map(quoted, self.by),
-                "n_positive + n_negative AS n_rows",
-                "n_positive",
-                "n_negative",
-                "tp",
-                "fp",
-                "n_positive - tp AS fn",
-                "n_negative - fp AS tn",
-                "half_wins",
-                f"{half_pairs} AS half_pairs",
-                f"try_divide(double(half_wins), double({half_pairs})) AS roc_auc",
-                "try_divide(steps, n_positive) AS average_precision",
-                "try_divide(trapezoids, n_positive) AS pr_area",
-            )
-        )
-        return with_rates(areas, "accuracy", "precision")
+        return self._summary(self._ordered().running_sums(_CLASS_SUMS), _roc_sums(threshold), **areas)
 
     def sweep(self, thresholds: Sequence[float] = PERCENT_STEPS) -> DataFrame:
         """:func:`tabwright.operators.sweeps.threshold_sweep`, taken from the tallies."""
@@ -153,13 +134,14 @@ class ScoreRanking:
         above_top = "if(first.depth - 1 < first.depth, first.depth - 1, double('-inf'))"
         origin = f"struct({above_top} AS depth, 0D AS fpr, 0D AS tpr)"
         corners = (
-            self._counted()
+            self._ordered()
+            .running_sums(_CLASS_SUMS)
             .where("tp_total > 0 AND fp_total > 0")
             .groupBy(*columns(self.by), F.expr(f"floor(({_FPR} + {_TPR}) * {stretches} / 2)"))
             .agg(
                 F.expr(f"min({corner}) AS first"),
                 F.expr(f"max({corner}) AS last"),
-                F.bool_or(_is_top()).alias("has_top"),
+                F.expr(f"bool_or({_IS_TOP}) AS has_top"),
             )
             .select(
                 *columns(self.by),
@@ -172,19 +154,57 @@ class ScoreRanking:
             *columns(self.by), point.alias("point"), F.expr("0 - depth AS threshold"), "fpr", "tpr"
         )
 
-    def _ordered(self, descending: bool) -> OrderedRows:
-        return OrderedRows.of(self.tallies, "score", self.by, descending, self.edges)
+    def _ordered(self) -> OrderedRows:
+        return OrderedRows.of(self.tallies, "score", self.by, descending=True, edges=self.edges)
+
+    def _roc_corners(self) -> DataFrame:
+        """The top score and those after which the ROC curve bends, numbered by ``point`` from 1.
+
+        Whether a cell's last score bends depends on the next cell, so the summaries decide that.
+        """
+        step, ordered = "struct(positives, negatives)", self._ordered()
+        ordered = ordered.with_columns({"bends": f"{step} != lead({step}) OVER ({ordered.inside})"})
+        amounts = {**_CLASS_SUMS, "inner_bends": "int(bends IS TRUE)"}
+        cells = ordered.summaries(
+            amounts,
+            first_step=f"max_by({step}, score)",
+            first_bends="max_by(bends, score)",
+            last_step=f"min_by({step}, score)",
+        )
+        cells = with_sql(cells, {"last_bends": f"NOT last_step <=> lead(first_step) OVER ({CELLS})"})
+        carried = {
+            "edge_bends": f"count_if(last_bends) OVER ({EARLIER_CELLS})",
+            "top_bends": f"first(coalesce(first_bends, last_bends)) OVER ({ALL_CELLS})",
+        }
+        kept_above = "inner_bends - int(bends IS TRUE) + edge_bends + int(NOT top_bends)"
+        points = ordered.running_sums(amounts, with_sql(cells, carried))
+        corners = points.where(f"coalesce(bends, last_bends) OR {_IS_TOP}")
+        return with_sql(corners, {"point": f"if({_IS_TOP}, 1, 1 + {kept_above})"})
+
+    def _summary(self, parts: DataFrame, counts: Mapping[str, str], **areas: str) -> DataFrame:
+        """Aggregate to the groups, and derive the rates from ``counts`` like :func:`_roc_sums`."""
+        aggregates = {name: f"coalesce({total}, 0)" for name, total in counts.items()} | areas
+        half_pairs = f"2 * cast(n_positive AS {WHOLE}) * n_negative"
+        derived = {
+            "n_rows": "n_positive + n_negative",
+            "fn": "n_positive - tp",
+            "tn": "n_negative - fp",
+            "half_pairs": half_pairs,
+            "roc_auc": f"try_divide(double(half_wins), double({half_pairs}))",
+        }
+        groups = parts.groupBy(*columns(self.by)).agg(*named_sql(aggregates))
+        return with_rates(with_sql(groups, derived), "accuracy", "precision")
 
-    def _counted(self) -> DataFrame:
-        """The tallies with ``tp`` and ``fp`` at or above each score, and their group totals."""
-        return self._ordered(descending=True).with_running_sums(_class_sums()).table
+    def _unfold(self, rows: DataFrame, points: str) -> DataFrame:
+        """One output row per struct in the array ``points``, which adds end points in the same pass."""
+        return rows.selectExpr(*map(quoted, self.by), f"inline({points})")
 
 
-def rank_by_auc(areas: DataFrame) -> DataFrame:
-    """Add ``auc_rank`` to those :meth:`ScoreRanking.areas` that have one; equal areas share a rank."""
+def rank_by_auc(summary: DataFrame) -> DataFrame:
+    """Add ``auc_rank`` to the groups of a summary that have an area; equal areas share a rank."""
     exact_area = fraction_order(F.col("half_wins"), F.col("half_pairs"))
     best_first = Window.orderBy(exact_area.desc())
-    return areas.where(F.col("roc_auc").isNotNull()).withColumn("auc_rank", F.rank().over(best_first))
+    return summary.where("roc_auc IS NOT NULL").withColumn("auc_rank", F.rank().over(best_first))
 
 
 def trapezoid_area(
@@ -259,10 +279,13 @@ def overlay_roc(exact: DataFrame, sweep: DataFrame) -> DataFrame:
     return stack({"exact": exact.select(*ROC_COLUMNS), "sweep": swept.select(*ROC_COLUMNS)}, "series")
 
 
-def _class_sums() -> Mapping[str, Column]:
-    return {"tp": F.col("positives"), "fp": F.col("negatives")}
-
-
-def _is_top() -> Column:
-    """True at a group's highest score, where nothing else is at or above it."""
-    return F.expr("tp + fp = positives + negatives")
+def _roc_sums(threshold: float) -> dict[str, str]:
+    """Aggregates over tallies that have the running sum ``tp``."""
+    called = f"score >= double('{float(threshold)!r}')"
+    return {
+        "n_positive": "sum(positives)",
+        "n_negative": "sum(negatives)",
+        "tp": f"sum(if({called}, positives, 0))",
+        "fp": f"sum(if({called}, negatives, 0))",
+        "half_wins": f"sum(cast(negatives AS {WHOLE}) * (2 * tp - positives))",
+    }

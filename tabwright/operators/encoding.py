@@ -102,7 +102,7 @@ class Vocabulary:
             value, code = present(df, name), code_column(name)
             df = self._joined_code(df, name) if self.levels is None else self._inline_code(df, name)
             if reject_unseen:
-                message = F.concat(F.lit(f"{name} has an unseen value: "), value.cast("string"))
+                message = F.concat(F.lit(f"{name} has an unseen value: "), column(name).cast("string"))
                 unseen = F.when(value.isNotNull(), F.raise_error(message))
                 df = df.withColumn(code, F.coalesce(column(code), unseen))
         return df
@@ -148,8 +148,8 @@ class Vocabulary:
     def _code_of(self, df: DataFrame, name: str) -> Column:
         value_type = self.table.schema["value"].dataType[name].dataType.simpleString()
         known = array_literal(self.levels[name], value_type)
-        place = F.call_function("array_position", known, column(name))
-        return (F.nullif(place, F.lit(0)) - 1).cast("int")
+        codes = F.map_from_arrays(known, array_literal(range(self.sizes[name]), "int"))
+        return F.try_element_at(codes, column(name))
 
     def _inline_code(self, df: DataFrame, name: str) -> DataFrame:
         return df.withColumn(code_column(name), self._code_of(df, name))
@@ -202,7 +202,7 @@ def _numbered(values: DataFrame) -> DataFrame:
     # The sort's sampled ranges differ between runs, so its row ids are fixed by writing them.
     ranked = staged(in_order.withColumn("_rank", F.monotonically_increasing_id()), "sorted-values")
     owner = F.coalesce(*(F.when(column(name).isNotNull(), name) for name in names))
-    numbered = OrderedRows.of(ranked, "_rank").with_position("_position").table
+    numbered = OrderedRows.of(ranked, "_rank").numbered("_position")
     return numbered.select(
         F.col("_position").alias("position"),
         owner.alias("column_name"),

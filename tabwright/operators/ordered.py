@@ -10,17 +10,29 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_literal, column, columns, edges_reached
+from tabwright.functions.columns import (
+    array_literal,
+    column,
+    edges_below,
+    named_sql,
+    quoted,
+    with_sql,
+)
 from tabwright.session import shuffle_width
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 1 << 16
 _RANGES_PER_TASK = 4
 _DRAWS_PER_RANGE = 32
-_CELL = "_cell"
+
+# Windows over a group's cell summaries, of which there are at most MAX_RANGES.
+_WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+CELLS = "PARTITION BY _cell.group ORDER BY _cell.range"
+EARLIER_CELLS = f"{CELLS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL_CELLS = f"{CELLS} {_WHOLE_FRAME}"
 
 
 def range_edges(df: DataFrame, name: str) -> list[float]:
@@ -41,12 +53,12 @@ def range_edges(df: DataFrame, name: str) -> list[float]:
 class OrderedRows:
     """Rows ordered by a numeric ``key`` that is unique and not null within each ``by`` group.
 
-    The ``with_*`` methods chain, and share one shuffle of the rows.
+    Methods take SQL expressions by name. Over rows, these may use the window :attr:`inside`. Over
+    cell summaries they may use ``CELLS``, ``EARLIER_CELLS`` and ``ALL_CELLS``.
     """
 
     cells: DataFrame
     key: str
-    by: tuple[str, ...]
     descending: bool
     is_cut: bool
 
@@ -64,88 +76,81 @@ class OrderedRows:
         Empty edges leave each group in one cell, which suits groups that are known to be small.
         """
         edges = range_edges(df, key) if edges is None else edges
-        place = edges_reached(column(key).cast("double"), edges)
-        cell = F.struct((-place if descending else place).alias("_range"), *columns(by))
-        return cls(df.withColumn(_CELL, cell), key, tuple(by), descending, bool(edges))
+        place = edges_below(column(key).cast("double"), edges)
+        group = F.expr(f"struct({', '.join(map(quoted, by))}) AS group")
+        cell = F.struct((-place if descending else place).alias("range"), group)
+        return cls(df.withColumn("_cell", cell), key, descending, bool(edges))
 
     @property
-    def table(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.cells.drop(_CELL)
-
-    def where(self, condition: Column) -> "OrderedRows":
-        """Keep some rows, in the same order."""
-        return replace(self, cells=self.cells.where(condition))
-
-    def with_running_sums(self, amounts: Mapping[str, Column]) -> "OrderedRows":
-        """Add each amount's sum up to and including the row, and its group sum as ``<name>_total``."""
-        so_far = self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.sum(amount) for name, amount in amounts.items()}
-        rows = self.cells.withColumns({name: total.over(so_far) for name, total in sums.items()})
-        if not self.is_cut:
-            group = Window.partitionBy(_CELL)
-            totals = {f"{name}_total": total.over(group) for name, total in sums.items()}
-            return replace(self, cells=rows.withColumns(totals))
-
-        earlier = self._across().rowsBetween(Window.unboundedPreceding, -1)
-        group = self._across().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = (
-            self.cells.groupBy(_CELL)
-            .agg(*(total.alias(name) for name, total in sums.items()))
-            .select(
-                _CELL,
-                *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums),
-                *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
-            )
-        )
-        shifted = {name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in sums}
-        rows = rows.join(carried, _CELL).withColumns(shifted)
-        return replace(self, cells=rows.drop(*(f"_before_{name}" for name in sums)))
-
-    def with_position(self, name: str) -> "OrderedRows":
-        """Add each row's place in its group, from 0."""
-        counted = self.with_running_sums({name: F.lit(1)}).cells
-        return replace(self, cells=counted.withColumn(name, F.col(name) - 1).drop(f"{name}_total"))
-
-    def with_next(self, name: str, value: Column) -> "OrderedRows":
-        """Add the following row's ``value``, which must not be null; null in a group's last row."""
-        rows = self.cells.withColumn(name, F.lead(value).over(self._inside()))
-        if not self.is_cut:
-            return replace(self, cells=rows)
-
-        opening = (F.max_by if self.descending else F.min_by)(value, column(self.key))
-        carried = (
-            self.cells.groupBy(_CELL)
-            .agg(opening.alias("_opening"))
-            .select(_CELL, F.lead("_opening").over(self._across()).alias("_beyond"))
-        )
-        rows = rows.join(carried, _CELL).withColumn(name, F.coalesce(name, "_beyond"))
+    def inside(self) -> str:
+        """The window over a cell's rows in order."""
+        return f"PARTITION BY _cell ORDER BY {quoted(self.key)} {'DESC' if self.descending else 'ASC'}"
+
+    def with_columns(self, expressions: Mapping[str, str]) -> "OrderedRows":
+        """Add columns that need no more than the row's own cell."""
+        return replace(self, cells=with_sql(self.cells, expressions))
+
+    def with_next_key(self, name: str) -> "OrderedRows":
+        """Add the following row's key; null in a group's last row."""
+        key = quoted(self.key)
+        rows = with_sql(self.cells, {name: f"lead({key}) OVER ({self.inside})"})
+        if self.is_cut:
+            opening = f"{'max' if self.descending else 'min'}({key})"
+            beyond = _per_cell(self.cells, {"_beyond": f"lead({opening}) OVER ({CELLS})"})
+            rows = with_sql(rows.join(beyond, "_cell"), {name: f"coalesce({name}, _beyond)"})
         return replace(self, cells=rows.drop("_beyond"))
 
-    def _inside(self) -> WindowSpec:
-        key = column(self.key)
-        return Window.partitionBy(_CELL).orderBy(key.desc() if self.descending else key)
+    def summaries(self, amounts: Mapping[str, str], **extra: str) -> DataFrame:
+        """One row per cell, which holds its group in the struct ``_cell.group``.
+
+        Each amount is summed over the cell as ``<name>_cell``, over the earlier cells as
+        ``<name>_before`` and over the group as ``<name>_total``. The ``extra`` aggregates see each
+        amount's running sum within the cell, under the amount's name.
+        """
+        sums = {f"{name}_cell": f"sum({amount})" for name, amount in amounts.items()}
+        carried = {}
+        for name in amounts:
+            carried[f"{name}_before"] = f"coalesce(sum({name}_cell) OVER ({EARLIER_CELLS}), 0)"
+            carried[f"{name}_total"] = f"sum({name}_cell) OVER ({ALL_CELLS})"
+        return with_sql(_per_cell(self._summed_inside(amounts), {**sums, **extra}), carried)
+
+    def running_sums(self, amounts: Mapping[str, str], summaries: DataFrame | None = None) -> DataFrame:
+        """Add each amount's sum up to and including the row, and its group sum as ``<name>_total``.
 
-    def _across(self) -> WindowSpec:
-        """A window over a group's cell summaries, of which there are at most ``MAX_RANGES``."""
-        cell = F.col(_CELL)
-        return Window.partitionBy(cell.withField("_range", F.lit(0))).orderBy(cell["_range"])
+        Pass extended :meth:`summaries` of the same amounts to give each row their columns too.
+        """
+        rows = self._summed_inside(amounts)
+        if summaries is None and not self.is_cut:
+            whole_cell = f"{self.inside} {_WHOLE_FRAME}"
+            totals = {f"{n}_total": f"sum({amount}) OVER ({whole_cell})" for n, amount in amounts.items()}
+            return with_sql(rows, totals).drop("_cell")
+        rows = rows.join(self.summaries(amounts) if summaries is None else summaries, "_cell")
+        helpers = [f"{name}_{part}" for name in amounts for part in ("cell", "before")]
+        return with_sql(rows, {n: f"{n} + {n}_before" for n in amounts}).drop("_cell", *helpers)
+
+    def numbered(self, name: str) -> DataFrame:
+        """Add each row's place in its group, from 0."""
+        return with_sql(self.running_sums({name: "1"}), {name: f"{name} - 1"}).drop(f"{name}_total")
+
+    def _summed_inside(self, amounts: Mapping[str, str]) -> DataFrame:
+        so_far = f"{self.inside} ROWS UNBOUNDED PRECEDING"
+        return with_sql(self.cells, {n: f"sum({amount}) OVER ({so_far})" for n, amount in amounts.items()})
 
 
 def cut_keys(df: DataFrame, key: str, parts: int) -> list:
-    """The first keys of parts 1, 2, ... when the rows are cut, in key order, into equal parts.
+    """The last key of each part but the last, when the rows are cut in key order into equal parts.
 
     The first ``n mod parts`` parts get one more row, and empty parts have no key. Only the ranges
     that hold a cut are sorted.
     """
     edges = range_edges(df, key)
-    place = edges_reached(column(key).cast("double"), edges)
+    place = edges_below(column(key).cast("double"), edges)
     keys = df.select(column(key).alias("key"), place.alias("range"))
     sizes = dict(keys.groupBy("range").count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(len(edges) + 1)), initial=0))
 
     size, extra = divmod(starts[-1], parts)
-    cuts = [part * size + min(part, extra) for part in range(1, parts)]
+    cuts = [part * size + min(part, extra) - 1 for part in range(1, parts)]
     cut_ranges = [i for i in sizes if any(starts[i] <= cut < starts[i + 1] for cut in cuts)]
     inside = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     position = F.get(array_literal(starts, "bigint"), "range") + inside
@@ -155,3 +160,7 @@ def cut_keys(df: DataFrame, key: str, parts: int) -> list:
         .where(F.col("position").isin(cuts))
     )
     return sorted(row.key for row in found.collect())
+
+
+def _per_cell(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy("_cell").agg(*named_sql(aggregates))

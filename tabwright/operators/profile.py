@@ -68,7 +68,7 @@ def distinct_values(df: DataFrame, name: str, key: str) -> DataFrame:
     first_key = f"first_{key}"
     values = df.groupBy(present(df, name).alias(name)).agg(F.min(column(key)).alias(first_key))
     ordered = OrderedRows.of(values, first_key, edges=range_edges(df, key))
-    return ordered.with_position("position").table.select("position", column(name), first_key)
+    return ordered.numbered("position").select("position", column(name), first_key)
 
 
 def category_counts(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:

@@ -37,17 +37,12 @@ def scaler_statistics(df: DataFrame, values: Column, width: int) -> DataFrame:
     )
 
 
-def column_scales(df: DataFrame, names: Sequence[str]) -> list[tuple[float | None, float | None]]:
-    """The mean and the divisor of each named column."""
-    values = F.array(*columns(names)).cast("array<double>")
-    statistics = sorted(scaler_statistics(df, values, len(names)).collect())
-    return [(row.mean, row.divisor) for row in statistics]
-
-
 def standard_scale(df: DataFrame, names: Sequence[str], fit_on: DataFrame) -> DataFrame:
     """Standardize columns in place by the statistics of ``fit_on``. Non-finite values give null."""
-    scaled = {
-        name: F.when(is_finite(column(name)), (column(name) - mean) / divisor).cast("double")
-        for name, (mean, divisor) in zip(names, column_scales(fit_on, names))
-    }
+    values = F.array(*columns(names)).cast("array<double>")
+    scaled = {}
+    for row in scaler_statistics(fit_on, values, len(names)).collect():
+        name = names[row.position]
+        value = column(name).cast("double")
+        scaled[name] = F.when(is_finite(value), (value - row.mean) / row.divisor)
     return df.withColumns(scaled)

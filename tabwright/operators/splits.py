@@ -7,14 +7,20 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, edges_reached, quoted
+from tabwright.functions.columns import column, edges_below, quoted
 from tabwright.operators.ordered import cut_keys
+from tabwright.sources.tables import spread
 
-_DIGITS_PER_PASS = 3
+# No pass of the search for a cut-off returns many more counts per seed than this.
+COUNTS_PER_PASS = 1 << 14
+# How far from its expected place the first pass looks for the cut-off.
+STANDARD_ERRORS = 5.0
 _DIGEST_LENGTH = 32
 
 
@@ -25,51 +31,81 @@ class Holdout:
     key: str
     seed: int
     last_prefix: str
+    n_train: int
+    n_test: int
 
     @property
     def is_test(self) -> Column:
         """True for the test rows."""
-        prefix = f"left({_digest(self.key, self.seed)}, {len(self.last_prefix)})"
-        return F.expr(f"{prefix} <= '{self.last_prefix}'")
+        return _digest_up_to(self.key, self.seed, self.last_prefix)
+
+    def train(self, df: DataFrame) -> DataFrame:
+        """The training rows."""
+        return df.where(~self.is_test)
+
+    def test(self, df: DataFrame) -> DataFrame:
+        """The test rows."""
+        return df.where(self.is_test)
+
+
+class _Band(NamedTuple):
+    """The digests from prefix ``low`` to prefix ``high``, and about how many rows have one."""
+
+    low: str
+    high: str
+    n_rows: float
+
+    @property
+    def digits(self) -> int:
+        """The prefix length that tells the band's rows apart as far as one pass may."""
+        if self.n_rows <= COUNTS_PER_PASS:
+            return _DIGEST_LENGTH
+        prefixes = int(self.high, 16) - int(self.low, 16) + 1
+        return len(self.low) + math.floor(math.log(COUNTS_PER_PASS / prefixes, 16))
 
 
 def find_holdouts(df: DataFrame, key: str, test_size: float, seeds: Iterable[int]) -> list[Holdout]:
     """For each seed, the split that holds out exactly ``ceil(test_size * n)`` rows.
 
-    The cut-off is found by radix selection. A pass counts rows by the next three hex digits of
-    their digest, for all seeds at once, and narrows the search to the prefix that holds the cut.
+    Digests are uniform, so the cut-off lies in a narrow band around ``test_size``. One pass, for
+    all seeds, counts the rows below the band and per digest prefix within it. That settles the cut
+    for millions of rows. Beyond, a further pass searches the one prefix that holds it.
     """
-    share = _test_share(test_size)
-    prefixes = {seed: "" for seed in seeds}
-    lacking: dict[int, int] = {}
-    searching = list(prefixes)
-    while searching:
-        counts = _count_by_longer_prefix(df, key, {seed: prefixes[seed] for seed in searching})
-        searching = []
-        for seed, cells in counts.items():
-            wanted = lacking.get(seed) or math.ceil(share * sum(cells.values()))
-            for prefix, n_rows in sorted(cells.items()):
-                if wanted <= n_rows:
-                    break
-                wanted -= n_rows
-            prefixes[seed], lacking[seed] = prefix, wanted
-            if wanted < n_rows:
-                if len(prefix) == _DIGEST_LENGTH:
-                    raise ValueError(f"cannot split to an exact size: {key} is not unique")
-                searching.append(seed)
-    return [Holdout(key, seed, prefix) for seed, prefix in prefixes.items()]
+    share, n_rows = _test_share(test_size), df.count()
+    n_test = math.ceil(share * n_rows)
+    reach = (STANDARD_ERRORS * math.sqrt(n_rows * share * (1 - share)) + 1) / max(n_rows, 1)
+    first_band = _Band(_prefix_at(share - reach), _prefix_at(share + reach), 2 * reach * n_rows)
+    cuts = dict.fromkeys(seeds, "")
+    bands = dict.fromkeys(cuts, first_band) if n_rows else {}
+    while bands:
+        counted, bands = _count_by_prefix(df, key, bands), {}
+        for seed, counts in counted.items():
+            running = zip(sorted(counts), accumulate(counts[prefix] for prefix in sorted(counts)))
+            prefix, so_far = next((entry for entry in running if entry[1] >= n_test), ("", 0))
+            if not prefix:
+                bands[seed] = _Band("0", "f", n_rows)
+            elif so_far == n_test:
+                cuts[seed] = prefix
+            elif len(prefix) < _DIGEST_LENGTH:
+                bands[seed] = _Band(prefix, prefix, counts[prefix])
+            else:
+                raise ValueError(f"cannot split to an exact size: {key} is not unique")
+    return [Holdout(key, seed, cut, n_rows - n_test, n_test) for seed, cut in cuts.items()]
+
+
+def find_holdout(df: DataFrame, key: str, test_size: float, seed: int = 0) -> Holdout:
+    """:func:`find_holdouts` for one seed."""
+    return find_holdouts(df, key, test_size, [seed])[0]
 
 
 def train_test_split(df: DataFrame, key: str, test_size: float, seed: int = 0) -> DataFrame:
     """Add ``is_test``, true for exactly ``ceil(test_size * n)`` rows drawn without stratification."""
-    (holdout,) = find_holdouts(df, key, test_size, [seed])
-    return df.withColumn("is_test", holdout.is_test)
+    return df.withColumn("is_test", find_holdout(df, key, test_size, seed).is_test)
 
 
 def stable_split(df: DataFrame, key: str, test_size: float, seed: int = 0) -> DataFrame:
     """Add ``is_test`` for about ``test_size`` of the rows. No row changes side as the table grows."""
-    last_prefix = f"{math.floor(_test_share(test_size) * 16**12):012x}"
-    return df.withColumn("is_test", Holdout(key, seed, last_prefix).is_test)
+    return df.withColumn("is_test", _digest_up_to(key, seed, _prefix_at(_test_share(test_size))))
 
 
 def split_balance(df: DataFrame, holdouts: Sequence[Holdout], label: str = "label") -> DataFrame:
@@ -94,7 +130,7 @@ def kfold_assign(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
     if folds < 1:
         raise ValueError(f"folds must be positive, not {folds}")
     key_type = df.schema[key].dataType.simpleString()
-    return df.withColumn("fold", edges_reached(column(key), cut_keys(df, key, folds), key_type))
+    return df.withColumn("fold", edges_below(column(key), cut_keys(df, key, folds), key_type))
 
 
 def _test_share(test_size: float) -> Fraction:
@@ -105,25 +141,35 @@ def _test_share(test_size: float) -> Fraction:
 
 
 def _digest(key: str, seed: int) -> str:
-    return f"md5('{seed:d}:' || {quoted(key)})"
+    return f"md5(concat_ws(':', '{seed:d}', {quoted(key)}))"
+
+
+def _digest_up_to(key: str, seed: int, last_prefix: str) -> Column:
+    # 'g' sorts after every hex digit, so this takes in all digests that start with the prefix.
+    return F.expr(f"{_digest(key, seed)} < '{last_prefix}g'")
+
+
+def _prefix_at(share: Fraction | float) -> str:
+    """The prefix below which this share of all possible digests lies."""
+    return f"{min(max(math.floor(share * 16**12), 0), 16**12 - 1):012x}"
 
 
-def _count_by_longer_prefix(
-    df: DataFrame, key: str, prefixes: dict[int, str]
-) -> dict[int, dict[str, int]]:
-    """Per seed, the number of rows under each of the at most 4096 extensions of its prefix."""
-    cells = ", ".join(
-        f"""named_struct('seed', {seed}, 'known', '{prefix}',
-            'prefix', left({_digest(key, seed)}, {len(prefix) + _DIGITS_PER_PASS}))"""
-        for seed, prefix in prefixes.items()
+def _count_by_prefix(df: DataFrame, key: str, bands: dict[int, _Band]) -> dict[int, dict[str, int]]:
+    """Per seed, the rows under each prefix in its band, and those below the band under ``""``."""
+    digests = ", ".join(
+        f"""named_struct('seed', {seed}, 'digest', {_digest(key, seed)},
+            'low', '{band.low}', 'high', '{band.high}g', 'digits', {band.digits})"""
+        for seed, band in bands.items()
     )
+    keys = df.select(column(key))
     counted = (
-        df.selectExpr(f"inline(array({cells}))")
-        .where("startswith(prefix, known)")
-        .groupBy("seed", "prefix")
+        (spread(keys) if len(bands) > 1 else keys)
+        .selectExpr(f"inline(array({digests}))")
+        .where("digest < high")
+        .groupBy("seed", F.expr("if(digest < low, '', left(digest, digits)) AS prefix"))
         .count()
     )
-    counts: dict[int, dict[str, int]] = {}
+    counts = {seed: {} for seed in bands}
     for seed, prefix, n_rows in zip(*counted.toArrow().to_pydict().values()):
-        counts.setdefault(seed, {})[prefix] = n_rows
+        counts[seed][prefix] = n_rows
     return counts

@@ -1,11 +1,12 @@
 """Threshold sweeps. One pass bins the rows by how many thresholds they reach, whatever their number."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_literal, columns, edges_reached
+from tabwright.functions.columns import array_literal, columns, edges_below
 from tabwright.functions.exact import whole
 from tabwright.operators.metrics import class_counts, outcomes, with_rates
 
@@ -101,7 +102,7 @@ def thresholds_reached(score: Column, thresholds: Sequence[float]) -> Column:
     if list(thresholds) != sorted(set(thresholds)):
         raise ValueError("thresholds must ascend")
     if tuple(thresholds) != PERCENT_STEPS:
-        return edges_reached(score, thresholds)
+        return edges_below(score, [math.nextafter(t, -math.inf) for t in thresholds])
     # floor(score * 100) would misplace 0.29, so the nearest step is checked against its threshold.
     inside = F.least(F.greatest(score, F.lit(0.0)), F.lit(PERCENT_STEPS[-1]))
     nearest = F.rint(inside * 100)

@@ -11,7 +11,7 @@ from tabwright.models.pipeline import FittedPipeline
 from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.encoding import Vocabulary, code_column, with_class_label
 from tabwright.operators.profile import cleaning_report, distinct_values
-from tabwright.operators.splits import train_test_split
+from tabwright.operators.splits import find_holdout, train_test_split
 from tabwright.operators.table import (
     drop_columns,
     drop_missing,
@@ -122,23 +122,24 @@ def athlete_sex_classifier(
     """
     outputs = Outputs(spark, "athlete_sex_classifier", output_dir)
     records = load_delivery(spark, data_dir, "athletes_csv", outputs).records
-    profile = outputs.write("profile", _cleaning_report(records.drop("line_id", "file_name")))
-    counts = {row.column_name: row for row in profile.collect()}
-
-    split = train_test_split(_usable(records, NUMERIC), "line_id", TEST_SIZE)
-    training_rows = split.where("NOT is_test")
-    model = LogisticRegression().fit(training_rows, Features(NUMERIC))
-    ranking = ScoreRanking.of(model.transform(split.where("is_test")), stage=True)
-    outputs.write("roc_curve", ranking.roc_curve())
+    athletes = _usable(records, NUMERIC)
+    holdout = find_holdout(athletes, "line_id", TEST_SIZE)
+    model = LogisticRegression().fit(holdout.train(athletes), Features(NUMERIC))
+    ranking = ScoreRanking.of(model.transform(holdout.test(athletes)), stage=True)
+    written = outputs.write_all(
+        profile=_cleaning_report(records.drop("line_id", "file_name")),
+        roc_curve=ranking.roc_curve(),
+    )
 
+    counts = {row.column_name: row for row in written["profile"].collect()}
     n_records = counts["height"].rows_before
     figures = {
         "n_records": n_records,
         **{f"missing_{c}": n_records - counts[c].present_before for c in (*MEASUREMENTS, "sport")},
         "n_measured": counts["height"].rows_after,
-        "n_train": training_rows.count(),
+        "n_train": holdout.n_train,
     }
-    return ranking.areas().select(
+    return ranking.roc_summary().select(
         *(F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()),
         F.col("n_rows").alias("n_test"),
         "roc_auc",

@@ -12,14 +12,14 @@ from tabwright.models.pipeline import FittedPipeline
 from tabwright.models.selection import cross_val_score, grid_search
 from tabwright.operators.encoding import Vocabulary
 from tabwright.operators.scaling import scaler_statistics
-from tabwright.operators.splits import kfold_assign, train_test_split
-from tabwright.operators.table import matrix_to_table, stack, tail
+from tabwright.operators.splits import find_holdout, kfold_assign, train_test_split
+from tabwright.operators.table import stack, tail
 from tabwright.sources.tables import read_table
 from tabwright.sources.workspace import Outputs
 
 N_DIGITS = 10
 PIXELS = tuple(f"pixel_{position}" for position in range(64))
-FEATURES = Features(PIXELS)
+FEATURES = Features(PIXELS, matrix="pixels")
 TEST_SIZE = 0.3
 TREE = DecisionTree(max_depth=5)
 SEARCHED_DEPTHS = range(1, 20)
@@ -57,12 +57,10 @@ def digit_train_test_tables(
     Delivers ``train`` and ``test``, each with ``row_id``, ``pixels`` and ten ``indicators``.
     """
     outputs = Outputs(spark, "digit_train_test_tables", output_dir)
-    split = train_test_split(_usable(spark, data_dir), "row_id", TEST_SIZE)
-    images = split.withColumn("indicators", indicator_array(F.col("target"), N_DIGITS))
-    written = {
-        side: outputs.write(side, images.where(chosen).select("row_id", "pixels", "indicators"))
-        for side, chosen in {"train": "NOT is_test", "test": "is_test"}.items()
-    }
+    indicators = indicator_array(F.col("target"), N_DIGITS).alias("indicators")
+    images = _usable(spark, data_dir).select("row_id", "pixels", indicators)
+    holdout = find_holdout(images, "row_id", TEST_SIZE)
+    written = outputs.write_all(train=holdout.train(images), test=holdout.test(images))
     return (
         stack(written, "side")
         .groupBy("side", F.expr("int(array_position(indicators, 1)) - 1 AS digit"))
@@ -75,13 +73,13 @@ def digit_train_test_tables(
 
 def digit_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a depth-5 tree on all usable images and list its nodes."""
-    tree = TREE.fit(_pixel_table(spark, data_dir), FEATURES, "target", N_DIGITS)
+    tree = TREE.fit(_usable(spark, data_dir), FEATURES, "target", N_DIGITS)
     return tree.node_table(spark).withColumnRenamed("feature", "pixel")
 
 
 def digit_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict ten indicators for the held-out 30% with a depth-5 tree, and mark where all match."""
-    split = train_test_split(_pixel_table(spark, data_dir), "row_id", TEST_SIZE)
+    split = train_test_split(_usable(spark, data_dir), "row_id", TEST_SIZE)
     tree = TREE.fit(split.where("NOT is_test"), FEATURES, "target", N_DIGITS)
     all_match = F.col("indicators") == indicator_array(F.col("target"), N_DIGITS)
     return tree.transform(split.where("is_test")).select(
@@ -91,13 +89,13 @@ def digit_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digit_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a depth-5 tree on five folds; an image is right only if all ten indicators are."""
-    images = _pixel_table(spark, data_dir)
+    images = _usable(spark, data_dir)
     return cross_val_score(images, TREE, FEATURES, "row_id", label="target", n_classes=N_DIGITS)
 
 
 def digit_lda_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a ten-class linear discriminant on the same five folds, as a rival to the tree."""
-    images, lda = _pixel_table(spark, data_dir), LinearDiscriminant()
+    images, lda = _usable(spark, data_dir), LinearDiscriminant()
     return cross_val_score(images, lda, FEATURES, "row_id", label="target", n_classes=N_DIGITS)
 
 
@@ -109,7 +107,7 @@ def digit_tree_grid_search(
     Delivers the best depth, refitted on all usable images, as ``model``.
     """
     candidates = {depth: DecisionTree(depth) for depth in SEARCHED_DEPTHS}
-    images = _pixel_table(spark, data_dir)
+    images = _usable(spark, data_dir)
     search = grid_search(images, candidates, FEATURES, "row_id", label="target", n_classes=N_DIGITS)
     outputs = Outputs(spark, "digit_tree_grid_search", output_dir)
     FittedPipeline(search.best_model).save(spark, outputs.path("model"))
@@ -120,7 +118,3 @@ def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images of a known digit with exactly 64 finite pixels."""
     is_sound = F.col("target").between(0, N_DIGITS - 1) & is_finite_array(F.col("pixels"), len(PIXELS))
     return read_table(spark, data_dir, "digits").where(is_sound)
-
-
-def _pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrix_to_table(_usable(spark, data_dir), "pixels", PIXELS)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.missing import all_finite, is_finite_array
-from tabwright.models.descent import Descent, descend
+from tabwright.models.descent import descend, in_batches
 from tabwright.models.features import Features
 from tabwright.models.linear import LogisticModel
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.selection import scorer_accuracies
+from tabwright.models.training import TrainingSet
 from tabwright.operators.table import exclude_class, matrix_to_table, recode_values
 from tabwright.sources.tables import local_table, read_table
 
@@ -17,6 +18,7 @@ MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 GIVEN_WEIGHTS = (14.43, 0.39, 0.51, -2.93, -2.41)
 LEARNING_RATE = 0.2
 EPOCHS = 1000
+BATCHES = 10
 
 
 def flower_two_class_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,36 +34,35 @@ def flower_fixed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_descent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the scorer by 1000 epochs of full-batch descent, reporting error and weights per epoch."""
-    return _full_batch_descent(usable(read_table(spark, data_dir, "flowers"))).history(spark)
+    with _training_set(spark, data_dir) as training:
+        return descend(training, LEARNING_RATE, EPOCHS).history(spark)
 
 
 def flower_batched_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the scorer on ten batches in source order, which gets as far in a tenth of the epochs."""
     flowers = usable(read_table(spark, data_dir, "flowers"))
-    descent = descend(flowers, MEASURES, LEARNING_RATE, epochs=100, batches=10, key="row_id")
-    return descent.history(spark)
+    with in_batches(flowers, MEASURES, "row_id", BATCHES) as training:
+        return descend(training, LEARNING_RATE, EPOCHS // BATCHES).history(spark)
 
 
 def flower_scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the weights and accuracy of a fitted, the given and a gradient-descent scorer."""
-    flowers = usable(read_table(spark, data_dir, "flowers"))
-    scorers = [
-        ("fitted", LogisticRegression().fit(flowers, Features(MEASURES)).weights),
-        ("given", GIVEN_WEIGHTS),
-        ("descent", _full_batch_descent(flowers).model.weights),
-    ]
-    table = local_table(spark, scorers, "scorer string, weights array<double>")
+    with _training_set(spark, data_dir) as training:
+        (fitted,) = LogisticRegression().fit_subsets(training)
+        descended = descend(training, LEARNING_RATE, EPOCHS).model
+        scorers = [("fitted", fitted.weights), ("given", GIVEN_WEIGHTS), ("descent", descended.weights)]
+        table = local_table(spark, scorers, "scorer string, weights array<double>")
+        scores = scorer_accuracies(training, table)
     weights = [f"weights[{term}] AS w{term}" for term in range(len(GIVEN_WEIGHTS))]
-    return scorer_accuracies(flowers, MEASURES, table).selectExpr(
-        "scorer", *weights, "n_rows", "accuracy"
-    )
+    return scores.selectExpr("scorer", *weights, "n_rows", "accuracy")
 
 
 def coefficient_set_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the proposed weight lists by their accuracy on the flowers, skipping malformed lists."""
     proposals = read_table(spark, data_dir, "coefficient_sets").select("set_id", "weights")
     sound = proposals.where(is_finite_array(F.col("weights"), len(GIVEN_WEIGHTS)))
-    scores = scorer_accuracies(usable(read_table(spark, data_dir, "flowers")), MEASURES, sound)
+    with _training_set(spark, data_dir) as training:
+        scores = scorer_accuracies(training, sound)
     best_first = Window.orderBy(F.desc("n_right"))
     return scores.drop("weights").withColumn("set_rank", F.rank().over(best_first))
 
@@ -88,5 +89,5 @@ def with_given_score(flowers: DataFrame) -> DataFrame:
     return scored.drop("_sound", *MEASURES)
 
 
-def _full_batch_descent(flowers: DataFrame) -> Descent:
-    return descend(flowers, MEASURES, LEARNING_RATE, EPOCHS)
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return TrainingSet(usable(read_table(spark, data_dir, "flowers")), Features(MEASURES))

@@ -67,7 +67,8 @@ def roc_curve_for_plotting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact area under the ROC curve."""
-    return _ranking(spark, data_dir).areas().select(*MODEL, "n_positive", "n_negative", "roc_auc")
+    summary = _ranking(spark, data_dir).roc_summary()
+    return summary.select(*MODEL, "n_positive", "n_negative", "roc_auc")
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +78,13 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each model's precision-recall curve as a step sum, without interpolation."""
-    areas = _ranking(spark, data_dir).areas()
+    areas = _ranking(spark, data_dir).summary()
     return areas.select(*MODEL, "n_rows", "n_positive", "average_precision")
 
 
 def trapezoid_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrate the ROC, precision-recall and swept curves of each model that saw both classes."""
-    areas = _ranking(spark, data_dir).areas().where(F.col("roc_auc").isNotNull())
+    areas = _ranking(spark, data_dir).summary().where(F.col("roc_auc").isNotNull())
     swept = trapezoid_area(threshold_sweep(spark, data_dir), "fpr", "tpr", MODEL, point="step")
     return areas.join(swept, list(MODEL)).selectExpr(
         *MODEL, "roc_auc AS roc_area", "pr_area", "area AS sweep_area"
@@ -92,7 +93,7 @@ def trapezoid_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by ROC area, with accuracy and average precision beside it."""
-    ranked = rank_by_auc(_ranking(spark, data_dir).areas())
+    ranked = rank_by_auc(_ranking(spark, data_dir).summary())
     return ranked.select(*MODEL, "n_rows", "accuracy", "average_precision", "roc_auc", "auc_rank")
 
 
@@ -101,7 +102,7 @@ def segment_weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "scored_rows")
     weekly = scores.withColumn("week_start", utc_week_start(F.col("scored_at")))
     slices = (*MODEL, "segment", "week_start")
-    areas = ScoreRanking.of(weekly, slices).areas()
+    areas = ScoreRanking.of(weekly, slices).roc_summary()
     return areas.select(*slices, "n_rows", "n_positive", "accuracy", "roc_auc")
 
 
@@ -150,7 +151,7 @@ def late_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("label").alias("n_labeled"),
         F.count_if("changed").alias("n_changed"),
     )
-    quality = ScoreRanking.of(relabelled, MODEL).areas().select(*MODEL, "accuracy", "roc_auc")
+    quality = ScoreRanking.of(relabelled, MODEL).roc_summary().select(*MODEL, "accuracy", "roc_auc")
     return counts.join(quality, list(MODEL), "left")
 
 
@@ -173,7 +174,7 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(baseline_scores.selectExpr("case_id", "score AS baseline_score", "label"), "case_id")
         .selectExpr(*MODEL, "label", "stack(2, true, score, false, baseline_score) AS (own, score)")
     )
-    areas = ScoreRanking.of(shared, [*MODEL, "own"], stage=True).areas()
+    areas = ScoreRanking.of(shared, [*MODEL, "own"], stage=True).roc_summary()
     return areas.groupBy(*MODEL).agg(
         baseline.alias("baseline"),
         F.max("n_rows").alias("n_cases"),

@@ -15,7 +15,13 @@ from tabwright.operators.curves import ScoreRanking, overlay_roc, trapezoid_area
 from tabwright.operators.encoding import Vocabulary, with_class_label
 from tabwright.operators.profile import table_info
 from tabwright.operators.scaling import standard_scale
-from tabwright.operators.splits import find_holdouts, split_balance, train_test_split
+from tabwright.operators.splits import (
+    Holdout,
+    find_holdout,
+    find_holdouts,
+    split_balance,
+    train_test_split,
+)
 from tabwright.operators.table import features_and_label, stack
 from tabwright.plans.csv_files import load_delivery
 from tabwright.sources.tables import local_table, read_table
@@ -84,7 +90,7 @@ def survey_numeric_dummies(
 
 def survey_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every held-out respondent both class probabilities and a prediction."""
-    scored = _held_out_scores(_split(spark, data_dir, COMPARISON_SEED))
+    scored = _held_out_scores(*_split(spark, data_dir, COMPARISON_SEED))
     return scored.selectExpr(
         "row_id", "label", "1 - score AS p_negative", "score AS p_positive", "predicted"
     )
@@ -132,13 +138,15 @@ def survey_model_report(
     Delivers ``records``, their ``profile``, the ``roc_curve`` and the ``pr_curve``.
     """
     outputs = Outputs(spark, "survey_model_report", output_dir)
-    respondents = usable(load_profiled(spark, data_dir, outputs))
-    split = train_test_split(respondents, "line_id", TEST_SIZE, REPORT_SEED)
-    ranking = ScoreRanking.of(_held_out_scores(split), stage=True)
-    outputs.write("roc_curve", ranking.roc_curve())
-    outputs.write("pr_curve", ranking.pr_curve())
-    return ranking.areas().select(
-        F.lit(split.where("NOT is_test").count()).cast("bigint").alias("n_train"),
+    records = load_delivery(spark, data_dir, "survey_csv", outputs).records
+    respondents = usable(records)
+    holdout = find_holdout(respondents, "line_id", TEST_SIZE, REPORT_SEED)
+    ranking = ScoreRanking.of(_held_out_scores(respondents, holdout), stage=True)
+    outputs.write_all(
+        profile=profile_of(records), roc_curve=ranking.roc_curve(), pr_curve=ranking.pr_curve()
+    )
+    return ranking.summary().select(
+        F.lit(holdout.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
         *("tp", "fp", "fn", "tn", "accuracy", "precision", "average_precision", "roc_auc"),
     )
@@ -152,15 +160,15 @@ def survey_feature_set_comparison(
     Delivers both curves as ``roc_curves``, and checks each area against its delivered curve.
     """
     outputs = Outputs(spark, "survey_feature_set_comparison", output_dir)
-    split = _split(spark, data_dir, COMPARISON_SEED)
-    training_rows = split.where("NOT is_test")
+    respondents, holdout = _split(spark, data_dir, COMPARISON_SEED)
+    training_rows = holdout.train(respondents)
     models = {name: LogisticRegression().fit(training_rows, f) for name, f in FEATURE_SETS.items()}
-    ranking = _rank_held_out(split, models, "feature_set")
+    ranking = _rank(holdout.test(respondents), models, "feature_set")
     curves = outputs.write("roc_curves", ranking.roc_curve())
     curve_areas = trapezoid_area(curves, "fpr", "tpr", ["feature_set"])
-    return ranking.areas().join(curve_areas, "feature_set").select(
+    return ranking.roc_summary().join(curve_areas, "feature_set").select(
         "feature_set",
-        F.lit(training_rows.count()).cast("bigint").alias("n_train"),
+        F.lit(holdout.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
         "roc_auc",
         F.col("area").alias("curve_area"),
@@ -175,24 +183,24 @@ def survey_regularization_study(
     Delivers the three curves as ``roc_curves``.
     """
     outputs = Outputs(spark, "survey_regularization_study", output_dir)
-    split = _split(spark, data_dir, COMPARISON_SEED)
-    models = fit_each(split.where("NOT is_test"), PENALTIES, FEATURE_SETS["all"])
-    ranking = _rank_held_out(split, models, "setting")
+    respondents, holdout = _split(spark, data_dir, COMPARISON_SEED)
+    models = fit_each(holdout.train(respondents), PENALTIES, FEATURE_SETS["all"])
+    ranking = _rank(holdout.test(respondents), models, "setting")
     outputs.write("roc_curves", ranking.roc_curve())
     weights = local_table(
         spark,
         [(name, model.weights[0], model.weights.count(0.0)) for name, model in models.items()],
         "setting string, intercept double, zero_weights int",
     )
-    return weights.join(ranking.areas(), "setting", "left").selectExpr(
+    return weights.join(ranking.roc_summary(), "setting", "left").selectExpr(
         "setting", "coalesce(n_rows, 0) AS n_test", "intercept", "zero_weights", "roc_auc"
     )
 
 
 def survey_dummy_regularization_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the held-out ROC curve of each penalty when age and children are categories."""
-    split, models = family_category_models(read_table(spark, data_dir, "survey"), "row_id")
-    return _rank_held_out(split, models, "setting").roc_curve(drop_intermediate=False)
+    test_rows, models = family_category_models(read_table(spark, data_dir, "survey"), "row_id")
+    return _rank(test_rows, models, "setting").roc_curve(drop_intermediate=False)
 
 
 def survey_threshold_study(
@@ -203,11 +211,12 @@ def survey_threshold_study(
     Delivers the swept and the exact curve together as ``roc_overlay``, and the ``pr_curve``.
     """
     outputs = Outputs(spark, "survey_threshold_study", output_dir)
-    scored = _held_out_scores(_split(spark, data_dir, REPORT_SEED))
+    scored = _held_out_scores(*_split(spark, data_dir, REPORT_SEED))
     ranking = ScoreRanking.of(scored, stage=True)
     sweep = ranking.sweep()
-    outputs.write("roc_overlay", overlay_roc(ranking.roc_curve(), sweep))
-    outputs.write("pr_curve", ranking.pr_curve())
+    outputs.write_all(
+        roc_overlay=overlay_roc(ranking.roc_curve(), sweep), pr_curve=ranking.pr_curve()
+    )
     return sweep.select("step", "threshold", "tpr", "fpr")
 
 
@@ -216,31 +225,32 @@ def usable(respondents: DataFrame, needed: tuple[str, ...] = ANSWERS) -> DataFra
     return with_class_label(respondents.where(all_finite(respondents, needed)), "affair", (0, 1))
 
 
-def load_profiled(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
-    """Load the delivered lines as ``records`` and deliver their ``profile``."""
-    records = load_delivery(spark, data_dir, "survey_csv", outputs).records
-    outputs.write("profile", table_info(records.drop("line_id", "file_name")))
-    return records
+def profile_of(records: DataFrame) -> DataFrame:
+    """The type and number of present values of each field of loaded records."""
+    return table_info(records.drop("line_id", "file_name"))
 
 
 def family_category_models(
     respondents: DataFrame, key: str
 ) -> tuple[DataFrame, dict[str, LogisticModel]]:
-    """Encode age and children, split, and fit each penalty. Returns the split rows and the models."""
+    """Encode age and children, split, and fit each penalty. Returns the test rows and the models."""
     families = usable(respondents, FAMILY)
     vocabulary = Vocabulary.fit(families, FAMILY)
-    split = train_test_split(vocabulary.encode(families), key, TEST_SIZE, COMPARISON_SEED)
-    return split, fit_each(split.where("NOT is_test"), PENALTIES, Features.of((), vocabulary))
+    encoded = vocabulary.encode(families)
+    holdout = find_holdout(families, key, TEST_SIZE, COMPARISON_SEED)
+    models = fit_each(holdout.train(encoded), PENALTIES, Features.of((), vocabulary))
+    return holdout.test(encoded), models
 
 
-def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    return train_test_split(usable(read_table(spark, data_dir, "survey")), "row_id", TEST_SIZE, seed)
+def _split(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, Holdout]:
+    respondents = usable(read_table(spark, data_dir, "survey"))
+    return respondents, find_holdout(respondents, "row_id", TEST_SIZE, seed)
 
 
-def _held_out_scores(split: DataFrame) -> DataFrame:
-    model = LogisticRegression().fit(split.where("NOT is_test"), FEATURE_SETS["all"])
-    return model.transform(split.where("is_test"))
+def _held_out_scores(respondents: DataFrame, holdout: Holdout) -> DataFrame:
+    model = LogisticRegression().fit(holdout.train(respondents), FEATURE_SETS["all"])
+    return model.transform(holdout.test(respondents))
 
 
-def _rank_held_out(split: DataFrame, models: Mapping[str, LogisticModel], tag: str) -> ScoreRanking:
-    return ScoreRanking.of(stacked_scores(split.where("is_test"), models, tag), [tag], stage=True)
+def _rank(test_rows: DataFrame, models: Mapping[str, LogisticModel], tag: str) -> ScoreRanking:
+    return ScoreRanking.of(stacked_scores(test_rows, models, tag), [tag], stage=True)

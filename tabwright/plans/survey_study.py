@@ -11,6 +11,7 @@ from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.splits import find_holdouts
 from tabwright.operators.sweeps import best_threshold
 from tabwright.operators.table import stack
+from tabwright.plans.csv_files import load_delivery
 from tabwright.plans.survey import (
     COMPARISON_SEED,
     FEATURE_SETS,
@@ -19,7 +20,7 @@ from tabwright.plans.survey import (
     SEEDS,
     TEST_SIZE,
     family_category_models,
-    load_profiled,
+    profile_of,
     usable,
 )
 from tabwright.sources.tables import local_table
@@ -39,7 +40,7 @@ def survey_full_study(spark: SparkSession, data_dir: str, output_dir: str | None
     ``roc_curves``, ``pr_curves`` and ``sweeps``.
     """
     outputs = Outputs(spark, "survey_full_study", output_dir)
-    records = load_profiled(spark, data_dir, outputs)
+    records = load_delivery(spark, data_dir, "survey_csv", outputs).records
     respondents = usable(records)
     is_test = {h.seed: h.is_test for h in find_holdouts(respondents, "line_id", TEST_SIZE, SEEDS)}
 
@@ -62,12 +63,15 @@ def survey_full_study(spark: SparkSession, data_dir: str, output_dir: str | None
         scored[study] = stacked_scores(rows, models, "subject")
         coefficients[study] = stack({n: m.coefficients(spark) for n, m in models.items()}, "subject")
     ranking = ScoreRanking.of(stack(scored, "study"), ["study", "subject"], stage=True)
-    outputs.write("coefficients", stack(coefficients, "study").coalesce(1))
-    outputs.write("roc_curves", ranking.roc_curve())
-    outputs.write("pr_curves", ranking.pr_curve())
-    sweeps = outputs.write("sweeps", ranking.sweep())
+    written = outputs.write_all(
+        profile=profile_of(records),
+        coefficients=stack(coefficients, "study").coalesce(1),
+        roc_curves=ranking.roc_curve(),
+        pr_curves=ranking.pr_curve(),
+        sweeps=ranking.sweep(),
+    )
 
-    profile = spark.read.parquet(outputs.path("profile")).selectExpr(
+    profile = written["profile"].selectExpr(
         "'profile' AS study", "column_name AS subject", "n_rows", "n_present"
     )
     holdouts = local_table(
@@ -75,10 +79,10 @@ def survey_full_study(spark: SparkSession, data_dir: str, output_dir: str | None
         [("holdout", f"seed_{seed}", *score) for seed, score in zip(SEEDS, seed_scores)],
         "study string, subject string, n_train bigint, n_test bigint, accuracy double",
     )
-    thresholds = best_threshold(sweeps, ranking.by).select(
+    thresholds = best_threshold(written["sweeps"], ranking.by).select(
         *ranking.by, F.col("threshold").alias("best_threshold")
     )
-    quality = ranking.areas().select(*ranking.by, *_QUALITY)
+    quality = ranking.summary().select(*ranking.by, *_QUALITY)
     return _long(profile).union(_long(holdouts)).union(_long(quality)).union(_long(thresholds))
 
 

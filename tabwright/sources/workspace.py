@@ -7,9 +7,12 @@ an earlier one, and clearing the shared folder is left to its retention policy.
 import logging
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.session import side_by_side
+
 logger = logging.getLogger(__name__)
 
 
@@ -53,6 +56,7 @@ class Outputs:
     """The folder in which a job delivers its tables and models; a fresh one unless given."""
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
+        self.spark = spark
         self.folder = folder or fresh_folder(spark, job)
         logger.info("%s writes to %s", job, self.folder)
 
@@ -64,6 +68,11 @@ class Outputs:
         """Deliver a table and return it as written."""
         return write_table(df, self.path(name))
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Deliver several tables at once and return them as written."""
+        writes = [partial(self.write, name, df) for name, df in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system that Spark can reach."""

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.models.descent import descend
+from tabwright.models.descent import descend, in_batches
 from tabwright.models.selection import scorer_accuracies
-from tabwright.plans.flowers import LEARNING_RATE, MEASURES, usable, with_given_score
+from tabwright.plans.flowers import BATCHES, LEARNING_RATE, MEASURES, usable, with_given_score
 from tabwright.sources.tables import local_table, stream_table
 from tabwright.sources.workspace import Outputs
 from tabwright.streaming.runner import append_stream, for_each_delivery
 from tabwright.streaming.stored import AppendTable
 
 EPOCHS_PER_DELIVERY = 20
-BATCHES_PER_EPOCH = 10
 _WEIGHTS = [f"w{term}" for term in range(len(MEASURES) + 1)]
 _HISTORY = f"""delivery bigint, n_rows bigint, accuracy_before double, accuracy_after double,
     squared_error double, {", ".join(f"{name} double" for name in _WEIGHTS)}"""
@@ -54,12 +53,11 @@ def stream_online_descent(
         if delivery in learned:
             return
         before = history.read(learned[-1:]).select(*_WEIGHTS).first() or [0.0] * len(_WEIGHTS)
-        descent = descend(
-            flowers, MEASURES, LEARNING_RATE, EPOCHS_PER_DELIVERY, BATCHES_PER_EPOCH, "row_id", before
-        )
-        after = descent.model.weights
-        scorers = local_table(spark, [(list(before),), (after,)], "weights array<double>")
-        old, new = scorer_accuracies(flowers, MEASURES, scorers).collect()
+        with in_batches(flowers, MEASURES, "row_id", BATCHES) as training:
+            descent = descend(training, LEARNING_RATE, EPOCHS_PER_DELIVERY, before)
+            after = descent.model.weights
+            scorers = local_table(spark, [(list(before),), (after,)], "weights array<double>")
+            old, new = scorer_accuracies(training, scorers).collect()
         row = (delivery, new.n_rows, old.accuracy, new.accuracy, descent.squared_errors[-1], *after)
         history.apply(local_table(spark, [row], history.schema), delivery)
 

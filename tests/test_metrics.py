@@ -1,5 +1,6 @@
 """Point metrics, curves, areas and sweeps, on a worked example and against brute force."""
 
+from dataclasses import replace
 from fractions import Fraction
 from math import nan
 
@@ -67,12 +68,22 @@ def test_the_pr_curve_runs_from_full_recall_to_its_end_point(example):
 
 
 def test_areas_of_the_example(example):
-    areas = ScoreRanking.of(example).areas().first()
+    areas = ScoreRanking.of(example).summary().first()
     assert areas.roc_auc == 0.78
     assert areas.average_precision == pytest.approx(38 / 45)
     assert areas.pr_area == pytest.approx(0.847222, abs=1e-6)
 
 
+@pytest.mark.parametrize("edges", [[], [0.85], [0.45, 0.75], sorted(set(SCORES))])
+def test_curves_and_summaries_do_not_depend_on_the_ranges(example, edges):
+    usual = ScoreRanking.of(example)
+    recut = replace(usual, edges=edges)
+    assert rows_of(recut.roc_curve()) == rows_of(usual.roc_curve())
+    assert rows_of(recut.pr_curve()) == rows_of(usual.pr_curve())
+    short = recut.roc_summary()
+    assert short.collect() == usual.summary().select(short.columns).collect()
+
+
 def test_sweeps_of_the_example(example):
     sweep = threshold_sweep(example)
     assert rows_of(sweep) == rows_of(ScoreRanking.of(example).sweep())
@@ -101,7 +112,7 @@ def test_areas_stay_exact_when_pair_counts_overflow_64_bits(spark):
          for score, counts in {0.9: (many + extra, 1), 0.1: (1, many)}.items()],
         "model string, score double, positives long, negatives long",
     )
-    ranked = rank_by_auc(ScoreRanking(tallies, ("model",), [0.5]).areas())
+    ranked = rank_by_auc(ScoreRanking(tallies, ("model",), [0.5]).roc_summary())
     assert rows_of(ranked.select("model", "auc_rank")) == [("a", 2), ("b", 1), ("c", 2)]
 
 
@@ -120,7 +131,7 @@ def test_the_estimate_holds_on_ties_and_bunches(spark):
         "id % 2 AS model",
         "if(model = 0, round(randn(2) + label), 0.5 + (randn(3) + label) * 1e-12) AS score",
     )
-    exact = rows_of(ScoreRanking.of(rows, ["model"]).areas().select("model", "roc_auc"))
+    exact = rows_of(ScoreRanking.of(rows, ["model"]).roc_summary().select("model", "roc_auc"))
     found = rows_of(estimate_roc_auc(rows, ["model"]).select("model", "auc_estimate"))
     assert_allclose(found, exact, atol=0.004)
 

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression as MllibLogisticRegress
 from pyspark.ml.feature import VectorAssembler
 
 from tabwright.models import logistic, training
-from tabwright.models.descent import descend
+from tabwright.models.descent import Descent, descend, in_batches
 from tabwright.models.discriminant import LinearDiscriminant
 from tabwright.models.features import Features
 from tabwright.models.grouped import fit_per_group
@@ -126,13 +126,18 @@ def test_the_kernel_classifier_separates_rings(spark):
     assert found["svm"] > 0.99 and found["logistic"] < 0.7
 
 
+def descent_on(rows, numeric, epochs: int = 1, batches: int = 1) -> Descent:
+    with in_batches(rows, numeric, "id", batches) as cached:
+        return descend(cached, 0.2, epochs)
+
+
 def test_the_first_descent_steps(spark):
     table = spark.createDataFrame(
         [(1, 7.0, 3.2, 4.7, 1.4, 1), (2, 6.3, 3.3, 6.0, 2.5, 0)], ["id", *"abcd", "label"]
     )
-    one_row = descend(table.where("id = 1"), list("abcd"), 0.2, 1)
+    one_row = descent_on(table.where("id = 1"), list("abcd"))
     assert_allclose(one_row.model.weights, [0.025, 0.175, 0.08, 0.1175, 0.035])
-    both = descend(table, list("abcd"), 0.2, 1)
+    both = descent_on(table, list("abcd"))
     assert_allclose(both.model.weights, [0, 0.00875, -0.00125, -0.01625, -0.01375], atol=1e-15)
 
 
@@ -142,7 +147,7 @@ def test_the_first_descent_steps(spark):
     ids=["full batch", "batches", "row by row", "empty batches"],
 )
 def test_descent_equals_the_step_by_step_loop(rows, sample, n_rows, epochs, batches):
-    found = descend(rows.where(f"id < {n_rows}"), NUMERIC, 0.2, epochs, batches, "id")
+    found = descent_on(rows.where(f"id < {n_rows}"), NUMERIC, epochs, batches)
     wanted = plain.descent(sample[NUMERIC][:n_rows], sample.label[:n_rows], 0.2, epochs, batches)
     assert_allclose(np.column_stack([found.squared_errors, found.weights]), wanted, rtol=1e-9)
 

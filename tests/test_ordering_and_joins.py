@@ -5,32 +5,28 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import edges_reached
+from tabwright.functions.columns import edges_below
 from tabwright.operators.joins import align_on_key, hot_keys, pair_on_key
 from tabwright.operators.ordered import OrderedRows, range_edges
 from tests.comparing import rows_of
 
 
-@pytest.mark.parametrize("n_edges", [0, 1, 2, 7, 8, 100, 1000])
-def test_edges_reached_is_a_sorted_search(spark, n_edges):
+@pytest.mark.parametrize("n_edges", [0, 1, 31, 32, 33, 100, 1024, 1100])
+def test_edges_below_is_a_sorted_search(spark, n_edges):
     edges = [2.0 * i for i in range(n_edges)]
     values = spark.range(-1, 2 * n_edges + 1)
-    found = rows_of(values.select("id", edges_reached(F.col("id"), edges).alias("reached")))
-    assert found == [(v, np.searchsorted(edges, v, "right")) for v in range(-1, 2 * n_edges + 1)]
+    found = rows_of(values.select("id", edges_below(F.col("id"), edges).alias("below")))
+    assert found == [(v, np.searchsorted(edges, v)) for v in range(-1, 2 * n_edges + 1)]
 
 
 @pytest.mark.parametrize("edges", [None, [], [-1e9], [3.0, 3.5, 250.0, 1e9]])
 @pytest.mark.parametrize("descending", [False, True])
 def test_sums_neighbours_and_positions_cross_the_ranges(spark, edges, descending):
     rows = spark.range(600).selectExpr("nullif(id % 3, 0) AS team", "id AS key", "id % 7 AS amount")
-    found = (
-        OrderedRows.of(rows, "key", ["team"], descending, edges)
-        .with_next("next_key", F.col("key"))
-        .with_running_sums({"so_far": F.col("amount")})
-        .where(F.col("amount") != 2)
-        .with_position("position")
-        .table.toPandas()
-    )
+    ordered = OrderedRows.of(rows, "key", ["team"], descending, edges)
+    summed = ordered.with_next_key("next_key").running_sums({"so_far": "amount"})
+    kept = OrderedRows.of(summed.where("amount != 2"), "key", ["team"], descending, edges)
+    found = kept.numbered("position").toPandas()
     wanted = rows.toPandas().sort_values("key", ascending=not descending)
     teams = wanted.groupby("team", dropna=False)
     wanted = wanted.assign(
@@ -47,7 +43,7 @@ def test_sums_neighbours_and_positions_cross_the_ranges(spark, edges, descending
 def test_ranges_are_balanced_when_values_bunch(spark):
     bunched = spark.range(50_000).selectExpr("if(id % 100 = 0, id, 0.5 + id * 1e-13) AS value")
     edges = range_edges(bunched, "value")
-    sizes = bunched.groupBy(edges_reached(F.col("value"), edges)).count().toPandas()["count"]
+    sizes = bunched.groupBy(edges_below(F.col("value"), edges)).count().toPandas()["count"]
     assert sizes.max() < 3 * 50_000 / len(sizes)
     assert len(sizes) >= 16
 

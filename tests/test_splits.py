@@ -1,7 +1,9 @@
 """Splits and folds are exact in size and depend on the keys alone."""
 
+import numpy as np
 import pytest
 
+from tabwright.operators import splits
 from tabwright.operators.splits import find_holdouts, kfold_assign, stable_split, train_test_split
 from tests import brute_force as plain
 from tests.comparing import rows_of
@@ -26,6 +28,16 @@ def test_the_smallest_digests_are_held_out(spark, n_rows, share):
         assert held_out_ids(rows.withColumn("is_test", holdout.is_test)) == wanted
 
 
+@pytest.mark.parametrize(("name", "value"), [("COUNTS_PER_PASS", 16), ("STANDARD_ERRORS", 0)])
+def test_the_cut_is_exact_when_one_pass_cannot_settle_it(spark, monkeypatch, name, value):
+    rows = spark.range(50_000)
+    monkeypatch.setattr(splits, name, value)
+    for holdout in find_holdouts(rows, "id", 0.3, range(4)):
+        wanted = np.flatnonzero(plain.is_test(range(50_000), holdout.seed)).tolist()
+        assert held_out_ids(rows.withColumn("is_test", holdout.is_test)) == wanted
+        assert (holdout.n_train, holdout.n_test) == (35_000, 15_000)
+
+
 def test_text_keys_split_too(spark):
     rows = spark.range(1000).selectExpr("'case ' || id AS id")
     assert len(held_out_ids(train_test_split(rows, "id", 0.25))) == 250
