@@ -50,12 +50,12 @@ def survey_full_study(spark: SparkSession, data_dir: str, output_dir: str | None
     training_rows = respondents.where(~is_test[COMPARISON_SEED])
     test_rows = respondents.where(is_test[COMPARISON_SEED])
     family_model = LogisticRegression().fit(training_rows, FEATURE_SETS["age_children"])
-    families, category_models = family_category_models(records, "line_id")
+    family_test_rows, category_models = family_category_models(records, "line_id")
     studies = {
         "report": (respondents.where(is_test[REPORT_SEED]), {"all": by_seed[REPORT_SEED]}),
         "feature_set": (test_rows, {"all": by_seed[COMPARISON_SEED], "age_children": family_model}),
         "penalty": (test_rows, fit_each(training_rows, PENALTIES, FEATURE_SETS["all"])),
-        "dummy_penalty": (families.where("is_test"), category_models),
+        "dummy_penalty": (family_test_rows, category_models),
     }
 
     scored, coefficients = {}, {}
