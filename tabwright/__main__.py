@@ -1,4 +1,4 @@
-"""The command line: ``python -m tabwright list`` and ``python -m tabwright run JOB DATA_DIR``."""
+"""The command line: list the jobs, run one, or import CSV files for them."""
 
 import argparse
 import inspect
@@ -7,34 +7,50 @@ from collections.abc import Sequence
 
 from tabwright.catalog import jobs
 from tabwright.session import build_session
+from tabwright.sources.csv import read_lines
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or store its result."""
-    catalog = jobs()
-    parser = argparse.ArgumentParser(prog="tabwright", description="Tabular classification on Spark.")
+    """Run the command that ``arguments``, or else the process's arguments, name."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tabwright").setLevel(logging.INFO)
+    if options.command == "list":
+        for name, job in sorted(jobs().items()):
+            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+    elif options.command == "import":
+        read_lines(build_session(options.master), options.files).write.parquet(options.table)
+    else:
+        _run(parser, options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tabwright", description="Tabular classification on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the tables as <table>.parquet")
     run.add_argument("--output-dir", help="where the job delivers its tables, models and progress")
     run.add_argument("--result", help="a new path to write the result to, instead of showing it")
-    run.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
-    options = parser.parse_args(arguments)
 
-    if options.command == "list":
-        for name, job in sorted(catalog.items()):
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    if options.job not in catalog:
+    load = commands.add_parser("import", help="turn CSV files into a line table for the jobs")
+    load.add_argument("files", help="a CSV file, a folder of them or a pattern")
+    load.add_argument("table", help="a new path, such as <data_dir>/census_csv.parquet")
+
+    for command in (run, load):
+        command.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
+    return parser
+
+
+def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    job = jobs().get(options.job)
+    if job is None:
         parser.error(f"there is no job {options.job!r}; see 'tabwright list'")
-    job = catalog[options.job]
     if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
         parser.error(f"{options.job} delivers nothing but its result; use --result")
-
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tabwright").setLevel(logging.INFO)
     extra = {"output_dir": options.output_dir} if options.output_dir else {}
     result = job(build_session(options.master), options.data_dir, **extra)
     if options.result:

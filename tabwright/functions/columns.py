@@ -6,7 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_NESTED_EDGES = 127
 _FAN_OUT = 32
+_MAX_TABULATED_WIDTH = 64
 
 
 def quoted(name: str) -> str:
@@ -29,12 +31,17 @@ def named_sql(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
-def with_sql(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns given as SQL, which builds wide plans in few calls to the JVM."""
-    wanted = {name: quoted(name) for name in df.columns} | {
-        name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()
-    }
-    return df.selectExpr(*wanted.values())
+def with_sql(df: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns given as SQL by name. Each step sees the columns of those before.
+
+    Unlike ``Column`` arithmetic, SQL text builds a wide plan in few calls to the JVM.
+    """
+    names = df.columns
+    for expressions in steps:
+        wanted = {name: quoted(name) for name in names}
+        wanted |= {name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()}
+        df, names = df.selectExpr(*wanted.values()), list(wanted)
+    return df
 
 
 def array_literal(values: Iterable, element_type: str) -> Column:
@@ -42,23 +49,39 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def edges_below(value: Column, edges: Sequence, element_type: str = "double") -> Column:
-    """How many of the ascending ``edges`` are less than ``value``, by a search 32 edges at a time.
+def sql_literal(value, data_type: str = "double") -> str:
+    """SQL for a number or a text. A double keeps all its digits."""
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"cast('{text}' AS {data_type})"
+
 
-    This avoids a lambda on purpose. Catalyst can overlook a column that a lambda captures, and then
-    copies a condition on it to the other side of a join, where the column does not exist.
+def edges_below(value: str, edges: Sequence, element_type: str = "double") -> Column:
+    """How many of the ascending ``edges`` are less than the SQL expression ``value``.
+
+    A few edges become nested comparisons. Of many, every 32nd is searched first, and the value is
+    then sorted in among the 31 that follow. That avoids a lambda on purpose: Catalyst can overlook
+    a column that a lambda captures, and copy a condition on it to the wrong side of a join.
     """
-    if not edges:
-        return F.lit(0)
-    nearby, passed = array_literal(edges, element_type), F.lit(0)
-    if len(edges) >= _FAN_OUT:
-        passed = _FAN_OUT * edges_below(value, edges[_FAN_OUT - 1 :: _FAN_OUT], element_type)
-        nearby = F.slice(nearby, passed + 1, _FAN_OUT - 1)
-    place = F.call_function("array_position", F.sort_array(F.array_append(nearby, value)), value)
-    return passed + place.cast("int") - 1
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        edge = sql_literal(edges[middle], element_type)
+        return f"if({value} > {edge}, {search(middle + 1, high)}, {search(low, middle)})"
+
+    if len(edges) <= _MAX_NESTED_EDGES:
+        return F.expr(search(0, len(edges)))
+    passed = _FAN_OUT * edges_below(value, edges[_FAN_OUT - 1 :: _FAN_OUT], element_type)
+    nearby = F.slice(array_literal(edges, element_type), passed + 1, _FAN_OUT - 1)
+    merged = F.sort_array(F.array_append(nearby, F.expr(value)))
+    return passed + F.call_function("array_position", merged, F.expr(value)).cast("int") - 1
 
 
 def indicator_array(code: Column, width: int) -> Column:
     """``width`` zeros with a 1 at position ``code``; all zeros if the code is null."""
+    if width <= _MAX_TABULATED_WIDTH:
+        table = [[int(place == row) for place in range(width)] for row in range(width + 1)]
+        return F.get(array_literal(table, "array<int>"), F.coalesce(code, F.lit(width)))
     ruler = array_literal([0] * width + [1] + [0] * width, "int")
     return F.slice(ruler, F.coalesce(width + 1 - code, F.lit(1)), width)

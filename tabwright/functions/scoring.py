@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import quoted
+from tabwright.functions.columns import quoted, sql_literal
 
 
 def linear_score(terms: Sequence[str], coefficients: Sequence[float]) -> Column:
     """``w0 + w1*x1 + ...`` over SQL terms, summed left to right in double precision."""
-    intercept, *weights = (f"double('{float(value)!r}')" for value in coefficients)
+    intercept, *weights = map(sql_literal, coefficients)
     products = [f"{weight} * ({term})" for weight, term in zip(weights, terms, strict=True)]
     return F.expr(" + ".join([intercept, *products]))
 

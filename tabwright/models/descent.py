@@ -13,17 +13,19 @@ The first guess is always exact, so every pass completes at least one step, and
 of the step-by-step descent. A thousand steps typically take eight passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.models.features import Block, Features
-from tabwright.models.linear import LogisticModel
-from tabwright.models.logistic import probabilities
-from tabwright.models.newton import expansion_parts
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
+from tabwright.models.linear import LogisticModel, probabilities
+from tabwright.models.newton import Expansion
 from tabwright.models.training import TrainingSet
 from tabwright.operators.splits import kfold_assign
 from tabwright.sources.tables import local_table
@@ -51,7 +53,7 @@ class Descent:
         return LogisticModel(self.features, self.weights[-1].tolist())
 
     def history(self, spark: SparkSession) -> DataFrame:
-        """One row per ``epoch`` from 1, with ``squared_error`` and the weights ``w0``, ``w1``, ..."""
+        """One row per ``epoch`` from 1, with ``squared_error`` and the weights from ``w0`` on."""
         table = np.column_stack([self.squared_errors, self.weights]).tolist()
         names = ", ".join(f"w{term} double" for term in range(self.weights.shape[1]))
         rows = [(epoch, *row) for epoch, row in enumerate(table, 1)]
@@ -59,11 +61,11 @@ class Descent:
 
 
 def in_batches(
-    df: DataFrame, numeric: Sequence[str], key: str, batches: int, label: str = "label"
+    df: DataFrame, features: Features, key: str, batches: int, label: str = "label"
 ) -> TrainingSet:
     """A training set whose subsets are contiguous runs of rows in ``key`` order."""
     subsets = [F.expr(f"fold = {batch}") for batch in range(batches)]
-    return TrainingSet(kfold_assign(df, key, batches), Features(numeric), subsets, label)
+    return TrainingSet(kfold_assign(df, key, batches), features, subsets, label)
 
 
 def descend(
@@ -78,34 +80,51 @@ def descend(
     if epochs < 1 or features.coded or features.mean is not None:
         raise ValueError("a descent takes at least one epoch, on unscaled numeric features")
     weights = np.zeros(features.width + 1) if start is None else np.array(start, dtype=float)
-    steps = np.reshape(_take_steps(training, weights, rate, epochs * batches), (epochs, batches, -1))
-    return Descent(features, steps[:, :, 0].sum(axis=1), steps[:, -1, 1:])
+    steps = _take_steps(training, weights, rate, epochs * batches)
+    errors = np.reshape([step.squared_error for step in steps], (epochs, batches))
+    epoch_ends = [step.after for step in steps[batches - 1 :: batches]]
+    return Descent(features, errors.sum(axis=1), np.array(epoch_ends))
 
 
-def _take_steps(training: TrainingSet, start: np.ndarray, rate: float, n_steps: int) -> list:
-    """Per step, the batch's squared error before it followed by the weights after it."""
-    n_batches, n_terms = len(training.subsets), len(start)
+class _Step(NamedTuple):
+    """One replayed update, and how far its weights were from the guess that it relied on."""
+
+    before: np.ndarray
+    after: np.ndarray
+    squared_error: float
+    distance: float
+
+
+def _take_steps(training: TrainingSet, start: np.ndarray, rate: float, n_steps: int) -> list[_Step]:
     sizes, reach = _extent(training)
-    horizon = min(_MAX_GUESSES, max(1, _CELLS_PER_PASS // n_terms**2))
-    steps, guesses = [], [start]
-    while len(steps) < n_steps:
-        first, tried = len(steps), np.array(guesses)
-        batch_of = (first + np.arange(len(tried))) % n_batches
-        expansions = _evaluate(training, tried, batch_of)
-        weights, guesses = tried[0], []
-        for ahead in range(n_steps - first):
-            nearest = min(ahead, len(tried) - 1)
-            drift = weights - tried[nearest]
-            distance = np.abs(drift) @ reach
-            if guesses or ahead != nearest or distance > _ACCURATE_WITHIN:
-                guesses.append(weights)
-                if distance > _USEFUL_WITHIN or len(guesses) == horizon:
-                    break
-            error, update, bend = expansion_parts(expansions[nearest], n_terms)
-            weights = weights + rate * (update + bend @ drift) / max(sizes[batch_of[nearest]], 1)
-            if not guesses:
-                steps.append([error - 2 * update @ drift, *weights])
-    return steps
+    horizon = min(_MAX_GUESSES, max(1, _CELLS_PER_PASS // len(start) ** 2))
+    done, guesses = [], [start]
+    while len(done) < n_steps:
+        tried = np.array(guesses)
+        batch_of = (len(done) + np.arange(len(tried))) % len(sizes)
+        errors = _evaluate(training, tried, batch_of)
+        replay = _replay(tried, errors, rate / np.maximum(sizes[batch_of], 1), reach)
+        guesses = []
+        for ahead, step in enumerate(islice(replay, n_steps - len(done))):
+            if not guesses and ahead < len(tried) and step.distance <= _ACCURATE_WITHIN:
+                done.append(step)
+                continue
+            guesses.append(step.before)
+            if step.distance > _USEFUL_WITHIN or len(guesses) == horizon:
+                break
+    return done
+
+
+def _replay(
+    guesses: np.ndarray, errors: Sequence[Expansion], rates: np.ndarray, reach: np.ndarray
+) -> Iterator[_Step]:
+    """The descent on the errors' expansions. After the last guess it extrapolates from that one."""
+    approximations, weights = list(zip(guesses, errors, rates)), guesses[0]
+    for guess, error, rate in chain(approximations, repeat(approximations[-1])):
+        drift = weights - guess
+        after = weights - rate * (error.gradient + error.hessian @ drift) / 2
+        yield _Step(weights, after, error.value + error.gradient @ drift, np.abs(drift) @ reach)
+        weights = after
 
 
 def _extent(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
@@ -120,27 +139,33 @@ def _extent(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     return sums[:n_batches], sums[n_batches:] ** (1 / 8)
 
 
-def _evaluate(training: TrainingSet, guesses: np.ndarray, batch_of: np.ndarray) -> np.ndarray:
-    """One pass: each guess's squared error, summed update and derivative of that, on its batch."""
+def _evaluate(training: TrainingSet, guesses: np.ndarray, batch_of: np.ndarray) -> list[Expansion]:
+    """One pass: around each guess, the expansion of the squared error on that guess's batch."""
     n_terms = guesses.shape[1]
 
     def measure(block: Block) -> np.ndarray:
-        sums = np.zeros((len(guesses), 1 + n_terms + n_terms**2))
+        sums = np.zeros((len(guesses), (n_terms + 1) * (n_terms + 2) // 2))
         for batch in np.unique(batch_of):
-            rows, own = block.training(batch), batch_of == batch
-            length = max(1, _CELLS_PER_SLICE // max(own.sum(), n_terms**2))
-            parts = (rows.rows(slice(i, i + length)) for i in range(0, len(rows), length))
-            sums[own] = sum(_expand(part, guesses[own]) for part in parts)
+            own = guesses[batch_of == batch]
+            length = max(1, _CELLS_PER_SLICE // max(len(own), n_terms**2))
+            parts = block.training(batch).slices(length)
+            sums[batch_of == batch] = sum(_squared_errors(rows, own) for rows in parts).T
         return sums
 
-    return training.total(measure)
-
-
-def _expand(rows: Block, guesses: np.ndarray) -> np.ndarray:
-    x = rows.dense
-    score = probabilities(guesses @ x.T)
-    miss, steepness = rows.label - score, score * (1 - score)
-    bend = steepness * (miss * (1 - 2 * score) - steepness)
-    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
-    squared_error = np.einsum("ij,ij->i", miss, miss)
-    return np.column_stack([squared_error, (miss * steepness) @ x, bend @ products])
+    return [Expansion.of_flat(sums) for sums in training.total(measure)]
+
+
+def _squared_errors(rows: Block, guesses: np.ndarray) -> np.ndarray:
+    """One column per guess, with the flat expansion of the rows' squared error around it."""
+    x, weighted = rows.dense, rows.dense.T * rows.copies
+    score = probabilities(x @ guesses.T)
+    excess, steepness = score - rows.label[:, None], score * (1 - score)
+    bend = steepness * (steepness + excess * (1 - 2 * score))
+    first, second = np.tri(x.shape[1], dtype=bool).nonzero()
+    return np.vstack(
+        [
+            rows.copies @ (excess * excess),
+            2 * weighted @ (excess * steepness),
+            2 * weighted[first] * x.T[second] @ bend,
+        ]
+    )

@@ -4,9 +4,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tabwright.models.features import Block, Features
+from tabwright.models.base import Classifier
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
 from tabwright.models.linear import DiscriminantModel
-from tabwright.models.training import Classifier, TrainingSet
+from tabwright.models.training import TrainingSet
 
 MAX_WIDTH = 1024
 # With every term scaled to unit size, a direction with less scatter than this has none.
@@ -28,15 +30,15 @@ class LinearDiscriminant(Classifier):
         subsets = range(len(training.subsets))
 
         # Products are summed around the overall mean, so that a large offset costs no precision.
-        sums = training.total(lambda block: block.dense.sum(axis=0))
+        sums = training.total(lambda block: block.copies @ block.dense)
         centre = np.concatenate([[0.0], sums[1:] / max(sums[0], 1)])
 
         def moments(rows: Block) -> np.ndarray:
             rows = replace(rows, dense=rows.dense - centre)
-            class_sums = [rows.sums((rows.label == k).astype(float)) for k in range(n_classes)]
-            return np.vstack([class_sums, rows.gram(np.ones(len(rows)))])
+            class_sums = [rows.sums(rows.copies * (rows.label == k)) for k in range(n_classes)]
+            return np.vstack([class_sums, rows.gram(rows.copies)])
 
-        totals = training.total(lambda block: np.array([moments(block.training(s)) for s in subsets]))
+        totals = training.total(lambda b: np.array([moments(b.training(s)) for s in subsets]))
         return [_solve(features, t[:n_classes], t[n_classes:], centre) for t in totals]
 
 
@@ -53,7 +55,8 @@ def _solve(
     varying = np.flatnonzero(np.diag(scatter) > _RANK_TOLERANCE * sizes**2)
     among = np.ix_(varying, varying)
     precision = np.zeros_like(scatter)
-    precision[among] = _pseudo_inverse(scatter[among], sizes[varying]) * (counts.sum() - len(classes))
+    degrees_of_freedom = counts.sum() - len(classes)
+    precision[among] = _pseudo_inverse(scatter[among], sizes[varying]) * degrees_of_freedom
 
     raw_means = centred_means + np.pad(centre, (0, len(gram) - len(centre)))
     means = features.scale(raw_means.T)[1:].T

@@ -1,39 +1,45 @@
-"""What a model sees of a row, and the NumPy form in which tasks hold many such rows."""
+"""What a model sees of a row: its terms, their scaling, and the columns that supply them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quoted
+from tabwright.models.blocks import Block
 from tabwright.operators.encoding import Vocabulary, code_column
-from tabwright.operators.scaling import scaler_statistics
-from tabwright.session import side_by_side
 
 
 @dataclass(frozen=True)
 class Features:
     """The terms of a model: the constant 1, numeric columns, then one indicator per category code.
 
-    Indicators are never materialized as columns; a row carries only its codes. ``mean`` and
-    ``divisor``, one per term after the constant, standardize the terms if they are set. If
-    ``matrix`` names an array column, ``numeric`` names its elements rather than columns.
+    Attributes:
+        numeric: The numeric columns, or names for the elements of ``matrix``.
+        coded: Columns of category codes, each with its number of codes. Indicators are never
+            materialized; a row carries only its codes.
+        matrix: An array column that holds the numeric features.
+        discrete: Whether many rows have the same features, as with ratings or rounded
+            measurements. Fits then count identical rows once, in a shuffle, and pass over the
+            distinct rows only. This changes the cost of a fit and never its result.
+        mean, divisor: One value per term after the constant. If set, they standardize the terms.
     """
 
     numeric: Sequence[str] = ()
     coded: Sequence[tuple[str, int]] = ()
+    matrix: str | None = None
+    discrete: bool = False
     mean: Sequence[float] | None = None
     divisor: Sequence[float] | None = None
-    matrix: str | None = None
 
     @classmethod
-    def of(cls, numeric: Sequence[str], vocabulary: Vocabulary) -> "Features":
+    def of(cls, numeric: Sequence[str], vocabulary: Vocabulary, **options) -> "Features":
         """The numeric columns plus all columns of the vocabulary, for rows that it has encoded."""
-        return cls(numeric, [(code_column(name), size) for name, size in vocabulary.sizes.items()])
+        coded = [(code_column(name), size) for name, size in vocabulary.sizes.items()]
+        return cls(numeric, coded, **options)
 
     @property
     def width(self) -> int:
@@ -46,6 +52,12 @@ class Features:
         indicators = [f"{name}={code}" for name, size in self.coded for code in range(size)]
         return ["intercept", *self.numeric, *indicators]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the terms are read from."""
+        numeric = [self.matrix] if self.matrix else self.numeric
+        return [*numeric, *(name for name, _ in self.coded)]
+
     @property
     def numbers(self) -> list[str]:
         """SQL for each numeric term."""
@@ -55,31 +67,16 @@ class Features:
 
     @property
     def inputs(self) -> tuple[Column, Column]:
-        """The arrays that :meth:`block` reads: a row's numbers and the terms that its codes set."""
+        """The arrays that :meth:`block` reads: a row's ``numbers`` and its ``hot`` terms."""
         numbers = quoted(self.matrix) if self.matrix else f"array({', '.join(self.numbers)})"
         start, hot = len(self.numeric) + 1, []
         for name, size in self.coded:
             hot.append(f"coalesce({quoted(name)} + {start}, {self.width + 1})")
             start += size
         return (
-            F.expr(f"cast({numbers} AS array<double>)"),
-            F.expr(f"cast(array({', '.join(hot)}) AS array<int>)"),
-        )
-
-    def standardized(self, training_rows: DataFrame) -> "Features":
-        """Scale every term by its mean and population deviation (1 if constant) in these rows."""
-        numbers, hot = self.inputs
-        terms = training_rows.select(F.explode(F.array_prepend(hot, 0)).alias("term"))
-        statistics, counts = side_by_side(
-            training_rows.sparkSession,
-            scaler_statistics(training_rows, numbers, len(self.numeric)).collect,
-            lambda: dict(terms.groupBy("term").count().collect() if self.coded else ()),
+            F.expr(f"cast({numbers} AS array<double>) AS numbers"),
+            F.expr(f"cast(array({', '.join(hot)}) AS array<int>) AS hot"),
         )
-        scales = [(row.mean or 0.0, row.divisor or 1.0) for row in sorted(statistics)]
-        for term in range(len(self.numeric) + 1, self.width + 1):
-            share = counts.get(term, 0) / counts.get(0, 1)
-            scales.append((share, (share * (1 - share)) ** 0.5 or 1.0))
-        return replace(self, mean=[s[0] for s in scales], divisor=[s[1] for s in scales])
 
     def scale(self, sums: np.ndarray) -> np.ndarray:
         """Standardize raw terms, or weighted sums of them, along the first axis."""
@@ -97,78 +94,12 @@ class Features:
         slopes = weights[1:] / self.divisor
         return np.concatenate([[weights[0] - slopes @ self.mean], slopes])
 
-    def block(self, numbers: pa.ListArray, hot: pa.ListArray) -> "Block":
+    def block(self, numbers: pa.ListArray, hot: pa.ListArray) -> Block:
         """Turn the Arrow form of :attr:`inputs` into a block. A null number becomes NaN."""
-        if pc.sum(pc.equal(numbers.value_lengths(), len(self.numeric)), min_count=0).as_py() < len(hot):
-            raise ValueError(f"every row must have {len(self.numeric)} numeric features")
-        dense = np.ones((len(numbers), len(self.numeric) + 1))
-        dense[:, 1:] = numbers.flatten().to_numpy(False).reshape(len(numbers), len(self.numeric))
-        return Block(dense, hot.flatten().to_numpy().reshape(len(hot), len(self.coded)), self.width + 1)
-
-
-@dataclass(frozen=True)
-class Block:
-    """Some rows' raw terms X.
-
-    ``dense`` holds the constant and the numbers. ``hot`` holds, per coded column, the term that
-    the row sets, or ``n_terms`` if none. ``member`` tells which training subsets a row is in.
-    """
-
-    dense: np.ndarray
-    hot: np.ndarray
-    n_terms: int
-    label: np.ndarray | None = None
-    member: np.ndarray | None = None
-
-    def __len__(self) -> int:
-        return len(self.dense)
-
-    def rows(self, chosen: slice | np.ndarray) -> "Block":
-        """The chosen rows with their labels."""
-        label = None if self.label is None else self.label[chosen]
-        return Block(self.dense[chosen], self.hot[chosen], self.n_terms, label)
-
-    def training(self, subset: int) -> "Block":
-        """The rows that belong to a training subset."""
-        member = self.member[:, subset]
-        return self if member.all() else self.rows(np.flatnonzero(member))
-
-    def held_out(self, subset: int) -> "Block":
-        """The rows that a training subset leaves out."""
-        return self.rows(np.flatnonzero(~self.member[:, subset]))
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """``X w``."""
-        n_dense = self.dense.shape[1]
-        return self.dense @ weights[:n_dense] + np.append(weights, 0.0)[self.hot].sum(axis=1)
-
-    def sums(self, row_weights: np.ndarray) -> np.ndarray:
-        """``X' r``."""
-        sums = np.zeros(self.n_terms + 1)
-        sums[: self.dense.shape[1]] = row_weights @ self.dense
-        for terms in self.hot.T:
-            sums += np.bincount(terms, row_weights, len(sums))
-        return sums[:-1]
-
-    def gram(self, row_weights: np.ndarray) -> np.ndarray:
-        """``X' diag(r) X``, at a cost per row that does not depend on the number of categories."""
-        n_dense, size = self.dense.shape[1], self.n_terms + 1
-        weighted = self.dense.T * row_weights
-        if not self.hot.shape[1]:
-            return weighted @ self.dense
-        left, right = np.triu_indices(self.hot.shape[1], 1)
-        pairs = (self.hot[:, left] * size + self.hot[:, right]).ravel()
-        upper = np.bincount(pairs, row_weights.repeat(len(left)), size * size)
-        upper = upper.astype(float, copy=False).reshape(size, size)
-        for terms in self.hot.T:
-            upper[:n_dense] += [np.bincount(terms, values, size) for values in weighted]
-        gram = (upper + upper.T)[:-1, :-1] + np.diag(self.sums(row_weights))
-        gram[:n_dense, :n_dense] = weighted @ self.dense
-        return gram
-
-    def matrix(self) -> np.ndarray:
-        """X with its indicators written out."""
-        matrix = np.zeros((len(self), self.n_terms + 1))
-        matrix[:, : self.dense.shape[1]] = self.dense
-        np.put_along_axis(matrix, self.hot, 1.0, axis=1)
-        return matrix[:, :-1]
+        n_rows, n_numbers = len(numbers), len(self.numeric)
+        if (numbers.value_lengths().to_numpy(zero_copy_only=False) != n_numbers).any():
+            raise ValueError(f"every row must have {n_numbers} numeric features")
+        dense = np.ones((n_rows, n_numbers + 1))
+        dense[:, 1:] = numbers.flatten().to_numpy(zero_copy_only=False).reshape(n_rows, n_numbers)
+        hot_terms = hot.flatten().to_numpy().reshape(n_rows, len(self.coded))
+        return Block(dense, hot_terms, self.width + 1)

@@ -4,95 +4,30 @@ Every threshold midway between two neighbouring values of a feature is tried. We
 lowest where the *purity* ``sum(left**2) / n_left + sum(right**2) / n_right`` of the class counts
 is highest. Ties go to the first feature, then to the lowest threshold.
 
-The search runs on a histogram: class counts per node, feature and value. :func:`best_splits`
-searches one that is spread over the cluster, :func:`best_splits_in_memory` one that a task holds.
+The search runs on a histogram: class counts per feature and value. :func:`best_splits` searches
+the histograms of many nodes in a table, :func:`best_split` that of one node in a task.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.models.features import Block
-from tabwright.models.tree import Nodes, Splits
+from tabwright.functions.columns import named_sql
 from tabwright.operators.ordered import OrderedRows
 
 
 class Histogram(NamedTuple):
-    """Class ``counts`` for every node, feature and value that occurs, in that order."""
+    """``counts[label, i, j]`` rows have the value ``values[i, j]`` in the feature ``features[i]``.
 
-    node: np.ndarray
-    feature: np.ndarray
-    value: np.ndarray
-    counts: np.ndarray
-
-
-@dataclass(frozen=True)
-class RankedBlock:
-    """Labelled rows with each feature as its place among the ascending distinct ``values``.
-
-    Where values are few, as with pixels, a feature takes one byte.
+    The values that occur ascend with ``j``; the other entries count nothing.
     """
 
+    features: np.ndarray
     values: np.ndarray
-    ranks: np.ndarray
-    label: np.ndarray
-    member: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.label)
-
-    @classmethod
-    def of(cls, block: Block) -> "RankedBlock":
-        """Rank the numeric features of a training block."""
-        values = np.unique(block.dense[:, 1:])
-        return cls(values, _places(block.dense[:, 1:], values), block.label, block.member)
-
-    @classmethod
-    def joined(cls, blocks: Sequence["RankedBlock"]) -> "RankedBlock":
-        """The rows of several blocks as one."""
-        values = np.unique(np.concatenate([block.values for block in blocks]))
-        parts = [(_places(b.values, values)[b.ranks], b.label, b.member) for b in blocks]
-        return cls(values, *map(np.concatenate, zip(*parts)))
-
-    def part(self, rows: np.ndarray, subset: int) -> "RankedBlock":
-        """Some rows, as members of one subset only."""
-        values, ranks = self.values, self.ranks[rows]
-        if len(values) > ranks.size:
-            used = np.unique(ranks)
-            values, ranks = values[used], _places(ranks, used)
-        member = self.member[rows] & (np.arange(self.member.shape[1]) == subset)
-        return RankedBlock(values, ranks, self.label[rows], member)
-
-    def open_rows(self, nodes: Nodes, depth: int, subset: int) -> tuple[np.ndarray, np.ndarray]:
-        """The subset's rows in the tree's open nodes at this depth, and the index of each one's node."""
-        index = nodes.locate(self.ranks, depth, self.values)
-        rows = np.flatnonzero(nodes.is_open(depth)[index] & self.member[:, subset])
-        return rows, index[rows]
-
-    def histogram(self, nodes: Nodes, depth: int, subset: int) -> Histogram:
-        """Count the :meth:`open_rows`."""
-        rows, index = self.open_rows(nodes, depth, subset)
-        reached, slot = np.unique(index, return_inverse=True)
-        n_features, n_values, n_classes = self.ranks.shape[1], len(self.values), nodes.counts.shape[1]
-        cells = (slot[:, None] * n_features + np.arange(n_features)) * n_values + self.ranks[rows]
-
-        # Number the cells that occur: by marking them if there are few possible ones, else by sorting.
-        n_cells = len(reached) * n_features * n_values
-        if n_cells <= 4 * cells.size:
-            occurs = np.bincount(cells.ravel(), minlength=n_cells) > 0
-            occurring, entry = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[cells]
-        else:
-            occurring, entry = np.unique(cells, return_inverse=True)
-        keys = entry * n_classes + self.label[rows, None]
-        counts = np.bincount(keys.ravel(), minlength=len(occurring) * n_classes)
-
-        slot, feature, rank = np.unravel_index(occurring, (len(reached) + 1, n_features, n_values))
-        node = nodes.node[reached[slot]]
-        return Histogram(node, feature, self.values[rank], counts.reshape(-1, n_classes))
+    counts: np.ndarray
 
 
 def count_columns(n_classes: int) -> list[str]:
@@ -108,43 +43,39 @@ def best_splits(partial: DataFrame, n_classes: int, edges: Sequence[float]) -> D
     """
     counts = count_columns(n_classes)
     histogram = partial.groupBy("tree", "node", "feature", "value").agg(
-        *(F.expr(f"sum({n}) AS {n}") for n in counts)
+        *named_sql({n: f"sum({n})" for n in counts})
     )
+    left = [f"left_{n}" for n in counts]
+    right = [f"({name}_total - {name})" for name in left]
     candidates = (
         OrderedRows.of(histogram, "value", ["tree", "node", "feature"], edges=edges)
         .with_next_key("above")
-        .running_sums({f"left_{n}": n for n in counts})
+        .running_sums(dict(zip(left, counts)))
         .where("above IS NOT NULL")
     )
-    left = [f"left_{n}" for n in counts]
-    right = [f"({name}_total - {name})" for name in left]
     purity = " + ".join(
         f"({' + '.join(f'double({n}) * {n}' for n in side)}) / ({' + '.join(side)})"
         for side in (left, right)
     )
     threshold = "if(value / 2 + above / 2 < above, value / 2 + above / 2, value)"
-    best = f"min(struct(-({purity}) AS rank, feature, {threshold} AS threshold, {', '.join(left)}))"
-    chosen = candidates.groupBy("tree", "node").agg(F.expr(f"{best} AS best"))
+    split = f"struct(-({purity}) AS rank, feature, {threshold} AS threshold, {', '.join(left)})"
+    chosen = candidates.groupBy("tree", "node").agg(F.expr(f"min({split}) AS best"))
     return chosen.select("tree", "node", "best.*").drop("rank")
 
 
-def best_splits_in_memory(histogram: Histogram, nodes: Nodes) -> Splits:
-    """The same choice as :func:`best_splits`, for a complete histogram of ``nodes``."""
-    node, feature, value, counts = histogram
-    starts = (np.diff(node, prepend=-1) != 0) | (np.diff(feature, prepend=-1) != 0)
-    running = np.cumsum(counts, axis=0)
-    entry = np.flatnonzero(~starts[1:])
-    left = running[entry] - (running - counts)[starts][np.cumsum(starts)[entry] - 1]
-    right = nodes.counts[np.searchsorted(nodes.node, node[entry])] - left
-    purity = sum(np.einsum("ij,ij->i", side, side) / side.sum(axis=1) for side in (left, right))
-
-    best_first = np.lexsort((-purity, node[entry]))
-    best = best_first[np.diff(node[entry][best_first], prepend=-1) != 0]
-    entry = entry[best]
-    below, above = value[entry], value[entry + 1]
-    middle = below / 2 + above / 2
-    return Splits(node[entry], feature[entry], np.where(middle < above, middle, below), left[best])
-
-
-def _places(cells: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.searchsorted(values, cells).astype(np.min_scalar_type(len(values)))
+def best_split(histograms: Iterable[Histogram]) -> tuple[int, float] | None:
+    """The feature and threshold that :func:`best_splits` would choose; None if there is none."""
+    best, highest = None, 0.0
+    for features, values, counts in histograms:
+        left = counts.cumsum(axis=2, dtype=float)
+        right = left[:, :, -1:] - left
+        with np.errstate(invalid="ignore"):
+            purity = (left * left).sum(0) / left.sum(0) + (right * right).sum(0) / right.sum(0)
+        # An empty side has made the purity NaN, which fmax turns into 0.
+        i, j = divmod(int(np.fmax(purity, 0.0).argmax()), purity.shape[1])
+        if purity[i, j] > highest:
+            gap = counts[:, i, j + 1 :].any(axis=0).argmax()
+            below, above = values[i, j], values[i, j + 1 + gap]
+            middle = below / 2 + above / 2
+            best, highest = (features[i], middle if middle < above else below), purity[i, j]
+    return best

@@ -1,4 +1,8 @@
-"""One logistic model per group, for any mix of small and huge groups."""
+"""One logistic model per group, for any mix of small and huge groups.
+
+Small groups are shuffled, and each is fitted by one task. Large groups are never brought together:
+they are fitted where their rows lie, in passes that they share.
+"""
 
 from collections.abc import Callable, Sequence
 from itertools import batched
@@ -10,21 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import column
-from tabwright.models.features import Block, Features
+from tabwright.functions.columns import column, columns
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
 from tabwright.models.logistic import LogisticRegression, fit_weights, row_losses
 from tabwright.models.training import Measure, TrainingSet, labelled_block
 from tabwright.sources.tables import local_table
+from tabwright.sources.workspace import staged
 
 ROWS_PER_TASK = 200_000
+# The names and models of the large groups are held in memory.
+MAX_LARGE_GROUPS = 100_000
 _GROUPS_PER_PASS = 64
-_RESULT = "n_rows bigint, n_positive bigint, coefficients array<double>, log_loss double, accuracy double"
+_RESULT = """n_rows bigint, n_positive bigint, coefficients array<double>, log_loss double,
+    accuracy double"""
 
 
 def fit_per_group(
     df: DataFrame,
     group: str,
-    numeric: Sequence[str],
+    features: Features,
     settings: LogisticRegression = LogisticRegression(),
     label: str = "label",
     rows_per_task: int = ROWS_PER_TASK,
@@ -32,41 +41,59 @@ def fit_per_group(
     """Fit every non-null group that has both classes, and describe the fit on its own rows.
 
     Returns the group, ``n_rows``, ``n_positive``, ``coefficients`` (intercept first), the mean
-    ``log_loss`` and ``accuracy``. A group of up to ``rows_per_task`` rows is fitted by one task.
-    Larger groups are never shuffled: they are fitted where their rows lie, in shared passes.
+    ``log_loss`` and ``accuracy``. A group is large if it has more than ``rows_per_task`` rows, or
+    that many distinct rows if the features are discrete.
     """
-    numbers, hot = Features(numeric).inputs
-    features = Features(numeric, matrix="numbers")
     rows = df.where(column(group).isNotNull()).select(
-        numbers.alias("numbers"),
-        hot.alias("hot"),
+        column(group).alias("_group"),
+        *columns(features.columns),
         column(label).cast("int").alias("label"),
-        column(group).alias("group"),
     )
-    schema = StructType([rows.schema["group"], *StructType.fromDDL(_RESULT)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_in_task(table: pa.Table) -> pa.Table:
-        *inputs, names = (values.combine_chunks() for values in table.columns)
-        block = labelled_block(features, 2, *inputs, pa.repeat(True, len(table)))
-        (found,) = _fit(lambda measure: measure(block), [names[0].as_py()], settings, features)
-        return pa.Table.from_pylist([dict(zip(arrow_schema.names, found))], arrow_schema)
+    schema = StructType([rows.schema["_group"], *StructType.fromDDL(_RESULT)])
+    if features.discrete:
+        tallies = rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias("_copies"))
+        tallies = staged(tallies, "group-tallies")
+    else:
+        tallies = rows.withColumn("_copies", F.lit(1))
 
-    sizes = rows.groupBy("group").count().where(F.col("count") > rows_per_task)
-    large, shared = sorted(row.group for row in sizes.collect()), []
+    large, large_fits = _large_groups(tallies, rows_per_task), []
     for names in batched(large, _GROUPS_PER_PASS):
-        subsets = [F.col("group") == name for name in names]
-        with TrainingSet(rows.where(F.col("group").isin(*names)), features, subsets) as training:
-            shared += _fit(training.total, names, settings, features)
+        subsets = [F.col("_group") == name for name in names]
+        with TrainingSet(rows.where(F.col("_group").isin(*names)), features, subsets) as training:
+            large_fits += _fit(training.total, names, settings, features)
 
-    small = rows.where(~F.col("group").isin(large)).groupBy("group").applyInArrow(fit_in_task, schema)
+    small = tallies.where(~F.col("_group").isin(large))
     return (
-        small.unionByName(local_table(df.sparkSession, shared, schema))
+        _fit_in_tasks(small, settings, features, schema)
+        .unionByName(local_table(df.sparkSession, large_fits, schema))
         .where("0 < n_positive AND n_positive < n_rows")
-        .withColumnRenamed("group", group)
+        .withColumnRenamed("_group", group)
     )
 
 
+def _large_groups(tallies: DataFrame, rows_per_task: int) -> list:
+    sizes = tallies.groupBy("_group").count().where(F.col("count") > rows_per_task)
+    large = sizes.orderBy("_group").limit(MAX_LARGE_GROUPS + 1).collect()
+    if len(large) > MAX_LARGE_GROUPS:
+        raise ValueError(f"over {MAX_LARGE_GROUPS} groups are large; raise rows_per_task")
+    return [name for name, _ in large]
+
+
+def _fit_in_tasks(
+    tallies: DataFrame, settings: LogisticRegression, features: Features, schema: StructType
+) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_group(table: pa.Table) -> pa.Table:
+        names, numbers, hot, label, copies = (values.combine_chunks() for values in table.columns)
+        block = labelled_block(features, 2, numbers, hot, label, copies, copies)
+        (found,) = _fit(lambda measure: measure(block), [names[0].as_py()], settings, features)
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, found))], arrow_schema)
+
+    inputs = tallies.select("_group", *features.inputs, "label", "_copies")
+    return inputs.groupBy("_group").applyInArrow(fit_group, schema)
+
+
 def _fit(
     total: Callable[[Measure], np.ndarray],
     names: Sequence,
@@ -76,10 +103,10 @@ def _fit(
     """One result row for each of the groups ``names``, which are the subsets behind ``total``."""
     weights = fit_weights(total, [(settings, subset) for subset in range(len(names))], features)
 
-    def describe(rows: Block, found: np.ndarray) -> list[float]:
+    def describe(rows: Block, found: np.ndarray) -> np.ndarray:
         margins = rows.margins(found)
-        right = (margins > 0) == rows.label
-        return [len(rows), rows.label.sum(), row_losses(margins, rows.label).sum(), right.sum()]
+        losses, right = row_losses(margins, rows.label), (margins > 0) == rows.label
+        return np.array([np.ones(len(rows)), rows.label, losses, right]) @ rows.copies
 
     sums = total(lambda b: np.array([describe(b.training(i), w) for i, w in enumerate(weights)]))
     return [

@@ -20,24 +20,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.models.gini import RankedBlock, best_splits, best_splits_in_memory, count_columns
-from tabwright.models.training import (
-    PACKED,
-    Classifier,
-    TrainingSet,
-    pack,
-    packed_batch,
-    unpack,
-    unpacked,
-)
+from tabwright.models.base import Classifier
+from tabwright.models.blocks import PACKED, pack, packed_batch, unpack, unpacked
+from tabwright.models.gini import best_splits, count_columns
+from tabwright.models.ranked import RankedBlock, filled
+from tabwright.models.training import TrainingSet
 from tabwright.models.tree import Nodes, Splits, TreeModel
 from tabwright.operators.ordered import range_edges
-from tabwright.session import shuffle_width
+from tabwright.sources.tables import cached
 from tabwright.sources.workspace import staged
 
 MAX_DEPTH = 30
 # Fitted trees are held in memory and sent to tasks, so a fit that could exceed this is refused.
 MAX_NODES = 1 << 23
+_NODE_BLOCKS = "tree long, node long, piece long, packed binary"
+# Nodes differ in size, so they are dealt to more partitions than there are cores.
+_PARTITIONS_PER_CORE = 3
+_ROWS_PER_PARTITION = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class DecisionTree(Classifier):
 
     max_depth: int
     needs_majority: bool = True
-    rows_per_task: int = 50_000
+    rows_per_task: int = 100_000
     levels_per_shuffle: int = 5
 
     def fit_subsets(self, training: TrainingSet) -> list[TreeModel]:
@@ -62,36 +61,31 @@ class DecisionTree(Classifier):
     ) -> list[list[TreeModel]]:
         """A split never depends on the depth limit, so every candidate is a top of the deepest."""
         deepest = max(candidates, key=lambda candidate: candidate.max_depth)
-        blocks = training.blocks.mapInArrow(_rank, PACKED).persist()
-        try:
-            trees = _grow(blocks, _roots(training, deepest), deepest)
-        finally:
-            blocks.unpersist()
+        roots = _roots(training, deepest)
+        with cached(_ranked(training.blocks, deepest.rows_per_task)) as blocks:
+            trees = _grow(blocks, roots, deepest)
         return [
             [TreeModel(training.features, nodes, c.max_depth, c.needs_majority) for nodes in trees]
             for c in candidates
         ]
 
 
-def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (packed_batch(pack(RankedBlock.of(block))) for block in unpacked(batches))
-
-
 def _grow(blocks: DataFrame, trees: list[Nodes], settings: DecisionTree) -> list[Nodes]:
-    n_classes, finished = trees[0].counts.shape[1], []
-    edges = _value_edges(blocks, settings.rows_per_task)
+    n_classes, limit, finished = trees[0].counts.shape[1], settings.rows_per_task, []
+    edges = _value_edges(blocks, limit)
     for depth in range(settings.max_depth):
         sizes = np.concatenate([nodes.sizes[nodes.is_open(depth)] for nodes in trees])
         if not len(sizes):
             break
-        if depth and depth % settings.levels_per_shuffle == 0:
-            if sizes.min() <= settings.rows_per_task:
-                small = _regroup(blocks, trees, depth, settings.rows_per_task, large=False)
+        # Tasks take over early once every node is small and none dominates the remaining work.
+        can_finish = sizes.max() <= min(limit, sizes.sum() / 2)
+        if depth and (can_finish or depth % settings.levels_per_shuffle == 0):
+            if sizes.min() <= limit:
+                small = _regroup(blocks, trees, depth, limit, large=False)
                 finished.append(_finish(small, len(trees), n_classes, settings.max_depth))
-            if sizes.max() <= settings.rows_per_task:
+            if sizes.max() <= limit:
                 break
-            blocks = _regroup(blocks, trees, depth, settings.rows_per_task, large=True)
-            blocks = staged(blocks, "tree-rows")
+            blocks = staged(_regroup(blocks, trees, depth, limit, large=True), "tree-rows")
         splits = best_splits(_histograms(blocks, trees, depth), n_classes, edges)
         found = _by_tree(splits, len(trees))
         trees = [nodes.split(Splits(*arrays)) for nodes, arrays in zip(trees, found)]
@@ -112,6 +106,16 @@ def _roots(training: TrainingSet, settings: DecisionTree) -> list[Nodes]:
     return [Nodes.leaves([1], [counts]) for counts in class_counts]
 
 
+def _ranked(blocks: DataFrame, n_rows: int) -> DataFrame:
+    """The training blocks ranked and joined, since each block yields a histogram of its own."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in filled(map(RankedBlock.of, unpacked(batches)), n_rows):
+            yield packed_batch(pack(block))
+
+    return blocks.mapInArrow(rank, PACKED)
+
+
 def _value_edges(blocks: DataFrame, values_per_task: int) -> list[float]:
     """Ranges for the split search; none if one task can hold all distinct feature values."""
 
@@ -120,20 +124,23 @@ def _value_edges(blocks: DataFrame, values_per_task: int) -> list[float]:
             yield pa.record_batch({"value": block.values})
 
     values = blocks.mapInArrow(distinct, "value double")
-    is_few = values.agg(F.approx_count_distinct("value")).first()[0] <= values_per_task
-    return [] if is_few else range_edges(values, "value")
+    ((n_values,),) = values.agg(F.approx_count_distinct("value", 0.2)).collect()
+    return [] if n_values <= values_per_task else range_edges(values, "value")
 
 
 def _histograms(blocks: DataFrame, trees: list[Nodes], depth: int) -> DataFrame:
     """Each block's class counts per tree, open node, feature and value."""
-    n_classes = trees[0].counts.shape[1]
+    classes = np.arange(trees[0].counts.shape[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches, RankedBlock):
-            for tree in np.flatnonzero(block.member.any(axis=0)):
-                yield _node_batch(tree, *block.histogram(trees[tree], depth, tree), "value")
+            for tree, index, rows in block.open_nodes(trees, depth):
+                for features, values, counts in block.histograms(rows, tree, classes):
+                    i, j = counts.any(axis=0).nonzero()
+                    node = np.full(len(i), trees[tree].node[index])
+                    yield _node_batch(tree, node, features[i], values[i, j], counts[:, i, j].T)
 
-    return blocks.mapInArrow(count, _node_schema(n_classes, "value"))
+    return blocks.mapInArrow(count, _node_schema(len(classes)))
 
 
 def _regroup(
@@ -147,78 +154,64 @@ def _regroup(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
         for block in unpacked(batches, RankedBlock):
-            for tree in np.flatnonzero(block.member.any(axis=0)):
-                nodes = trees[tree]
-                rows, index = block.open_rows(nodes, depth, tree)
-                for i in np.unique(index):
-                    pieces = math.ceil(nodes.sizes[i] / rows_per_task)
-                    if (pieces > 1) == large:
-                        part = block.part(rows[index == i], tree)
-                        yield _block_batch(tree, nodes.node[i], source % pieces, part)
+            for tree, index, rows in block.open_nodes(trees, depth):
+                pieces = math.ceil(trees[tree].sizes[index] / rows_per_task)
+                if (pieces > 1) == large:
+                    node = trees[tree].node[index]
+                    yield _block_batch(tree, node, source % pieces, block.part(rows, tree))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tree, node), entries in groupby(_entries(batches), key=lambda entry: entry[:2]):
-            parts = (unpack(entry[2], RankedBlock) for entry in entries)
-            for block in _filled(parts, rows_per_task):
+        for (tree, node), entries in groupby(_node_blocks(batches), key=lambda entry: entry[:2]):
+            for block in filled((entry[2] for entry in entries), rows_per_task):
                 yield _block_batch(tree, node, 0, block)
 
-    schema = "tree long, node long, piece long, packed binary"
+    n_rows = sum(nodes.sizes[nodes.is_open(depth)].sum() for nodes in trees)
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    partitions = max(_PARTITIONS_PER_CORE * cores, math.ceil(n_rows / _ROWS_PER_PARTITION))
     return (
-        blocks.mapInArrow(route, schema)
-        .repartition(shuffle_width(blocks.sparkSession), "tree", "node", "piece")
+        blocks.mapInArrow(route, _NODE_BLOCKS)
+        .repartition(partitions, "tree", "node", "piece")
         .sortWithinPartitions("tree", "node")
-        .mapInArrow(gather, schema)
+        .mapInArrow(gather, _NODE_BLOCKS)
     )
 
 
-def _filled(blocks: Iterator[RankedBlock], n_rows: int) -> Iterator[RankedBlock]:
-    """Join small blocks into ones of at least ``n_rows`` rows, but for the last."""
-    waiting, size = [], 0
-    for block in blocks:
-        waiting.append(block)
-        size += len(block)
-        if size >= n_rows:
-            yield RankedBlock.joined(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield RankedBlock.joined(waiting)
-
-
 def _finish(small: DataFrame, n_trees: int, n_classes: int, max_depth: int) -> list[Nodes]:
     """Grow each small node's subtree in the task that holds its rows."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, root, cell in _entries(batches):
-            block = unpack(cell, RankedBlock)
-            nodes = Nodes.leaves([root], [np.bincount(block.label, minlength=n_classes)])
-            for depth in range(nodes.depth[0], max_depth):
-                if not nodes.is_open(depth).any():
-                    break
-                nodes = nodes.split(best_splits_in_memory(block.histogram(nodes, depth, tree), nodes))
-            arrays = nodes.node, nodes.feature, nodes.threshold, nodes.counts
-            yield _node_batch(tree, *arrays, "threshold")
-
-    grown = small.mapInArrow(grow, _node_schema(n_classes, "threshold"))
+        for tree, root, block in _node_blocks(batches):
+            nodes = block.grow(tree, root, max_depth, n_classes)
+            yield _node_batch(tree, nodes.node, nodes.feature, nodes.threshold, nodes.counts)
+
+    grown = small.mapInArrow(grow, _node_schema(n_classes))
     return [Nodes(*arrays) for arrays in _by_tree(grown, n_trees)]
 
 
 def _block_batch(tree: int, node: int, piece: int, block: RankedBlock) -> pa.RecordBatch:
-    return pa.record_batch({"tree": [tree], "node": [node], "piece": [piece], "packed": [pack(block)]})
+    """A one-row batch of the schema ``_NODE_BLOCKS``."""
+    row = {"tree": tree, "node": node, "piece": piece, "packed": pack(block)}
+    return pa.RecordBatch.from_pylist([row])
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.BinaryScalar]]:
+def _node_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, RankedBlock]]:
     for batch in batches:
-        yield from zip(batch["tree"].to_pylist(), batch["node"].to_pylist(), batch["packed"])
+        for tree, node, cell in zip(batch["tree"], batch["node"], batch["packed"]):
+            yield tree.as_py(), node.as_py(), unpack(cell, RankedBlock)
 
 
-def _node_schema(n_classes: int, number: str) -> str:
+def _node_schema(n_classes: int) -> str:
+    """Class counts per node. ``value`` is a feature's value, or the threshold of a split."""
     counts = ", ".join(f"{name} long" for name in count_columns(n_classes))
-    return f"tree long, node long, feature long, {number} double, {counts}"
+    return f"tree long, node long, feature long, value double, {counts}"
 
 
-def _node_batch(tree: int, node, feature, numbers, counts, number: str) -> pa.RecordBatch:
-    table = {"tree": np.full(len(node), tree), "node": node, "feature": feature, number: numbers}
-    return pa.record_batch(table | dict(zip(count_columns(counts.shape[1]), counts.T)))
+def _node_batch(
+    tree: int, node: np.ndarray, feature: np.ndarray, value: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    table = {"tree": np.full(len(node), tree), "node": node, "feature": feature, "value": value}
+    by_class = zip(count_columns(counts.shape[1]), counts.T.astype(np.int64))
+    return pa.record_batch(table | dict(by_class))
 
 
 def _by_tree(df: DataFrame, n_trees: int) -> list[tuple[np.ndarray, ...]]:

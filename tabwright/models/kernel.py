@@ -6,24 +6,31 @@ Seeger, 2001). Their weights are fitted on all training rows, by Newton steps on
 corner is smoothed (Chapelle, 2007).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scoring import threshold_label
-from tabwright.models.features import Block, Features
-from tabwright.models.newton import MAX_PASSES, expansion, expansion_parts
-from tabwright.models.training import Classifier, Model, TrainingSet
+from tabwright.models.base import Classifier, Model
+from tabwright.models.blocks import PACKED, Block, packed_batch, unpacked
+from tabwright.models.features import Features
+from tabwright.models.newton import MAX_PASSES, Expansion
+from tabwright.models.training import TrainingSet
+from tabwright.sources.tables import spread
 
 MAX_WIDTH = 4096
 _CANDIDATES_PER_LANDMARK = 8
+_ROWS_PER_SLICE = 1024
+# Half the width of the parabola that replaces the hinge's corner.
 _CORNER = 0.3
-_TOLERANCE = 1e-3
-_ROWS_PER_SLICE = 2048
+# Stop when a step promises less than this share of the objective. Beyond that, the landmarks and
+# not the solver limit how closely the predictions follow the exact classifier.
+_TOLERANCE = 3e-3
 # Training passes run in single precision. Adding this share keeps their Hessians definite.
 _PRECISION = 1e-5
 
@@ -44,8 +51,9 @@ class KernelModel(Model):
         def margin(numbers: pa.Array, hot: pa.Array) -> pa.Array:
             return pa.array(self.margins(self.features.block(numbers, hot)), from_pandas=True)
 
-        scored = df.withColumn("margin", margin(*self.features.inputs))
-        return scored.withColumn("predicted", threshold_label(F.col("margin"), 0.0, inclusive=False))
+        predicted = threshold_label(F.col("margin"), 0.0, inclusive=False)
+        scored = spread(df).withColumn("margin", margin(*self.features.inputs))
+        return scored.withColumn("predicted", predicted)
 
     def hits(self, block: Block) -> np.ndarray:
         return (self.margins(block) > 0) == block.label
@@ -53,13 +61,16 @@ class KernelModel(Model):
     def margins(self, block: Block) -> np.ndarray:
         """The decision value of each row."""
         kernel = _Kernel(self.landmarks, self.gamma)
-        slices = (_points(self.features, rows) for rows in _slices(block))
+        slices = (_points(self.features, rows) for rows in block.slices(_ROWS_PER_SLICE))
         return np.concatenate([kernel.terms(points) @ self.weights for points in slices])
 
 
 @dataclass(frozen=True)
 class RbfSvm(Classifier):
-    """A soft-margin classifier with a free intercept; ``gamma`` defaults to 1 over the width."""
+    """A soft-margin classifier with a free intercept; ``gamma`` defaults to 1 over the width.
+
+    The landmarks are training rows, drawn by ``seed`` from the rows as they are stored.
+    """
 
     c: float = 1.0
     gamma: float | None = None
@@ -69,81 +80,28 @@ class RbfSvm(Classifier):
     def fit_subsets(self, training: TrainingSet) -> list[KernelModel]:
         if training.features.width > MAX_WIDTH:
             raise ValueError(f"{training.features.width} terms are too many for dense distances")
-        return [self._fit(training, subset) for subset in range(len(training.subsets))]
+        sizes = training.total(lambda block: block.member.sum(axis=0))
+        return [self._fit(training, subset, n_rows) for subset, n_rows in enumerate(sizes)]
 
-    def _fit(self, training: TrainingSet, subset: int) -> KernelModel:
+    def _fit(self, training: TrainingSet, subset: int, n_rows: float) -> KernelModel:
         features = training.features
         gamma = self.gamma or 1 / features.width
-        landmarks = self._landmarks(training, subset, gamma)
+        chance = _CANDIDATES_PER_LANDMARK * self.n_landmarks / max(n_rows, 1)
+        candidates = _draw_points(training, subset, chance, self.seed)
+        landmarks = _spread_out(candidates, self.n_landmarks, gamma, self.seed)
         kernel = _Kernel(landmarks, gamma)
         ridge = np.pad(kernel.terms(landmarks)[:, 1:], (1, 0)) / self.c
 
-        def objective(weights: np.ndarray, corner: float) -> tuple[float, np.ndarray, np.ndarray]:
+        def objective(weights: np.ndarray, corner: float) -> Expansion:
             def measure(block: Block) -> np.ndarray:
-                return sum(
-                    _hinge(kernel.terms(_points(features, rows), np.float32), rows.label, weights, corner)
-                    for rows in _slices(block.training(subset))
-                )
-
-            loss, gradient, hessian = expansion_parts(training.total(measure), len(weights))
-            hessian = hessian + _PRECISION * np.diag(np.diag(hessian) + 1)
-            return loss + weights @ ridge @ weights / 2, gradient + ridge @ weights, hessian + ridge
-
-        # With a corner of 1, the first step from zero is a least-squares fit. Its Hessian covers
-        # all rows, so it also serves to damp later steps, whose Hessians see only the corner.
-        _, gradient, all_rows = objective(np.zeros(len(ridge)), 1.0)
-        weights, damping = -np.linalg.solve(all_rows, gradient) / 2, 0.04
-        current = objective(weights, _CORNER)
-        for _ in range(MAX_PASSES):
-            value, gradient, hessian = current
-            step = -np.linalg.solve(hessian + damping * all_rows, gradient)
-            if -gradient @ step <= _TOLERANCE * max(value, 1.0):
-                return KernelModel(features, gamma, landmarks, weights + step)
-            trial = objective(weights + step, _CORNER)
-            if trial[0] < value:
-                weights, current, damping = weights + step, trial, damping / 2
-            else:
-                damping *= 8
-        raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
-
-    def _landmarks(self, training: TrainingSet, subset: int, gamma: float) -> np.ndarray:
-        """Choose well-spread landmarks by randomly pivoted Cholesky (Chen et al., 2022).
-
-        Candidates are drawn by a hash of their values, so the same rows give the same landmarks.
-        """
-        features, rows = training.features, training.rows.where(training.subsets[subset])
-        n_rows = training.total(lambda block: block.member.sum(axis=0))[subset]
-        inputs = rows.select(*features.inputs).toDF("numbers", "hot")
-        wanted = _CANDIDATES_PER_LANDMARK * self.n_landmarks
-        draw = F.xxhash64(F.lit(self.seed), *inputs.columns) / 2.0**64 + 0.5
-        drawn = inputs.where(draw < 2 * wanted / max(n_rows, 1)).distinct()
-        table = drawn.orderBy(draw).limit(wanted).toArrow()
-        candidates = _points(features, features.block(*(c.combine_chunks() for c in table.columns)))
-
-        centred = candidates - candidates[:1]
-        lengths = np.einsum("ij,ij->i", centred, centred)
-        random = np.random.default_rng(self.seed)
-        factor = np.zeros((self.n_landmarks, len(candidates)))
-        unexplained, chosen = np.ones(len(candidates)), []
-        while len(chosen) < self.n_landmarks and unexplained.any():
-            pick, known = random.choice(len(candidates), p=unexplained / unexplained.sum()), len(chosen)
-            similarity = np.exp(gamma * (2 * (centred @ centred[pick]) - lengths - lengths[pick]))
-            residual = similarity - factor[:known, pick] @ factor[:known]
-            factor[known] = residual / np.sqrt(residual[pick])
-            unexplained -= factor[known] ** 2
-            unexplained[unexplained < 1e-6] = 0.0
-            chosen.append(pick)
-        return candidates[chosen]
-
+                return _hinge(block.training(subset), features, kernel, weights, corner).flat()
 
-def _points(features: Features, block: Block) -> np.ndarray:
-    return features.scale(block.matrix().T)[1:].T
+            loss, gradient, hessian = Expansion.of_flat(training.total(measure))
+            hessian += _PRECISION * np.diag(np.diag(hessian) + 1)
+            pull = ridge @ weights
+            return Expansion(loss + weights @ pull / 2, gradient + pull, hessian + ridge)
 
-
-def _slices(block: Block) -> Iterator[Block]:
-    """The block in pieces whose kernel terms stay in the processor's cache; at least one."""
-    starts = range(0, max(len(block), 1), _ROWS_PER_SLICE)
-    return (block.rows(slice(start, start + _ROWS_PER_SLICE)) for start in starts)
+        return KernelModel(features, gamma, landmarks, _minimize(objective, len(ridge)))
 
 
 class _Kernel:
@@ -152,23 +110,98 @@ class _Kernel:
     def __init__(self, landmarks: np.ndarray, gamma: float):
         self.centre = landmarks.sum(axis=0) / max(len(landmarks), 1)
         centred = landmarks - self.centre
-        exponents = np.column_stack([2 * centred, -np.ones(len(centred)), -(centred**2).sum(axis=1)])
+        exponents = np.column_stack([2 * centred, -np.ones(len(centred)), -_lengths(centred)])
         self.exponents = np.pad(gamma * exponents, ((1, 0), (0, 0))).T
 
     def terms(self, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
         centred = points - self.centre
-        lifted = np.column_stack([centred, (centred**2).sum(axis=1), np.ones(len(centred))])
-        exponent = lifted.astype(precision) @ self.exponents.astype(precision)
+        lifted = np.ones((len(points), len(self.exponents)), precision)
+        lifted[:, :-2], lifted[:, -2] = centred, _lengths(centred)
+        exponent = lifted @ self.exponents.astype(precision)
         # The floor keeps products of terms out of the subnormal range, where arithmetic is slow.
         return np.exp(np.clip(exponent, -40.0, 0.0, out=exponent), out=exponent)
 
 
-def _hinge(terms: np.ndarray, label: np.ndarray, weights: np.ndarray, corner: float) -> np.ndarray:
+def _minimize(objective: Callable[[np.ndarray, float], Expansion], size: int) -> np.ndarray:
+    """Damped Newton steps on ``objective``, a function of the weights and the corner's width."""
+    # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
+    # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
+    _, gradient, all_rows = objective(np.zeros(size), 1.0)
+    weights, damping = -0.9 * np.linalg.solve(all_rows, gradient), 0.02
+    current = objective(weights, _CORNER)
+    for _ in range(MAX_PASSES):
+        step = -np.linalg.solve(current.hessian + damping * all_rows, current.gradient)
+        if -current.gradient @ step <= _TOLERANCE * max(current.value, 1.0):
+            return weights + step
+        trial = objective(weights + step, _CORNER)
+        if trial.value < current.value:
+            weights, current, damping = weights + step, trial, damping / 4
+        else:
+            damping *= 8
+    raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
+
+
+def _hinge(
+    block: Block, features: Features, kernel: _Kernel, weights: np.ndarray, corner: float
+) -> Expansion:
     """The hinge loss, replaced by a parabola within ``corner`` of its kink."""
-    side = 2.0 * label - 1
-    shortfall = 1 - side * (terms @ weights.astype(terms.dtype))
-    pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
-    loss = np.where(shortfall > corner, shortfall, corner * pull**2).sum()
-    bending = terms[np.abs(shortfall) <= corner]
-    gradient = (-side * pull).astype(terms.dtype) @ terms
-    return expansion(loss, gradient, bending.T @ bending / (2 * corner))
+    size, single = len(weights), np.float32
+    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size), single)
+    for rows in block.slices(_ROWS_PER_SLICE):
+        terms = kernel.terms(_points(features, rows), single)
+        side = 2.0 * rows.label - 1
+        shortfall = 1 - side * (terms @ weights.astype(single))
+        pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
+        loss += rows.copies @ np.where(shortfall > corner, shortfall, corner * pull**2)
+        gradient -= (rows.copies * side * pull).astype(single) @ terms
+        in_corner = np.abs(shortfall) <= corner
+        bending = terms[in_corner]
+        bending *= np.sqrt(rows.copies[in_corner, None], dtype=single)
+        hessian += bending.T @ bending
+    return Expansion(loss, gradient, hessian / (2 * corner))
+
+
+def _draw_points(training: TrainingSet, subset: int, chance: float, seed: int) -> np.ndarray:
+    """The distinct points among training rows that are each drawn with the given chance."""
+    features = training.features
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for block in unpacked(batches):
+            drawn = random.random(len(block)) < chance * block.member[:, subset]
+            if drawn.any():
+                rows = Block(block.dense[drawn], block.hot[drawn], block.n_terms)
+                yield packed_batch(_points(features, rows).tobytes())
+
+    cells = training.blocks.mapInArrow(draw, PACKED).toArrow()["packed"].to_pylist()
+    return np.unique(np.frombuffer(b"".join(cells)).reshape(-1, features.width), axis=0)
+
+
+def _spread_out(candidates: np.ndarray, count: int, gamma: float, seed: int) -> np.ndarray:
+    """Choose well-spread landmarks by randomly pivoted Cholesky (Chen et al., 2022).
+
+    Each is drawn in proportion to how little of it the earlier ones explain.
+    """
+    centred = candidates - candidates[:1]
+    lengths, random = _lengths(centred), np.random.default_rng(seed)
+    factor = np.zeros((count, len(candidates)))
+    unexplained, chosen = np.ones(len(candidates)), []
+    while (known := len(chosen)) < count and unexplained.any():
+        pick = random.choice(len(candidates), p=unexplained / unexplained.sum())
+        similarity = np.exp(gamma * (2 * (centred @ centred[pick]) - lengths - lengths[pick]))
+        residual = similarity - factor[:known, pick] @ factor[:known]
+        factor[known] = residual / np.sqrt(residual[pick])
+        unexplained -= factor[known] ** 2
+        unexplained[unexplained < 1e-6] = 0.0
+        chosen.append(pick)
+    return candidates[chosen]
+
+
+def _points(features: Features, block: Block) -> np.ndarray:
+    """The rows' scaled terms without the constant."""
+    points = block.matrix()[:, 1:]
+    return points if features.mean is None else (points - features.mean) / features.divisor
+
+
+def _lengths(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)

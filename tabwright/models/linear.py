@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_literal, column
 from tabwright.functions.scoring import linear_score, sigmoid, threshold_label
-from tabwright.models.features import Block, Features
-from tabwright.models.training import Model
+from tabwright.models.base import Model
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
 from tabwright.sources.tables import local_table
 
 
@@ -53,7 +54,8 @@ class DiscriminantModel(Model):
         margins = F.array(*(_margin(self.features, weights) for weights in self.weights))
         winner = F.expr("int(array_position(margins, array_max(margins)))")
         predicted = F.try_element_at(array_literal(self.classes, "int"), winner)
-        return df.withColumn("margins", margins.cast("array<double>")).withColumn("predicted", predicted)
+        scored = df.withColumn("margins", margins.cast("array<double>"))
+        return scored.withColumn("predicted", predicted)
 
     def hits(self, block: Block) -> np.ndarray:
         if not self.classes:
@@ -66,10 +68,18 @@ def stacked_scores(
     df: DataFrame, models: Mapping[str, LogisticModel], tag: str, label: str = "label"
 ) -> DataFrame:
     """Each row's label and ``score`` under every model, whose name is in ``tag``, from one scan."""
-    scores = [F.struct(F.lit(name).alias(tag), m.score.alias("score")) for name, m in models.items()]
+    scores = [
+        F.struct(F.lit(name).alias(tag), model.score.alias("score"))
+        for name, model in models.items()
+    ]
     return df.select(F.inline(F.array(*scores)), column(label))
 
 
+def probabilities(margins: np.ndarray) -> np.ndarray:
+    """The sigmoid of an array, without overflow warnings."""
+    return 1 / (1 + np.exp(np.minimum(-margins, 700.0)))
+
+
 def _margin(features: Features, weights: Sequence[float]) -> Column:
     """The weighted sum, with the scaler folded into the weights and each code looking up its own."""
     raw = features.raw_weights(weights).tolist()

@@ -1,20 +1,33 @@
-"""Binary logistic regression with an L1 or L2 penalty."""
+"""Binary logistic regression with an L1 or L2 penalty, in three or four passes.
 
-from collections.abc import Callable, Mapping, Sequence
+In the first pass every task fits its own first block, and approximates the loss of all its rows by
+a quadratic around that fit. The minimum of the summed quadratics is already close to the optimum.
+Each further pass is one Newton step on the exact loss.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 
-from tabwright.models.features import Block, Features
-from tabwright.models.linear import LogisticModel
-from tabwright.models.newton import Penalty, expansion, minimize
-from tabwright.models.training import Classifier, Measure, TrainingSet
+from tabwright.models import newton
+from tabwright.models.base import Classifier
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
+from tabwright.models.linear import LogisticModel, probabilities
+from tabwright.models.newton import Expansion, Penalty
+from tabwright.models.training import Measure, TrainingSet
 from tabwright.models.wide import fit_wide_logistic
 
 # A Hessian of this width takes 8 MB per fit and task. Wider models are fitted without one.
 NEWTON_MAX_WIDTH = 1024
 # The Hessians of all fits that share a pass hold at most this many numbers.
 _CELLS_PER_PASS = 1 << 20
+# A task's own fit is rough, and a weak ridge keeps it finite if its rows are separable.
+_ROUGH_TOLERANCE = 1e-2
+_ROUGH_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -42,12 +55,15 @@ class LogisticRegression(Classifier):
     ) -> list[list[LogisticModel]]:
         features, subsets = training.features, range(len(training.subsets))
         fits = [(candidate, subset) for candidate in candidates for subset in subsets]
-        if features.width <= NEWTON_MAX_WIDTH:
-            weights = fit_weights(training.total, fits, features)
-        else:
+        if features.width > NEWTON_MAX_WIDTH:
             weights = [fit_wide_logistic(settings, training, subset) for settings, subset in fits]
-        models = (LogisticModel(features, found.tolist()) for found in weights)
-        return [[next(models) for _ in subsets] for _ in candidates]
+        else:
+            weights = []
+            for together in batched(fits, max(1, _CELLS_PER_PASS // (features.width + 1) ** 2)):
+                starts = _starting_points(training, together)
+                weights += fit_weights(training.total, together, features, starts)
+        models = [LogisticModel(features, found.tolist()) for found in weights]
+        return [list(own) for own in batched(models, len(subsets))]
 
     def penalty_on(self, n_terms: int) -> Penalty:
         """The penalty after dividing the objective by ``c``."""
@@ -56,25 +72,27 @@ class LogisticRegression(Classifier):
         return Penalty(factors, none) if self.penalty == "l1" else Penalty(none, factors)
 
 
+Fit = tuple[LogisticRegression, int]
+
+
 def fit_weights(
     total: Callable[[Measure], np.ndarray],
-    fits: Sequence[tuple[LogisticRegression, int]],
+    fits: Sequence[Fit],
     features: Features,
+    starts: Sequence[newton.Start] | None = None,
 ) -> list[np.ndarray]:
     """The optimal weights for each pair of settings and subset; ``total`` sums over the rows."""
-    n_terms = features.width + 1
-    together = max(1, _CELLS_PER_PASS // n_terms**2)
-    if len(fits) > together:
-        starts = range(0, len(fits), together)
-        return [w for i in starts for w in fit_weights(total, fits[i : i + together], features)]
 
-    def evaluate(trials: Mapping[int, np.ndarray]) -> np.ndarray:
+    def evaluate(trials: Mapping[int, np.ndarray]) -> list[Expansion]:
         wanted = [(fits[problem][1], weights) for problem, weights in trials.items()]
-        return total(
-            lambda block: np.array([_log_loss(block.training(s), features, w) for s, w in wanted])
-        )
 
-    return minimize(evaluate, [settings.penalty_on(n_terms) for settings, _ in fits])
+        def measure(block: Block) -> np.ndarray:
+            return np.array([_log_loss(block.training(s), features, w).flat() for s, w in wanted])
+
+        return [Expansion.of_flat(sums) for sums in total(measure)]
+
+    penalties = [settings.penalty_on(features.width + 1) for settings, _ in fits]
+    return newton.minimize(evaluate, penalties, starts)
 
 
 def row_losses(margins: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -83,14 +101,47 @@ def row_losses(margins: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.maximum(wrongness, 0) + np.log1p(np.exp(-np.abs(wrongness)))
 
 
-def probabilities(margins: np.ndarray) -> np.ndarray:
-    """The sigmoid, without overflow warnings."""
-    return 1 / (1 + np.exp(np.minimum(-margins, 700.0)))
-
-
-def _log_loss(block: Block, features: Features, weights: np.ndarray) -> np.ndarray:
-    margins = block.margins(features.raw_weights(weights))
+def _starting_points(training: TrainingSet, fits: Sequence[Fit]) -> list[newton.Start]:
+    """One pass: per fit, the minimum of the tasks' approximations, and the loss at zero."""
+    subsets = sorted({subset for _, subset in fits})
+    sums = training.total_over_tasks(partial(_approximate_losses, training.features, subsets))
+    zero, starts = np.zeros(training.features.width + 1), []
+    for settings, subset in fits:
+        quadratic = Expansion.of_flat(sums[subsets.index(subset)])
+        weights, _ = newton.step(zero, quadratic, settings.penalty_on(len(zero)))
+        starts.append(newton.Start(weights, quadratic.value))
+    return starts
+
+
+def _approximate_losses(
+    features: Features, subsets: Sequence[int], blocks: Iterator[Block]
+) -> Iterator[np.ndarray]:
+    """Per block and subset, the quadratic around the task's own fit, written around zero."""
+    own_fits = {}
+    for block in blocks:
+        quadratics = []
+        for subset in subsets:
+            rows = block.training(subset)
+            if subset not in own_fits:
+                own_fits[subset] = _rough_fit(rows, features)
+            _, gradient, hessian = _log_loss(rows, features, own_fits[subset])
+            loss_at_zero = rows.copies.sum() * np.log(2)
+            at_zero = Expansion(loss_at_zero, gradient - hessian @ own_fits[subset], hessian)
+            quadratics.append(at_zero.flat())
+        yield np.array(quadratics)
+
+
+def _rough_fit(rows: Block, features: Features) -> np.ndarray:
+    ridge = Penalty(np.zeros(rows.n_terms), np.full(rows.n_terms, _ROUGH_RIDGE))
+    (weights,) = newton.minimize(
+        lambda trials: [_log_loss(rows, features, trials[0])], [ridge], tolerance=_ROUGH_TOLERANCE
+    )
+    return weights
+
+
+def _log_loss(rows: Block, features: Features, weights: np.ndarray) -> Expansion:
+    margins = rows.margins(features.raw_weights(weights))
     p = probabilities(margins)
-    gradient = features.scale(block.sums(p - block.label))
-    hessian = features.scale(features.scale(block.gram(p * (1 - p))).T)
-    return expansion(row_losses(margins, block.label).sum(), gradient, hessian)
+    gradient = features.scale(rows.sums(rows.copies * (p - rows.label)))
+    hessian = features.scale(features.scale(rows.gram(rows.copies * p * (1 - p))).T)
+    return Expansion(rows.copies @ row_losses(margins, rows.label), gradient, hessian)

@@ -1,22 +1,49 @@
 """Newton's method for penalized convex losses, stepping many problems side by side.
 
-A pass over a large table is expensive and a small linear solve is not. Newton's method needs about
-eight passes where a first-order method needs hundreds.
+A pass over a large table is expensive and a small linear solve is not. Newton's method needs a
+handful of passes where a first-order method needs hundreds.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_PASSES = 200
-# Stop when a step promises less than this share of the objective. The step is still taken, and
-# as convergence is quadratic by then, the remaining error is far smaller again.
-_TOLERANCE = 1e-10
-# Keeps the solve definite when terms are collinear. It shortens steps but does not move the optimum.
+# Stop when a step promises a smaller decrease than this. The step is still taken, and as
+# convergence is quadratic by then, the remaining error is far smaller again. The limit is absolute,
+# because the weight of a rare category has a vanishing share in the objective of a large table.
+_NEGLIGIBLE = 1e-9
+# The shares of the objective that rounding can add to a promise, and to the objective itself.
+_PROMISE_NOISE = 1e-15
+_OBJECTIVE_NOISE = 1e-10
+# Keeps the solve definite when terms are collinear. It shortens steps without moving the optimum.
 _DAMPING = 1e-12
 
 
+class Expansion(NamedTuple):
+    """A function's value and its first two derivatives at some weights."""
+
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    def flat(self) -> np.ndarray:
+        """One array that can be summed over blocks, with half of the symmetric Hessian."""
+        lower = np.tri(len(self.gradient), dtype=bool)
+        return np.concatenate([[self.value], self.gradient, self.hessian[lower]])
+
+    @classmethod
+    def of_flat(cls, flat: np.ndarray) -> "Expansion":
+        """The inverse of :meth:`flat`."""
+        size = math.isqrt(2 * len(flat)) - 1
+        hessian, lower = np.empty((size, size)), np.tri(size, dtype=bool)
+        hessian[lower] = hessian.T[lower] = flat[size + 1 :]
+        return cls(flat[0], flat[1 : size + 1], hessian)
+
+
 @dataclass(frozen=True)
 class Penalty:
     """``sum(lasso * |w|) + sum(ridge * w**2) / 2``, with one factor of each kind per weight."""
@@ -28,54 +55,52 @@ class Penalty:
         return self.lasso @ np.abs(weights) + self.ridge @ weights**2 / 2
 
 
-def expansion(loss: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """A loss with its two derivatives as one flat array, which can be summed over blocks."""
-    return np.concatenate([[loss], gradient, hessian.ravel()])
-
+class Start(NamedTuple):
+    """The weights to try first. They are shrunk until they do better than zero weights."""
 
-def expansion_parts(flat: np.ndarray, size: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """The inverse of :func:`expansion` for ``size`` weights."""
-    return flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size)
+    weights: np.ndarray
+    loss_at_zero: float = math.inf
 
 
 def minimize(
-    evaluate: Callable[[Mapping[int, np.ndarray]], np.ndarray], penalties: Sequence[Penalty]
+    evaluate: Callable[[Mapping[int, np.ndarray]], Sequence[Expansion]],
+    penalties: Sequence[Penalty],
+    starts: Sequence[Start] | None = None,
+    tolerance: float = _PROMISE_NOISE,
 ) -> list[np.ndarray]:
-    """Minimize ``loss_i(w) + penalties[i](w)`` for every problem ``i``, starting from zero.
+    """Minimize ``loss_i(w) + penalties[i](w)`` for every problem ``i``, from ``starts`` or zero.
 
-    ``evaluate`` gets the trial weights of the unfinished problems and returns an
-    :func:`expansion` for each, in one pass. A step that does not help is halved.
+    ``evaluate`` gets the trial weights of the unfinished problems and expands each loss around
+    them, in one pass. A step that does not help is halved. A problem is finished once a step
+    promises no more than the share ``tolerance`` of its objective.
     """
     best = [np.zeros(len(penalty.ridge)) for penalty in penalties]
-    lowest = [np.inf] * len(penalties)
-    trials = dict(enumerate(best))
+    starts = starts or [Start(zero) for zero in best]
+    lowest = [start.loss_at_zero for start in starts]
+    trials = {problem: start.weights for problem, start in enumerate(starts)}
     for _ in range(MAX_PASSES):
         if not trials:
             return best
         evaluated, trials = list(zip(trials.items(), evaluate(trials))), {}
-        for (problem, weights), flat in evaluated:
-            if not np.isfinite(flat).all():
-                raise OverflowError("the features are too large to fit; scale them down")
-            penalty = penalties[problem]
-            loss, gradient, hessian = expansion_parts(flat, len(weights))
-            objective = loss + penalty(weights)
-            if objective > lowest[problem] * (1 + _TOLERANCE):
+        for (problem, weights), loss in evaluated:
+            objective = loss.value + penalties[problem](weights)
+            if objective > lowest[problem] * (1 + _OBJECTIVE_NOISE):
                 trials[problem] = (weights + best[problem]) / 2
                 continue
-            target, promise = _newton_step(weights, gradient, hessian, penalty)
-            if promise <= _TOLERANCE * max(objective, 1.0):
+            target, promise = step(weights, loss, penalties[problem])
+            if promise <= _NEGLIGIBLE + tolerance * objective:
                 best[problem] = target
             else:
                 best[problem], lowest[problem], trials[problem] = weights, objective, target
     raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
 
 
-def _newton_step(
-    weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: Penalty
-) -> tuple[np.ndarray, float]:
-    """The minimum of the quadratic model around ``weights``, and the decrease that it promises."""
-    slope = gradient + penalty.ridge * weights
-    curvature = hessian + np.diag(penalty.ridge + _DAMPING * (np.diag(hessian) + 1))
+def step(weights: np.ndarray, loss: Expansion, penalty: Penalty) -> tuple[np.ndarray, float]:
+    """The minimum of the penalized quadratic around ``weights``, and the decrease it promises."""
+    if not all(np.isfinite(part).all() for part in loss):
+        raise OverflowError("the features are too large to fit; scale them down")
+    slope = loss.gradient + penalty.ridge * weights
+    curvature = loss.hessian + np.diag(penalty.ridge + _DAMPING * (np.diag(loss.hessian) + 1))
     if penalty.lasso.any():
         target = _lasso_minimum(weights, slope, curvature, penalty.lasso)
     else:

@@ -7,10 +7,10 @@ from dataclasses import dataclass, fields, replace
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.models.base import Classifier, Model
 from tabwright.models.features import Features
 from tabwright.models.kernel import KernelModel
 from tabwright.models.linear import DiscriminantModel, LogisticModel
-from tabwright.models.training import Classifier, Model
 from tabwright.models.tree import Nodes, TreeModel
 from tabwright.operators.encoding import Vocabulary, code_column
 from tabwright.sources.tables import local_table
@@ -40,19 +40,17 @@ class FittedPipeline:
         label: str = "label",
         n_classes: int = 2,
     ) -> "FittedPipeline":
-        """Fit all steps on ``training_rows``; ``categories`` may be a vocabulary fitted earlier."""
+        """Fit all steps on ``training_rows``. ``categories`` may be a fitted vocabulary."""
         vocabulary, features = None, Features(numeric)
         if categories:
             is_fitted = isinstance(categories, Vocabulary)
             vocabulary = categories if is_fitted else Vocabulary.fit(training_rows, categories)
             training_rows = vocabulary.encode(training_rows, reject_unseen=False)
             features = Features.of(numeric, vocabulary)
-        if scale:
-            features = features.standardized(training_rows)
-        return cls(classifier.fit(training_rows, features, label, n_classes), vocabulary)
+        return cls(classifier.fit(training_rows, features, label, n_classes, scale), vocabulary)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Score raw rows. A missing or never-seen category sets none of its column's indicators."""
+        """Score raw rows. A missing or unseen category sets none of its column's indicators."""
         if self.vocabulary is None:
             return self.model.transform(df)
         scored = self.model.transform(self.vocabulary.encode(df, reject_unseen=False))
@@ -81,7 +79,8 @@ class FittedPipeline:
 
 def _to_json(part) -> dict:
     if isinstance(part, np.ndarray):
-        return {"kind": "array", "dtype": part.dtype.name, "shape": part.shape, "values": part.ravel().tolist()}
+        values = part.ravel().tolist()
+        return {"kind": "array", "dtype": part.dtype.name, "shape": part.shape, "values": values}
     return {"kind": type(part).__name__} | {f.name: getattr(part, f.name) for f in fields(part)}
 
 

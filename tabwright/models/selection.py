@@ -1,4 +1,4 @@
-"""Held-out evaluation and model selection. A study reads its table once, however many fits it has."""
+"""Held-out evaluation and model selection. All fits of a study share one cached table."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.models.features import Block, Features
-from tabwright.models.logistic import probabilities
-from tabwright.models.training import Classifier, Model, TrainingSet
+from tabwright.models.base import Classifier, Model
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
+from tabwright.models.linear import probabilities
+from tabwright.models.training import TrainingSet
 from tabwright.operators.splits import find_holdouts, kfold_assign
+from tabwright.session import side_by_side
 from tabwright.sources.tables import local_table
 
 _SCORE = "n_train bigint, n_test bigint, accuracy double"
@@ -41,11 +44,12 @@ class Search:
 
 def fit_candidates(candidates: Sequence[Classifier], training: TrainingSet) -> list[list[Model]]:
     """Per candidate, one model per subset. Candidates of one kind share their passes."""
-    models = {}
-    for kind in dict.fromkeys(map(type, candidates)):
-        places = [place for place, candidate in enumerate(candidates) if type(candidate) is kind]
-        models |= zip(places, kind.fit_grid([candidates[place] for place in places], training))
-    return [models[place] for place in range(len(candidates))]
+    by_kind = {}
+    for candidate in candidates:
+        by_kind.setdefault(type(candidate), []).append(candidate)
+    fits = [partial(kind.fit_grid, alike, training) for kind, alike in by_kind.items()]
+    fitted = dict(zip(by_kind, map(iter, side_by_side(training.rows.sparkSession, *fits))))
+    return [next(fitted[type(candidate)]) for candidate in candidates]
 
 
 def fit_each(
@@ -68,7 +72,8 @@ def held_out_scores(training: TrainingSet, grid: list[list[Model]]) -> list[list
         counts = []
         for subset, models in enumerate(zip(*grid)):
             rows = block.held_out(subset)
-            counts.append([len(block) - len(rows), len(rows), *(m.hits(rows).sum() for m in models)])
+            hits = [rows.copies @ model.hits(rows) for model in models]
+            counts.append([block.member[:, subset].sum(), rows.copies.sum(), *hits])
         return np.array(counts)
 
     n_train, n_test, *hits = training.total(measure).T.astype(np.int64).tolist()
@@ -84,9 +89,14 @@ def compare_classifiers(
     features: Features,
     label: str = "label",
     n_classes: int = 2,
+    scale: bool = False,
 ) -> DataFrame:
-    """Fit on the rows where ``is_test`` is false; return each ``model``'s accuracy on the others."""
-    with TrainingSet(df, features, [~F.col("is_test")], label, n_classes) as training:
+    """Fit on the rows where ``is_test`` is false, and give each ``model``'s accuracy on the rest.
+
+    With ``scale``, all classifiers see the terms standardized by the training rows' statistics.
+    """
+    with TrainingSet(df, features, [~F.col("is_test")], label, n_classes) as unscaled:
+        training = unscaled.standardized() if scale else unscaled
         scores = held_out_scores(training, fit_candidates(list(classifiers.values()), training))
     rows = [(name, *score) for name, (score,) in zip(classifiers, scores)]
     return local_table(df.sparkSession, rows, f"model string, {_SCORE}")
@@ -152,8 +162,9 @@ def grid_search(
     known = [[value for value in own if value is not None] or [0.0] for own in fold_scores]
     means = [fmean(own) for own in known]
     best, names = means.index(max(means)), list(candidates)
+    ranks = [1 + sum(other > mean for other in means) for mean in means]
     rows = [
-        (name, fold_scores[i], means[i], pstdev(known[i]), 1 + sum(m > means[i] for m in means), i == best)
+        (name, fold_scores[i], means[i], pstdev(known[i]), ranks[i], i == best)
         for i, name in enumerate(names)
     ]
     schema = f"""candidate {"string" if isinstance(names[0], str) else "int"},
@@ -179,8 +190,8 @@ def scorer_accuracies(training: TrainingSet, scorers: DataFrame) -> DataFrame:
 
 def _count_right(scorers: Sequence[Sequence[float]], block: Block) -> np.ndarray:
     """The rows, then each scorer's right ones. Sums run left to right, as in column arithmetic."""
-    terms, counts = np.ascontiguousarray(block.dense.T), [len(block)]
+    terms, counts = np.ascontiguousarray(block.dense.T), [block.copies.sum()]
     for weights in scorers:
         margins = sum(weight * values for weight, values in zip(weights, terms, strict=True))
-        counts.append(((probabilities(margins) > 0.5) == block.label).sum())
+        counts.append(block.copies @ ((probabilities(margins) > 0.5) == block.label))
     return np.array(counts)

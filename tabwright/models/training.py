@@ -1,9 +1,8 @@
-"""The cached training table that iterative fits pass over, and the interfaces that they share."""
+"""The cached table of training rows, and passes that sum a measure over it."""
 
 import math
-import pickle
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from dataclasses import replace
 
 import numpy as np
@@ -11,15 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column
-from tabwright.models.features import Block, Features
+from tabwright.functions.columns import column, columns
+from tabwright.models.blocks import PACKED, Block, pack, packed_batch, unpacked
+from tabwright.models.features import Features
 from tabwright.sources.tables import spread
 
 Measure = Callable[[Block], np.ndarray]
+TaskMeasure = Callable[[Iterator[Block]], Iterator[np.ndarray]]
 
 # No process ever adds up more partial sums than this; further ones are merged by tasks first.
 MERGE_FAN_IN = 64
-PACKED = "packed binary"
+# A deviation below this share of the mean is the rounding error of a constant feature.
+_ROUNDING = 1e-12
 
 
 class TrainingSet:
@@ -51,10 +53,10 @@ class TrainingSet:
             for batch in batches:
                 yield packed_batch(pack(labelled_block(features, n_classes, *batch.columns)))
 
-        inputs = [*features.inputs, column(self.label).cast("int"), *self.subsets]
-        table = spread(self.rows).select(*inputs).toDF(*(f"input_{i}" for i in range(len(inputs))))
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        self._partitions = max(cores, self.rows.rdd.getNumPartitions())
+        table = self._distinct_rows() if features.discrete else self._single_rows()
         self.blocks = table.mapInArrow(pack_batches, PACKED).persist()
-        self._partitions = self.blocks.rdd.getNumPartitions()
         return self
 
     def __exit__(self, *error) -> None:
@@ -62,71 +64,92 @@ class TrainingSet:
 
     def total(self, measure: Measure) -> np.ndarray:
         """One pass: the sum of ``measure`` over all blocks."""
+        return self.total_over_tasks(lambda blocks: map(measure, blocks))
+
+    def total_over_tasks(self, measure: TaskMeasure) -> np.ndarray:
+        """One pass: the sum of the arrays that ``measure`` yields for each task's blocks."""
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(measure(block) for block in unpacked(batches))
+            return _summed(measure(unpacked(batches)))
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(np.frombuffer(cell.as_buffer()) for b in batches for cell in b["packed"])
+            return _summed(array for batch in batches for array in _arrays(batch))
 
         partial_sums, count = self.blocks.mapInArrow(measure_blocks, PACKED), self._partitions
         while count > MERGE_FAN_IN:
             count = math.ceil(count / MERGE_FAN_IN)
             partial_sums = partial_sums.repartition(count).mapInArrow(merge, PACKED)
-        total = np.array(measure(self._empty_block()), dtype=float)
-        for row in partial_sums.collect():
-            total += np.frombuffer(row.packed).reshape(total.shape)
-        return total
+        # Measuring no rows gives the shape of the sum, and its value for an empty table.
+        (nothing,) = measure(iter([self._empty_block()]))
+        return sum(_arrays(partial_sums.toArrow()), np.ravel(nothing) + 0.0).reshape(nothing.shape)
+
+    def standardized(self) -> "TrainingSet":
+        """The same cached rows, with each term scaled by the training rows' statistics.
+
+        Those are the mean and the population deviation, or 1 in its place for a constant term.
+        """
+        if len(self.subsets) != 1:
+            raise ValueError("a scaler is fitted on one subset, so that held-out rows stay unseen")
+
+        def term_sums(block: Block) -> np.ndarray:
+            return block.sums(block.member[:, 0].astype(float))
+
+        sums = self.total(term_sums)
+        n_rows, n_dense = max(sums[0], 1), len(self.features.numeric) + 1
+        mean = sums / n_rows
+        squares = self.total(lambda block: block.member[:, 0] @ (block.dense - mean[:n_dense]) ** 2)
+        shares = mean[n_dense:]
+        deviation = np.sqrt(np.concatenate([squares / n_rows, shares * (1 - shares)]))
+        divisor = np.where(deviation > _ROUNDING * np.abs(mean), deviation, 1.0)
+        view = copy(self)
+        view.features = replace(self.features, mean=mean[1:].tolist(), divisor=divisor[1:].tolist())
+        return view
+
+    def _single_rows(self) -> DataFrame:
+        member = [F.when(subset, 1).otherwise(0) for subset in self.subsets]
+        return spread(self.rows).select(*self._block_columns(F.lit(1), member))
+
+    def _distinct_rows(self) -> DataFrame:
+        # Deciding many subsets can cost more than the scan, so a small input is spread for that.
+        rows = spread(self.rows) if len(self.subsets) > 1 else self.rows
+        counts = {f"_member_{i}": F.count_if(subset) for i, subset in enumerate(self.subsets)}
+        tallies = rows.groupBy(*columns([*self.features.columns, self.label])).agg(
+            F.count("*").alias("_copies"), *(count.alias(name) for name, count in counts.items())
+        )
+        table = tallies.select(*self._block_columns(F.col("_copies"), columns(counts)))
+        return table.coalesce(self._partitions)
+
+    def _block_columns(self, copies: Column, member: Sequence[Column]) -> list[Column]:
+        """The columns that :func:`labelled_block` takes."""
+        return [
+            *self.features.inputs,
+            column(self.label).cast("int").alias("label"),
+            copies.alias("copies"),
+            *(count.alias(f"member_{subset}") for subset, count in enumerate(member)),
+        ]
 
     def _empty_block(self) -> Block:
-        types = [pa.list_(pa.float64()), pa.list_(pa.int32()), pa.int32()]
-        arrays = [pa.array([], kind) for kind in types + [pa.bool_()] * len(self.subsets)]
+        types = [pa.list_(pa.float64()), pa.list_(pa.int32()), pa.int32(), pa.int64()]
+        arrays = [pa.array([], kind) for kind in types + [pa.int64()] * len(self.subsets)]
         return labelled_block(self.features, self.n_classes, *arrays)
 
 
-class Model(ABC):
-    """A fitted classifier."""
-
-    @abstractmethod
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add the class number ``predicted`` and the scores behind it."""
-
-    @abstractmethod
-    def hits(self, block: Block) -> np.ndarray:
-        """Which rows of a labelled block the model predicts right."""
-
-
-class Classifier(ABC):
-    """The settings of a fit."""
-
-    @abstractmethod
-    def fit_subsets(self, training: TrainingSet) -> list[Model]:
-        """One model per subset of ``training``."""
-
-    @classmethod
-    def fit_grid(cls, candidates: Sequence["Classifier"], training: TrainingSet) -> list[list[Model]]:
-        """:meth:`fit_subsets` for each candidate. Subclasses share passes between candidates."""
-        return [candidate.fit_subsets(training) for candidate in candidates]
-
-    def fit(self, df: DataFrame, features: Features, label: str = "label", n_classes: int = 2):
-        """One model on all rows of ``df``."""
-        with TrainingSet(df, features, label=label, n_classes=n_classes) as training:
-            return self.fit_subsets(training)[0]
-
-
 def labelled_block(
     features: Features,
     n_classes: int,
     numbers: pa.ListArray,
     hot: pa.ListArray,
     label: pa.Array,
-    *member: pa.BooleanArray,
+    copies: pa.Array,
+    *member: pa.Array,
 ) -> Block:
     """A block of checked training rows, with one ``member`` array per subset."""
+    counts = np.column_stack([subset.to_numpy() for subset in member])
     block = replace(
         features.block(numbers, hot),
         label=label.fill_null(-1).to_numpy(),
-        member=np.column_stack([flags.fill_null(False).to_numpy(False) for flags in member]),
+        copies=copies.to_numpy().astype(float),
+        member=counts.astype(np.min_scalar_type(counts.max(initial=0))),
     )
     if not np.isfinite(block.dense).all():
         raise ValueError("training features must be finite")
@@ -135,27 +158,11 @@ def labelled_block(
     return block
 
 
-def pack(block) -> bytes:
-    """A dataclass of arrays as one binary cell."""
-    return pickle.dumps(vars(block), pickle.HIGHEST_PROTOCOL)
-
-
-def unpack(cell: pa.BinaryScalar, kind: type = Block):
-    """The dataclass in a binary cell."""
-    return kind(**pickle.loads(cell.as_buffer()))
-
-
-def unpacked(batches: Iterator[pa.RecordBatch], kind: type = Block) -> Iterator:
-    """The blocks in a task's share of a table of binary cells."""
-    return (unpack(cell, kind) for batch in batches for cell in batch["packed"])
-
-
-def packed_batch(cell: bytes) -> pa.RecordBatch:
-    """A one-row batch of the schema ``PACKED``."""
-    return pa.record_batch({"packed": pa.array([cell], pa.binary())})
-
-
 def _summed(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(arrays, None)
     if first is not None:
         yield packed_batch(sum(arrays, np.asarray(first, dtype=float)).tobytes())
+
+
+def _arrays(sums: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    return (np.frombuffer(cell.as_buffer()) for cell in sums["packed"])

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import indicator_array
-from tabwright.models.features import Block, Features
-from tabwright.models.training import Model
+from tabwright.models.base import Model
+from tabwright.models.blocks import Block
+from tabwright.models.features import Features
 
 LEAF = -1
 # Up to this many nodes a tree is a nested SQL expression. A larger one is walked in Arrow batches.
@@ -30,7 +31,7 @@ class Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class Nodes:
-    """Parallel arrays by ascending ``node``. Node k sends values up to its threshold to node 2k."""
+    """Parallel arrays by ascending ``node``. Node k sends values up to its threshold to 2k."""
 
     node: np.ndarray
     feature: np.ndarray
@@ -63,11 +64,13 @@ class Nodes:
         """Which nodes hold more than one class."""
         return self.counts.max(axis=1) < self.sizes
 
-    def is_open(self, depth: int) -> np.ndarray:
-        """Which nodes are mixed leaves at this depth."""
-        return (self.depth == depth) & (self.feature == LEAF) & self.is_mixed
+    def is_open(self, depth: int, index: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Which nodes, of all or of those at ``index``, are mixed leaves at this depth."""
+        return (self.depth[index] == depth) & (self.feature[index] == LEAF) & self.is_mixed[index]
 
-    def locate(self, cells: np.ndarray, max_depth: int, values: np.ndarray | None = None) -> np.ndarray:
+    def locate(
+        self, cells: np.ndarray, max_depth: int, values: np.ndarray | None = None
+    ) -> np.ndarray:
         """The index of the node at which each row ends, going no deeper than ``max_depth``.
 
         ``cells`` holds the rows' features, or their places in ``values`` if that is given.
@@ -99,7 +102,8 @@ class Nodes:
     def cut(self, max_depth: int) -> "Nodes":
         """The tree as it was when it had grown to ``max_depth``."""
         kept, inner = self.depth <= max_depth, self.depth < max_depth
-        feature, threshold = np.where(inner, self.feature, LEAF), np.where(inner, self.threshold, np.nan)
+        feature = np.where(inner, self.feature, LEAF)
+        threshold = np.where(inner, self.threshold, np.nan)
         return Nodes(self.node[kept], feature[kept], threshold[kept], self.counts[kept])
 
 
@@ -168,7 +172,7 @@ class TreeModel(Model):
 
         def branch(index: int) -> str:
             if nodes.feature[index] == LEAF:
-                return f"named_struct('top_class', {top_class[index]}, 'top_share', {share[index]}D)"
+                return f"struct({top_class[index]} AS top_class, {share[index]}D AS top_share)"
             test = f"{features.numbers[nodes.feature[index]]} <= {nodes.threshold[index]}D"
             return f"if({test}, {branch(nodes.left[index])}, {branch(nodes.left[index] + 1)})"
 

@@ -43,7 +43,7 @@ def fit_wide_logistic(settings, training: TrainingSet, subset: int) -> np.ndarra
 def _vectors(df: DataFrame, features: Features, label: str) -> DataFrame:
     """All terms, the constant included, as a sparse vector beside the label and a weight of 1."""
     parts = {"constant": F.lit(1.0)}
-    parts |= {f"number_{i}": column(name).cast("double") for i, name in enumerate(features.numeric)}
+    parts |= {f"number_{i}": F.expr(f"double({sql})") for i, sql in enumerate(features.numbers)}
     coded = [(name, size) for name, size in features.coded if size]
     codes = [f"code_{i}" for i in range(len(coded))]
     hot = [f"hot_{i}" for i in range(len(coded))]

@@ -7,11 +7,11 @@ ranges (see :mod:`tabwright.operators.ordered`), so no model's scores have to fi
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import array_literal, column, columns, named_sql, quoted, with_sql
-from tabwright.functions.exact import WHOLE, fraction_order
+from tabwright.functions.columns import columns, named_sql, quoted, sql_literal, with_sql
+from tabwright.functions.exact import WHOLE
 from tabwright.operators.metrics import class_counts, outcomes, with_rates
 from tabwright.operators.ordered import ALL_CELLS, CELLS, EARLIER_CELLS, OrderedRows, range_edges
 from tabwright.operators.sweeps import PERCENT_STEPS, sweep_from_bins, thresholds_reached
@@ -25,7 +25,6 @@ _IS_TOP = "tp + fp = positives + negatives"
 _PRECISION = "tp / (tp + fp)"
 _FPR = "try_divide(fp, fp_total)"
 _TPR = "try_divide(tp, tp_total)"
-_POINTS_PER_STRETCH = 100_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +53,10 @@ class ScoreRanking:
         """
         rows = outcomes(df, by, score, label)
         tallies = rows.groupBy(*columns(by), "score").agg(*class_counts())
-        if stage:
-            rows = tallies = staged(tallies, "score-tallies")
-        return cls(tallies, tuple(by), range_edges(rows, "score"))
+        if not stage:
+            return cls(tallies, tuple(by), range_edges(rows, "score", max_rows=df.count()))
+        tallies = staged(tallies, "score-tallies")
+        return cls(tallies, tuple(by), range_edges(tallies, "score"))
 
     def roc_curve(self, drop_intermediate: bool = True) -> DataFrame:
         """``point``, ``threshold``, ``fpr`` and ``tpr`` by descending threshold.
@@ -69,7 +69,8 @@ class ScoreRanking:
         else:
             points = self._ordered().running_sums({**_CLASS_SUMS, "point": "1"})
         own = f"struct(point, score AS threshold, {_FPR} AS fpr, {_TPR} AS tpr)"
-        origin = f"struct(0L AS point, score + 1 AS threshold, 0 * {_FPR} AS fpr, 0 * {_TPR} AS tpr)"
+        no_rates = f"0 * {_FPR} AS fpr, 0 * {_TPR} AS tpr"
+        origin = f"struct(0L AS point, score + 1 AS threshold, {no_rates})"
         return self._unfold(points, f"if({_IS_TOP}, array({origin}, {own}), array({own}))")
 
     def pr_curve(self) -> DataFrame:
@@ -83,10 +84,11 @@ class ScoreRanking:
             ordered.summaries(amounts, last_positive="max(if(positives > 0, depth, NULL))"),
             {"full_recall_depth": f"max(depth_before + last_positive) OVER ({ALL_CELLS})"},
         )
-        points = with_sql(ordered.running_sums(amounts, cells), {"point": "full_recall_depth - depth"})
+        points = ordered.running_sums(amounts, cells).where("depth <= full_recall_depth")
+        points = with_sql(points, {"point": "full_recall_depth - depth"})
         own = f"struct(point, score AS threshold, {_PRECISION} AS precision, {_TPR} AS recall)"
         end = "struct(point + 1 AS point, double(NULL) AS threshold, 1D AS precision, 0D AS recall)"
-        return self._unfold(points.where("point >= 0"), f"if({_IS_TOP}, array({own}, {end}), array({own}))")
+        return self._unfold(points, f"if({_IS_TOP}, array({own}, {end}), array({own}))")
 
     def roc_summary(self, threshold: float = 0.5) -> DataFrame:
         """One row per group, from a single sort of the tallies.
@@ -118,8 +120,7 @@ class ScoreRanking:
 
     def sweep(self, thresholds: Sequence[float] = PERCENT_STEPS) -> DataFrame:
         """:func:`tabwright.operators.sweeps.threshold_sweep`, taken from the tallies."""
-        reached = thresholds_reached(F.col("score"), thresholds).alias("reached")
-        bins = self.tallies.groupBy(*columns(self.by), reached).agg(
+        bins = self.tallies.groupBy(*columns(self.by), thresholds_reached(thresholds)).agg(
             F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
         )
         return sweep_from_bins(bins, self.by, thresholds)
@@ -171,13 +172,13 @@ class ScoreRanking:
             first_bends="max_by(bends, score)",
             last_step=f"min_by({step}, score)",
         )
-        cells = with_sql(cells, {"last_bends": f"NOT last_step <=> lead(first_step) OVER ({CELLS})"})
+        at_edge = {"last_bends": f"NOT last_step <=> lead(first_step) OVER ({CELLS})"}
         carried = {
             "edge_bends": f"count_if(last_bends) OVER ({EARLIER_CELLS})",
             "top_bends": f"first(coalesce(first_bends, last_bends)) OVER ({ALL_CELLS})",
         }
         kept_above = "inner_bends - int(bends IS TRUE) + edge_bends + int(NOT top_bends)"
-        points = ordered.running_sums(amounts, with_sql(cells, carried))
+        points = ordered.running_sums(amounts, with_sql(cells, at_edge, carried))
         corners = points.where(f"coalesce(bends, last_bends) OR {_IS_TOP}")
         return with_sql(corners, {"point": f"if({_IS_TOP}, 1, 1 + {kept_above})"})
 
@@ -196,92 +197,19 @@ class ScoreRanking:
         return with_rates(with_sql(groups, derived), "accuracy", "precision")
 
     def _unfold(self, rows: DataFrame, points: str) -> DataFrame:
-        """One output row per struct in the array ``points``, which adds end points in the same pass."""
+        """One row per struct in the array ``points``, which adds end points in the same pass."""
         return rows.selectExpr(*map(quoted, self.by), f"inline({points})")
 
 
-def rank_by_auc(summary: DataFrame) -> DataFrame:
-    """Add ``auc_rank`` to the groups of a summary that have an area; equal areas share a rank."""
-    exact_area = fraction_order(F.col("half_wins"), F.col("half_pairs"))
-    best_first = Window.orderBy(exact_area.desc())
-    return summary.where("roc_auc IS NOT NULL").withColumn("auc_rank", F.rank().over(best_first))
-
-
-def trapezoid_area(
-    curve: DataFrame, x: str, y: str, by: Sequence[str] = (), point: str = "point"
-) -> DataFrame:
-    """The ``area`` under each group's curve, whose ``x`` only rises or only falls along ``point``.
-
-    Points are numbered without gaps. They are paired in stretches of bounded length, and the first
-    point of a stretch is lent to the stretch before it.
-    """
-    place = column(point)
-    stretch = F.floor(place / _POINTS_PER_STRETCH)
-    stretches = F.when(place % _POINTS_PER_STRETCH == 0, F.array(stretch - 1, stretch))
-    along = Window.partitionBy(*columns(by), "_stretch").orderBy(place)
-    width = F.lead(column(x)).over(along) - column(x)
-    height = (F.lead(column(y)).over(along) + column(y)) / 2
-    return (
-        curve.withColumn("_stretch", F.explode(stretches.otherwise(F.array(stretch))))
-        .withColumn("_piece", width * height)
-        .groupBy(*columns(by))
-        .agg(F.abs(F.sum("_piece")).alias("area"))
-    )
-
-
-def estimate_roc_auc(
-    df: DataFrame,
-    by: Sequence[str] = (),
-    max_error: float = 0.004,
-    score: str = "score",
-    label: str = "label",
-) -> DataFrame:
-    """Exact ``n_positive`` and ``n_negative``, and an ``auc_estimate`` within ``max_error``.
-
-    One pass sketches each class's score distribution, and only sketches are shuffled. Evenly spaced
-    quantiles then stand in for the class. Sketching and spacing each move its distribution function
-    by at most a quarter of ``max_error``, however the scores are tied or bunched.
-    """
-    probes = round(2 / max_error)
-    shares = array_literal([(index + 0.5) / probes for index in range(probes)], "double")
-    positive = F.col("positive")
-
-    def quantiles(members: Column) -> Column:
-        return F.percentile_approx(F.when(members, F.col("score")), shares, 2 * probes)
-
-    sketches = (
-        outcomes(df, by, score, label)
-        .groupBy(*columns(by))
-        .agg(*class_counts(), quantiles(positive).alias("high"), quantiles(~positive).alias("low"))
-    )
-
-    def rank_sum(tie_order: int) -> str:
-        """The places of the positive quantiles among all, with ties put last (1) or first (-1)."""
-        merged = f"""sort_array(concat(
-            transform(high, q -> struct(q, {tie_order} AS side)),
-            transform(low, q -> struct(q, 0 AS side))))"""
-        places = f"transform({merged}, (entry, place) -> abs(entry.side) * place)"
-        return f"aggregate({places}, 0L, (total, place) -> total + place)"
-
-    wins = f"({rank_sum(1)} + {rank_sum(-1)}) / 2 - {probes * (probes - 1) // 2}"
-    return sketches.select(
-        *columns(by),
-        F.col("positives").alias("n_positive"),
-        F.col("negatives").alias("n_negative"),
-        F.expr(f"({wins}) / {probes * probes} AS auc_estimate"),
-    )
-
-
-def overlay_roc(exact: DataFrame, sweep: DataFrame) -> DataFrame:
+def overlay_roc(exact: DataFrame, sweep: DataFrame, n_steps: int = len(PERCENT_STEPS)) -> DataFrame:
     """An exact ROC curve and an ungrouped threshold sweep in one table, tagged by ``series``."""
-    point = F.row_number().over(Window.orderBy(F.desc("step"))) - 1
-    swept = sweep.withColumn("point", point.cast("bigint"))
-    return stack({"exact": exact.select(*ROC_COLUMNS), "sweep": swept.select(*ROC_COLUMNS)}, "series")
+    curves = {"exact": exact, "sweep": with_sql(sweep, {"point": f"bigint({n_steps} - step)"})}
+    return stack({name: curve.select(*ROC_COLUMNS) for name, curve in curves.items()}, "series")
 
 
 def _roc_sums(threshold: float) -> dict[str, str]:
     """Aggregates over tallies that have the running sum ``tp``."""
-    called = f"score >= double('{float(threshold)!r}')"
+    called = f"score >= {sql_literal(threshold)}"
     return {
         "n_positive": "sum(positives)",
         "n_negative": "sum(negatives)",

@@ -21,8 +21,10 @@ from tabwright.operators.table import select_columns
 from tabwright.sources.tables import local_table
 from tabwright.sources.workspace import staged
 
-# Up to this many values are written into the plan as literals. More stay a table and are joined.
+# A vocabulary of up to this many values is held in memory. A larger one stays a table.
 INLINE_VALUES = 4096
+# Spark searches a map entry by entry, so a column with more values is encoded by a join.
+_MAPPED_VALUES = 256
 CATEGORY_TYPES = ("string", "boolean", "tinyint", "smallint", "int", "bigint", "float", "double")
 
 
@@ -100,9 +102,12 @@ class Vocabulary:
         """
         for name in self.sizes if names is None else names:
             value, code = present(df, name), code_column(name)
-            df = self._joined_code(df, name) if self.levels is None else self._inline_code(df, name)
+            if self.levels is not None and self.sizes[name] <= _MAPPED_VALUES:
+                df = df.withColumn(code, self._mapped_code(name))
+            else:
+                df = self._with_joined_code(df, name)
             if reject_unseen:
-                message = F.concat(F.lit(f"{name} has an unseen value: "), column(name).cast("string"))
+                message = F.concat(F.lit(f"{name} has an unseen value: "), value.cast("string"))
                 unseen = F.when(value.isNotNull(), F.raise_error(message))
                 df = df.withColumn(code, F.coalesce(column(code), unseen))
         return df
@@ -124,14 +129,12 @@ class Vocabulary:
         Untouched columns come first. A missing or unseen value gives zeros. Spark ignores case in
         column names, so a name that is taken gets a suffix: ``sex_Male``, then ``sex_male_2``.
         """
-        if self.levels is None:
-            raise ValueError(f"{self.width} values are too many for columns; use hot_positions")
         names = list(self.sizes if names is None else names)
         untouched = [name for name in df.columns if name not in names]
         taken = {name.lower() for name in untouched}
         codes, flags = {}, []
         for slot, name in enumerate(names):
-            codes[f"_code_{slot}"] = self._code_of(df, name)
+            codes[f"_code_{slot}"] = self._mapped_code(name)
             for code, value in enumerate(self.levels[name]):
                 title = _free_name(f"{name}_{value}" if prefix else str(value), taken)
                 flags.append(f"int(_code_{slot} <=> {code}) AS {quoted(title)}")
@@ -145,23 +148,26 @@ class Vocabulary:
         found = category_counts(df, list(self.sizes), key)
         return found.join(known, ["column_name", "category"], "left_anti")
 
-    def _code_of(self, df: DataFrame, name: str) -> Column:
+    def _mapped_code(self, name: str) -> Column:
+        if self.levels is None:
+            raise ValueError(f"{self.width} values are too many for columns; use hot_positions")
         value_type = self.table.schema["value"].dataType[name].dataType.simpleString()
         known = array_literal(self.levels[name], value_type)
         codes = F.map_from_arrays(known, array_literal(range(self.sizes[name]), "int"))
         return F.try_element_at(codes, column(name))
 
-    def _inline_code(self, df: DataFrame, name: str) -> DataFrame:
-        return df.withColumn(code_column(name), self._code_of(df, name))
-
-    def _joined_code(self, df: DataFrame, name: str) -> DataFrame:
+    def _with_joined_code(self, df: DataFrame, name: str) -> DataFrame:
         # Wrapped in a struct, the missing value is a key like any other and is split if it is hot.
         codes = self.table.where(F.col("column_name") == name).select(
             F.struct(F.col("value")[name].alias("value")).alias("_value"),
             (F.col("position") - self.offsets[name]).cast("int").alias(code_column(name)),
         )
         rows = df.withColumn("_value", F.struct(present(df, name).alias("value")))
-        return select_columns(align_on_key(rows, codes, "_value"), [*df.columns, code_column(name)])
+        if self.levels is None:
+            joined = align_on_key(rows, codes, "_value")
+        else:
+            joined = rows.join(F.broadcast(codes), "_value", "left")
+        return select_columns(joined, [*df.columns, code_column(name)])
 
     @classmethod
     def _of_rows(cls, spark: SparkSession, fields: StructType, rows: list) -> "Vocabulary":

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Mapping
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import column, columns
-from tabwright.session import shuffle_width
+from tabwright.functions.columns import column, columns, quoted
+from tabwright.session import shuffle_width, side_by_side
 from tabwright.sources.tables import local_table
 
 _PROBED_SHARE = 0.01
@@ -42,7 +44,29 @@ def align_on_key(
 
 def pair_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which either side may have hot keys."""
-    return _salted_join(left, right, key, "inner", hot_keys(left, key), hot_keys(right, key))
+    probes = [partial(hot_keys, side, key) for side in (left, right)]
+    return _salted_join(left, right, key, "inner", *side_by_side(left.sparkSession, *probes))
+
+
+def pair_within(
+    earlier: DataFrame, later: DataFrame, key: str, times: tuple[str, str], max_delay: timedelta
+) -> DataFrame:
+    """Pair each row with those of its key that follow within ``max_delay``, both ends included.
+
+    ``times`` names the timestamp column of each side. Rows meet only if they lie in the same
+    period of that length or in neighbouring ones, so a long-lived key never pairs all its rows.
+    """
+    period = max_delay // timedelta(microseconds=1)
+    start, end = (f"unix_micros({quoted(name)})" for name in times)
+
+    def meeting(instant: str) -> str:
+        return f"struct({quoted(key)}, {instant} - pmod({instant}, {period}) AS _period)"
+
+    left = earlier.withColumn("_meeting", F.expr(meeting(start)))
+    meetings = F.expr(f"explode(array({meeting(end)}, {meeting(f'{end} - {period}')}))")
+    right = later.withColumn("_meeting", meetings).drop(key)
+    pairs = pair_on_key(left, right, "_meeting")
+    return pairs.where(f"{end} - {start} BETWEEN 0 AND {period}").drop("_meeting")
 
 
 def _salted_join(
@@ -61,7 +85,7 @@ def _salted_join(
     pieces = F.broadcast(local_table(left.sparkSession, plan, schema))
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
-        # Hashing the row, unlike drawing a random salt, deals it the same way when a task is rerun.
+        # A hash of the row, unlike a random salt, deals it the same way when a task is rerun.
         piece = F.pmod(F.hash(*columns(df.columns)), F.expr(f"coalesce(_{own}_pieces, 1)"))
         partners = F.expr(f"explode(sequence(0, coalesce(_{other}_pieces, 1) - 1))")
         return df.join(pieces, key, "left").select(

@@ -6,11 +6,12 @@ range edges only balance the work: results are exact whatever they are.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import (
@@ -21,7 +22,7 @@ from tabwright.functions.columns import (
     quoted,
     with_sql,
 )
-from tabwright.session import shuffle_width
+from tabwright.sources.tables import cached
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 1 << 16
@@ -35,13 +36,16 @@ EARLIER_CELLS = f"{CELLS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_CELLS = f"{CELLS} {_WHOLE_FRAME}"
 
 
-def range_edges(df: DataFrame, name: str) -> list[float]:
-    """Ascending values that cut a numeric column into ranges with about equally many rows."""
-    n_rows = df.count()
+def range_edges(df: DataFrame, name: str, max_rows: int | None = None) -> list[float]:
+    """Ascending values that cut a numeric column into ranges with about equally many rows.
+
+    Pass ``max_rows`` if a bound on the number of rows is cheaper to get than their count.
+    """
+    n_rows = df.count() if max_rows is None else max_rows
     if n_rows == 0:
         return []
-    wanted = max(_RANGES_PER_TASK * shuffle_width(df.sparkSession), n_rows / ROWS_PER_RANGE)
-    ranges = min(math.ceil(wanted), MAX_RANGES)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = min(max(_RANGES_PER_TASK * cores, math.ceil(n_rows / ROWS_PER_RANGE)), MAX_RANGES)
     draws = df.select(column(name).cast("double").alias("value")).sample(
         min(1.0, _DRAWS_PER_RANGE * ranges / n_rows), seed=0
     )
@@ -71,20 +75,26 @@ class OrderedRows:
         descending: bool = False,
         edges: Sequence[float] | None = None,
     ) -> "OrderedRows":
-        """Order ``df``. Pass ``edges`` from a cheaper table with the same keys to spare two passes.
+        """Order ``df``. Pass ``edges`` from a cheaper table with the same keys to spare passes.
 
         Empty edges leave each group in one cell, which suits groups that are known to be small.
         """
         edges = range_edges(df, key) if edges is None else edges
-        place = edges_below(column(key).cast("double"), edges)
+        place = edges_below(quoted(key), edges)
         group = F.expr(f"struct({', '.join(map(quoted, by))}) AS group")
         cell = F.struct((-place if descending else place).alias("range"), group)
-        return cls(df.withColumn("_cell", cell), key, descending, bool(edges))
+        # With the group held only in the cell, rows and summaries can share one shuffle.
+        cells = df.withColumn("_cell", cell).drop(*by)
+        if edges:
+            cores = df.sparkSession.sparkContext.defaultParallelism
+            cells = cells.repartition(max(cores, len(edges) // _RANGES_PER_TASK), "_cell")
+        return cls(cells, key, descending, bool(edges))
 
     @property
     def inside(self) -> str:
         """The window over a cell's rows in order."""
-        return f"PARTITION BY _cell ORDER BY {quoted(self.key)} {'DESC' if self.descending else 'ASC'}"
+        direction = "DESC" if self.descending else "ASC"
+        return f"PARTITION BY _cell ORDER BY {quoted(self.key)} {direction}"
 
     def with_columns(self, expressions: Mapping[str, str]) -> "OrderedRows":
         """Add columns that need no more than the row's own cell."""
@@ -114,52 +124,57 @@ class OrderedRows:
             carried[f"{name}_total"] = f"sum({name}_cell) OVER ({ALL_CELLS})"
         return with_sql(_per_cell(self._summed_inside(amounts), {**sums, **extra}), carried)
 
-    def running_sums(self, amounts: Mapping[str, str], summaries: DataFrame | None = None) -> DataFrame:
-        """Add each amount's sum up to and including the row, and its group sum as ``<name>_total``.
+    def running_sums(
+        self, amounts: Mapping[str, str], summaries: DataFrame | None = None
+    ) -> DataFrame:
+        """Add each amount's sum up to and including the row, and the group's as ``<name>_total``.
 
         Pass extended :meth:`summaries` of the same amounts to give each row their columns too.
         """
         rows = self._summed_inside(amounts)
         if summaries is None and not self.is_cut:
-            whole_cell = f"{self.inside} {_WHOLE_FRAME}"
-            totals = {f"{n}_total": f"sum({amount}) OVER ({whole_cell})" for n, amount in amounts.items()}
-            return with_sql(rows, totals).drop("_cell")
-        rows = rows.join(self.summaries(amounts) if summaries is None else summaries, "_cell")
-        helpers = [f"{name}_{part}" for name in amounts for part in ("cell", "before")]
-        return with_sql(rows, {n: f"{n} + {n}_before" for n in amounts}).drop("_cell", *helpers)
+            totals = {f"{name}_total": amount for name, amount in amounts.items()}
+            rows = with_sql(rows, _sums_over(totals, f"{self.inside} {_WHOLE_FRAME}"))
+        else:
+            rows = rows.join(self.summaries(amounts) if summaries is None else summaries, "_cell")
+            rows = with_sql(rows, {name: f"{name} + {name}_before" for name in amounts})
+            rows = rows.drop(*(f"{name}_{part}" for name in amounts for part in ("cell", "before")))
+        return rows.selectExpr("_cell.group.*", "* EXCEPT (_cell)")
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 0."""
         return with_sql(self.running_sums({name: "1"}), {name: f"{name} - 1"}).drop(f"{name}_total")
 
     def _summed_inside(self, amounts: Mapping[str, str]) -> DataFrame:
-        so_far = f"{self.inside} ROWS UNBOUNDED PRECEDING"
-        return with_sql(self.cells, {n: f"sum({amount}) OVER ({so_far})" for n, amount in amounts.items()})
+        return with_sql(self.cells, _sums_over(amounts, f"{self.inside} ROWS UNBOUNDED PRECEDING"))
 
 
 def cut_keys(df: DataFrame, key: str, parts: int) -> list:
     """The last key of each part but the last, when the rows are cut in key order into equal parts.
 
-    The first ``n mod parts`` parts get one more row, and empty parts have no key. Only the ranges
-    that hold a cut are sorted.
+    The first ``n mod parts`` parts get one more row, and empty parts have no key. The table is read
+    once, and only the ranges that hold a cut are sorted.
     """
-    edges = range_edges(df, key)
-    place = edges_below(column(key).cast("double"), edges)
-    keys = df.select(column(key).alias("key"), place.alias("range"))
-    sizes = dict(keys.groupBy("range").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(len(edges) + 1)), initial=0))
-
-    size, extra = divmod(starts[-1], parts)
-    cuts = [part * size + min(part, extra) - 1 for part in range(1, parts)]
-    cut_ranges = [i for i in sizes if any(starts[i] <= cut < starts[i + 1] for cut in cuts)]
-    inside = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    position = F.get(array_literal(starts, "bigint"), "range") + inside
-    found = (
-        keys.where(F.col("range").isin(cut_ranges))
-        .withColumn("position", position)
-        .where(F.col("position").isin(cuts))
-    )
-    return sorted(row.key for row in found.collect())
+    with cached(df.select(column(key).alias("key"))) as keys:
+        edges = range_edges(keys, "key")
+        keys = keys.withColumn("range", edges_below("key", edges))
+        sizes = dict(keys.groupBy("range").count().collect())
+        starts = list(accumulate((sizes.get(i, 0) for i in range(len(edges) + 1)), initial=0))
+
+        size, extra = divmod(starts[-1], parts)
+        cuts = [part * size + min(part, extra) - 1 for part in range(1, parts)]
+        cut_ranges = [bisect_right(starts, cut) - 1 for cut in cuts]
+        inside = F.expr("row_number() OVER (PARTITION BY range ORDER BY key) - 1")
+        found = (
+            keys.where(F.col("range").isin(cut_ranges))
+            .withColumn("position", F.get(array_literal(starts, "bigint"), "range") + inside)
+            .where(F.col("position").isin(cuts))
+        )
+        return sorted(row.key for row in found.collect())
+
+
+def _sums_over(amounts: Mapping[str, str], window: str) -> dict[str, str]:
+    return {name: f"sum({amount}) OVER ({window})" for name, amount in amounts.items()}
 
 
 def _per_cell(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:

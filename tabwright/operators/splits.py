@@ -99,12 +99,12 @@ def find_holdout(df: DataFrame, key: str, test_size: float, seed: int = 0) -> Ho
 
 
 def train_test_split(df: DataFrame, key: str, test_size: float, seed: int = 0) -> DataFrame:
-    """Add ``is_test``, true for exactly ``ceil(test_size * n)`` rows drawn without stratification."""
+    """Add ``is_test``, true for exactly ``ceil(test_size * n)`` rows. It is not stratified."""
     return df.withColumn("is_test", find_holdout(df, key, test_size, seed).is_test)
 
 
 def stable_split(df: DataFrame, key: str, test_size: float, seed: int = 0) -> DataFrame:
-    """Add ``is_test`` for about ``test_size`` of the rows. No row changes side as the table grows."""
+    """Add ``is_test`` for about ``test_size`` of the rows. None changes side as rows are added."""
     return df.withColumn("is_test", _digest_up_to(key, seed, _prefix_at(_test_share(test_size))))
 
 
@@ -113,8 +113,9 @@ def split_balance(df: DataFrame, holdouts: Sequence[Holdout], label: str = "labe
     sides = [F.struct(F.lit(h.seed).alias("seed"), h.is_test.alias("is_test")) for h in holdouts]
     n_positive = F.count_if(column(label) == 1)
     return (
-        df.select(column(label), F.array(*sides).alias("_sides"))
-        .select(column(label), F.expr("_sides[0].is_test AS first_is_test"), F.inline_outer("_sides"))
+        spread(df, holdouts[0].key)
+        .select(column(label), F.array(*sides).alias("_sides"))
+        .selectExpr(quoted(label), "_sides[0].is_test AS first_is_test", "inline_outer(_sides)")
         .groupBy("seed", F.expr("if(is_test, 'test', 'train') AS side"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -130,7 +131,7 @@ def kfold_assign(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
     if folds < 1:
         raise ValueError(f"folds must be positive, not {folds}")
     key_type = df.schema[key].dataType.simpleString()
-    return df.withColumn("fold", edges_below(column(key), cut_keys(df, key, folds), key_type))
+    return df.withColumn("fold", edges_below(quoted(key), cut_keys(df, key, folds), key_type))
 
 
 def _test_share(test_size: float) -> Fraction:
@@ -161,9 +162,8 @@ def _count_by_prefix(df: DataFrame, key: str, bands: dict[int, _Band]) -> dict[i
             'low', '{band.low}', 'high', '{band.high}g', 'digits', {band.digits})"""
         for seed, band in bands.items()
     )
-    keys = df.select(column(key))
     counted = (
-        (spread(keys) if len(bands) > 1 else keys)
+        (spread(df, key) if len(bands) > 1 else df)
         .selectExpr(f"inline(array({digests}))")
         .where("digest < high")
         .groupBy("seed", F.expr("if(digest < low, '', left(digest, digits)) AS prefix"))

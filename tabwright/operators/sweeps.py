@@ -1,4 +1,4 @@
-"""Threshold sweeps. One pass bins the rows by how many thresholds they reach, whatever their number."""
+"""Threshold sweeps. One pass bins the rows by the number of thresholds that they reach."""
 
 import math
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ def threshold_sweep(
     score: str = "score",
     label: str = "label",
 ) -> DataFrame:
-    """Confusion counts, ``tpr`` and ``fpr`` per group and ``threshold``, numbered by ``step`` from 1."""
+    """Confusion counts, ``tpr`` and ``fpr`` per group and ``threshold``; ``step`` counts from 1."""
     return sweep_from_bins(sweep_bins(df, by, thresholds, score, label), by, thresholds)
 
 
@@ -37,7 +37,7 @@ def sweep_bins(
 
     This is all that a sweep needs to remember, so it is also what a stream keeps.
     """
-    reached = thresholds_reached(F.col("score"), thresholds).alias("reached")
+    reached = thresholds_reached(thresholds)
     return outcomes(df, by, score, label).groupBy(*columns(by), reached).agg(*class_counts())
 
 
@@ -97,13 +97,9 @@ def best_threshold(sweep: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def thresholds_reached(score: Column, thresholds: Sequence[float]) -> Column:
-    """How many of the ascending thresholds a finite score is at or above."""
+def thresholds_reached(thresholds: Sequence[float]) -> Column:
+    """``reached``: how many of the ascending thresholds a finite ``score`` is at or above."""
     if list(thresholds) != sorted(set(thresholds)):
         raise ValueError("thresholds must ascend")
-    if tuple(thresholds) != PERCENT_STEPS:
-        return edges_below(score, [math.nextafter(t, -math.inf) for t in thresholds])
-    # floor(score * 100) would misplace 0.29, so the nearest step is checked against its threshold.
-    inside = F.least(F.greatest(score, F.lit(0.0)), F.lit(PERCENT_STEPS[-1]))
-    nearest = F.rint(inside * 100)
-    return nearest.cast("int") - (inside < nearest / 100).cast("int")
+    just_below = [math.nextafter(threshold, -math.inf) for threshold in thresholds]
+    return edges_below("score", just_below).alias("reached")

@@ -25,12 +25,15 @@ from tabwright.sources.workspace import Outputs
 
 MEASUREMENTS = ("height", "weight")
 NUMERIC = (*MEASUREMENTS, "gold", "silver", "bronze")
+FEATURES = Features(NUMERIC, discrete=True)
 ONE_HOT = ("nationality", "height", "weight", "sport", "gold", "silver", "bronze")
 SEXES = ("female", "male")
 TEST_SIZE = 0.3
 
 
-def athlete_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def athlete_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load delivered CSV lines into a typed table, with missing tokens as nulls.
 
     Delivers ``records``, in which invalid lines are set aside with file, line number and reason.
@@ -94,21 +97,22 @@ def athlete_one_hot_sparse(
 def athlete_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default logistic model on all usable athletes and list its intercept and weights."""
     athletes = _usable(read_table(spark, data_dir, "athletes"), NUMERIC)
-    return LogisticRegression().fit(athletes, Features(NUMERIC)).coefficients(spark)
+    return LogisticRegression().fit(athletes, FEATURES).coefficients(spark)
 
 
 def athlete_per_sport_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one logistic model per sport, because body size means something else in each."""
     athletes = _usable(read_table(spark, data_dir, "athletes"), NUMERIC)
-    return fit_per_group(athletes, "sport", NUMERIC).withColumnRenamed("n_positive", "n_male")
+    return fit_per_group(athletes, "sport", FEATURES).withColumnRenamed("n_positive", "n_male")
 
 
 def athlete_one_hot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic model on the one-hot matrix of 70% of the athletes, and score them all."""
     athletes = _usable(read_table(spark, data_dir, "athletes"), MEASUREMENTS)
     split = train_test_split(athletes, "row_id", TEST_SIZE)
+    training_rows = split.where("NOT is_test")
     pipeline = FittedPipeline.fit(
-        split.where("NOT is_test"), LogisticRegression(), numeric=(), categories=ONE_HOT, scale=False
+        training_rows, LogisticRegression(), numeric=(), categories=ONE_HOT, scale=False
     )
     return pipeline.transform(split).select("row_id", "label", "is_test", F.expr("score AS p_male"))
 
@@ -116,19 +120,21 @@ def athlete_one_hot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def athlete_sex_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """From delivered CSV lines, profile and clean the records, fit, and report the held-out ROC area.
+    """From delivered CSV lines, profile, clean and fit, and report the held-out ROC area.
 
-    Delivers ``records``, the ``profile`` before and after cleaning, and the ``roc_curve``.
+    Delivers ``records``, the ``profile`` before and after cleaning, the ``roc_curve`` and its
+    ``area``.
     """
     outputs = Outputs(spark, "athlete_sex_classifier", output_dir)
     records = load_delivery(spark, data_dir, "athletes_csv", outputs).records
     athletes = _usable(records, NUMERIC)
     holdout = find_holdout(athletes, "line_id", TEST_SIZE)
-    model = LogisticRegression().fit(holdout.train(athletes), Features(NUMERIC))
+    model = LogisticRegression().fit(holdout.train(athletes), FEATURES)
     ranking = ScoreRanking.of(model.transform(holdout.test(athletes)), stage=True)
     written = outputs.write_all(
         profile=_cleaning_report(records.drop("line_id", "file_name")),
         roc_curve=ranking.roc_curve(),
+        area=ranking.roc_summary().select("n_rows", "roc_auc"),
     )
 
     counts = {row.column_name: row for row in written["profile"].collect()}
@@ -139,7 +145,7 @@ def athlete_sex_classifier(
         "n_measured": counts["height"].rows_after,
         "n_train": holdout.n_train,
     }
-    return ranking.roc_summary().select(
+    return written["area"].select(
         *(F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items()),
         F.col("n_rows").alias("n_test"),
         "roc_auc",

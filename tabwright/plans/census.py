@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_literal
+from tabwright.models.base import Classifier
 from tabwright.models.discriminant import LinearDiscriminant
 from tabwright.models.features import Features
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.pipeline import FittedPipeline
 from tabwright.models.selection import compare_classifiers
-from tabwright.models.training import Classifier
 from tabwright.operators.encoding import Vocabulary, text_columns, with_class_label
 from tabwright.operators.profile import missing_counts
 from tabwright.operators.splits import stable_split, train_test_split
 from tabwright.operators.table import drop_columns, drop_missing, head
 from tabwright.plans.csv_files import layout_of, load_delivery
+from tabwright.session import side_by_side
 from tabwright.sources.csv import valid_records
 from tabwright.sources.tables import read_table
 from tabwright.sources.workspace import Outputs
@@ -57,11 +58,13 @@ def census_dummies(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     census = drop_columns(read_table(spark, data_dir, "census"), ["fnlwgt"])
     vocabulary = Vocabulary.fit(census, text_columns(census))
-    labelled = drop_columns(vocabulary.encode(census, ["income"]), ["income"])
+    labelled = vocabulary.encode(census, ["income"], reject_unseen=False).drop("income")
     features = text_columns(labelled)
-    Outputs(spark, "census_dummies", output_dir).write("wide", vocabulary.dummies(labelled, features))
+    outputs = Outputs(spark, "census_dummies", output_dir)
+    outputs.write("wide", vocabulary.dummies(labelled, features))
+    encoded = vocabulary.encode(labelled, features, reject_unseen=False)
     dummies = vocabulary.indicators(features).alias("dummies")
-    return vocabulary.encode(labelled, features).select("row_id", *NUMERIC, "income_code", dummies)
+    return encoded.select("row_id", *NUMERIC, "income_code", dummies)
 
 
 def census_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +84,10 @@ def census_income_comparison(
     """
     outputs = Outputs(spark, "census_income_comparison", output_dir)
     people = _usable(load_delivery(spark, data_dir, "census_csv", outputs).records)
-    vocabulary = Vocabulary.fit(people, TEXT)
-    split = vocabulary.encode(train_test_split(people, "line_id", TEST_SIZE))
-    features = Features.of(NUMERIC, vocabulary).standardized(split.where("NOT is_test"))
+    vocabulary, split = _vocabulary_and_split(people, "line_id")
+    features = Features.of(NUMERIC, vocabulary)
     classifiers = {"lda": LinearDiscriminant(), "logistic": LogisticRegression(), "svm": RbfSvm()}
-    return compare_classifiers(split, classifiers, features).select(
+    return compare_classifiers(vocabulary.encode(split), classifiers, features, scale=True).select(
         "model", F.lit(features.width).alias("n_features"), "n_train", "n_test", "accuracy"
     )
 
@@ -96,8 +98,14 @@ def census_lda_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "label", "is_test", "predicted")
 
 
+def census_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every usable record with a scaler and logistic model fitted on four fifths."""
+    scored = _predict_all(spark, data_dir, LogisticRegression())
+    return scored.select("row_id", "label", "is_test", F.col("score").alias("p_upper"), "predicted")
+
+
 def census_rbf_svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every usable record with a scaler and RBF-kernel classifier fitted on four fifths."""
+    """Predict every usable record with a scaler and RBF-kernel SVM fitted on four fifths."""
     scored = _predict_all(spark, data_dir, RbfSvm())
     return scored.select("row_id", "label", "is_test", "margin", "predicted")
 
@@ -128,9 +136,17 @@ def _usable(census: DataFrame) -> DataFrame:
     return with_class_label(drop_missing(census, NUMERIC), "income", INCOMES)
 
 
+def _vocabulary_and_split(people: DataFrame, key: str) -> list[Vocabulary | DataFrame]:
+    """The text features' values among all usable records, and those records with ``is_test``."""
+    return side_by_side(
+        people.sparkSession,
+        lambda: Vocabulary.fit(people, TEXT),
+        lambda: train_test_split(people, key, TEST_SIZE),
+    )
+
+
 def _predict_all(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     people = _usable(read_table(spark, data_dir, "census"))
-    vocabulary = Vocabulary.fit(people, TEXT)
-    split = train_test_split(people, "row_id", TEST_SIZE)
+    vocabulary, split = _vocabulary_and_split(people, "row_id")
     pipeline = FittedPipeline.fit(split.where("NOT is_test"), classifier, NUMERIC, vocabulary)
     return pipeline.transform(split)

@@ -11,9 +11,10 @@ from tabwright.models.growing import DecisionTree
 from tabwright.models.pipeline import FittedPipeline
 from tabwright.models.selection import cross_val_score, grid_search
 from tabwright.operators.encoding import Vocabulary
+from tabwright.operators.metrics import accuracy
 from tabwright.operators.scaling import scaler_statistics
 from tabwright.operators.splits import find_holdout, kfold_assign, train_test_split
-from tabwright.operators.table import stack, tail
+from tabwright.operators.table import matrix_to_table, stack, tail
 from tabwright.sources.tables import read_table
 from tabwright.sources.workspace import Outputs
 
@@ -25,6 +26,11 @@ TREE = DecisionTree(max_depth=5)
 SEARCHED_DEPTHS = range(1, 20)
 
 
+def digit_pixel_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every pixel a numbered column, for tools that cannot read arrays."""
+    return matrix_to_table(read_table(spark, data_dir, "digits"), "pixels", PIXELS)
+
+
 def digit_label_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the last five labels, with their places in source order."""
     return tail(read_table(spark, data_dir, "digits").select("row_id", "target"), "row_id")
@@ -78,7 +84,7 @@ def digit_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digit_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict ten indicators for the held-out 30% with a depth-5 tree, and mark where all match."""
+    """Predict ten indicators for the held-out 30% with a depth-5 tree, and mark full matches."""
     split = train_test_split(_usable(spark, data_dir), "row_id", TEST_SIZE)
     tree = TREE.fit(split.where("NOT is_test"), FEATURES, "target", N_DIGITS)
     all_match = F.col("indicators") == indicator_array(F.col("target"), N_DIGITS)
@@ -87,6 +93,24 @@ def digit_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def digit_tree_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what predicting indicators costs the depth-5 tree against predicting one digit.
+
+    Under the rule ``indicators`` a held-out image is right only if all ten match, so a leaf without
+    a majority is always wrong. Under ``top_class`` the leaf's commonest digit is the prediction.
+    """
+    rules = {
+        "indicators": F.col("indicators"),
+        "top_class": indicator_array(F.col("top_class"), N_DIGITS),
+    }
+    by_rule = F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
+    predictions = digit_tree_predictions(spark, data_dir).select(
+        F.explode(by_rule).alias("rule", "predicted"),
+        indicator_array(F.col("target"), N_DIGITS).alias("label"),
+    )
+    return accuracy(predictions, ["rule"])
+
+
 def digit_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a depth-5 tree on five folds; an image is right only if all ten indicators are."""
     images = _usable(spark, data_dir)
@@ -116,5 +140,5 @@ def digit_tree_grid_search(
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images of a known digit with exactly 64 finite pixels."""
-    is_sound = F.col("target").between(0, N_DIGITS - 1) & is_finite_array(F.col("pixels"), len(PIXELS))
-    return read_table(spark, data_dir, "digits").where(is_sound)
+    labelled = read_table(spark, data_dir, "digits").where(F.col("target").between(0, N_DIGITS - 1))
+    return labelled.where(is_finite_array(F.col("pixels"), len(PIXELS)))

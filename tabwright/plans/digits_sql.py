@@ -1,12 +1,18 @@
 """DuckDB SQL for the results of the jobs in :mod:`tabwright.plans.digits`."""
 
-from tabwright.plans.shared_sql import is_test
+from tabwright.plans.shared_sql import is_test, listed
+
+_PIXEL = "if(isnan(pixels[{i} + 1]), NULL, pixels[{i} + 1]) AS pixel_{i}"
+
+DIGIT_PIXEL_TABLE = f"""
+    SELECT row_id, {listed(_PIXEL, range(64))}, target FROM digits WHERE len(pixels) = 64"""
 
 DIGIT_LABEL_TAIL = """
     SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, row_id, target
     FROM digits ORDER BY row_id DESC LIMIT 5"""
 
-DIGIT_KFOLD_ASSIGN = "SELECT row_id, (ntile(5) OVER (ORDER BY row_id) - 1)::INT AS fold FROM digits"
+DIGIT_KFOLD_ASSIGN = """
+    SELECT row_id, (ntile(5) OVER (ORDER BY row_id) - 1)::INT AS fold FROM digits"""
 
 DIGIT_LABEL_INDICATORS = """
     SELECT row_id, target, [(target IS NOT DISTINCT FROM c)::INT FOR c IN classes] AS indicators

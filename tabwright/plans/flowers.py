@@ -14,6 +14,7 @@ from tabwright.operators.table import exclude_class, matrix_to_table, recode_val
 from tabwright.sources.tables import local_table, read_table
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+FEATURES = Features(MEASURES, discrete=True)
 # The agreed scorer: its intercept, then one weight per measure.
 GIVEN_WEIGHTS = (14.43, 0.39, 0.51, -2.93, -2.41)
 LEARNING_RATE = 0.2
@@ -41,7 +42,7 @@ def flower_descent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_batched_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the scorer on ten batches in source order, which gets as far in a tenth of the epochs."""
     flowers = usable(read_table(spark, data_dir, "flowers"))
-    with in_batches(flowers, MEASURES, "row_id", BATCHES) as training:
+    with in_batches(flowers, FEATURES, "row_id", BATCHES) as training:
         return descend(training, LEARNING_RATE, EPOCHS // BATCHES).history(spark)
 
 
@@ -85,9 +86,9 @@ def with_given_score(flowers: DataFrame) -> DataFrame:
     measured = flowers.withColumn("_sound", sound).withColumns(
         {name: F.get("_sound", position) for position, name in enumerate(MEASURES)}
     )
-    scored = LogisticModel(Features(MEASURES), GIVEN_WEIGHTS).transform(measured)
+    scored = LogisticModel(FEATURES, GIVEN_WEIGHTS).transform(measured)
     return scored.drop("_sound", *MEASURES)
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet(usable(read_table(spark, data_dir, "flowers")), Features(MEASURES))
+    return TrainingSet(usable(read_table(spark, data_dir, "flowers")), FEATURES)

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.operators.profile import encoding_widths, table_info
+from tabwright.operators.profile import encoding_widths, row_count, table_info
 from tabwright.operators.table import drop_columns, stack
 from tabwright.sources.tables import read_table
 
+TRAINING_TABLES = ("census", "survey", "athletes", "flowers", "digits")
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of every training table, which shows a load that has come out short."""
+    counts = {table: row_count(read_table(spark, data_dir, table)) for table in TRAINING_TABLES}
+    return stack(counts, "table_name")
+
 
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the survey and athlete columns with their types and numbers of present values."""

@@ -1,6 +1,11 @@
 """DuckDB SQL for the results of the jobs in :mod:`tabwright.plans.profiles`."""
 
-from tabwright.plans.shared_sql import csv_columns
+from tabwright.plans.profiles import TRAINING_TABLES
+from tabwright.plans.shared_sql import csv_columns, stacked
+
+TABLE_ROW_COUNTS = stacked(
+    "SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}", TRAINING_TABLES
+)
 
 DESCRIBE_TABLES = " UNION ALL ".join(
     f"""

@@ -11,13 +11,8 @@ from tabwright.functions.dates import utc_week_start
 from tabwright.functions.missing import is_finite, present
 from tabwright.functions.scoring import threshold_label
 from tabwright.operators import sweeps
-from tabwright.operators.curves import (
-    ScoreRanking,
-    estimate_roc_auc,
-    overlay_roc,
-    rank_by_auc,
-    trapezoid_area,
-)
+from tabwright.operators.areas import estimate_roc_auc, rank_by_auc, trapezoid_area
+from tabwright.operators.curves import ScoreRanking, overlay_roc
 from tabwright.operators.joins import align_on_key, hot_keys
 from tabwright.operators.metrics import accuracy, confusion_counts, evaluable, with_rates
 from tabwright.operators.table import latest_per_key
@@ -25,6 +20,8 @@ from tabwright.sources.tables import read_table
 from tabwright.sources.workspace import staged
 
 MODEL = ("model_name",)
+# Rows are sorted by this key, which is quickest with the column of many values first.
+CASE_AND_MODEL = ("case_id", *MODEL)
 SCORE_ORDER = ("scored_at", "score_id")
 REPORT_ORDER = ("recorded_at", "label_id")
 
@@ -161,7 +158,7 @@ def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a model's latest score of a case counts, and the baseline's row supplies the label.
     """
     log = evaluable(read_table(spark, data_dir, "scored_rows")).drop("segment")
-    latest = latest_per_key(log, [*MODEL, "case_id"], SCORE_ORDER).drop(*SCORE_ORDER)
+    latest = latest_per_key(log, CASE_AND_MODEL, SCORE_ORDER).drop(*SCORE_ORDER)
     latest = staged(latest, "latest-scores")
     most_used = latest.groupBy(*MODEL).count().orderBy(F.desc("count"), *MODEL).first()
     baseline = F.lit(most_used and most_used.model_name).cast("string")

@@ -6,8 +6,8 @@ compare the jobs with it.
 
 from collections.abc import Iterable
 
+from tabwright.functions.csv_fields import MISSING_TOKENS
 from tabwright.plans.csv_files import LAYOUTS
-from tabwright.sources.csv import MISSING_TOKENS
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _MISSING = ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS))

@@ -1,6 +1,7 @@
 """Predicting affairs from the answers of a marriage survey, and studying how well that works."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tabwright.models.linear import LogisticModel, stacked_scores
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.pipeline import FittedPipeline
 from tabwright.models.selection import fit_each, grid_search, repeated_holdout
-from tabwright.operators.curves import ScoreRanking, overlay_roc, trapezoid_area
+from tabwright.operators.areas import trapezoid_area
+from tabwright.operators.curves import ScoreRanking, overlay_roc
 from tabwright.operators.encoding import Vocabulary, with_class_label
 from tabwright.operators.profile import table_info
 from tabwright.operators.scaling import standard_scale
@@ -24,6 +26,7 @@ from tabwright.operators.splits import (
 )
 from tabwright.operators.table import features_and_label, stack
 from tabwright.plans.csv_files import load_delivery
+from tabwright.session import side_by_side
 from tabwright.sources.tables import local_table, read_table
 from tabwright.sources.workspace import Outputs
 
@@ -38,7 +41,10 @@ ANSWERS = (
     "spouse_occupation_level",
 )
 FAMILY = ("age", "children")
-FEATURE_SETS = {"all": Features(ANSWERS), "age_children": Features(FAMILY)}
+FEATURE_SETS = {
+    "all": Features(ANSWERS, discrete=True),
+    "age_children": Features(FAMILY, discrete=True),
+}
 PENALTIES = {
     "l1_0.01": LogisticRegression(c=0.01, penalty="l1", penalize_intercept=True),
     "l2_0.01": LogisticRegression(c=0.01, penalty="l2", penalize_intercept=True),
@@ -64,12 +70,14 @@ def survey_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the ten seeded splits for size, class balance and overlap with the first."""
     respondents = read_table(spark, data_dir, "survey")
-    return split_balance(respondents, find_holdouts(respondents, "row_id", TEST_SIZE, SEEDS), "affair")
+    holdouts = find_holdouts(respondents, "row_id", TEST_SIZE, SEEDS)
+    return split_balance(respondents, holdouts, "affair")
 
 
 def survey_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize the answers on both sides of the split by the training side's statistics."""
-    split = train_test_split(read_table(spark, data_dir, "survey"), "row_id", TEST_SIZE, COMPARISON_SEED)
+    respondents = read_table(spark, data_dir, "survey")
+    split = train_test_split(respondents, "row_id", TEST_SIZE, COMPARISON_SEED)
     scaled = standard_scale(split, ANSWERS, fit_on=split.where("NOT is_test"))
     return scaled.select("row_id", "is_test", *ANSWERS)
 
@@ -135,21 +143,25 @@ def survey_model_report(
 ) -> DataFrame:
     """From delivered CSV lines, fit the logistic model and report its held-out quality in one row.
 
-    Delivers ``records``, their ``profile``, the ``roc_curve`` and the ``pr_curve``.
+    Delivers ``records``, their ``profile``, the ``roc_curve``, the ``pr_curve`` and the ``report``.
     """
     outputs = Outputs(spark, "survey_model_report", output_dir)
     records = load_delivery(spark, data_dir, "survey_csv", outputs).records
     respondents = usable(records)
     holdout = find_holdout(respondents, "line_id", TEST_SIZE, REPORT_SEED)
     ranking = ScoreRanking.of(_held_out_scores(respondents, holdout), stage=True)
-    outputs.write_all(
-        profile=profile_of(records), roc_curve=ranking.roc_curve(), pr_curve=ranking.pr_curve()
-    )
-    return ranking.summary().select(
+    report = ranking.summary().select(
         F.lit(holdout.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
         *("tp", "fp", "fn", "tn", "accuracy", "precision", "average_precision", "roc_auc"),
     )
+    written = outputs.write_all(
+        profile=profile_of(records),
+        roc_curve=ranking.roc_curve(),
+        pr_curve=ranking.pr_curve(),
+        report=report,
+    )
+    return written["report"]
 
 
 def survey_feature_set_comparison(
@@ -157,16 +169,17 @@ def survey_feature_set_comparison(
 ) -> DataFrame:
     """Compare a model on all answers with one on age and children, on the same held-out rows.
 
-    Delivers both curves as ``roc_curves``, and checks each area against its delivered curve.
+    Delivers ``roc_curves`` and their ``areas``, and integrates each delivered curve as a check.
     """
     outputs = Outputs(spark, "survey_feature_set_comparison", output_dir)
     respondents, holdout = _split(spark, data_dir, COMPARISON_SEED)
     training_rows = holdout.train(respondents)
-    models = {name: LogisticRegression().fit(training_rows, f) for name, f in FEATURE_SETS.items()}
+    fits = [partial(LogisticRegression().fit, training_rows, f) for f in FEATURE_SETS.values()]
+    models = dict(zip(FEATURE_SETS, side_by_side(spark, *fits)))
     ranking = _rank(holdout.test(respondents), models, "feature_set")
-    curves = outputs.write("roc_curves", ranking.roc_curve())
+    curves, areas = _deliver_curves(ranking, outputs)
     curve_areas = trapezoid_area(curves, "fpr", "tpr", ["feature_set"])
-    return ranking.roc_summary().join(curve_areas, "feature_set").select(
+    return areas.join(curve_areas, "feature_set").select(
         "feature_set",
         F.lit(holdout.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
@@ -180,19 +193,18 @@ def survey_regularization_study(
 ) -> DataFrame:
     """Compare the three penalties on the raw answers by their weights and held-out ROC area.
 
-    Delivers the three curves as ``roc_curves``.
+    Delivers the three ``roc_curves`` and their ``areas``.
     """
     outputs = Outputs(spark, "survey_regularization_study", output_dir)
     respondents, holdout = _split(spark, data_dir, COMPARISON_SEED)
     models = fit_each(holdout.train(respondents), PENALTIES, FEATURE_SETS["all"])
-    ranking = _rank(holdout.test(respondents), models, "setting")
-    outputs.write("roc_curves", ranking.roc_curve())
+    _, areas = _deliver_curves(_rank(holdout.test(respondents), models, "setting"), outputs)
     weights = local_table(
         spark,
         [(name, model.weights[0], model.weights.count(0.0)) for name, model in models.items()],
         "setting string, intercept double, zero_weights int",
     )
-    return weights.join(ranking.roc_summary(), "setting", "left").selectExpr(
+    return weights.join(areas, "setting", "left").selectExpr(
         "setting", "coalesce(n_rows, 0) AS n_test", "intercept", "zero_weights", "roc_auc"
     )
 
@@ -238,8 +250,8 @@ def family_category_models(
     vocabulary = Vocabulary.fit(families, FAMILY)
     encoded = vocabulary.encode(families)
     holdout = find_holdout(families, key, TEST_SIZE, COMPARISON_SEED)
-    models = fit_each(holdout.train(encoded), PENALTIES, Features.of((), vocabulary))
-    return holdout.test(encoded), models
+    features = Features.of((), vocabulary, discrete=True)
+    return holdout.test(encoded), fit_each(holdout.train(encoded), PENALTIES, features)
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, Holdout]:
@@ -254,3 +266,9 @@ def _held_out_scores(respondents: DataFrame, holdout: Holdout) -> DataFrame:
 
 def _rank(test_rows: DataFrame, models: Mapping[str, LogisticModel], tag: str) -> ScoreRanking:
     return ScoreRanking.of(stacked_scores(test_rows, models, tag), [tag], stage=True)
+
+
+def _deliver_curves(ranking: ScoreRanking, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    areas = ranking.roc_summary().select(*ranking.by, "n_rows", "roc_auc")
+    written = outputs.write_all(roc_curves=ranking.roc_curve(), areas=areas)
+    return written["roc_curves"], written["areas"]

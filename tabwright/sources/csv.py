@@ -1,8 +1,8 @@
 """CSV input: strict validation of delivered lines, typed loading and type inference.
 
 A *line table* has the columns ``line_id``, ``file_name``, ``line_no`` and ``raw_line``. Line 1 of
-each file is its header and an empty line is blank. In any other line, commas separate fields, and
-a field either has no quote or comma or is wholly wrapped in double quotes with inner quotes doubled.
+each file is its header and an empty line is blank. Every other line is one record, in the format
+that :mod:`tabwright.functions.csv_fields` describes.
 """
 
 from dataclasses import dataclass
@@ -11,28 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import columns, quoted
-from tabwright.sources.tables import local_table, spread
-from tabwright.sources.workspace import fresh_folder
-
-# The spellings of a missing value, besides the empty field, in a column of any type.
-MISSING_TOKENS = (
-    "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
-    "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+from tabwright.functions.columns import columns, quoted, with_sql
+from tabwright.functions.csv_fields import (
+    all_well_spelt,
+    fits,
+    split_fields,
+    typed,
+    undoubled,
+    unless_missing,
 )
+from tabwright.sources.tables import local_table, spread
+from tabwright.sources.workspace import fresh_folder, staged
 
 # A line gets the first status that applies.
 STATUSES = ("header", "blank", "bad_quotes", "bad_width", "bad_type", "valid")
 REJECTED_COLUMNS = ("line_id", "file_name", "line_no", "reason", "raw_line")
 
-# Possessive quantifiers keep matching linear and off the stack on very long lines.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SOUND_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
-_DECIMAL = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_BOOLEAN = r"^ *+(?i:true|false) *+\z"
-_FORMATS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL, "boolean": _BOOLEAN}
-
 # One bit for each kind of value that a column has shown.
 _WHOLE, _FRACTIONAL, _TRUTH, _TEXT = 1, 2, 4, 8
 
@@ -55,38 +49,70 @@ class CsvLoad:
         )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Turn CSV files into a line table, with ``line_id`` in the order of file name and line.
+
+    Many tasks may read one file, a block each. The blocks' sizes then give every line its number.
+    """
+    text = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS raw_line",
+    )
+    # Serial numbers depend on how blocks are assigned to tasks, so they are fixed by writing them.
+    text = staged(text, "csv-lines")
+    # There is one row per block, as in the list of blocks that Spark keeps to plan the scan.
+    blocks = (
+        text.groupBy("file_name", "block")
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+        .selectExpr(
+            "file_name",
+            "block",
+            "sum(n_lines) OVER (ORDER BY file_name, block) - last_serial AS id_shift",
+            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS line_shift",
+        )
+    )
+    return text.join(blocks, ["file_name", "block"]).selectExpr(
+        "serial + id_shift AS line_id", "file_name", "serial + line_shift AS line_no", "raw_line"
+    )
+
+
 def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     """Give every line a ``status`` and the typed columns of ``layout``. Streams work too.
 
     The typed columns are meaningful only where the status is ``valid``.
     """
-    types = [field.dataType.simpleString() for field in layout]
-    fields = [f"get(_fields, {position})" for position in range(len(layout))]
-    names = [quoted(name) for name in layout.names]
-    values = [f"{_typed(field, kind)} AS {name}" for field, kind, name in zip(fields, types, names)]
-    misfits = [
-        f"({name} IS NULL AND {field} IS NOT NULL)"
-        for field, kind, name in zip(fields, types, names)
-        if kind != "string"
-    ]
+    types = {f"_field_{i}": field.dataType.simpleString() for i, field in enumerate(layout)}
+    texts = {field: unless_missing(f"get(_fields, {i})") for i, field in enumerate(types)}
+    values, checks = {}, []
+    for name, (field, kind) in zip(layout.names, types.items()):
+        if kind == "string":
+            values[name] = f"if(_has_doubled_quotes, {undoubled(field)}, {field})"
+        else:
+            values[name] = typed(field, kind, "_well_spelt")
+            checks.append(f"({field} IS NULL OR {fits(quoted(name), kind)})")
     status = f"""CASE
         WHEN line_no = 1 THEN 'header'
         WHEN raw_line = '' THEN 'blank'
         WHEN _fields IS NULL THEN 'bad_quotes'
         WHEN size(_fields) != {len(layout)} THEN 'bad_width'
-        WHEN {" OR ".join(misfits) or "false"} THEN 'bad_type'
-        ELSE 'valid' END"""
-    return (
-        lines.withColumn("_fields", _split_fields())
-        .selectExpr("*", *values)
-        .withColumn("status", F.expr(status))
-        .drop("_fields")
+        WHEN {" AND ".join(checks) or "true"} THEN 'valid'
+        ELSE 'bad_type' END"""
+    parsed = with_sql(
+        lines,
+        {"_fields": split_fields("raw_line")},
+        texts,
+        {"_well_spelt": all_well_spelt(types), "_has_doubled_quotes": "contains(raw_line, '\"\"')"},
+        values,
+        {"status": status},
     )
+    return parsed.selectExpr(*map(quoted, [*lines.columns, *layout.names, "status"]))
 
 
 def valid_records(lines: DataFrame, layout: StructType) -> DataFrame:
     """The ``line_id`` and typed fields of every valid record, for jobs that read them once."""
-    parsed = parse_lines(spread(lines), layout)
+    parsed = parse_lines(spread(lines, "line_id"), layout)
     return _rows_where(parsed, F.col("status") == "valid", "line_id", *columns(layout.names))
 
 
@@ -108,10 +134,10 @@ def sort_out_lines(lines: DataFrame, layout: StructType) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, layout: StructType, path: str | None = None) -> CsvLoad:
-    """Parse the lines once into the tables ``path/outcome=loaded`` and ``path/outcome=rejected``."""
+    """Parse the lines once, into ``path/outcome=loaded`` and ``path/outcome=rejected``."""
     spark = lines.sparkSession
     path = path or fresh_folder(spark, "csv-load")
-    outcomes = sort_out_lines(spread(lines), layout)
+    outcomes = sort_out_lines(spread(lines, "line_id"), layout)
     outcomes.write.partitionBy("outcome").parquet(path)
     return CsvLoad.of(spark.read.schema(outcomes.schema).parquet(path), layout)
 
@@ -119,29 +145,35 @@ def load_lines(lines: DataFrame, layout: StructType, path: str | None = None) ->
 def validate_files(lines: DataFrame, layout: StructType) -> DataFrame:
     """Count each file's lines, in all (``n_lines``) and per status (``n_<status>``)."""
     counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES]
-    parsed = parse_lines(spread(lines), layout)
+    parsed = parse_lines(spread(lines, "line_id"), layout)
     return parsed.groupBy("file_name").agg(F.count("*").alias("n_lines"), *counts)
 
 
 def infer_line_types(lines: DataFrame, names: list[str]) -> DataFrame:
     """:func:`infer_types` over the records that are soundly quoted and have one field per name."""
-    records = spread(lines.where("line_no != 1 AND raw_line != ''"))
-    split = records.select(_split_fields().alias("fields"))
+    records = spread(lines.where("line_no != 1 AND raw_line != ''"), "line_id")
+    split = records.selectExpr(f"{split_fields('raw_line')} AS fields")
     return infer_types(split, F.when(F.size("fields") == len(names), F.col("fields")), names)
 
 
 def infer_types(df: DataFrame, fields: Column, names: list[str]) -> DataFrame:
-    """Infer column types from an array of text fields in which null stands for a missing value.
+    """Infer column types from all rows' arrays of text ``fields``.
 
     A column is the first of ``bigint``, ``double`` and ``boolean`` that all its values fit, else
     ``string``; without any value it is ``double``. Returns ``position``, ``column_name``,
     ``inferred_type``, ``n_present`` and ``n_missing``.
     """
+
+    def is_a(data_type: str) -> str:
+        return fits(typed("field", data_type), data_type)
+
+    # Most text shows itself by its first character, which spares it the three formats.
     kind = f"""CASE
         WHEN field IS NULL THEN 0
-        WHEN {_typed("field", "bigint")} IS NOT NULL THEN {_WHOLE}
-        WHEN {_typed("field", "double")} IS NOT NULL THEN {_FRACTIONAL}
-        WHEN {_typed("field", "boolean")} IS NOT NULL THEN {_TRUTH}
+        WHEN field >= 'A' AND left(field, 1) NOT IN ('t', 'T', 'f', 'F') THEN {_TEXT}
+        WHEN {is_a("bigint")} THEN {_WHOLE}
+        WHEN {is_a("double")} THEN {_FRACTIONAL}
+        WHEN {is_a("boolean")} THEN {_TRUTH}
         ELSE {_TEXT} END"""
     inferred_type = f"""CASE
         WHEN kinds = {_WHOLE} THEN 'bigint'
@@ -150,6 +182,7 @@ def infer_types(df: DataFrame, fields: Column, names: list[str]) -> DataFrame:
         ELSE 'string' END"""
     seen = (
         df.select(F.posexplode(fields).alias("position", "field"))
+        .withColumn("field", F.expr(unless_missing("field")))
         .groupBy("position")
         .agg(
             F.bit_or(F.expr(kind)).alias("kinds"),
@@ -173,53 +206,21 @@ def read_csv(spark: SparkSession, path: str, layout: StructType | None = None) -
     Without a ``layout``, one extra pass infers the types from all values. With one, a value that
     does not fit its column fails the job; use :func:`load_lines` to set such lines aside instead.
     """
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
-    fields = [_unless_missing(quoted(name)) for name in text.columns]
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    fields = [unless_missing(quoted(name)) for name in text.columns]
     if layout is None:
-        names = text.columns
-        inferred = infer_types(text, F.expr(f"array({', '.join(fields)})"), names)
-        types = [row.inferred_type for row in sorted(inferred.collect())]
+        inferred = infer_types(text, F.expr(f"array({', '.join(fields)})"), text.columns)
+        types = {row.column_name: row.inferred_type for row in sorted(inferred.collect())}
     else:
-        names = layout.names
-        types = [field.dataType.simpleString() for field in layout]
+        types = {field.name: field.dataType.simpleString() for field in layout}
     values = [
-        f"""CASE WHEN {field} IS NOT NULL
-            THEN coalesce({_typed(field, kind)}, raise_error('not a valid {kind}: ' || {field}))
-        END AS {quoted(name)}"""
-        for field, kind, name in zip(fields, types, names, strict=True)
+        f"""if({field} IS NULL OR {fits(typed(field, kind), kind)}, {typed(field, kind)},
+            raise_error('not a valid {kind}: ' || {field})) AS {quoted(name)}"""
+        for field, (name, kind) in zip(fields, types.items(), strict=True)
     ]
     return text.selectExpr(*values)
 
 
-def _split_fields() -> Column:
-    """The unquoted fields of ``raw_line``, missing ones as null; null if its quoting is broken."""
-    fields = f"""CASE
-        WHEN NOT contains(raw_line, '"') THEN split(raw_line, ',')
-        WHEN raw_line RLIKE r'{_SOUND_LINE}' THEN transform(
-            regexp_extract_all(raw_line || ',', r'({_FIELD}),', 1),
-            f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f))
-        END"""
-    return F.expr(f"transform({fields}, f -> {_unless_missing('f')})")
-
-
-def _unless_missing(field: str) -> str:
-    tokens = ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS))
-    return f"if({field} IN ({tokens}), NULL, {field})"
-
-
-def _typed(field: str, data_type: str) -> str:
-    """SQL for the field's value, or null if it does not fit. Spark's casts alone are too lenient."""
-    if data_type == "string":
-        return field
-    if data_type not in _FORMATS:
-        raise TypeError(f"a CSV column cannot have the type {data_type}")
-    value = f"try_cast({field} AS {data_type})"
-    fits = f"{field} RLIKE r'{_FORMATS[data_type]}'"
-    if data_type == "double":
-        fits += f" AND abs({value}) < double('inf')"
-    return f"if({fits}, {value}, NULL)"
-
-
 def _rows_where(parsed: DataFrame, condition: Column, *kept: Column | str) -> DataFrame:
     """Filter by generating one row or none.
 

@@ -1,12 +1,14 @@
 """Parquet tables in a data folder, each a file or a folder named ``<table>.parquet``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright.functions.columns import columns
 from tabwright.sources.workspace import is_folder, join_path
 
 DELIVERY_BYTES_PER_CORE = 1 << 30
@@ -33,14 +35,28 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A small table of fitted values, such as weights or fold scores, that needs no job to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a partition before heavy per-row work. Large inputs are left as they are."""
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """Give every core a partition before heavy per-row work. Large inputs are left as they are.
+
+    Name a unique ``key`` if there is one: dealing rows out without one makes Spark sort them first.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores, *columns(key))
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory or on disk within the block. Lost partitions are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

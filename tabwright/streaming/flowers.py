@@ -6,14 +6,14 @@ from pyspark.sql.types import StructType
 
 from tabwright.models.descent import descend, in_batches
 from tabwright.models.selection import scorer_accuracies
-from tabwright.plans.flowers import BATCHES, LEARNING_RATE, MEASURES, usable, with_given_score
+from tabwright.plans.flowers import BATCHES, FEATURES, LEARNING_RATE, usable, with_given_score
 from tabwright.sources.tables import local_table, stream_table
 from tabwright.sources.workspace import Outputs
 from tabwright.streaming.runner import append_stream, for_each_delivery
 from tabwright.streaming.stored import AppendTable
 
 EPOCHS_PER_DELIVERY = 20
-_WEIGHTS = [f"w{term}" for term in range(len(MEASURES) + 1)]
+_WEIGHTS = [f"w{term}" for term in range(FEATURES.width + 1)]
 _HISTORY = f"""delivery bigint, n_rows bigint, accuracy_before double, accuracy_after double,
     squared_error double, {", ".join(f"{name} double" for name in _WEIGHTS)}"""
 
@@ -53,7 +53,7 @@ def stream_online_descent(
         if delivery in learned:
             return
         before = history.read(learned[-1:]).select(*_WEIGHTS).first() or [0.0] * len(_WEIGHTS)
-        with in_batches(flowers, MEASURES, "row_id", BATCHES) as training:
+        with in_batches(flowers, FEATURES, "row_id", BATCHES) as training:
             descent = descend(training, LEARNING_RATE, EPOCHS_PER_DELIVERY, before)
             after = descent.model.weights
             scorers = local_table(spark, [(list(before),), (after,)], "weights array<double>")

@@ -5,31 +5,29 @@ Rows may come late, twice or out of order by any amount, so no job here sets a w
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabwright.functions.dates import utc_date
 from tabwright.functions.missing import is_finite
 from tabwright.functions.scoring import threshold_label
-from tabwright.operators.joins import pair_on_key
 from tabwright.operators.metrics import confusion_counts, evaluable, with_rates
 from tabwright.operators.sweeps import sweep_bins, sweep_from_bins
-from tabwright.plans.score_log import MODEL, REPORT_ORDER, SCORE_ORDER
+from tabwright.plans.score_log import CASE_AND_MODEL, MODEL, REPORT_ORDER, SCORE_ORDER
 from tabwright.sources.tables import stream_table
 from tabwright.sources.workspace import Outputs
-from tabwright.streaming.runner import for_each_delivery, publish_totals, store, upsert_stream
-from tabwright.streaming.stored import AppendTable, UpsertTable
-
-PAIRING_WINDOW_MICROS = 336 * 3600 * 1_000_000
-_PAIRS = """score_id bigint, label_id bigint, case_id bigint, model_name string, score double,
-    reported_label int"""
+from tabwright.streaming.runner import for_each_delivery, publish_totals, upsert_stream
+from tabwright.streaming.stored import UpsertTable
 
 
 def stream_daily_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track each model's confusion counts per UTC day; a late score updates its day. Keeps ``days``."""
+    """Track each model's confusion counts per UTC day, where a late score updates its day.
+
+    Keeps the counts and their rates as ``days``.
+    """
     outputs = Outputs(spark, "stream_daily_confusion", output_dir)
-    scores = _distinct_scores(spark, data_dir).withColumn("score_date", utc_date(F.col("scored_at")))
+    score_date = utc_date(F.col("scored_at"))
+    scores = _distinct_scores(spark, data_dir).withColumn("score_date", score_date)
     day = (*MODEL, "score_date")
     counts = with_rates(confusion_counts(scores, day), "accuracy", "precision")
     return publish_totals(counts, outputs, "days", day)
@@ -58,45 +56,6 @@ def stream_latest_label_upsert(
     return current.where("label IS NOT NULL").select("case_id", "label_id", "recorded_at", "label")
 
 
-def stream_score_label_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Pair each score with the reports on its case that follow within two weeks.
-
-    Keeps ``pairs``, and in ``arrivals`` every distinct score and report. Either side may come
-    first and any time later, so that history cannot expire. Held as a table rather than as join
-    state, it is pruned by time and joined with its hot cases split.
-    """
-    outputs = Outputs(spark, "stream_score_label_join", output_dir)
-    scores = (
-        stream_table(spark, data_dir, "scored_rows")
-        .where(is_finite(F.col("score")))
-        .selectExpr("score_id", "case_id", "unix_micros(scored_at) AS at", *MODEL, "score")
-    )
-    reports = (
-        stream_table(spark, data_dir, "late_labels")
-        .where("label IS NOT NULL")
-        .selectExpr("label_id", "case_id", "unix_micros(recorded_at) AS at", "label")
-    )
-    events = scores.unionByName(reports, allowMissingColumns=True)
-    arrivals = AppendTable(spark, outputs.path("arrivals"), events.schema)
-    pairs = AppendTable(spark, outputs.path("pairs"), StructType.fromDDL(_PAIRS))
-
-    def pair_up(rows: DataFrame, delivery: int) -> None:
-        store(arrivals, rows, delivery)
-        new = arrivals.read([delivery])
-        first, last = new.agg(F.min("at"), F.max("at")).first()
-        in_reach = F.col("at").between(
-            F.lit(first) - PAIRING_WINDOW_MICROS, F.lit(last) + PAIRING_WINDOW_MICROS
-        )
-        old = arrivals.read(range(delivery)).where(in_reach)
-        known = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
-        pairs.apply(_new_pairs(known), delivery)
-
-    for_each_delivery(events.dropDuplicates(["score_id", "label_id"]), outputs, pair_up)
-    return pairs.read()
-
-
 def latest_score_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,8 +71,8 @@ def latest_score_upsert(
         .select(*MODEL, "case_id", "score_id", "scored_at", "score")
         .withColumn("predicted", threshold_label(F.col("score"), inclusive=True))
     )
-    key = (*MODEL, "case_id")
-    table = UpsertTable(spark, outputs.path("predictions"), predictions.schema, key, SCORE_ORDER)
+    path = outputs.path("predictions")
+    table = UpsertTable(spark, path, predictions.schema, CASE_AND_MODEL, SCORE_ORDER)
 
     def apply_in_halves(rows: DataFrame, number: int) -> None:
         first, last = rows.agg(F.min("score_id"), F.max("score_id")).first()
@@ -129,19 +88,3 @@ def latest_score_upsert(
 def _distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = evaluable(stream_table(spark, data_dir, "scored_rows"))
     return scores.drop("case_id", "segment").dropDuplicates(["score_id"])
-
-
-def _new_pairs(events: DataFrame) -> DataFrame:
-    """The pairs among scores and reports in which at least one side has just arrived."""
-    scores = events.where("score_id IS NOT NULL").selectExpr(
-        "case_id", "score_id", *MODEL, "score", "at AS scored_at", "is_new AS score_is_new"
-    )
-    reports = events.where("label_id IS NOT NULL").selectExpr(
-        "case_id", "label_id", "label AS reported_label", "at AS recorded_at", "is_new"
-    )
-    delay = F.col("recorded_at") - F.col("scored_at")
-    return (
-        pair_on_key(scores, reports, "case_id")
-        .where(delay.between(0, PAIRING_WINDOW_MICROS))
-        .where("score_is_new OR is_new")
-    )

@@ -14,12 +14,6 @@ STREAM_THRESHOLD_SWEEP = f"SELECT * EXCLUDE (fn, tn) FROM ({sweep(_DISTINCT_SCOR
 STREAM_LATEST_LABEL_UPSERT = f"""
     SELECT case_id, label_id, recorded_at, label FROM ({LATEST_REPORTS}) WHERE label IS NOT NULL"""
 
-STREAM_SCORE_LABEL_JOIN = """
-    SELECT DISTINCT score_id, label_id, case_id, model_name, score, report.label AS reported_label
-    FROM scored_rows JOIN late_labels report USING (case_id)
-    WHERE isfinite(score) AND report.label IS NOT NULL
-      AND epoch_us(recorded_at) - epoch_us(scored_at) BETWEEN 0 AND epoch_us(INTERVAL 336 HOUR)"""
-
 LATEST_SCORE_UPSERT = """
     SELECT model_name, case_id, score_id, scored_at, score, (score >= 0.5)::INT AS predicted
     FROM scored_rows WHERE isfinite(score)

@@ -95,7 +95,9 @@ class UpsertTable(DeliveredTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return latest_per_key(self._scan(self._live(self._parts())), self.key, self.order)
+        live = self._live(self._parts())
+        rows = self._scan(live)
+        return latest_per_key(rows, self.key, self.order) if len(live) > 1 else rows
 
     def _content(self, rows: DataFrame, parts: list[_Part]) -> tuple[DataFrame, bool]:
         live = self._live(parts)

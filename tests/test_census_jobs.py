@@ -41,6 +41,13 @@ def test_lda_predictions(spark, data_dir):
     assert found.predicted.tolist() == margins.argmax(axis=1).tolist()
 
 
+def test_logistic_predictions(spark, data_dir):
+    found = census.census_logistic_predictions(spark, data_dir).toPandas().sort_values("row_id")
+    x, y, train = split_as_in(found, data_dir)
+    assert_allclose(found.p_upper, plain.scores(x, plain.logistic(x[train], y[train])), atol=1e-9)
+    assert (found.predicted == (found.p_upper > 0.5)).all()
+
+
 def test_svm_predictions_follow_the_exact_classifier(spark, data_dir):
     found = census.census_rbf_svm_predictions(spark, data_dir).toPandas().sort_values("row_id")
     x, y, train = split_as_in(found, data_dir)

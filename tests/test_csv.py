@@ -2,6 +2,8 @@
 
 import csv
 import io
+import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -9,12 +11,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from tabwright.functions.csv_fields import MISSING_TOKENS
+from tabwright.session import fallback_settings
 from tabwright.sources.csv import (
-    MISSING_TOKENS,
     infer_line_types,
     load_lines,
     parse_lines,
     read_csv,
+    read_lines,
     valid_records,
 )
 from tabwright.sources.tables import local_table
@@ -63,6 +67,30 @@ def test_every_missing_token_is_null_in_any_type(spark):
     assert rows_of(found) == [(i, None, None, None) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize(
+    ("data_type", "pattern"),
+    [("int", r"[+-]?\d+"), ("bigint", r"[+-]?\d+"), ("double", r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?")],
+)
+def test_exactly_the_documented_number_formats_are_valid(spark, data_type, pattern):
+    texts = ["".join(signs) for n in range(1, 5) for signs in product("1.e+- d\t", repeat=n)]
+    found = valid_records(lines(spark, *texts), StructType.fromDDL(f"n {data_type}"))
+    assert rows_of(found) == [
+        (i, float(text)) for i, text in enumerate(texts) if re.fullmatch(f" *{pattern} *", text)
+    ]
+
+
+def test_files_become_numbered_lines_however_they_are_cut_into_blocks(spark, tmp_path):
+    files = {"a.csv": ["n", "", *map(str, range(3000))], "b.csv": ["n", '"1']}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\r\n".join(texts))
+    with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = rows_of(read_lines(spark, str(tmp_path)))
+    assert [row[0] for row in found] == list(range(1, 3005))
+    assert [(path.rpartition("/")[2], number, text) for _, path, number, text in found] == [
+        (name, number, text) for name in files for number, text in enumerate(files[name], 1)
+    ]
+
+
 def test_a_load_keeps_records_and_rejects_apart(spark, tmp_path):
     layout = StructType.fromDDL("n int, flag boolean")
     load = load_lines(lines(spark, "1, True", "", "2,maybe"), layout, str(tmp_path / "load"))

@@ -56,6 +56,18 @@ def test_tree_predictions(spark, data_dir):
     assert found.all_match.tolist() == (shares[np.arange(test.sum()), y[test]] > 0.5).tolist()
 
 
+def test_holdout_accuracy_under_both_rules(spark, data_dir):
+    keys, x, y = images(data_dir)
+    test = plain.is_test(keys, 0)
+    tree = plain.tree(x[~test], y[~test], 5, 10)
+    found = digits.digit_tree_holdout_accuracy(spark, data_dir).collect()
+    assert {row.n_rows for row in found} == {test.sum()}
+    assert {row.rule: row.accuracy for row in found} == {
+        "indicators": plain.majority_accuracy(tree, x[test], y[test], 5),
+        "top_class": (plain.leaf_counts(tree, x[test], 5).argmax(axis=1) == y[test]).mean(),
+    }
+
+
 def test_tree_cross_validation(spark, data_dir):
     sizes = np.bincount(plain.folds(images(data_dir)[0]))
     found = digits.digit_tree_cross_validation(spark, data_dir).toPandas()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.exact import fraction_order
 from tabwright.functions.scoring import logistic_score, threshold_label
-from tabwright.operators.curves import ScoreRanking, estimate_roc_auc, rank_by_auc, trapezoid_area
+from tabwright.operators.areas import estimate_roc_auc, rank_by_auc, trapezoid_area
+from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.metrics import accuracy, confusion_counts, with_rates
 from tabwright.operators.sweeps import best_threshold, carry_over, threshold_sweep
 from tabwright.plans import profiles, score_log

@@ -99,9 +99,10 @@ def test_unusable_training_rows_fail_the_fit(rows, column, value):
 
 
 def test_a_group_gets_the_same_model_in_one_task_or_in_shared_passes(rows):
-    in_tasks = rows_of(fit_per_group(rows, "kind", NUMERIC))
+    in_tasks = rows_of(fit_per_group(rows, "kind", FEATURES))
     limit = sorted(row[1] for row in in_tasks)[0]
-    for alone, shared in zip(in_tasks, rows_of(fit_per_group(rows, "kind", NUMERIC, rows_per_task=limit))):
+    in_passes = rows_of(fit_per_group(rows, "kind", FEATURES, rows_per_task=limit))
+    for alone, shared in zip(in_tasks, in_passes, strict=True):
         assert alone[:3] == shared[:3]
         assert_allclose([*alone[3], *alone[4:]], [*shared[3], *shared[4:]], atol=1e-9)
     assert [row[0] for row in in_tasks] == ["x", "y", "z"]
@@ -127,7 +128,7 @@ def test_the_kernel_classifier_separates_rings(spark):
 
 
 def descent_on(rows, numeric, epochs: int = 1, batches: int = 1) -> Descent:
-    with in_batches(rows, numeric, "id", batches) as cached:
+    with in_batches(rows, Features(numeric), "id", batches) as cached:
         return descend(cached, 0.2, epochs)
 
 

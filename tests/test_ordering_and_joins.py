@@ -15,7 +15,7 @@ from tests.comparing import rows_of
 def test_edges_below_is_a_sorted_search(spark, n_edges):
     edges = [2.0 * i for i in range(n_edges)]
     values = spark.range(-1, 2 * n_edges + 1)
-    found = rows_of(values.select("id", edges_below(F.col("id"), edges).alias("below")))
+    found = rows_of(values.select("id", edges_below("id", edges).alias("below")))
     assert found == [(v, np.searchsorted(edges, v)) for v in range(-1, 2 * n_edges + 1)]
 
 
@@ -43,7 +43,7 @@ def test_sums_neighbours_and_positions_cross_the_ranges(spark, edges, descending
 def test_ranges_are_balanced_when_values_bunch(spark):
     bunched = spark.range(50_000).selectExpr("if(id % 100 = 0, id, 0.5 + id * 1e-13) AS value")
     edges = range_edges(bunched, "value")
-    sizes = bunched.groupBy(edges_below(F.col("value"), edges)).count().toPandas()["count"]
+    sizes = bunched.groupBy(edges_below("value", edges)).count().toPandas()["count"]
     assert sizes.max() < 3 * 50_000 / len(sizes)
     assert len(sizes) >= 16
 
