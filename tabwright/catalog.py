@@ -1,10 +1,10 @@
 """Finding the ready-made jobs, and the SQL that states their results, by name."""
 
-import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from importlib.util import find_spec
+from inspect import getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame
 
@@ -14,17 +14,13 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir)``, with at most an ``output_dir`` besides."""
-    found = {}
-    for package in (plans, streaming):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(info.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = [p for p in inspect.signature(function).parameters if p != "output_dir"]
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and parameters == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
+    """Every job in :mod:`tabwright.plans` and :mod:`tabwright.streaming`."""
+    modules = [
+        import_module(info.name)
+        for package in (plans, streaming)
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {name: job for module in modules for name, job in getmembers(module, _is_job)}
 
 
 def stated_sql(job: Job) -> str | None:
@@ -32,4 +28,12 @@ def stated_sql(job: Job) -> str | None:
     module = f"{job.__module__}_sql"
     if find_spec(module) is None:
         return None
-    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+    return getattr(import_module(module), job.__name__.upper(), None)
+
+
+def _is_job(member) -> bool:
+    """A job is a public function of ``(spark, data_dir)`` that may also take an ``output_dir``."""
+    if not isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = [name for name in signature(member).parameters if name != "output_dir"]
+    return parameters == ["spark", "data_dir"]

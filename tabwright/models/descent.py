@@ -34,6 +34,11 @@ from tabwright.sources.tables import local_table
 # The error of a linear approximation is about the square of that distance.
 _ACCURATE_WITHIN = 1e-6
 _USEFUL_WITHIN = 8.0
+# Beyond this margin the sigmoid is flat, so an outlying row does not shorten those distances.
+_FLAT_BEYOND = 80.0
+# A pass can only sum, so the largest of the blocks' values is bounded by a high norm of them.
+_NORM = 8
+_CHEAP_GUESSES = 256
 _MAX_GUESSES = 1024
 _CELLS_PER_PASS = 1 << 20
 _CELLS_PER_SLICE = 1 << 15
@@ -95,70 +100,91 @@ class _Step(NamedTuple):
     distance: float
 
 
+class _Approximation(NamedTuple):
+    """A batch's squared error around a guess.
+
+    ``reach`` tells, per weight, the most by which a change of 1 can move a row's margin.
+    """
+
+    guess: np.ndarray
+    n_rows: float
+    reach: np.ndarray
+    error: Expansion
+
+
 def _take_steps(training: TrainingSet, start: np.ndarray, rate: float, n_steps: int) -> list[_Step]:
-    sizes, reach = _extent(training)
     horizon = min(_MAX_GUESSES, max(1, _CELLS_PER_PASS // len(start) ** 2))
     done, guesses = [], [start]
     while len(done) < n_steps:
-        tried = np.array(guesses)
-        batch_of = (len(done) + np.arange(len(tried))) % len(sizes)
-        errors = _evaluate(training, tried, batch_of)
-        replay = _replay(tried, errors, rate / np.maximum(sizes[batch_of], 1), reach)
-        guesses = []
-        for ahead, step in enumerate(islice(replay, n_steps - len(done))):
-            if not guesses and ahead < len(tried) and step.distance <= _ACCURATE_WITHIN:
+        approximations, guesses = _approximate(training, np.array(guesses), len(done)), []
+        replay = islice(_replay(approximations, rate), n_steps - len(done))
+        for ahead, step in enumerate(replay):
+            if not guesses and ahead < len(approximations) and step.distance <= _ACCURATE_WITHIN:
                 done.append(step)
                 continue
             guesses.append(step.before)
-            if step.distance > _USEFUL_WITHIN or len(guesses) == horizon:
+            # A few guesses cost next to nothing, so the first ones may be much rougher.
+            allowed = _USEFUL_WITHIN * max(1, _CHEAP_GUESSES / len(guesses))
+            if step.distance > allowed or len(guesses) == horizon:
                 break
     return done
 
 
-def _replay(
-    guesses: np.ndarray, errors: Sequence[Expansion], rates: np.ndarray, reach: np.ndarray
-) -> Iterator[_Step]:
-    """The descent on the errors' expansions. After the last guess it extrapolates from that one."""
-    approximations, weights = list(zip(guesses, errors, rates)), guesses[0]
-    for guess, error, rate in chain(approximations, repeat(approximations[-1])):
+def _replay(approximations: Sequence[_Approximation], rate: float) -> Iterator[_Step]:
+    """The descent on one approximation per step. Beyond the last, it extrapolates from that."""
+    weights = approximations[0].guess
+    for guess, n_rows, reach, error in chain(approximations, repeat(approximations[-1])):
         drift = weights - guess
-        after = weights - rate * (error.gradient + error.hessian @ drift) / 2
+        after = weights - rate * (error.gradient + error.hessian @ drift) / (2 * max(n_rows, 1))
         yield _Step(weights, after, error.value + error.gradient @ drift, np.abs(drift) @ reach)
         weights = after
 
 
-def _extent(training: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each batch, and per term an upper bound on its absolute value."""
-    n_batches = len(training.subsets)
-    # A maximum is not a sum, but a high norm of the blocks' maxima is, and it is barely larger.
-    sums = training.total(
-        lambda b: np.append(b.member.sum(axis=0), np.abs(b.dense).max(axis=0, initial=0) ** 8)
-    )
+def _approximate(
+    training: TrainingSet, guesses: np.ndarray, first_step: int
+) -> list[_Approximation]:
+    """One pass over the rows for the guesses of consecutive steps, each on its step's batch."""
+    batch_of = (first_step + np.arange(len(guesses))) % len(training.subsets)
+    n_terms = guesses.shape[1]
+
+    def measure(block: Block) -> np.ndarray:
+        by_batch = {
+            batch: iter(_measure_batch(block.training(batch), guesses[batch_of == batch]))
+            for batch in set(batch_of)
+        }
+        return np.array([next(by_batch[batch]) for batch in batch_of])
+
+    sums = training.total(measure)
     if not np.isfinite(sums).all():
         raise OverflowError("the features are too large to fit; scale them down")
-    return sums[:n_batches], sums[n_batches:] ** (1 / 8)
+    reaches = sums[:, 1 : n_terms + 1] ** (1 / _NORM)
+    errors = map(Expansion.of_flat, sums[:, n_terms + 1 :])
+    return list(map(_Approximation, guesses, sums[:, 0], reaches, errors))
 
 
-def _evaluate(training: TrainingSet, guesses: np.ndarray, batch_of: np.ndarray) -> list[Expansion]:
-    """One pass: around each guess, the expansion of the squared error on that guess's batch."""
-    n_terms = guesses.shape[1]
+def _measure_batch(block: Block, guesses: np.ndarray) -> np.ndarray:
+    """Per guess, the block's share in the number of rows, the reach and the flat expansion."""
+    reach, errors = np.zeros(guesses.shape), 0.0
+    for rows in block.slices(max(1, _CELLS_PER_SLICE // max(len(guesses), block.n_terms**2))):
+        margins = rows.dense @ guesses.T
+        reach = np.maximum(reach, _reach(rows, margins))
+        errors += _squared_errors(rows, margins)
+    return np.column_stack([np.full(len(guesses), block.copies.sum()), reach**_NORM, errors.T])
 
-    def measure(block: Block) -> np.ndarray:
-        sums = np.zeros((len(guesses), (n_terms + 1) * (n_terms + 2) // 2))
-        for batch in np.unique(batch_of):
-            own = guesses[batch_of == batch]
-            length = max(1, _CELLS_PER_SLICE // max(len(own), n_terms**2))
-            parts = block.training(batch).slices(length)
-            sums[batch_of == batch] = sum(_squared_errors(rows, own) for rows in parts).T
-        return sums
 
-    return [Expansion.of_flat(sums) for sums in training.total(measure)]
+def _reach(rows: Block, margins: np.ndarray) -> np.ndarray:
+    """Each term's largest size. A row counts less the further out on the sigmoid's flat it is."""
+    sizes, extremity = np.abs(rows.dense), np.abs(margins)
+    if extremity.max(initial=0) <= _FLAT_BEYOND:
+        return sizes.max(axis=0, initial=0)
+    discount = _FLAT_BEYOND / np.maximum(extremity, _FLAT_BEYOND)
+    return (discount[:, :, None] * sizes[:, None, :]).max(axis=0)
 
 
-def _squared_errors(rows: Block, guesses: np.ndarray) -> np.ndarray:
-    """One column per guess, with the flat expansion of the rows' squared error around it."""
+def _squared_errors(rows: Block, margins: np.ndarray) -> np.ndarray:
+    """For each column of margins, the flat expansion of the rows' squared error."""
     x, weighted = rows.dense, rows.dense.T * rows.copies
-    score = probabilities(x @ guesses.T)
+    score = probabilities(margins)
     excess, steepness = score - rows.label[:, None], score * (1 - score)
     bend = steepness * (steepness + excess * (1 - 2 * score))
     first, second = np.tri(x.shape[1], dtype=bool).nonzero()

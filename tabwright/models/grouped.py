@@ -19,7 +19,7 @@ from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 from tabwright.models.logistic import LogisticRegression, fit_weights, row_losses
 from tabwright.models.training import Measure, TrainingSet, labelled_block
-from tabwright.sources.tables import local_table
+from tabwright.sources.tables import collect_at_most, local_table
 from tabwright.sources.workspace import staged
 
 ROWS_PER_TASK = 200_000
@@ -73,10 +73,10 @@ def fit_per_group(
 
 def _large_groups(tallies: DataFrame, rows_per_task: int) -> list:
     sizes = tallies.groupBy("_group").count().where(F.col("count") > rows_per_task)
-    large = sizes.orderBy("_group").limit(MAX_LARGE_GROUPS + 1).collect()
-    if len(large) > MAX_LARGE_GROUPS:
+    large = collect_at_most(sizes, MAX_LARGE_GROUPS)
+    if large is None:
         raise ValueError(f"over {MAX_LARGE_GROUPS} groups are large; raise rows_per_task")
-    return [name for name, _ in large]
+    return sorted(name for name, _ in large)
 
 
 def _fit_in_tasks(

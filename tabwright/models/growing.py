@@ -27,6 +27,7 @@ from tabwright.models.ranked import RankedBlock, filled
 from tabwright.models.training import TrainingSet
 from tabwright.models.tree import Nodes, Splits, TreeModel
 from tabwright.operators.ordered import range_edges
+from tabwright.session import core_count
 from tabwright.sources.tables import cached
 from tabwright.sources.workspace import staged
 
@@ -37,6 +38,7 @@ _NODE_BLOCKS = "tree long, node long, piece long, packed binary"
 # Nodes differ in size, so they are dealt to more partitions than there are cores.
 _PARTITIONS_PER_CORE = 3
 _ROWS_PER_PARTITION = 10_000_000
+_ROWS_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class DecisionTree(Classifier):
 
     max_depth: int
     needs_majority: bool = True
-    rows_per_task: int = 100_000
+    rows_per_task: int = 400_000
     levels_per_shuffle: int = 5
 
     def fit_subsets(self, training: TrainingSet) -> list[TreeModel]:
@@ -62,7 +64,7 @@ class DecisionTree(Classifier):
         """A split never depends on the depth limit, so every candidate is a top of the deepest."""
         deepest = max(candidates, key=lambda candidate: candidate.max_depth)
         roots = _roots(training, deepest)
-        with cached(_ranked(training.blocks, deepest.rows_per_task)) as blocks:
+        with cached(training.blocks.mapInArrow(_rank, PACKED)) as blocks:
             trees = _grow(blocks, roots, deepest)
         return [
             [TreeModel(training.features, nodes, c.max_depth, c.needs_majority) for nodes in trees]
@@ -78,7 +80,7 @@ def _grow(blocks: DataFrame, trees: list[Nodes], settings: DecisionTree) -> list
         if not len(sizes):
             break
         # Tasks take over early once every node is small and none dominates the remaining work.
-        can_finish = sizes.max() <= min(limit, sizes.sum() / 2)
+        can_finish = sizes.max() <= min(limit, sizes.sum() / (settings.max_depth - depth + 1))
         if depth and (can_finish or depth % settings.levels_per_shuffle == 0):
             if sizes.min() <= limit:
                 small = _regroup(blocks, trees, depth, limit, large=False)
@@ -106,14 +108,10 @@ def _roots(training: TrainingSet, settings: DecisionTree) -> list[Nodes]:
     return [Nodes.leaves([1], [counts]) for counts in class_counts]
 
 
-def _ranked(blocks: DataFrame, n_rows: int) -> DataFrame:
-    """The training blocks ranked and joined, since each block yields a histogram of its own."""
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in filled(map(RankedBlock.of, unpacked(batches)), n_rows):
-            yield packed_batch(pack(block))
-
-    return blocks.mapInArrow(rank, PACKED)
+def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rank training blocks and join them, since each block yields a histogram of its own."""
+    for block in filled(map(RankedBlock.of, unpacked(batches)), _ROWS_PER_BLOCK):
+        yield packed_batch(pack(block))
 
 
 def _value_edges(blocks: DataFrame, values_per_task: int) -> list[float]:
@@ -166,7 +164,7 @@ def _regroup(
                 yield _block_batch(tree, node, 0, block)
 
     n_rows = sum(nodes.sizes[nodes.is_open(depth)].sum() for nodes in trees)
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(blocks.sparkSession)
     partitions = max(_PARTITIONS_PER_CORE * cores, math.ceil(n_rows / _ROWS_PER_PARTITION))
     return (
         blocks.mapInArrow(route, _NODE_BLOCKS)

@@ -8,6 +8,7 @@ corner is smoothed (Chapelle, 2007).
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from tabwright.sources.tables import spread
 MAX_WIDTH = 4096
 _CANDIDATES_PER_LANDMARK = 8
 _ROWS_PER_SLICE = 1024
+_PILOT_ROWS = 100_000
+_MAX_STRIDE = 64
 # Half the width of the parabola that replaces the hinge's corner.
 _CORNER = 0.3
 # Stop when a step promises less than this share of the objective. Beyond that, the landmarks and
@@ -92,16 +95,25 @@ class RbfSvm(Classifier):
         kernel = _Kernel(landmarks, gamma)
         ridge = np.pad(kernel.terms(landmarks)[:, 1:], (1, 0)) / self.c
 
-        def objective(weights: np.ndarray, corner: float) -> Expansion:
+        def objective(weights: np.ndarray, corner: float = _CORNER, stride: int = 1) -> Expansion:
             def measure(block: Block) -> np.ndarray:
-                return _hinge(block.training(subset), features, kernel, weights, corner).flat()
+                rows = block.training(subset).thinned(stride)
+                return _hinge(rows, features, kernel, weights, corner).flat()
 
             loss, gradient, hessian = Expansion.of_flat(training.total(measure))
             hessian += _PRECISION * np.diag(np.diag(hessian) + 1)
             pull = ridge @ weights
             return Expansion(loss + weights @ pull / 2, gradient + pull, hessian + ridge)
 
-        return KernelModel(features, gamma, landmarks, _minimize(objective, len(ridge)))
+        # On a large table, cheap passes over every few rows find the weights to start from.
+        stride = int(np.clip(n_rows // _PILOT_ROWS, 1, _MAX_STRIDE))
+        # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
+        # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
+        _, gradient, damper = objective(np.zeros(len(ridge)), 1.0, stride)
+        weights = -0.9 * np.linalg.solve(damper, gradient)
+        if stride > 1:
+            weights = _minimize(partial(objective, stride=stride), weights, damper)
+        return KernelModel(features, gamma, landmarks, _minimize(objective, weights, damper))
 
 
 class _Kernel:
@@ -122,18 +134,16 @@ class _Kernel:
         return np.exp(np.clip(exponent, -40.0, 0.0, out=exponent), out=exponent)
 
 
-def _minimize(objective: Callable[[np.ndarray, float], Expansion], size: int) -> np.ndarray:
-    """Damped Newton steps on ``objective``, a function of the weights and the corner's width."""
-    # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
-    # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
-    _, gradient, all_rows = objective(np.zeros(size), 1.0)
-    weights, damping = -0.9 * np.linalg.solve(all_rows, gradient), 0.02
-    current = objective(weights, _CORNER)
+def _minimize(
+    objective: Callable[[np.ndarray], Expansion], weights: np.ndarray, damper: np.ndarray
+) -> np.ndarray:
+    """Newton steps from ``weights``, with more of ``damper`` in the Hessian after a failed one."""
+    current, damping = objective(weights), 0.02
     for _ in range(MAX_PASSES):
-        step = -np.linalg.solve(current.hessian + damping * all_rows, current.gradient)
+        step = -np.linalg.solve(current.hessian + damping * damper, current.gradient)
         if -current.gradient @ step <= _TOLERANCE * max(current.value, 1.0):
             return weights + step
-        trial = objective(weights + step, _CORNER)
+        trial = objective(weights + step)
         if trial.value < current.value:
             weights, current, damping = weights + step, trial, damping / 4
         else:

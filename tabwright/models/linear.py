@@ -81,7 +81,7 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
 
 
 def _margin(features: Features, weights: Sequence[float]) -> Column:
-    """The weighted sum, with the scaler folded into the weights and each code looking up its own."""
+    """The weighted sum. The scaler is folded into the weights, and each code looks up its own."""
     raw = features.raw_weights(weights).tolist()
     start = len(features.numeric) + 1
     margin = linear_score(features.numbers, raw[:start])

@@ -6,7 +6,7 @@ Each further pass is one Newton step on the exact loss.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched
 
@@ -56,7 +56,7 @@ class LogisticRegression(Classifier):
         features, subsets = training.features, range(len(training.subsets))
         fits = [(candidate, subset) for candidate in candidates for subset in subsets]
         if features.width > NEWTON_MAX_WIDTH:
-            weights = [fit_wide_logistic(settings, training, subset) for settings, subset in fits]
+            weights = [fit_wide_logistic(training, i, **asdict(settings)) for settings, i in fits]
         else:
             weights = []
             for together in batched(fits, max(1, _CELLS_PER_PASS // (features.width + 1) ** 2)):

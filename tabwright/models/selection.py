@@ -19,9 +19,11 @@ from tabwright.models.linear import probabilities
 from tabwright.models.training import TrainingSet
 from tabwright.operators.splits import find_holdouts, kfold_assign
 from tabwright.session import side_by_side
-from tabwright.sources.tables import local_table
+from tabwright.sources.tables import collect_at_most, local_table
 
 _SCORE = "n_train bigint, n_test bigint, accuracy double"
+# Scorers are held in memory and sent to the tasks.
+MAX_SCORERS = 100_000
 _SCORERS_PER_PASS = 1000
 
 
@@ -178,8 +180,10 @@ def scorer_accuracies(training: TrainingSet, scorers: DataFrame) -> DataFrame:
 
     Rows are not multiplied by scorers: each scorer is one counter, and a pass serves a thousand.
     """
-    rows = []
-    for page in batched(scorers.toLocalIterator(), _SCORERS_PER_PASS):
+    listed, rows = collect_at_most(scorers, MAX_SCORERS), []
+    if listed is None:
+        raise ValueError(f"over {MAX_SCORERS} scorers are too many to compare at once")
+    for page in batched(listed, _SCORERS_PER_PASS):
         counts = training.total(partial(_count_right, [scorer.weights for scorer in page]))
         n_rows, *n_right = counts.astype(np.int64).tolist()
         rows += [(*scorer, n_rows, right) for scorer, right in zip(page, n_right)]

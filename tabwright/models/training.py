@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column, columns
 from tabwright.models.blocks import PACKED, Block, pack, packed_batch, unpacked
 from tabwright.models.features import Features
+from tabwright.session import core_count
 from tabwright.sources.tables import spread
 
 Measure = Callable[[Block], np.ndarray]
@@ -53,8 +54,7 @@ class TrainingSet:
             for batch in batches:
                 yield packed_batch(pack(labelled_block(features, n_classes, *batch.columns)))
 
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        self._partitions = max(cores, self.rows.rdd.getNumPartitions())
+        self._partitions = max(core_count(self.rows.sparkSession), self.rows.rdd.getNumPartitions())
         table = self._distinct_rows() if features.discrete else self._single_rows()
         self.blocks = table.mapInArrow(pack_batches, PACKED).persist()
         return self

@@ -12,31 +12,40 @@ from tabwright.models.features import Features
 from tabwright.models.training import TrainingSet
 
 
-def fit_wide_logistic(settings, training: TrainingSet, subset: int) -> np.ndarray:
-    """The weights for ``settings``, a :class:`tabwright.models.logistic.LogisticRegression`."""
-    features = training.features
-    if features.mean is not None:
-        raise ValueError(f"{features.width} terms are too many to standardize; fit them unscaled")
+def fit_wide_logistic(
+    training: TrainingSet, subset: int, c: float, penalty: str, penalize_intercept: bool
+) -> np.ndarray:
+    """The weights of :class:`tabwright.models.logistic.LogisticRegression` on one subset."""
+    features, is_scaled = training.features, training.features.mean is not None
+    if is_scaled and penalize_intercept:
+        raise ValueError(f"cannot penalize the intercept of {features.width} standardized terms")
     rows = _vectors(training.rows.where(training.subsets[subset]), features, training.label)
-    total_weight = rows.count()
-    if settings.penalize_intercept:
+    n_rows = rows.count()
+    # MLlib averages the loss that ``c`` multiplies as a sum.
+    strength = 1 / (c * n_rows)
+    if is_scaled:
+        # MLlib standardizes by the sample deviation, not by the population deviation.
+        strength *= (1 - 1 / n_rows) ** (0.5 if penalty == "l1" else 1.0)
+    if penalize_intercept:
         # MLlib never penalizes its intercept and ignores constant features. An all-zero row makes
         # the constant term vary, and its loss is the same for any weights.
-        blank = [(Vectors.sparse(features.width + 1, {}), 0.0, float(total_weight))]
+        blank = [(Vectors.sparse(features.width + 1, {}), 0.0, float(n_rows))]
         rows = rows.union(rows.sparkSession.createDataFrame(blank, rows.schema))
-        total_weight *= 2
+        strength /= 2
     model = LogisticRegression(
-        # MLlib averages the loss that the settings sum.
-        regParam=1 / (settings.c * total_weight),
-        elasticNetParam=float(settings.penalty == "l1"),
-        fitIntercept=not settings.penalize_intercept,
-        standardization=False,
+        regParam=strength,
+        elasticNetParam=float(penalty == "l1"),
+        fitIntercept=not penalize_intercept,
+        standardization=is_scaled,
         weightCol="weight",
         maxIter=1000,
         tol=1e-10,
     ).fit(rows)
     weights = np.array(model.coefficients.toArray())
     weights[0] += model.intercept
+    if is_scaled:
+        weights[0] += weights[1:] @ features.mean
+        weights[1:] *= features.divisor
     return weights
 
 

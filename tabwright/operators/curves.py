@@ -103,7 +103,7 @@ class ScoreRanking:
         # Pairs from different cells are won by the earlier cell, so cell totals decide them.
         totals = {name: f"sum({name})" for name in sums}
         totals["half_wins"] = f"sum(half_wins + cast(n_negative AS {WHOLE}) * 2 * tp_before)"
-        return self._summary(cells.selectExpr("_cell.group.*", "*"), totals)
+        return self._summary(cells.selectExpr("_group.*", "*"), totals)
 
     def summary(self, threshold: float = 0.5) -> DataFrame:
         """:meth:`roc_summary` with two areas under the precision-recall curve, at one more pass.
@@ -112,11 +112,13 @@ class ScoreRanking:
         area, starting from precision 1 at recall 0.
         """
         before = "coalesce(try_divide(tp - positives, tp + fp - positives - negatives), 1)"
+        midway = f"({_PRECISION} + {before}) / 2"
         areas = {
             "average_precision": f"try_divide(sum(positives * ({_PRECISION})), sum(positives))",
-            "pr_area": f"try_divide(sum(positives * ({_PRECISION} + {before}) / 2), sum(positives))",
+            "pr_area": f"try_divide(sum(positives * {midway}), sum(positives))",
         }
-        return self._summary(self._ordered().running_sums(_CLASS_SUMS), _roc_sums(threshold), **areas)
+        points = self._ordered().running_sums(_CLASS_SUMS)
+        return self._summary(points, _roc_sums(threshold), **areas)
 
     def sweep(self, thresholds: Sequence[float] = PERCENT_STEPS) -> DataFrame:
         """:func:`tabwright.operators.sweeps.threshold_sweep`, taken from the tallies."""

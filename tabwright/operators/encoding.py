@@ -17,14 +17,13 @@ from tabwright.functions.missing import present
 from tabwright.operators.joins import align_on_key
 from tabwright.operators.ordered import OrderedRows
 from tabwright.operators.profile import category_counts
-from tabwright.operators.table import select_columns
-from tabwright.sources.tables import local_table
+from tabwright.sources.tables import collect_at_most, local_table
 from tabwright.sources.workspace import staged
 
 # A vocabulary of up to this many values is held in memory. A larger one stays a table.
 INLINE_VALUES = 4096
 # Spark searches a map entry by entry, so a column with more values is encoded by a join.
-_MAPPED_VALUES = 256
+_MAPPED_VALUES = 64
 CATEGORY_TYPES = ("string", "boolean", "tinyint", "smallint", "int", "bigint", "float", "double")
 
 
@@ -64,8 +63,8 @@ class Vocabulary:
             .selectExpr(*map(quoted, names))
             .where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
         )
-        rows = values.limit(inline + 1).collect()
-        if len(rows) <= inline:
+        rows = collect_at_most(values, inline)
+        if rows is not None:
             return cls._of_rows(df.sparkSession, values.schema, rows)
         return cls._of_table(staged(_numbered(values), "vocabulary"))
 
@@ -74,8 +73,8 @@ class Vocabulary:
         """Read a vocabulary written by :meth:`save`."""
         table = spark.read.parquet(path)
         values = table.select("value.*")
-        rows = values.limit(inline + 1).collect()
-        if len(rows) <= inline:
+        rows = collect_at_most(values, inline)
+        if rows is not None:
             return cls._of_rows(spark, values.schema, rows)
         return cls._of_table(table)
 
@@ -157,17 +156,16 @@ class Vocabulary:
         return F.try_element_at(codes, column(name))
 
     def _with_joined_code(self, df: DataFrame, name: str) -> DataFrame:
-        # Wrapped in a struct, the missing value is a key like any other and is split if it is hot.
         codes = self.table.where(F.col("column_name") == name).select(
-            F.struct(F.col("value")[name].alias("value")).alias("_value"),
+            F.col("value")[name].alias("_value"),
             (F.col("position") - self.offsets[name]).cast("int").alias(code_column(name)),
         )
-        rows = df.withColumn("_value", F.struct(present(df, name).alias("value")))
-        if self.levels is None:
-            joined = align_on_key(rows, codes, "_value")
-        else:
-            joined = rows.join(F.broadcast(codes), "_value", "left")
-        return select_columns(joined, [*df.columns, code_column(name)])
+        rows = df.withColumn("_value", column(name))
+        if self.levels is not None:
+            return rows.join(F.broadcast(codes), "_value", "left").drop("_value")
+        # Wrapped in a struct, the missing value is a key like any other and is split if it is hot.
+        rows, codes = (side.withColumn("_value", F.struct("_value")) for side in (rows, codes))
+        return align_on_key(rows, codes, "_value").drop("_value")
 
     @classmethod
     def _of_rows(cls, spark: SparkSession, fields: StructType, rows: list) -> "Vocabulary":
@@ -196,7 +194,7 @@ def get_dummies(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
 
 
 def with_class_label(df: DataFrame, name: str, classes: Sequence) -> DataFrame:
-    """Keep the rows whose value is one of ``classes``, and add its place among them as ``label``."""
+    """Keep the rows whose value is one of ``classes``, with its place among them as ``label``."""
     label = F.coalesce(*(F.when(column(name) == value, code) for code, value in enumerate(classes)))
     return df.where(column(name).isin(*classes)).withColumn("label", label)
 

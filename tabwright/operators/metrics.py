@@ -26,7 +26,7 @@ def evaluable(df: DataFrame, score: str = "score", label: str = "label") -> Data
 
 
 def outcomes(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
-    """The evaluable rows, reduced to their group, their ``score`` and whether they are ``positive``."""
+    """The evaluable rows' group and ``score``, and whether they are ``positive``."""
     return evaluable(df, score, label).select(
         *columns(by),
         column(score).cast("double").alias("score"),
@@ -36,7 +36,7 @@ def outcomes(df: DataFrame, by: Sequence[str], score: str, label: str) -> DataFr
 
 def class_counts() -> list[Column]:
     """Aggregates over :func:`outcomes`: the ``positives`` and the ``negatives``."""
-    return [F.expr("count_if(positive) AS positives"), F.expr("count_if(NOT positive) AS negatives")]
+    return named_sql({"positives": "count_if(positive)", "negatives": "count_if(NOT positive)"})
 
 
 def confusion_counts(
@@ -64,7 +64,7 @@ def confusion_counts(
 
 
 def with_rates(counts: DataFrame, *names: str) -> DataFrame:
-    """Add the named rates, or all of ``accuracy``, ``precision``, ``tpr`` and ``fpr``, to counts."""
+    """Add the named rates, or all of ``accuracy``, ``precision``, ``tpr`` and ``fpr``."""
     return counts.withColumns({name: F.expr(_RATES[name]) for name in names or _RATES})
 
 

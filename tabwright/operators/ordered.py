@@ -22,6 +22,7 @@ from tabwright.functions.columns import (
     quoted,
     with_sql,
 )
+from tabwright.session import core_count
 from tabwright.sources.tables import cached
 
 ROWS_PER_RANGE = 2_000_000
@@ -31,7 +32,7 @@ _DRAWS_PER_RANGE = 32
 
 # Windows over a group's cell summaries, of which there are at most MAX_RANGES.
 _WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-CELLS = "PARTITION BY _cell.group ORDER BY _cell.range"
+CELLS = "PARTITION BY _group ORDER BY _range"
 EARLIER_CELLS = f"{CELLS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_CELLS = f"{CELLS} {_WHOLE_FRAME}"
 
@@ -44,8 +45,8 @@ def range_edges(df: DataFrame, name: str, max_rows: int | None = None) -> list[f
     n_rows = df.count() if max_rows is None else max_rows
     if n_rows == 0:
         return []
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(_RANGES_PER_TASK * cores, math.ceil(n_rows / ROWS_PER_RANGE)), MAX_RANGES)
+    wanted = max(_RANGES_PER_TASK * core_count(df.sparkSession), n_rows / ROWS_PER_RANGE)
+    ranges = min(math.ceil(wanted), MAX_RANGES)
     draws = df.select(column(name).cast("double").alias("value")).sample(
         min(1.0, _DRAWS_PER_RANGE * ranges / n_rows), seed=0
     )
@@ -59,12 +60,18 @@ class OrderedRows:
 
     Methods take SQL expressions by name. Over rows, these may use the window :attr:`inside`. Over
     cell summaries they may use ``CELLS``, ``EARLIER_CELLS`` and ``ALL_CELLS``.
+
+    Attributes:
+        cells: The rows with their ``_cell``, which holds the group, and the ``_task`` to sort it.
+        n_tasks: How many tasks the ranges are dealt to, or None if each group is a single cell.
+        is_dealt: Whether ``cells`` has been shuffled to those tasks already.
     """
 
     cells: DataFrame
     key: str
     descending: bool
-    is_cut: bool
+    n_tasks: int | None
+    is_dealt: bool = False
 
     @classmethod
     def of(
@@ -83,46 +90,50 @@ class OrderedRows:
         place = edges_below(quoted(key), edges)
         group = F.expr(f"struct({', '.join(map(quoted, by))}) AS group")
         cell = F.struct((-place if descending else place).alias("range"), group)
-        # With the group held only in the cell, rows and summaries can share one shuffle.
-        cells = df.withColumn("_cell", cell).drop(*by)
+        n_tasks, task = None, "hash(_cell.group)"
         if edges:
-            cores = df.sparkSession.sparkContext.defaultParallelism
-            cells = cells.repartition(max(cores, len(edges) // _RANGES_PER_TASK), "_cell")
-        return cls(cells, key, descending, bool(edges))
+            # A group's ranges go to the tasks in turn. Hashing would give some tasks many more.
+            n_tasks = max(core_count(df.sparkSession), len(edges) // _RANGES_PER_TASK)
+            task = f"coalesce(int(pmod(bigint({task}) + _cell.range, {n_tasks})), 0)"
+        cells = with_sql(df.withColumn("_cell", cell).drop(*by), {"_task": task})
+        return cls(cells, key, descending, n_tasks)
 
     @property
     def inside(self) -> str:
         """The window over a cell's rows in order."""
         direction = "DESC" if self.descending else "ASC"
-        return f"PARTITION BY _cell ORDER BY {quoted(self.key)} {direction}"
+        return f"PARTITION BY _task, _cell ORDER BY {quoted(self.key)} {direction}"
 
     def with_columns(self, expressions: Mapping[str, str]) -> "OrderedRows":
         """Add columns that need no more than the row's own cell."""
-        return replace(self, cells=with_sql(self.cells, expressions))
+        rows = self.cells if self.is_dealt else self._dealt(self.cells)
+        return replace(self, cells=with_sql(rows, expressions), is_dealt=True)
 
     def with_next_key(self, name: str) -> "OrderedRows":
         """Add the following row's key; null in a group's last row."""
         key = quoted(self.key)
-        rows = with_sql(self.cells, {name: f"lead({key}) OVER ({self.inside})"})
-        if self.is_cut:
-            opening = f"{'max' if self.descending else 'min'}({key})"
-            beyond = _per_cell(self.cells, {"_beyond": f"lead({opening}) OVER ({CELLS})"})
-            rows = with_sql(rows.join(beyond, "_cell"), {name: f"coalesce({name}, _beyond)"})
-        return replace(self, cells=rows.drop("_beyond"))
+        rows = self.with_columns({name: f"lead({key}) OVER ({self.inside})"})
+        if not self.n_tasks:
+            return rows
+        openings = self._per_cell({"_beyond": f"{'max' if self.descending else 'min'}({key})"})
+        beyond = with_sql(openings, {"_beyond": f"lead(_beyond) OVER ({CELLS})"})
+        completed = with_sql(rows._joined(beyond), {name: f"coalesce({name}, _beyond)"})
+        return replace(rows, cells=completed.drop("_beyond"))
 
     def summaries(self, amounts: Mapping[str, str], **extra: str) -> DataFrame:
-        """One row per cell, which holds its group in the struct ``_cell.group``.
+        """One row per cell, which holds its group in the struct ``_group``.
 
         Each amount is summed over the cell as ``<name>_cell``, over the earlier cells as
         ``<name>_before`` and over the group as ``<name>_total``. The ``extra`` aggregates see each
-        amount's running sum within the cell, under the amount's name.
+        amount's running sum within the cell, under the amount's name; only they need a sort.
         """
         sums = {f"{name}_cell": f"sum({amount})" for name, amount in amounts.items()}
         carried = {}
         for name in amounts:
             carried[f"{name}_before"] = f"coalesce(sum({name}_cell) OVER ({EARLIER_CELLS}), 0)"
             carried[f"{name}_total"] = f"sum({name}_cell) OVER ({ALL_CELLS})"
-        return with_sql(_per_cell(self._summed_inside(amounts), {**sums, **extra}), carried)
+        rows = self.with_columns(self._sums_so_far(amounts)) if extra else self
+        return with_sql(rows._per_cell(sums | extra), carried)
 
     def running_sums(
         self, amounts: Mapping[str, str], summaries: DataFrame | None = None
@@ -131,22 +142,36 @@ class OrderedRows:
 
         Pass extended :meth:`summaries` of the same amounts to give each row their columns too.
         """
-        rows = self._summed_inside(amounts)
-        if summaries is None and not self.is_cut:
-            totals = {f"{name}_total": amount for name, amount in amounts.items()}
-            rows = with_sql(rows, _sums_over(totals, f"{self.inside} {_WHOLE_FRAME}"))
+        sums = self._sums_so_far(amounts)
+        if summaries is None and not self.n_tasks:
+            for name, amount in amounts.items():
+                sums[f"{name}_total"] = f"sum({amount}) OVER ({self.inside} {_WHOLE_FRAME})"
+            rows = self.with_columns(sums).cells
         else:
-            rows = rows.join(self.summaries(amounts) if summaries is None else summaries, "_cell")
+            summaries = self.summaries(amounts) if summaries is None else summaries
+            rows = self.with_columns(sums)._joined(summaries)
             rows = with_sql(rows, {name: f"{name} + {name}_before" for name in amounts})
             rows = rows.drop(*(f"{name}_{part}" for name in amounts for part in ("cell", "before")))
-        return rows.selectExpr("_cell.group.*", "* EXCEPT (_cell)")
+        return rows.selectExpr("_cell.group.*", "* EXCEPT (_task, _cell)")
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 0."""
         return with_sql(self.running_sums({name: "1"}), {name: f"{name} - 1"}).drop(f"{name}_total")
 
-    def _summed_inside(self, amounts: Mapping[str, str]) -> DataFrame:
-        return with_sql(self.cells, _sums_over(amounts, f"{self.inside} ROWS UNBOUNDED PRECEDING"))
+    def _sums_so_far(self, amounts: Mapping[str, str]) -> dict[str, str]:
+        so_far = f"{self.inside} ROWS UNBOUNDED PRECEDING"
+        return {name: f"sum({amount}) OVER ({so_far})" for name, amount in amounts.items()}
+
+    def _per_cell(self, aggregates: Mapping[str, str]) -> DataFrame:
+        place = {"_group": "_cell.group", "_range": "_cell.range"}
+        return self.cells.groupBy("_task", "_cell").agg(*named_sql({**place, **aggregates}))
+
+    def _joined(self, summaries: DataFrame) -> DataFrame:
+        """Send each summary to the task that holds its cell, so that the rows stay in place."""
+        return self.cells.join(self._dealt(summaries.drop("_group", "_range")), ["_task", "_cell"])
+
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        return df.repartitionById(self.n_tasks, "_task") if self.n_tasks else df
 
 
 def cut_keys(df: DataFrame, key: str, parts: int) -> list:
@@ -171,11 +196,3 @@ def cut_keys(df: DataFrame, key: str, parts: int) -> list:
             .where(F.col("position").isin(cuts))
         )
         return sorted(row.key for row in found.collect())
-
-
-def _sums_over(amounts: Mapping[str, str], window: str) -> dict[str, str]:
-    return {name: f"sum({amount}) OVER ({window})" for name, amount in amounts.items()}
-
-
-def _per_cell(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy("_cell").agg(*named_sql(aggregates))

@@ -48,7 +48,7 @@ def cleaning_report(df: DataFrame, kept: Column) -> DataFrame:
 
 
 def encoding_widths(df: DataFrame) -> DataFrame:
-    """Each column's ``n_present`` and a ``width_estimate`` of its distinct values, from a sketch."""
+    """Each column's ``n_present``, and a sketched ``width_estimate`` of its distinct values."""
 
     def measures(value: Column) -> list[Column]:
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
@@ -76,7 +76,7 @@ def category_counts(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:
 
     Streams work too.
     """
-    cells = [F.struct(F.lit(name).alias("column_name"), column(name).alias("category")) for name in names]
+    cells = [F.struct(F.lit(n).alias("column_name"), column(n).alias("category")) for n in names]
     return (
         df.select(column(key), F.inline(F.array(*cells)))
         .where(F.col("category").isNotNull())

@@ -135,7 +135,7 @@ def kfold_assign(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
 
 
 def _test_share(test_size: float) -> Fraction:
-    """The share as written, so that 7% of 100 rows is 7 and not the ceiling of 7.000000000000001."""
+    """The share as written, so that 7% of 100 rows is 7, not the ceiling of 7.000000000000001."""
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
     return Fraction(str(test_size))

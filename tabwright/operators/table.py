@@ -38,7 +38,7 @@ def assemble_features(df: DataFrame, names: Sequence[str]) -> Column:
 
 
 def features_and_label(df: DataFrame, key: str, target: str | None = None) -> DataFrame:
-    """The key, all :func:`feature_columns` as the array ``features``, and the target as ``label``."""
+    """The key, the feature columns as the array ``features``, and the target as ``label``."""
     features = assemble_features(df, feature_columns(df, key, target))
     label = column(target or df.columns[-1])
     return df.select(column(key), features.alias("features"), label.alias("label"))

@@ -5,7 +5,8 @@ from tabwright.plans.shared_sql import csv_columns, listed, stacked, valid_recor
 
 _WITH_MEASURED = """
     WITH known AS (
-        SELECT * REPLACE (if(isnan(height), NULL, height) AS height, if(isnan(weight), NULL, weight) AS weight)
+        SELECT * REPLACE (if(isnan(height), NULL, height) AS height,
+                          if(isnan(weight), NULL, weight) AS weight)
         FROM athletes),
     measured AS (FROM known WHERE height IS NOT NULL AND weight IS NOT NULL)"""
 

@@ -132,7 +132,7 @@ def score_lines(lines: DataFrame, model_path: str) -> DataFrame:
 
 
 def _usable(census: DataFrame) -> DataFrame:
-    """The records with a known income and all numeric features, labelled 1 for the upper bracket."""
+    """The records with a known income and all numeric features. The upper bracket is label 1."""
     return with_class_label(drop_missing(census, NUMERIC), "income", INCOMES)
 
 

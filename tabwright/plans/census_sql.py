@@ -14,17 +14,18 @@ CENSUS_MISSING_COUNTS = stacked(
 )
 
 CENSUS_STABLE_SPLIT = """
-    SELECT row_id, income, ('0x' || left(md5('0:' || row_id), 12))::BIGINT <= 16 ** 12 / 5 AS is_test
+    SELECT row_id, income,
+           ('0x' || left(md5('0:' || row_id), 12))::BIGINT <= 16 ** 12 / 5 AS is_test
     FROM census"""
 
 _INDICATORS = "[({name} IS NOT DISTINCT FROM level)::INT FOR level IN levels_{i}]"
 
 CENSUS_DUMMIES = f"""
     SELECT row_id, {", ".join(NUMERIC)},
-           if(income IS NOT NULL, dense_rank() OVER (ORDER BY income) - 1, NULL)::INT AS income_code,
+           if(income IS NULL, NULL, dense_rank() OVER (ORDER BY income) - 1)::INT AS income_code,
            flatten([{listed(_INDICATORS, TEXT)}]) AS dummies
     FROM (
-        SELECT *, {listed("(SELECT list_sort(list_distinct(list({name}))) FROM census) AS levels_{i}", TEXT)}
+        SELECT *, {listed(_LEVELS, TEXT)}
         FROM census)"""
 
 CENSUS_UNSEEN_CATEGORIES = f"WITH delivered AS ({valid_records('census_csv')}) " + stacked(

@@ -40,7 +40,7 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV column's type from all its values, which shows the columns that hold strays."""
+    """Infer each CSV column's type from all its values, which shows where stray words are."""
     reports = {
         table: infer_line_types(read_table(spark, data_dir, table), layout_of(table).names)
         for table in LAYOUTS

@@ -34,13 +34,13 @@ def flower_fixed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_descent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the scorer by 1000 epochs of full-batch descent, reporting error and weights per epoch."""
+    """Train the scorer by full-batch descent, and report error and weights for all 1000 epochs."""
     with _training_set(spark, data_dir) as training:
         return descend(training, LEARNING_RATE, EPOCHS).history(spark)
 
 
 def flower_batched_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the scorer on ten batches in source order, which gets as far in a tenth of the epochs."""
+    """Train the scorer on ten batches in source order, which needs a tenth of the epochs."""
     flowers = usable(read_table(spark, data_dir, "flowers"))
     with in_batches(flowers, FEATURES, "row_id", BATCHES) as training:
         return descend(training, LEARNING_RATE, EPOCHS // BATCHES).history(spark)
@@ -51,7 +51,7 @@ def flower_scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     with _training_set(spark, data_dir) as training:
         (fitted,) = LogisticRegression().fit_subsets(training)
         descended = descend(training, LEARNING_RATE, EPOCHS).model
-        scorers = [("fitted", fitted.weights), ("given", GIVEN_WEIGHTS), ("descent", descended.weights)]
+        scorers = {"fitted": fitted.weights, "given": GIVEN_WEIGHTS, "descent": descended.weights}
         table = local_table(spark, scorers, "scorer string, weights array<double>")
         scores = scorer_accuracies(training, table)
     weights = [f"weights[{term}] AS w{term}" for term in range(len(GIVEN_WEIGHTS))]
@@ -81,7 +81,7 @@ def usable(flowers: DataFrame) -> DataFrame:
 
 
 def with_given_score(flowers: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted``; both are null unless there are exactly four finite measures."""
+    """Add ``score`` and ``predicted``, which are null without exactly four finite measures."""
     sound = F.when(is_finite_array(F.col("features"), len(MEASURES)), F.col("features"))
     measured = flowers.withColumn("_sound", sound).withColumns(
         {name: F.get("_sound", position) for position, name in enumerate(MEASURES)}

@@ -29,7 +29,8 @@ def _descent(epochs: int, batches: int) -> str:
 
 
 FLOWER_TWO_CLASS_TABLE = f"""
-    SELECT row_id, {listed("if(isnan(features[{i} + 1]), NULL, features[{i} + 1]) AS {name}", MEASURES)},
+    SELECT row_id,
+           {listed("if(isnan(features[{i} + 1]), NULL, features[{i} + 1]) AS {name}", MEASURES)},
            if(target = 2, 0, target) AS label
     FROM flowers WHERE len(features) = 4 AND target IS DISTINCT FROM 0"""
 

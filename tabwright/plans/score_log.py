@@ -27,7 +27,7 @@ REPORT_ORDER = ("recorded_at", "label_id")
 
 
 def threshold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every score into a 0/1 prediction, once counting exactly 0.5 as positive and once not."""
+    """Turn every score into a 0/1 prediction, with and without counting exactly 0.5 as positive."""
     return read_table(spark, data_dir, "scored_rows").select(
         "score_id",
         threshold_label(F.col("score"), inclusive=True).alias("predicted_inclusive"),
@@ -185,7 +185,7 @@ def _ranking(spark: SparkSession, data_dir: str) -> ScoreRanking:
 
 
 def _with_latest_report(scores: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each distinct score, with the ``label_id`` and ``reported_label`` of its case's last report."""
+    """Each distinct score, with ``label_id`` and ``reported_label`` from its case's last report."""
     latest = latest_per_key(reports, ["case_id"], REPORT_ORDER)
     lookup = latest.selectExpr("case_id", "label_id", "label AS reported_label")
     return align_on_key(scores.distinct(), lookup, "case_id", hot=hot_keys(scores, "case_id"))

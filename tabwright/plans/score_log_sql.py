@@ -128,14 +128,16 @@ BEST_THRESHOLD_PER_MODEL = f"""
     SELECT model_name, step, threshold, tpr, fpr, tp / nullif(tp + fp, 0) AS "precision"
     FROM ({THRESHOLD_SWEEP}) WHERE tpr + fpr IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY model_name ORDER BY tp::HUGEINT * (fp + tn) - fp::HUGEINT * (tp + fn) DESC, step
+        PARTITION BY model_name
+        ORDER BY tp::HUGEINT * (fp + tn) - fp::HUGEINT * (tp + fn) DESC, step
     ) = 1"""
 
 TRAPEZOID_AREAS = f"""
     WITH exact AS (
         SELECT model_name,
                (fpr - lag(fpr, 1, 0) OVER w) * (tpr + lag(tpr, 1, 0) OVER w) / 2 AS roc,
-               (tpr - lag(tpr, 1, 0) OVER w) * ("precision" + lag("precision", 1, 1) OVER w) / 2 AS pr
+               (tpr - lag(tpr, 1, 0) OVER w)
+                   * ("precision" + lag("precision", 1, 1) OVER w) / 2 AS pr
         FROM ({_steps(USED_SCORES)}) WHERE tpr + fpr IS NOT NULL
         WINDOW w AS (PARTITION BY model_name ORDER BY score DESC)),
     swept AS (

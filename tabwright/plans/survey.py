@@ -50,6 +50,7 @@ PENALTIES = {
     "l2_0.01": LogisticRegression(c=0.01, penalty="l2", penalize_intercept=True),
     "l2_1": LogisticRegression(c=1.0, penalty="l2", penalize_intercept=True),
 }
+QUALITY = ("tp", "fp", "fn", "tn", "accuracy", "precision", "average_precision", "roc_auc")
 TEST_SIZE = 0.3
 SEEDS = range(10)
 # Models are compared on the first split. The single model that is reported on uses the last.
@@ -153,7 +154,7 @@ def survey_model_report(
     report = ranking.summary().select(
         F.lit(holdout.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
-        *("tp", "fp", "fn", "tn", "accuracy", "precision", "average_precision", "roc_auc"),
+        *QUALITY,
     )
     written = outputs.write_all(
         profile=profile_of(records),
@@ -245,7 +246,7 @@ def profile_of(records: DataFrame) -> DataFrame:
 def family_category_models(
     respondents: DataFrame, key: str
 ) -> tuple[DataFrame, dict[str, LogisticModel]]:
-    """Encode age and children, split, and fit each penalty. Returns the test rows and the models."""
+    """Encode age and children, split, and fit each penalty. Returns the test rows and models."""
     families = usable(respondents, FAMILY)
     vocabulary = Vocabulary.fit(families, FAMILY)
     encoded = vocabulary.encode(families)

@@ -4,7 +4,8 @@ from tabwright.plans.shared_sql import is_test, listed
 from tabwright.plans.survey import ANSWERS, FAMILY
 
 SURVEY_FEATURES_AND_LABEL = f"""
-    SELECT row_id, [{listed("if(isnan({name}), NULL, {name})", ANSWERS)}] AS features, affair AS label
+    SELECT row_id, [{listed("if(isnan({name}), NULL, {name})", ANSWERS)}] AS features,
+           affair AS label
     FROM survey"""
 
 SURVEY_TRAIN_TEST_SPLIT = f"""
@@ -29,7 +30,8 @@ SURVEY_STANDARD_SCALE = f"""
     FROM (SELECT row_id, {is_test("row_id", 0)} AS is_test,
                  {listed("if(isfinite({name}), {name}, NULL) AS {name}", ANSWERS)} FROM survey)"""
 
-_LEVELS = "(SELECT list_sort(list_distinct(list(if(isnan({name}), NULL, {name})))) FROM survey) AS levels_{i}"
+_LEVELS = """(SELECT list_sort(list_distinct(list(if(isnan({name}), NULL, {name})))) FROM survey)
+    AS levels_{i}"""
 _DUMMIES = "[({name} IS NOT DISTINCT FROM level)::INT FOR level IN levels_{i}] AS {name}_dummies"
 
 SURVEY_NUMERIC_DUMMIES = f"""

@@ -1,14 +1,17 @@
 """All studies of the marriage survey in one job, from a single load of its CSV files."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.models.linear import stacked_scores
+from tabwright.models.linear import LogisticModel, stacked_scores
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.selection import fit_each, held_out_scores
 from tabwright.models.training import TrainingSet
 from tabwright.operators.curves import ScoreRanking
-from tabwright.operators.splits import find_holdouts
+from tabwright.operators.splits import Holdout, find_holdouts
 from tabwright.operators.sweeps import best_threshold
 from tabwright.operators.table import stack
 from tabwright.plans.csv_files import load_delivery
@@ -16,6 +19,7 @@ from tabwright.plans.survey import (
     COMPARISON_SEED,
     FEATURE_SETS,
     PENALTIES,
+    QUALITY,
     REPORT_SEED,
     SEEDS,
     TEST_SIZE,
@@ -23,13 +27,30 @@ from tabwright.plans.survey import (
     profile_of,
     usable,
 )
+from tabwright.session import side_by_side
 from tabwright.sources.tables import local_table
 from tabwright.sources.workspace import Outputs
 
-_QUALITY = ("n_rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "average_precision", "roc_auc")
+_KEY = ("study", "subject")
+
+
+class _Study(NamedTuple):
+    """Named models and the held-out rows on which they are compared."""
+
+    test_rows: DataFrame
+    models: Mapping[str, LogisticModel]
+
+    def scores(self) -> DataFrame:
+        return stacked_scores(self.test_rows, self.models, "subject")
 
+    def coefficients(self) -> DataFrame:
+        spark = self.test_rows.sparkSession
+        return stack({name: m.coefficients(spark) for name, m in self.models.items()}, "subject")
 
-def survey_full_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def survey_full_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered CSV lines once and run every study on them.
 
     Returns one ``value`` per ``study``, ``subject`` and ``metric``. The studies are the ``profile``
@@ -37,58 +58,72 @@ def survey_full_study(spark: SparkSession, data_dir: str, output_dir: str | None
     threshold of each model in ``report``, ``feature_set``, ``penalty`` and ``dummy_penalty``.
 
     Delivers ``records``, ``profile``, and for all those models their ``coefficients``,
-    ``roc_curves``, ``pr_curves`` and ``sweeps``.
+    ``quality``, ``roc_curves``, ``pr_curves`` and ``sweeps``.
     """
     outputs = Outputs(spark, "survey_full_study", output_dir)
     records = load_delivery(spark, data_dir, "survey_csv", outputs).records
-    respondents = usable(records)
-    is_test = {h.seed: h.is_test for h in find_holdouts(respondents, "line_id", TEST_SIZE, SEEDS)}
-
-    with TrainingSet(respondents, FEATURE_SETS["all"], [~is_test[s] for s in SEEDS]) as training:
-        by_seed = LogisticRegression().fit_subsets(training)
-        (seed_scores,) = held_out_scores(training, [by_seed])
-    training_rows = respondents.where(~is_test[COMPARISON_SEED])
-    test_rows = respondents.where(is_test[COMPARISON_SEED])
-    family_model = LogisticRegression().fit(training_rows, FEATURE_SETS["age_children"])
-    family_test_rows, category_models = family_category_models(records, "line_id")
-    studies = {
-        "report": (respondents.where(is_test[REPORT_SEED]), {"all": by_seed[REPORT_SEED]}),
-        "feature_set": (test_rows, {"all": by_seed[COMPARISON_SEED], "age_children": family_model}),
-        "penalty": (test_rows, fit_each(training_rows, PENALTIES, FEATURE_SETS["all"])),
-        "dummy_penalty": (family_test_rows, category_models),
-    }
-
-    scored, coefficients = {}, {}
-    for study, (rows, models) in studies.items():
-        scored[study] = stacked_scores(rows, models, "subject")
-        coefficients[study] = stack({n: m.coefficients(spark) for n, m in models.items()}, "subject")
-    ranking = ScoreRanking.of(stack(scored, "study"), ["study", "subject"], stage=True)
+    studies, holdout_figures = _fit_studies(records)
+    scores = stack({name: study.scores() for name, study in studies.items()}, "study")
+    weights = stack({name: study.coefficients() for name, study in studies.items()}, "study")
+    ranking = ScoreRanking.of(scores, _KEY, stage=True)
     written = outputs.write_all(
         profile=profile_of(records),
-        coefficients=stack(coefficients, "study").coalesce(1),
+        coefficients=weights.coalesce(1),
+        quality=ranking.summary().select(*_KEY, "n_rows", *QUALITY),
         roc_curves=ranking.roc_curve(),
         pr_curves=ranking.pr_curve(),
         sweeps=ranking.sweep(),
     )
-
     profile = written["profile"].selectExpr(
         "'profile' AS study", "column_name AS subject", "n_rows", "n_present"
     )
-    holdouts = local_table(
-        spark,
-        [("holdout", f"seed_{seed}", *score) for seed, score in zip(SEEDS, seed_scores)],
-        "study string, subject string, n_train bigint, n_test bigint, accuracy double",
+    best = best_threshold(written["sweeps"], _KEY).selectExpr(*_KEY, "threshold AS best_threshold")
+    return (
+        _one_row_per_metric(profile)
+        .union(_one_row_per_metric(holdout_figures))
+        .union(_one_row_per_metric(written["quality"]))
+        .union(_one_row_per_metric(best))
     )
-    thresholds = best_threshold(written["sweeps"], ranking.by).select(
-        *ranking.by, F.col("threshold").alias("best_threshold")
+
+
+def _fit_studies(records: DataFrame) -> tuple[dict[str, _Study], DataFrame]:
+    """Fit all models side by side. Returns the studies, and the accuracy of each seed's split."""
+    respondents = usable(records)
+    holdouts = dict(zip(SEEDS, find_holdouts(respondents, "line_id", TEST_SIZE, SEEDS)))
+    shared = holdouts[COMPARISON_SEED]
+    training_rows, test_rows = shared.train(respondents), shared.test(respondents)
+    (by_seed, holdout_figures), on_family, penalized, on_categories = side_by_side(
+        records.sparkSession,
+        lambda: _fit_holdouts(respondents, holdouts),
+        lambda: LogisticRegression().fit(training_rows, FEATURE_SETS["age_children"]),
+        lambda: fit_each(training_rows, PENALTIES, FEATURE_SETS["all"]),
+        lambda: family_category_models(records, "line_id"),
     )
-    quality = ranking.summary().select(*ranking.by, *_QUALITY)
-    return _long(profile).union(_long(holdouts)).union(_long(quality)).union(_long(thresholds))
+    by_feature_set = {"all": by_seed[COMPARISON_SEED], "age_children": on_family}
+    studies = {
+        "report": _Study(holdouts[REPORT_SEED].test(respondents), {"all": by_seed[REPORT_SEED]}),
+        "feature_set": _Study(test_rows, by_feature_set),
+        "penalty": _Study(test_rows, penalized),
+        "dummy_penalty": _Study(*on_categories),
+    }
+    return studies, holdout_figures
 
 
-def _long(figures: DataFrame) -> DataFrame:
-    """One row per study, subject and further column."""
-    values = [F.col(name).cast("double") for name in figures.columns[2:]]
-    return figures.select("study", "subject", *values).unpivot(
-        ["study", "subject"], None, "metric", "value"
+def _fit_holdouts(
+    respondents: DataFrame, holdouts: Mapping[int, Holdout]
+) -> tuple[dict[int, LogisticModel], DataFrame]:
+    subsets = [~holdout.is_test for holdout in holdouts.values()]
+    with TrainingSet(respondents, FEATURE_SETS["all"], subsets) as training:
+        models = LogisticRegression().fit_subsets(training)
+        (scores,) = held_out_scores(training, [models])
+    figures = local_table(
+        respondents.sparkSession,
+        [("holdout", f"seed_{seed}", *score) for seed, score in zip(holdouts, scores)],
+        "study string, subject string, n_train bigint, n_test bigint, accuracy double",
     )
+    return dict(zip(holdouts, models)), figures
+
+
+def _one_row_per_metric(figures: DataFrame) -> DataFrame:
+    values = [F.col(name).cast("double") for name in figures.columns if name not in _KEY]
+    return figures.select(*_KEY, *values).unpivot(_KEY, None, "metric", "value")

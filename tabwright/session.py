@@ -13,6 +13,7 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -22,13 +23,26 @@ def build_session(
     builder = SparkSession.builder.appName("tabwright")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # Spark's 200 partitions would mean 200 state stores per stream on this one machine.
+        spark.conf.set(_SHUFFLE_PARTITIONS, core_count(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should be able to keep busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:

@@ -4,11 +4,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import columns
+from tabwright.session import core_count
 from tabwright.sources.workspace import is_folder, join_path
 
 DELIVERY_BYTES_PER_CORE = 1 << 30
@@ -25,7 +26,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if not is_folder(spark, path):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         path = join_path(data_dir, f"{{{table}}}.parquet")
-    delivery_bytes = DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    delivery_bytes = DELIVERY_BYTES_PER_CORE * core_count(spark)
     return (
         spark.readStream.schema(read_table(spark, data_dir, table).schema)
         .option("maxBytesPerTrigger", delivery_bytes)
@@ -44,12 +45,18 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def collect_at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
+    """All rows of a table, or None if there are more than ``max_rows``."""
+    rows = df.take(max_rows + 1)
+    return rows if len(rows) <= max_rows else None
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Give every core a partition before heavy per-row work. Large inputs are left as they are.
 
     Name a unique ``key`` if there is one: dealing rows out without one makes Spark sort them first.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(df.sparkSession)
     return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores, *columns(key))
 
 

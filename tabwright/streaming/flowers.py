@@ -40,7 +40,7 @@ def stream_flower_scoring(
 def stream_online_descent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep training the sigmoid scorer: each delivery continues the descent from the stored weights.
+    """Keep training the sigmoid scorer, continuing from the stored weights with each delivery.
 
     Keeps ``weights``, one row per delivery; the last has the current scorer. ``accuracy_before`` is
     measured before the scorer has seen the delivery, so it is a held-out estimate.

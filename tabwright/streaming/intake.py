@@ -45,7 +45,10 @@ def stream_missing_counts(
 def stream_category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track the census categories as records arrive, sparing encoders a scan. Keeps ``vocabulary``."""
+    """Track the census categories as records arrive, so that encoders need no scan of their own.
+
+    Keeps ``vocabulary``, with each category's number of rows and its first row.
+    """
     outputs = Outputs(spark, "stream_category_vocabulary", output_dir)
     census = stream_table(spark, data_dir, "census")
     counts = category_counts(census, text_columns(census), "row_id")

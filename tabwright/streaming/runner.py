@@ -67,9 +67,9 @@ def store(table: DeliveredTable, rows: DataFrame, delivery: int) -> None:
 
 
 def _run(stream: DataFrame, writer: DataStreamWriter, outputs: Outputs) -> None:
-    writer = writer.option("checkpointLocation", outputs.path("progress")).trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", outputs.path("progress"))
     with fallback_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start()
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -59,7 +59,7 @@ def stream_latest_label_upsert(
 def latest_score_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each model's current prediction per case; a late, older score never replaces a newer one.
+    """Keep each model's current prediction per case, which a late, older score never replaces.
 
     Keeps ``predictions``. Newly arrived scores are applied as two deliveries, by range of score id,
     so that a stop during a long backlog does not lose all of the work.

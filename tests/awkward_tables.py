@@ -41,7 +41,7 @@ def _scores(model: str, *pairs: tuple, at: datetime = _MONDAY, case_id: int = -1
     return [shared | {"score": score, "label": label} for score, label in pairs]
 
 
-_PERSON = {"age": 30, "education_years": 9, "capital_gain": 0, "capital_loss": 0, "hours_per_week": 1}
+_PERSON = dict(age=30, education_years=9, capital_gain=0, capital_loss=0, hours_per_week=1)
 _EXTRA_ROWS = {
     "census": [
         {},

@@ -38,14 +38,16 @@ def test_logistic_coefficients(spark, data_dir):
 
 def test_per_sport_models(spark, data_dir):
     found = {row.sport: row for row in athletes.athlete_per_sport_models(spark, data_dir).collect()}
-    sports = {s: rows for s, rows in register(data_dir).groupby("sport") if rows.label.nunique() == 2}
+    by_sport = register(data_dir).groupby("sport")
+    sports = {sport: rows for sport, rows in by_sport if rows.label.nunique() == 2}
     assert set(found) == set(sports)
     for sport, rows in sports.items():
         weights = plain.logistic(rows[NUMERIC], rows.label)
         p = plain.scores(rows[NUMERIC], weights)
         assert found[sport][1:3] == (len(rows), rows.label.sum())
         assert_allclose(found[sport].coefficients, weights, atol=1e-7)
-        assert found[sport].log_loss == pytest.approx(-np.log(np.where(rows.label, p, 1 - p)).mean())
+        losses = -np.log(np.where(rows.label, p, 1 - p))
+        assert found[sport].log_loss == pytest.approx(losses.mean())
         assert found[sport].accuracy == pytest.approx(((p > 0.5) == rows.label).mean())
 
 
@@ -57,18 +59,21 @@ def test_one_hot_classifier(spark, data_dir):
     assert found.row_id.tolist() == rows.row_id.tolist()
     assert found.label.tolist() == rows.label.tolist()
     assert found.is_test.sum() == -(-3 * len(rows) // 10)
-    assert_allclose(found.p_male, plain.scores(x, plain.logistic(x[train], rows.label[train])), atol=1e-8)
+    weights = plain.logistic(x[train], rows.label[train])
+    assert_allclose(found.p_male, plain.scores(x, weights), atol=1e-8)
 
 
 def test_sex_classifier(spark, data_dir, tmp_path):
     records = run_sql(valid_records("athletes_csv"), data_dir).to_pandas()
     measured, rows = records.dropna(subset=["height", "weight"]), usable(records)
     test = plain.is_test(rows.line_id, 0)
-    score = plain.scores(rows[NUMERIC][test], plain.logistic(rows[NUMERIC][~test], rows.label[~test]))
+    weights = plain.logistic(rows[NUMERIC][~test], rows.label[~test])
+    score = plain.scores(rows[NUMERIC][test], weights)
     (found,) = athletes.athlete_sex_classifier(spark, data_dir, str(tmp_path)).collect()
     missing = records[["height", "weight", "sport"]].isna().sum()
     area = plain.roc_auc(score, rows.label[test])
-    assert found == pytest.approx((len(records), *missing, len(measured), (~test).sum(), test.sum(), area))
+    counts = (len(records), *missing, len(measured), (~test).sum(), test.sum())
+    assert found == pytest.approx((*counts, area))
 
     profile = pd.read_parquet(tmp_path / "profile").set_index("column_name")
     assert profile.present_before.to_dict() == records.iloc[:, 2:].count().to_dict()

@@ -25,7 +25,7 @@ def usable(table: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]
 
 
 def split_as_in(found: pd.DataFrame, data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Check the rows and split of a result; return the scaled features, labels and training mask."""
+    """Check a result's rows and split. Returns the scaled features, labels and training mask."""
     rows, x, y = usable(pd.read_parquet(f"{data_dir}/census.parquet"))
     assert found.row_id.tolist() == rows.row_id.tolist()
     assert found.label.tolist() == y.tolist()
@@ -80,7 +80,8 @@ def test_new_files_are_scored_by_the_stored_pipeline(spark, data_dir, tmp_path):
     scaled = plain.standardize(pd.concat([x, new_x]), slice(len(x)))
     wanted = plain.scores(scaled[len(x) :], plain.logistic(scaled[: len(x)], y))
 
-    found = census.census_score_new_files(spark, data_dir, str(tmp_path)).toPandas().sort_values("line_id")
+    scored = census.census_score_new_files(spark, data_dir, str(tmp_path))
+    found = scored.toPandas().sort_values("line_id")
     assert found.line_id.tolist() == new.line_id.tolist()
     assert_allclose(found.p_upper, wanted, atol=1e-9)
     incomes = [None if np.isnan(p) else "upper" if p > 0.5 else "lower" for p in wanted]

@@ -69,7 +69,11 @@ def test_every_missing_token_is_null_in_any_type(spark):
 
 @pytest.mark.parametrize(
     ("data_type", "pattern"),
-    [("int", r"[+-]?\d+"), ("bigint", r"[+-]?\d+"), ("double", r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?")],
+    [
+        ("int", r"[+-]?\d+"),
+        ("bigint", r"[+-]?\d+"),
+        ("double", r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"),
+    ],
 )
 def test_exactly_the_documented_number_formats_are_valid(spark, data_type, pattern):
     texts = ["".join(signs) for n in range(1, 5) for signs in product("1.e+- d\t", repeat=n)]

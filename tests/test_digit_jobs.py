@@ -31,7 +31,7 @@ def fold_scores(data_dir: str) -> dict[int, list[float]]:
     tests = [plain.folds(keys) == fold for fold in range(5)]
     trees = [plain.tree(x[~test], y[~test], 19, 10) for test in tests]
     return {
-        depth: [plain.majority_accuracy(t, x[test], y[test], depth) for t, test in zip(trees, tests)]
+        depth: [plain.majority_accuracy(t, x[own], y[own], depth) for t, own in zip(trees, tests)]
         for depth in range(1, 20)
     }
 
@@ -39,8 +39,10 @@ def fold_scores(data_dir: str) -> dict[int, list[float]]:
 def test_tree_nodes(spark, data_dir):
     _, x, y = images(data_dir)
     found = digits.digit_tree_nodes(spark, data_dir).collect()
-    assert {r.node: (r.pixel, r.threshold, r.class_counts) for r in found} == plain.tree(x, y, 5, 10)
-    assert all(r.depth == r.node.bit_length() - 1 and r.n_rows == sum(r.class_counts) for r in found)
+    nodes = {r.node: (r.pixel, r.threshold, r.class_counts) for r in found}
+    assert nodes == plain.tree(x, y, 5, 10)
+    assert all(r.depth == r.node.bit_length() - 1 for r in found)
+    assert all(r.n_rows == sum(r.class_counts) for r in found)
 
 
 def test_tree_predictions(spark, data_dir):
@@ -84,13 +86,14 @@ def test_grid_search_delivers_the_refitted_best_depth(spark, data_dir, tmp_path)
     assert_allclose(np.stack(found.fold_scores), wanted)
     assert_allclose(found.mean_score, wanted.mean(axis=1))
     assert_allclose(found.std_score, wanted.std(axis=1))
-    assert found.score_rank.tolist() == found.mean_score.rank(method="min", ascending=False).tolist()
+    assert (found.score_rank == found.mean_score.rank(method="min", ascending=False)).all()
     (best,) = found.max_depth[found.is_best]
     assert best == found.max_depth[found.score_rank == 1].min()
 
     _, x, y = images(data_dir)
     nodes = FittedPipeline.load(spark, str(tmp_path / "model")).model.node_table(spark).collect()
-    assert {r.node: (r.feature, r.threshold, r.class_counts) for r in nodes} == plain.tree(x, y, best, 10)
+    refitted = {r.node: (r.feature, r.threshold, r.class_counts) for r in nodes}
+    assert refitted == plain.tree(x, y, best, 10)
 
 
 def test_lda_cross_validation(spark, data_dir):

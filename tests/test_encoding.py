@@ -15,7 +15,7 @@ either_form = pytest.mark.parametrize("inline", [INLINE_VALUES, 0], ids=["inline
 
 @pytest.fixture
 def mixed(spark):
-    rows = [(1, "b", 10.0, None), (2, None, 2.0, None), (3, "\U0001f600", nan, None), (4, "～", 9.0, None)]
+    rows = zip([1, 2, 3, 4], ["b", None, "\U0001f600", "～"], [10.0, 2.0, nan, 9.0], [None] * 4)
     return spark.createDataFrame(rows, "id int, text string, number double, nothing boolean")
 
 
@@ -62,6 +62,16 @@ def test_a_large_vocabulary_with_a_hot_value_stays_a_table(spark):
         vocabulary.dummies(rows)
 
 
+def test_a_column_of_middling_size_is_encoded_by_a_join(spark):
+    values = [None, nan, -0.0, inf, *map(float, range(100))]
+    rows = spark.createDataFrame(enumerate(values), "id int, size double")
+    vocabulary = Vocabulary.fit(rows, ["size"])
+    indicators = vocabulary.indicators(["size"])
+    found = rows_of(vocabulary.encode(rows).select("id", "size_code", indicators))
+    assert [row[1] for row in found] == [None, None, 0, 100, *range(100)]
+    assert all(flags == [int(i == code) for i in range(101)] for _, code, flags in found)
+
+
 def test_dummies_replace_the_text_columns(spark):
     rows = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("?", 4)], "c string, n int")
     wide = get_dummies(rows)

@@ -24,7 +24,8 @@ def test_scorer_comparison(spark, request, tables):
         "given": [14.43, 0.39, 0.51, -2.93, -2.41],
         "descent": plain.descent(x, y, 0.2, 1000)[-1, 1:],
     }
-    found = {row.scorer: row[1:] for row in flowers.flower_scorer_comparison(spark, data_dir).collect()}
+    compared = flowers.flower_scorer_comparison(spark, data_dir)
+    found = {row.scorer: row[1:] for row in compared.collect()}
     assert set(found) == set(wanted)
     for name, weights in wanted.items():
         right = (plain.scores(x, weights) > 0.5) == y

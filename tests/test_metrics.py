@@ -32,7 +32,8 @@ def example(spark):
 
 
 def test_logistic_score_and_its_extremes(spark):
-    rows = [(7.0, 3.2, 4.7, 1.4), (6.3, 3.3, 6.0, 2.5), (1e300, 0.0, 0.0, 0.0), (0.0, 0.0, 1e300, 0.0)]
+    rows = [(7.0, 3.2, 4.7, 1.4), (6.3, 3.3, 6.0, 2.5)]
+    rows += [(1e300, 0.0, 0.0, 0.0), (0.0, 0.0, 1e300, 0.0)]
     score = logistic_score(list("abcd"), [14.43, 0.39, 0.51, -2.93, -2.41])
     found = [row[0] for row in spark.createDataFrame(rows, list("abcd")).select(score).collect()]
     assert found == pytest.approx([0.838485, 0.006464, 1, 0], abs=1e-6)
@@ -140,7 +141,8 @@ def test_the_estimate_holds_on_ties_and_bunches(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_every_models_estimate_is_near_its_area(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    found = score_log.roc_auc_approx(spark, data_dir).toPandas().set_index("model_name").sort_index()
+    estimates = score_log.roc_auc_approx(spark, data_dir)
+    found = estimates.toPandas().set_index("model_name").sort_index()
     exact = run_sql(ROC_AUC, data_dir).to_pandas().set_index("model_name").sort_index()
     assert found.index.equals(exact.index)
     assert_allclose(found, exact, atol=0.004)
@@ -149,7 +151,8 @@ def test_every_models_estimate_is_near_its_area(spark, request, tables):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_the_plotted_curves_look_like_the_exact_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    found = dict(iter(score_log.roc_curve_for_plotting(spark, data_dir).toPandas().groupby("model_name")))
+    outlines = score_log.roc_curve_for_plotting(spark, data_dir)
+    found = dict(iter(outlines.toPandas().groupby("model_name")))
     models = run_sql(USED_SCORES, data_dir).to_pandas().groupby("model_name")
     assert set(found) == {name for name, rows in models if rows.positive.nunique() == 2}
     for name, outline in found.items():

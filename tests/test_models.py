@@ -45,13 +45,17 @@ def rows(spark, sample):
 
 
 def node_dict(spark, model) -> dict:
-    return {r.node: (r.feature, r.threshold, r.class_counts) for r in model.node_table(spark).collect()}
+    nodes = model.node_table(spark).collect()
+    return {r.node: (r.feature, r.threshold, r.class_counts) for r in nodes}
 
 
 @pytest.mark.parametrize("penalize_intercept", [False, True])
 @pytest.mark.parametrize(("c", "penalty"), [(1.0, "l2"), (0.01, "l2"), (0.05, "l1"), (1e-4, "l1")])
-def test_logistic_weights_meet_the_optimality_conditions(rows, sample, c, penalty, penalize_intercept):
-    weights = np.array(LogisticRegression(c, penalty, penalize_intercept).fit(rows, FEATURES).weights)
+def test_logistic_weights_meet_the_optimality_conditions(
+    rows, sample, c, penalty, penalize_intercept
+):
+    model = LogisticRegression(c, penalty, penalize_intercept).fit(rows, FEATURES)
+    weights = np.array(model.weights)
     x = plain.with_ones(sample[NUMERIC])
     pull = c * x.T @ (sample.label - plain.sigmoid(x @ weights))
     penalized = np.r_[penalize_intercept, np.ones(3)]
@@ -64,13 +68,16 @@ def test_logistic_weights_meet_the_optimality_conditions(rows, sample, c, penalt
 
 def test_logistic_weights_agree_with_mllib(rows):
     vectors = VectorAssembler(inputCols=NUMERIC, outputCol="features").transform(rows)
-    theirs = MllibLogisticRegression(regParam=1 / 600, standardization=False, tol=1e-12).fit(vectors)
+    estimator = MllibLogisticRegression(regParam=1 / 600, standardization=False, tol=1e-12)
+    theirs = estimator.fit(vectors)
     ours = LogisticRegression().fit(rows, FEATURES)
     assert_allclose(ours.weights, [theirs.intercept, *theirs.coefficients], atol=1e-4)
 
 
 def test_logistic_copes_with_separable_constant_and_huge_features(spark):
-    table = spark.range(200).selectExpr("id * 1e6 AS a", "3.0D AS b", "id % 2 AS c", "int(id > 99) AS label")
+    table = spark.range(200).selectExpr(
+        "id * 1e6 AS a", "3.0D AS b", "id % 2 AS c", "int(id > 99) AS label"
+    )
     model = LogisticRegression().fit(table, FEATURES)
     assert model.weights[2] == pytest.approx(0, abs=1e-9)
     assert model.transform(table).where("predicted != label").count() == 0
@@ -91,7 +98,9 @@ def test_sums_over_many_partitions_are_merged_by_tasks(rows, sample, monkeypatch
     assert_allclose(sums, [600, *sample[NUMERIC].sum()])
 
 
-@pytest.mark.parametrize(("column", "value"), [("a", "double('nan')"), ("label", "2"), ("label", "NULL")])
+@pytest.mark.parametrize(
+    ("column", "value"), [("a", "double('nan')"), ("label", "2"), ("label", "NULL")]
+)
 def test_unusable_training_rows_fail_the_fit(rows, column, value):
     spoiled = rows.selectExpr(f"* EXCEPT ({column})", f"if(id = 5, {value}, {column}) AS {column}")
     with pytest.raises(PySparkException, match="training (features|labels) must be"):
@@ -109,7 +118,9 @@ def test_a_group_gets_the_same_model_in_one_task_or_in_shared_passes(rows):
 
 
 def test_lda_handles_singular_scatter_and_large_offsets(rows, sample):
-    shifted = rows.selectExpr("id", "a + 1e7 AS a", "b", "0.1D AS c", "coalesce(kind, 'w') AS kind", "label")
+    shifted = rows.selectExpr(
+        "id", "a + 1e7 AS a", "b", "0.1D AS c", "coalesce(kind, 'w') AS kind", "label"
+    )
     pipeline = FittedPipeline.fit(shifted, LinearDiscriminant(), NUMERIC, ["kind"])
     x = pd.get_dummies(sample[["a", "b", "kind"]].fillna("w")).to_numpy(float)
     _, margins = plain.lda_margins(x, sample.label, x)
@@ -122,7 +133,8 @@ def test_the_kernel_classifier_separates_rings(spark):
         "id", "int(id % 2) AS label", "(1 + label) * cos(id) AS a", "(1 + label) * sin(id) AS b"
     )
     classifiers = {"svm": RbfSvm(n_landmarks=64), "logistic": LogisticRegression()}
-    result = compare_classifiers(train_test_split(rings, "id", 0.2), classifiers, Features(["a", "b"]))
+    split = train_test_split(rings, "id", 0.2)
+    result = compare_classifiers(split, classifiers, Features(["a", "b"]))
     found = {row.model: row.accuracy for row in result.collect()}
     assert found["svm"] > 0.99 and found["logistic"] < 0.7
 
@@ -154,22 +166,28 @@ def test_descent_equals_the_step_by_step_loop(rows, sample, n_rows, epochs, batc
 
 
 def test_a_leaf_without_a_majority_abstains(spark):
-    table = spark.createDataFrame(zip([0.0] * 4 + [1.0] * 5, [0, 0, 0, 1, 0, 0, 1, 2, 3]), ["a", "label"])
+    labels = [0, 0, 0, 1, 0, 0, 1, 2, 3]
+    table = spark.createDataFrame(zip([0.0] * 4 + [1.0] * 5, labels), ["a", "label"])
     model = DecisionTree(3).fit(table, Features(["a"]), n_classes=4)
     assert model.transform(table).where("predicted = label").count() == 3
     assert model.transform(table).where("a = 1").first().indicators == [0, 0, 0, 0]
-    assert replace(model, needs_majority=False).transform(table).where("predicted = label").count() == 5
+    plurality = replace(model, needs_majority=False)
+    assert plurality.transform(table).where("predicted = label").count() == 5
 
 
 def test_a_split_without_any_gain_is_still_made(spark):
     x, y = np.array([[0.0, 0], [0, 1], [1, 0], [1, 1]]), np.array([0, 1, 1, 0])
     table = spark.createDataFrame(zip(*x.T.tolist(), y.tolist()), ["a", "b", "label"])
-    assert node_dict(spark, DecisionTree(4).fit(table, Features(["a", "b"]))) == plain.tree(x, y, 4, 2)
+    model = DecisionTree(4).fit(table, Features(["a", "b"]))
+    assert node_dict(spark, model) == plain.tree(x, y, 4, 2)
 
 
 @pytest.mark.parametrize(
     "settings",
-    [DecisionTree(12, levels_per_shuffle=1), DecisionTree(5, rows_per_task=100, levels_per_shuffle=2)],
+    [
+        DecisionTree(12, levels_per_shuffle=1),
+        DecisionTree(5, rows_per_task=100, levels_per_shuffle=2),
+    ],
     ids=["finished in tasks", "large nodes and many values"],
 )
 def test_task_limits_do_not_change_the_tree(spark, rows, sample, settings):
@@ -204,7 +222,9 @@ def test_a_grid_may_mix_kinds_and_the_earliest_best_wins(rows):
     ],
     ids=lambda value: type(value).__name__,
 )
-def test_a_stored_pipeline_scores_like_the_fitted_one(spark, rows, tmp_path, classifier, categories):
+def test_a_stored_pipeline_scores_like_the_fitted_one(
+    spark, rows, tmp_path, classifier, categories
+):
     fitted = FittedPipeline.fit(rows, classifier, NUMERIC, categories, scale=bool(categories))
     fitted.save(spark, str(tmp_path / "model"))
     loaded = FittedPipeline.load(spark, str(tmp_path / "model"))

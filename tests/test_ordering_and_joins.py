@@ -1,17 +1,19 @@
 """Global order and joins give exact results however the rows are cut or skewed."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import edges_below
-from tabwright.operators.joins import align_on_key, hot_keys, pair_on_key
+from tabwright.operators.joins import align_on_key, hot_keys, pair_on_key, pair_within
 from tabwright.operators.ordered import OrderedRows, range_edges
 from tests.comparing import rows_of
 
 
-@pytest.mark.parametrize("n_edges", [0, 1, 31, 32, 33, 100, 1024, 1100])
+@pytest.mark.parametrize("n_edges", [0, 1, 31, 32, 33, 100, 127, 128, 1024, 1100, 5000])
 def test_edges_below_is_a_sorted_search(spark, n_edges):
     edges = [2.0 * i for i in range(n_edges)]
     values = spark.range(-1, 2 * n_edges + 1)
@@ -62,7 +64,8 @@ def test_only_the_hot_key_is_split(skewed):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_aligning_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(5, 400).selectExpr("id AS key", "id * 2 AS value")
-    assert rows_of(align_on_key(skewed, lookup, "key", how)) == rows_of(skewed.join(lookup, "key", how))
+    aligned = align_on_key(skewed, lookup, "key", how)
+    assert rows_of(aligned) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_pairing_equals_a_plain_join_with_hot_keys_on_both_sides(spark, skewed):
@@ -70,3 +73,14 @@ def test_pairing_equals_a_plain_join_with_hot_keys_on_both_sides(spark, skewed):
     digest = [F.count("*"), F.bit_xor(F.xxhash64("key", "id", "other"))]
     found = pair_on_key(skewed, right, "key").agg(*digest).collect()
     assert found == skewed.join(right, "key").agg(*digest).collect()
+
+
+def test_pairing_within_a_delay_equals_a_filtered_join(spark, skewed):
+    earlier = skewed.withColumn("sent", F.expr("timestamp_seconds(id % 1000 - 500)"))
+    later = spark.range(2000).selectExpr(
+        "id % 20 AS key", "id AS other", "timestamp_seconds(id * 7 % 1100 - 550) AS seen"
+    )
+    digest = [F.count("*"), F.bit_xor(F.xxhash64("key", "id", "other"))]
+    found = pair_within(earlier, later, "key", ("sent", "seen"), timedelta(seconds=60))
+    wanted = earlier.join(later, "key").where("seen BETWEEN sent AND sent + INTERVAL 60 SECONDS")
+    assert found.agg(*digest).collect() == wanted.agg(*digest).collect()

@@ -13,6 +13,7 @@ from tabwright.__main__ import main
 from tabwright.catalog import jobs, stated_sql
 from tabwright.session import fallback_settings
 from tabwright.sources.workspace import shared_folder, staged
+from tests.comparing import rows_of
 
 ROOT = Path(__file__).parents[1]
 WITHOUT_SQL = {name: job for name, job in jobs().items() if not stated_sql(job)}
@@ -36,6 +37,16 @@ def test_a_job_runs_as_the_first_thing_in_a_new_process(small_dir, tmp_path):
     assert set(pd.read_parquet(tmp_path / "result").series) == {"exact", "sweep"}
 
 
+def test_imported_files_feed_the_csv_jobs(spark, small_dir, tmp_path):
+    lines = pd.read_parquet(f"{small_dir}/athletes_csv.parquet").sort_values("line_no")
+    for number, (_, file) in enumerate(lines.groupby("file_name")):
+        (tmp_path / f"{number}.csv").write_text("\n".join(file.raw_line), encoding="utf-8")
+    command = ["import", f"{tmp_path}/*.csv", f"{tmp_path}/athletes_csv.parquet"]
+    subprocess.run([sys.executable, "-m", "tabwright", *command], cwd=ROOT, check=True, timeout=300)
+    imported, given = (jobs()["athlete_csv_load"](spark, path) for path in (tmp_path, small_dir))
+    assert rows_of(imported.drop("line_id")) == rows_of(given.drop("line_id"))
+
+
 def test_the_readme_example_works(spark, medium_dir, tmp_path):
     (example,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
     names = {"spark": spark, "data_dir": medium_dir, "output_dir": tmp_path}

@@ -18,7 +18,9 @@ from tests.awkward_tables import TABLES
 from tests.comparing import assert_matches_sql, rows_of
 from tests.test_flower_jobs import two_kinds
 
-STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_") and stated_sql(job)}
+STREAMS = {
+    name: job for name, job in jobs().items() if name.startswith("stream_") and stated_sql(job)
+}
 
 
 def deliver(source: str, inbox: Path, part: int, parts: int = 3, in_order: bool = False) -> None:
@@ -64,7 +66,8 @@ def test_current_predictions_follow_a_growing_log(spark, awkward_dir, tmp_path,
 def test_bad_lines_and_malformed_flowers_are_set_aside(spark, awkward_dir, tmp_path):
     loaded = intake.stream_survey_csv_ingest(spark, awkward_dir, str(tmp_path / "csv"))
     rejected = pd.read_parquet(tmp_path / "csv" / "records" / "outcome=rejected")
-    lines = pd.read_parquet(f"{awkward_dir}/survey_csv.parquet").query("line_no > 1 and raw_line != ''")
+    lines = pd.read_parquet(f"{awkward_dir}/survey_csv.parquet")
+    lines = lines.query("line_no > 1 and raw_line != ''")
     assert loaded.count() + len(rejected) == len(lines)
     assert set(rejected.reason) == {"bad_quotes", "bad_width", "bad_type"}
 

@@ -79,7 +79,8 @@ def test_penalty_grid_search_delivers_the_refitted_winner(spark, data_dir, tmp_p
     x, y, fold = rows[ANSWERS].to_numpy(), rows.affair.to_numpy(), plain.folds(rows.row_id)
     found = survey.survey_penalty_grid_search(spark, data_dir, str(tmp_path)).toPandas()
     for row in found.itertuples():
-        fits = [plain.logistic(x[fold != k], y[fold != k], *SETTINGS[row.setting]) for k in range(5)]
+        settings = SETTINGS[row.setting]
+        fits = [plain.logistic(x[fold != k], y[fold != k], *settings) for k in range(5)]
         right = [((plain.scores(x, w) > 0.5) == y)[fold == k].mean() for k, w in enumerate(fits)]
         assert (row.mean_score, row.worst_score) == pytest.approx((np.mean(right), min(right)))
         assert row.score_rank == 1 + (found.mean_score > row.mean_score).sum()
@@ -138,7 +139,8 @@ def test_regularization_study(spark, data_dir, tmp_path):
 
 
 def test_dummy_regularization_study(spark, data_dir):
-    rows = pd.get_dummies(respondents(data_dir, FAMILY)[["row_id", "affair", *FAMILY]], columns=FAMILY)
+    families = respondents(data_dir, FAMILY)[["row_id", "affair", *FAMILY]]
+    rows = pd.get_dummies(families, columns=FAMILY)
     found = survey.survey_dummy_regularization_study(spark, data_dir).toPandas()
     for name, setting in SETTINGS.items():
         test = held_out(rows, 0, list(rows.columns[2:]), setting)
@@ -151,20 +153,23 @@ def test_dummy_regularization_study(spark, data_dir):
 
 def test_threshold_study(spark, data_dir, tmp_path):
     test = held_out(respondents(data_dir), 9)
-    found = survey.survey_threshold_study(spark, data_dir, str(tmp_path)).toPandas().sort_values("step")
+    sweep = survey.survey_threshold_study(spark, data_dir, str(tmp_path))
+    found = sweep.toPandas().sort_values("step")
     assert found.threshold.tolist() == [step / 100 for step in range(1, 100)]
     assert_allclose(found[["fpr", "tpr"]], plain.rates(test.score, test.affair, found.threshold))
     overlay = pd.read_parquet(tmp_path / "roc_overlay").sort_values("point")
     assert_allclose(overlay[overlay.series == "sweep"].tpr[::-1], found.tpr)
     exact = overlay[overlay.series == "exact"]
-    assert np.trapezoid(exact.tpr, exact.fpr) == pytest.approx(plain.roc_auc(test.score, test.affair))
+    area = plain.roc_auc(test.score, test.affair)
+    assert np.trapezoid(exact.tpr, exact.fpr) == pytest.approx(area)
     assert pd.read_parquet(tmp_path / "pr_curve").recall.max() == 1
 
 
 def test_numeric_dummies_deliver_named_columns(spark, small_dir, tmp_path):
     survey.survey_numeric_dummies(spark, small_dir, str(tmp_path))
     table = pd.read_parquet(f"{small_dir}/survey.parquet", columns=["row_id", *FAMILY])
-    wanted = pd.get_dummies(table, columns=FAMILY, dtype="int32").sort_values("row_id", ignore_index=True)
+    wanted = pd.get_dummies(table, columns=FAMILY, dtype="int32")
+    wanted = wanted.sort_values("row_id", ignore_index=True)
     found = pd.read_parquet(tmp_path / "wide").sort_values("row_id", ignore_index=True)
     pd.testing.assert_frame_equal(found, wanted)
 
@@ -172,14 +177,16 @@ def test_numeric_dummies_deliver_named_columns(spark, small_dir, tmp_path):
 def test_full_study_agrees_with_each_study(spark, medium_dir, tmp_path):
     records = delivered(medium_dir)
     rows = usable(records)
-    found = {row[:3]: row.value for row in survey_full_study(spark, medium_dir, str(tmp_path)).collect()}
+    figures = survey_full_study(spark, medium_dir, str(tmp_path))
+    found = {row[:3]: row.value for row in figures.collect()}
     assert found["profile", "age", "n_present"] == records.age.count()
     for seed in range(10):
         test = held_out(rows, seed)
         right = ((test.score > 0.5) == test.affair).mean()
         assert found["holdout", f"seed_{seed}", "accuracy"] == pytest.approx(right)
 
-    dummies = pd.get_dummies(usable(records, FAMILY)[["line_id", "affair", *FAMILY]], columns=FAMILY)
+    families = usable(records, FAMILY)[["line_id", "affair", *FAMILY]]
+    dummies = pd.get_dummies(families, columns=FAMILY)
     tests = {
         ("report", "all"): held_out(rows, 9),
         ("feature_set", "all"): held_out(rows, 0),
