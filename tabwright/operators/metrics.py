@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, columns
+from tabwright.functions.columns import column, columns, named_sql
 from tabwright.functions.missing import is_finite
 
 _RATES = {

@@ -18,15 +18,14 @@ CENSUS_STABLE_SPLIT = """
            ('0x' || left(md5('0:' || row_id), 12))::BIGINT <= 16 ** 12 / 5 AS is_test
     FROM census"""
 
+_LEVELS = "(SELECT list_sort(list_distinct(list({name}))) FROM census) AS levels_{i}"
 _INDICATORS = "[({name} IS NOT DISTINCT FROM level)::INT FOR level IN levels_{i}]"
 
 CENSUS_DUMMIES = f"""
     SELECT row_id, {", ".join(NUMERIC)},
            if(income IS NULL, NULL, dense_rank() OVER (ORDER BY income) - 1)::INT AS income_code,
            flatten([{listed(_INDICATORS, TEXT)}]) AS dummies
-    FROM (
-        SELECT *, {listed(_LEVELS, TEXT)}
-        FROM census)"""
+    FROM (SELECT *, {listed(_LEVELS, TEXT)} FROM census)"""
 
 CENSUS_UNSEEN_CATEGORIES = f"WITH delivered AS ({valid_records('census_csv')}) " + stacked(
     """SELECT '{name}' AS column_name, {name} AS category, count(*) AS n_records,

@@ -52,7 +52,7 @@ def flower_scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         (fitted,) = LogisticRegression().fit_subsets(training)
         descended = descend(training, LEARNING_RATE, EPOCHS).model
         scorers = {"fitted": fitted.weights, "given": GIVEN_WEIGHTS, "descent": descended.weights}
-        table = local_table(spark, scorers, "scorer string, weights array<double>")
+        table = local_table(spark, scorers.items(), "scorer string, weights array<double>")
         scores = scorer_accuracies(training, table)
     weights = [f"weights[{term}] AS w{term}" for term in range(len(GIVEN_WEIGHTS))]
     return scores.selectExpr("scorer", *weights, "n_rows", "accuracy")
