@@ -1,7 +1,7 @@
 """The two interfaces that every kind of classifier implements."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 import numpy as np
@@ -11,6 +11,8 @@ from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 from tabwright.models.training import TrainingSet
 
+Checker = Callable[[Block], np.ndarray]
+
 
 class Model(ABC):
     """A fitted classifier."""
@@ -20,8 +22,8 @@ class Model(ABC):
         """Add the class number ``predicted`` and the scores behind it."""
 
     @abstractmethod
-    def hits(self, block: Block) -> np.ndarray:
-        """Which rows of a labelled block the model predicts right."""
+    def checker(self) -> Checker:
+        """A function for tasks: which rows of a labelled block the model predicts right."""
 
 
 class Classifier(ABC):

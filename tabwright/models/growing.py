@@ -25,7 +25,7 @@ from tabwright.models.blocks import PACKED, pack, packed_batch, unpack, unpacked
 from tabwright.models.gini import best_splits, count_columns
 from tabwright.models.ranked import RankedBlock, filled
 from tabwright.models.training import TrainingSet
-from tabwright.models.tree import Nodes, Splits, TreeModel
+from tabwright.models.tree import Frontier, Nodes, Splits, TreeModel
 from tabwright.operators.ordered import range_edges
 from tabwright.session import core_count
 from tabwright.sources.tables import cached
@@ -76,19 +76,20 @@ def _grow(blocks: DataFrame, trees: list[Nodes], settings: DecisionTree) -> list
     n_classes, limit, finished = trees[0].counts.shape[1], settings.rows_per_task, []
     edges = _value_edges(blocks, limit)
     for depth in range(settings.max_depth):
-        sizes = np.concatenate([nodes.sizes[nodes.is_open(depth)] for nodes in trees])
+        frontiers = [nodes.frontier(depth) for nodes in trees]
+        sizes = np.concatenate([f.open_sizes[f.open_sizes > 0] for f in frontiers])
         if not len(sizes):
             break
         # Tasks take over early once every node is small and none dominates the remaining work.
         can_finish = sizes.max() <= min(limit, sizes.sum() / (settings.max_depth - depth + 1))
         if depth and (can_finish or depth % settings.levels_per_shuffle == 0):
             if sizes.min() <= limit:
-                small = _regroup(blocks, trees, depth, limit, large=False)
+                small = _regroup(blocks, frontiers, limit, large=False)
                 finished.append(_finish(small, len(trees), n_classes, settings.max_depth))
             if sizes.max() <= limit:
                 break
-            blocks = staged(_regroup(blocks, trees, depth, limit, large=True), "tree-rows")
-        splits = best_splits(_histograms(blocks, trees, depth), n_classes, edges)
+            blocks = staged(_regroup(blocks, frontiers, limit, large=True), "tree-rows")
+        splits = best_splits(_histograms(blocks, frontiers, n_classes), n_classes, edges)
         found = _by_tree(splits, len(trees))
         trees = [nodes.split(Splits(*arrays)) for nodes, arrays in zip(trees, found)]
     return [nodes.merged(*subtrees) for nodes, *subtrees in zip(trees, *finished)]
@@ -126,23 +127,23 @@ def _value_edges(blocks: DataFrame, values_per_task: int) -> list[float]:
     return [] if n_values <= values_per_task else range_edges(values, "value")
 
 
-def _histograms(blocks: DataFrame, trees: list[Nodes], depth: int) -> DataFrame:
+def _histograms(blocks: DataFrame, frontiers: list[Frontier], n_classes: int) -> DataFrame:
     """Each block's class counts per tree, open node, feature and value."""
-    classes = np.arange(trees[0].counts.shape[1])
+    classes = np.arange(n_classes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches, RankedBlock):
-            for tree, index, rows in block.open_nodes(trees, depth):
+            for tree, node, _, rows in block.open_nodes(frontiers):
                 for features, values, counts in block.histograms(rows, tree, classes):
                     i, j = counts.any(axis=0).nonzero()
-                    node = np.full(len(i), trees[tree].node[index])
-                    yield _node_batch(tree, node, features[i], values[i, j], counts[:, i, j].T)
+                    nodes = np.full(len(i), node)
+                    yield _node_batch(tree, nodes, features[i], values[i, j], counts[:, i, j].T)
 
-    return blocks.mapInArrow(count, _node_schema(len(classes)))
+    return blocks.mapInArrow(count, _node_schema(n_classes))
 
 
 def _regroup(
-    blocks: DataFrame, trees: list[Nodes], depth: int, rows_per_task: int, large: bool
+    blocks: DataFrame, frontiers: list[Frontier], rows_per_task: int, large: bool
 ) -> DataFrame:
     """The rows of the large, or of the small, open nodes in blocks of one ``tree`` and ``node``.
 
@@ -152,10 +153,9 @@ def _regroup(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
         for block in unpacked(batches, RankedBlock):
-            for tree, index, rows in block.open_nodes(trees, depth):
-                pieces = math.ceil(trees[tree].sizes[index] / rows_per_task)
+            for tree, node, size, rows in block.open_nodes(frontiers):
+                pieces = math.ceil(size / rows_per_task)
                 if (pieces > 1) == large:
-                    node = trees[tree].node[index]
                     yield _block_batch(tree, node, source % pieces, block.part(rows, tree))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +163,7 @@ def _regroup(
             for block in filled((entry[2] for entry in entries), rows_per_task):
                 yield _block_batch(tree, node, 0, block)
 
-    n_rows = sum(nodes.sizes[nodes.is_open(depth)].sum() for nodes in trees)
+    n_rows = sum(frontier.open_sizes.sum() for frontier in frontiers)
     cores = core_count(blocks.sparkSession)
     partitions = max(_PARTITIONS_PER_CORE * cores, math.ceil(n_rows / _ROWS_PER_PARTITION))
     return (

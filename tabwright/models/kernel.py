@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scoring import threshold_label
-from tabwright.models.base import Classifier, Model
+from tabwright.models.base import Checker, Classifier, Model
 from tabwright.models.blocks import PACKED, Block, packed_batch, unpacked
 from tabwright.models.features import Features
 from tabwright.models.newton import MAX_PASSES, Expansion
@@ -58,8 +58,8 @@ class KernelModel(Model):
         scored = spread(df).withColumn("margin", margin(*self.features.inputs))
         return scored.withColumn("predicted", predicted)
 
-    def hits(self, block: Block) -> np.ndarray:
-        return (self.margins(block) > 0) == block.label
+    def checker(self) -> Checker:
+        return lambda block: (self.margins(block) > 0) == block.label
 
     def margins(self, block: Block) -> np.ndarray:
         """The decision value of each row."""

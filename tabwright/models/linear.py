@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_literal, column
 from tabwright.functions.scoring import linear_score, sigmoid, threshold_label
-from tabwright.models.base import Model
+from tabwright.models.base import Checker, Model
 from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 from tabwright.sources.tables import local_table
@@ -32,8 +32,9 @@ class LogisticModel(Model):
         scored = df.withColumn("score", self.score)
         return scored.withColumn("predicted", threshold_label(F.col("score"), inclusive=False))
 
-    def hits(self, block: Block) -> np.ndarray:
-        return (block.margins(self.features.raw_weights(self.weights)) > 0) == block.label
+    def checker(self) -> Checker:
+        weights = self.features.raw_weights(self.weights)
+        return lambda block: (block.margins(weights) > 0) == block.label
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weights as a table of ``position``, ``term`` and ``coefficient``."""
@@ -57,7 +58,10 @@ class DiscriminantModel(Model):
         scored = df.withColumn("margins", margins.cast("array<double>"))
         return scored.withColumn("predicted", predicted)
 
-    def hits(self, block: Block) -> np.ndarray:
+    def checker(self) -> Checker:
+        return self._hits
+
+    def _hits(self, block: Block) -> np.ndarray:
         if not self.classes:
             return np.zeros(len(block), bool)
         margins = [block.margins(self.features.raw_weights(weights)) for weights in self.weights]

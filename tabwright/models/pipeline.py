@@ -1,11 +1,20 @@
-"""Encoder, scaler and classifier as one fitted unit that can be stored and loaded."""
+"""Encoder, scaler and classifier as one ``pyspark.ml`` estimator, whose model can be stored."""
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import fields, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import ml
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame
 
 from tabwright.models.base import Classifier, Model
 from tabwright.models.features import Features
@@ -13,7 +22,6 @@ from tabwright.models.kernel import KernelModel
 from tabwright.models.linear import DiscriminantModel, LogisticModel
 from tabwright.models.tree import Nodes, TreeModel
 from tabwright.operators.encoding import Vocabulary, code_column
-from tabwright.sources.tables import local_table
 from tabwright.sources.workspace import join_path
 
 _STORABLE = {
@@ -22,59 +30,97 @@ _STORABLE = {
 }
 
 
-@dataclass(frozen=True)
-class FittedPipeline:
-    """A model, whose features hold the scaler, and the vocabulary that encodes its categories."""
+class ClassifierPipeline(ml.Estimator):
+    """Encodes categories, standardizes all terms and fits a classifier, on the same rows.
 
-    model: Model
-    vocabulary: Vocabulary | None = None
+    It can be used alone or as a stage of a ``pyspark.ml.Pipeline``.
 
-    @classmethod
-    def fit(
-        cls,
-        training_rows: DataFrame,
+    Args:
+        classifier: The settings of the last step.
+        numeric: The numeric feature columns.
+        categories: The columns to expand into indicators, or a vocabulary fitted earlier.
+        scale: Whether to standardize by the training rows' mean and population deviation.
+        label: The column of class numbers, which run from 0 to ``n_classes - 1``.
+    """
+
+    def __init__(
+        self,
         classifier: Classifier,
-        numeric: Sequence[str],
+        numeric: Sequence[str] = (),
         categories: Sequence[str] | Vocabulary = (),
         scale: bool = True,
         label: str = "label",
         n_classes: int = 2,
-    ) -> "FittedPipeline":
-        """Fit all steps on ``training_rows``. ``categories`` may be a fitted vocabulary."""
-        vocabulary, features = None, Features(numeric)
-        if categories:
-            is_fitted = isinstance(categories, Vocabulary)
-            vocabulary = categories if is_fitted else Vocabulary.fit(training_rows, categories)
-            training_rows = vocabulary.encode(training_rows, reject_unseen=False)
-            features = Features.of(numeric, vocabulary)
-        return cls(classifier.fit(training_rows, features, label, n_classes, scale), vocabulary)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Score raw rows. A missing or unseen category sets none of its column's indicators."""
+    ):
+        super().__init__()
+        self.classifier = classifier
+        self.numeric = numeric
+        self.categories = categories
+        self.scale = scale
+        self.label = label
+        self.n_classes = n_classes
+
+    def _fit(self, dataset: DataFrame) -> "FittedPipeline":
+        vocabulary, features = self._vocabulary(dataset), Features(self.numeric)
+        if vocabulary is not None:
+            dataset = vocabulary.encode(dataset, reject_unseen=False)
+            features = Features.of(self.numeric, vocabulary)
+        model = self.classifier.fit(dataset, features, self.label, self.n_classes, self.scale)
+        return FittedPipeline(model, vocabulary)
+
+    def _vocabulary(self, dataset: DataFrame) -> Vocabulary | None:
+        if isinstance(self.categories, Vocabulary):
+            return self.categories
+        return Vocabulary.fit(dataset, self.categories) if self.categories else None
+
+
+class FittedPipeline(ml.Model, MLWritable, MLReadable):
+    """A model, whose features hold the scaler, and the vocabulary that encodes its categories.
+
+    ``transform`` scores raw rows, where a missing or unseen category sets none of its column's
+    indicators. ``save`` writes the model as JSON and the vocabulary as Parquet.
+    """
+
+    def __init__(self, model: Model, vocabulary: Vocabulary | None = None):
+        super().__init__()
+        self.model = model
+        self.vocabulary = vocabulary
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.vocabulary is None:
-            return self.model.transform(df)
-        scored = self.model.transform(self.vocabulary.encode(df, reject_unseen=False))
+            return self.model.transform(dataset)
+        scored = self.model.transform(self.vocabulary.encode(dataset, reject_unseen=False))
         return scored.drop(*map(code_column, self.vocabulary.sizes))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as JSON and the vocabulary as Parquet, under a new path."""
-        model = self.model
+
+class _Writer(MLWriter):
+    def __init__(self, pipeline: FittedPipeline):
+        super().__init__()
+        self.pipeline = pipeline
+
+    def saveImpl(self, path: str) -> None:
+        model, vocabulary = self.pipeline.model, self.pipeline.vocabulary
         if isinstance(model, TreeModel):
             model = replace(model, nodes=model.nodes.cut(model.max_depth))
-        if self.vocabulary is not None:
-            self.vocabulary.save(join_path(path, "vocabulary"))
-        document = {"model": model, "has_vocabulary": self.vocabulary is not None}
-        text = json.dumps(document, default=_to_json)
-        local_table(spark, [(text,)], "value string").write.text(join_path(path, "model"))
+        if vocabulary is not None:
+            vocabulary.save(join_path(path, "vocabulary"))
+        extra = {"model": json.dumps(model, default=_to_json), "hasVocabulary": bool(vocabulary)}
+        DefaultParamsWriter.saveMetadata(self.pipeline, path, self.sparkSession, extra)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FittedPipeline":
-        """Read a pipeline written by :meth:`save`."""
-        text = spark.read.text(join_path(path, "model")).first().value
-        document = json.loads(text, object_hook=_from_json)
-        if not document["has_vocabulary"]:
-            return cls(document["model"])
-        return cls(document["model"], Vocabulary.load(spark, join_path(path, "vocabulary")))
+
+class _Reader(MLReader):
+    def load(self, path: str) -> FittedPipeline:
+        metadata, vocabulary = DefaultParamsReader.loadMetadata(path, self.sparkSession), None
+        if metadata["hasVocabulary"]:
+            vocabulary = Vocabulary.load(self.sparkSession, join_path(path, "vocabulary"))
+        return FittedPipeline(json.loads(metadata["model"], object_hook=_from_json), vocabulary)
 
 
 def _to_json(part) -> dict:
@@ -85,7 +131,7 @@ def _to_json(part) -> dict:
 
 
 def _from_json(entry: dict):
-    kind = entry.pop("kind", None)
+    kind = entry.pop("kind")
     if kind == "array":
         return np.array(entry["values"], entry["dtype"]).reshape(entry["shape"])
-    return entry if kind is None else _STORABLE[kind](**entry)
+    return _STORABLE[kind](**entry)

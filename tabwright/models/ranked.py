@@ -2,18 +2,28 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from tabwright.models.blocks import Block
 from tabwright.models.gini import Histogram, best_split
-from tabwright.models.tree import LEAF, Nodes
+from tabwright.models.tree import LEAF, Frontier, Nodes
 
 # A histogram covers as many features at a time as keep it, and its work, within this many cells.
 _CELLS_PER_HISTOGRAM = 1 << 22
 _FEW_VALUES = 32
 
 
+class OpenNode(NamedTuple):
+    """A node to be split, its ``size`` in the whole table, and its ``rows`` in one block."""
+
+    tree: int
+    node: int
+    size: int
+    rows: np.ndarray
+
+
 @dataclass(frozen=True)
 class RankedBlock:
     """Labelled rows with each feature as its place among the ascending distinct ``values``.
@@ -52,20 +62,17 @@ class RankedBlock:
         member = self.member[rows] * (np.arange(self.member.shape[1]) == tree)
         return RankedBlock(values, ranks, self.label[rows], member)
 
-    def open_nodes(
-        self, trees: Sequence[Nodes], depth: int
-    ) -> Iterator[tuple[int, int, np.ndarray]]:
-        """The tree, the node's index and the rows, for each open node that rows have reached."""
+    def open_nodes(self, frontiers: Sequence[Frontier]) -> Iterator[OpenNode]:
+        """The open nodes of all trees that this block's rows have reached."""
         for tree in np.flatnonzero(self.member.any(axis=0)):
-            index = trees[tree].locate(self.ranks, depth, self.values)
-            rows = np.flatnonzero(trees[tree].is_open(depth, index) & (self.member[:, tree] > 0))
+            branches, depth, open_sizes = frontiers[tree]
+            index = branches.locate(self.ranks, depth, self.values)
+            rows = np.flatnonzero((open_sizes[index] > 0) & (self.member[:, tree] > 0))
             reached = index[rows]
-            for node in np.unique(reached):
-                yield tree, node, rows[reached == node]
+            for i in np.unique(reached):
+                yield OpenNode(tree, branches.node[i], open_sizes[i], rows[reached == i])
 
-    def histograms(
-        self, rows: np.ndarray, tree: int, classes: np.ndarray
-    ) -> Iterator[Histogram]:
+    def histograms(self, rows: np.ndarray, tree: int, classes: np.ndarray) -> Iterator[Histogram]:
         """Count some rows of a tree, whose labels are all among the ascending ``classes``."""
         ranks, copies = self.ranks[rows], self.member[rows, tree]
         label = np.searchsorted(classes, self.label[rows])

@@ -69,12 +69,13 @@ def fit_each(
 
 def held_out_scores(training: TrainingSet, grid: list[list[Model]]) -> list[list[HeldOutScore]]:
     """Score every model of :func:`fit_candidates` on its subset's held-out rows, in one pass."""
+    checkers = [[model.checker() for model in models] for models in zip(*grid)]
 
     def measure(block: Block) -> np.ndarray:
         counts = []
-        for subset, models in enumerate(zip(*grid)):
+        for subset, own_checkers in enumerate(checkers):
             rows = block.held_out(subset)
-            hits = [rows.copies @ model.hits(rows) for model in models]
+            hits = [rows.copies @ check(rows) for check in own_checkers]
             counts.append([block.member[:, subset].sum(), rows.copies.sum(), *hits])
         return np.array(counts)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import indicator_array
-from tabwright.models.base import Model
+from tabwright.models.base import Checker, Model
 from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 
@@ -30,19 +30,16 @@ class Splits(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Nodes:
-    """Parallel arrays by ascending ``node``. Node k sends values up to its threshold to 2k."""
+class Branches:
+    """The shape of a tree, which is all that a task needs to route rows through it.
+
+    These are parallel arrays by ascending ``node``. Node k sends values up to its threshold to node
+    2k, and others to node 2k + 1.
+    """
 
     node: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def leaves(cls, node: Sequence[int], counts: np.ndarray) -> "Nodes":
-        """Unsplit nodes with the given class counts."""
-        node, counts = np.asarray(node, np.int64), np.asarray(counts, np.int64)
-        return cls(node, np.full(len(node), LEAF), np.full(len(node), np.nan), counts)
 
     @cached_property
     def depth(self) -> np.ndarray:
@@ -54,20 +51,6 @@ class Nodes:
         """The index of each split node's left child; the right one follows it."""
         return np.searchsorted(self.node, 2 * self.node)
 
-    @cached_property
-    def sizes(self) -> np.ndarray:
-        """Each node's number of rows."""
-        return self.counts.sum(axis=1)
-
-    @cached_property
-    def is_mixed(self) -> np.ndarray:
-        """Which nodes hold more than one class."""
-        return self.counts.max(axis=1) < self.sizes
-
-    def is_open(self, depth: int, index: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """Which nodes, of all or of those at ``index``, are mixed leaves at this depth."""
-        return (self.depth[index] == depth) & (self.feature[index] == LEAF) & self.is_mixed[index]
-
     def locate(
         self, cells: np.ndarray, max_depth: int, values: np.ndarray | None = None
     ) -> np.ndarray:
@@ -76,13 +59,55 @@ class Nodes:
         ``cells`` holds the rows' features, or their places in ``values`` if that is given.
         """
         rows, index = np.arange(len(cells)), np.zeros(len(cells), np.int64)
-        for _ in range(self.depth[0], min(max_depth, self.depth[-1])):
+        for _ in range(min(max_depth, self.depth[-1])):
             feature = self.feature[index]
             tested = cells[rows, feature] if values is None else values[cells[rows, feature]]
             child = self.left[index] + ~(tested <= self.threshold[index])
             index = np.where(feature == LEAF, index, child)
         return index
 
+
+class Frontier(NamedTuple):
+    """A growing tree, with the size of each mixed leaf at ``depth`` and 0 for the other nodes."""
+
+    branches: Branches
+    depth: int
+    open_sizes: np.ndarray
+
+
+@dataclass(frozen=True)
+class Nodes(Branches):
+    """A tree's branches, with the class ``counts`` of each node's training rows."""
+
+    counts: np.ndarray
+
+    @classmethod
+    def leaves(cls, node: Sequence[int], counts: np.ndarray) -> "Nodes":
+        """Unsplit nodes with the given class counts."""
+        node, counts = np.asarray(node, np.int64), np.asarray(counts, np.int64)
+        return cls(node, np.full(len(node), LEAF), np.full(len(node), np.nan), counts)
+
+    @cached_property
+    def branches(self) -> Branches:
+        """The tree without its counts, which are most of its size."""
+        return Branches(self.node, self.feature, self.threshold)
+
+    @cached_property
+    def top_class(self) -> np.ndarray:
+        """Each node's commonest class, the smallest on ties."""
+        return self.counts.argmax(axis=1).astype(np.int32)
+
+    @cached_property
+    def top_share(self) -> np.ndarray:
+        """The share of each node's rows that its commonest class holds."""
+        return self.counts.max(axis=1) / np.maximum(self.counts.sum(axis=1), 1)
+
+    def frontier(self, depth: int) -> Frontier:
+        """The nodes that are to be split at this depth."""
+        sizes = self.counts.sum(axis=1)
+        is_open = (self.depth == depth) & (self.feature == LEAF) & (self.counts.max(axis=1) < sizes)
+        return Frontier(self.branches, depth, sizes * is_open)
+
     def merged(self, *newer: "Nodes") -> "Nodes":
         """These nodes together with others, which replace those of the same number."""
         parts = [*newer, self]
@@ -134,12 +159,17 @@ class TreeModel(Model):
             .withColumn("indicators", indicator_array(F.col("predicted"), self._n_classes))
         )
 
-    def hits(self, block: Block) -> np.ndarray:
-        leaves = self.nodes.locate(block.dense[:, 1:], self.max_depth)
-        top_class, share = _top(self.nodes.counts[leaves])
+    def checker(self) -> Checker:
+        branches, max_depth, needed_share = self.nodes.branches, self.max_depth, self._needed_share
+        top_class, top_share = self.nodes.top_class, self.nodes.top_share
         indicators = np.eye(self._n_classes, dtype=bool)
-        predicted = indicators[top_class] & (share > self._needed_share)[:, None]
-        return (predicted == indicators[block.label]).all(axis=1)
+
+        def all_match(block: Block) -> np.ndarray:
+            leaves = branches.locate(block.dense[:, 1:], max_depth)
+            predicted = indicators[top_class[leaves]] & (top_share[leaves, None] > needed_share)
+            return (predicted == indicators[block.label]).all(axis=1)
+
+        return all_match
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """``node``, ``depth``, ``feature``, ``threshold``, ``n_rows`` and ``class_counts``.
@@ -153,7 +183,7 @@ class TreeModel(Model):
             "depth": pa.array(nodes.depth, pa.int32()),
             "feature": pa.array(nodes.feature, pa.int32(), mask=is_leaf),
             "threshold": pa.array(nodes.threshold, mask=is_leaf),
-            "n_rows": nodes.sizes,
+            "n_rows": nodes.counts.sum(axis=1),
             "class_counts": pa.array(nodes.counts.tolist(), pa.list_(pa.int64())),
         }
         return spark.createDataFrame(pa.table(table))
@@ -168,7 +198,7 @@ class TreeModel(Model):
 
     def _leaf(self, nodes: Nodes) -> Column:
         features, max_depth = self.features, self.max_depth
-        top_class, share = _top(nodes.counts)
+        branches, top_class, share = nodes.branches, nodes.top_class, nodes.top_share
 
         def branch(index: int) -> str:
             if nodes.feature[index] == LEAF:
@@ -181,13 +211,8 @@ class TreeModel(Model):
 
         @F.arrow_udf("top_class int, top_share double")
         def walk(numbers: pa.Array, hot: pa.Array) -> pa.Array:
-            index = nodes.locate(features.block(numbers, hot).dense[:, 1:], max_depth)
-            fields = [pa.array(top_class[index], pa.int32()), pa.array(share[index])]
+            index = branches.locate(features.block(numbers, hot).dense[:, 1:], max_depth)
+            fields = [pa.array(top_class[index]), pa.array(share[index])]
             return pa.StructArray.from_arrays(fields, ["top_class", "top_share"])
 
         return walk(*features.inputs)
-
-
-def _top(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of class counts, the commonest class (the smallest on ties) and its share."""
-    return counts.argmax(axis=1), counts.max(axis=1) / np.maximum(counts.sum(axis=1), 1)

@@ -7,7 +7,7 @@ from tabwright.functions.missing import all_finite, is_missing
 from tabwright.models.features import Features
 from tabwright.models.grouped import fit_per_group
 from tabwright.models.logistic import LogisticRegression
-from tabwright.models.pipeline import FittedPipeline
+from tabwright.models.pipeline import ClassifierPipeline
 from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.encoding import Vocabulary, code_column, with_class_label
 from tabwright.operators.profile import cleaning_report, distinct_values
@@ -110,11 +110,9 @@ def athlete_one_hot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic model on the one-hot matrix of 70% of the athletes, and score them all."""
     athletes = _usable(read_table(spark, data_dir, "athletes"), MEASUREMENTS)
     split = train_test_split(athletes, "row_id", TEST_SIZE)
-    training_rows = split.where("NOT is_test")
-    pipeline = FittedPipeline.fit(
-        training_rows, LogisticRegression(), numeric=(), categories=ONE_HOT, scale=False
-    )
-    return pipeline.transform(split).select("row_id", "label", "is_test", F.expr("score AS p_male"))
+    pipeline = ClassifierPipeline(LogisticRegression(), categories=ONE_HOT, scale=False)
+    scored = pipeline.fit(split.where("NOT is_test")).transform(split)
+    return scored.select("row_id", "label", "is_test", F.col("score").alias("p_male"))
 
 
 def athlete_sex_classifier(

@@ -9,7 +9,7 @@ from tabwright.models.discriminant import LinearDiscriminant
 from tabwright.models.features import Features
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
-from tabwright.models.pipeline import FittedPipeline
+from tabwright.models.pipeline import ClassifierPipeline, FittedPipeline
 from tabwright.models.selection import compare_classifiers
 from tabwright.operators.encoding import Vocabulary, text_columns, with_class_label
 from tabwright.operators.profile import missing_counts
@@ -119,13 +119,13 @@ def census_score_new_files(
     """
     people = _usable(read_table(spark, data_dir, "census"))
     path = Outputs(spark, "census_score_new_files", output_dir).path("model")
-    FittedPipeline.fit(people, LogisticRegression(), NUMERIC, TEXT).save(spark, path)
+    ClassifierPipeline(LogisticRegression(), NUMERIC, TEXT).fit(people).save(path)
     return score_lines(read_table(spark, data_dir, "census_csv"), path)
 
 
 def score_lines(lines: DataFrame, model_path: str) -> DataFrame:
     """Score the valid census records among ``lines`` with a stored logistic pipeline."""
-    pipeline = FittedPipeline.load(lines.sparkSession, model_path)
+    pipeline = FittedPipeline.load(model_path)
     scored = pipeline.transform(valid_records(lines, layout_of("census_csv")))
     income = F.get(array_literal(INCOMES, "string"), "predicted")
     return scored.select("line_id", F.col("score").alias("p_upper"), income.alias("predicted"))
@@ -148,5 +148,5 @@ def _vocabulary_and_split(people: DataFrame, key: str) -> list[Vocabulary | Data
 def _predict_all(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
     people = _usable(read_table(spark, data_dir, "census"))
     vocabulary, split = _vocabulary_and_split(people, "row_id")
-    pipeline = FittedPipeline.fit(split.where("NOT is_test"), classifier, NUMERIC, vocabulary)
-    return pipeline.transform(split)
+    pipeline = ClassifierPipeline(classifier, NUMERIC, vocabulary)
+    return pipeline.fit(split.where("NOT is_test")).transform(split)

@@ -134,7 +134,7 @@ def digit_tree_grid_search(
     images = _usable(spark, data_dir)
     search = grid_search(images, candidates, FEATURES, "row_id", label="target", n_classes=N_DIGITS)
     outputs = Outputs(spark, "digit_tree_grid_search", output_dir)
-    FittedPipeline(search.best_model).save(spark, outputs.path("model"))
+    FittedPipeline(search.best_model).save(outputs.path("model"))
     return search.results.withColumnRenamed("candidate", "max_depth")
 
 

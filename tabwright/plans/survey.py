@@ -129,7 +129,7 @@ def survey_penalty_grid_search(
     respondents = usable(read_table(spark, data_dir, "survey"))
     search = grid_search(respondents, PENALTIES, FEATURE_SETS["all"], "row_id")
     outputs = Outputs(spark, "survey_penalty_grid_search", output_dir)
-    FittedPipeline(search.best_model).save(spark, outputs.path("model"))
+    FittedPipeline(search.best_model).save(outputs.path("model"))
     return search.results.selectExpr(
         "candidate AS setting",
         "mean_score",

@@ -1,7 +1,9 @@
 """Running a stream over the files that have arrived, into a table that takes each row once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +23,21 @@ _STATE_SETTINGS = {
 }
 
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on the first row with each numeric ``key``, however late its repeats arrive.
+
+    A stream's ``dropDuplicates`` shuffles every row. Repeats are thinned out before it, so that a
+    row which is delivered over and over cannot swamp one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def append_stream(stream: DataFrame, outputs: Outputs, name: str, partition_by: str) -> DataFrame:
     """Append the stream's rows to the Parquet table ``name``, and return that table."""
     path = outputs.path(name)
@@ -34,7 +51,7 @@ def upsert_stream(
 ) -> DataFrame:
     """Keep each key's greatest row by ``order`` in the table ``name``, and return that table."""
     table = UpsertTable(stream.sparkSession, outputs.path(name), stream.schema, key, order)
-    for_each_delivery(stream, outputs, lambda rows, delivery: store(table, rows, delivery))
+    for_each_delivery(stream, outputs, lambda rows, delivery: _store(table, rows, delivery))
     return table.read()
 
 
@@ -44,7 +61,7 @@ def publish_totals(totals: DataFrame, outputs: Outputs, name: str, key: Sequence
     table = UpsertTable(totals.sparkSession, outputs.path(name), schema, key, ["delivery"])
 
     def publish(changed: DataFrame, delivery: int) -> None:
-        store(table, changed.withColumn("delivery", F.lit(delivery).cast("long")), delivery)
+        _store(table, changed.withColumn("delivery", F.lit(delivery).cast("long")), delivery)
 
     for_each_delivery(totals, outputs, publish, "update")
     return table.read().drop("delivery")
@@ -60,7 +77,7 @@ def for_each_delivery(
     _run(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle), outputs)
 
 
-def store(table: DeliveredTable, rows: DataFrame, delivery: int) -> None:
+def _store(table: DeliveredTable, rows: DataFrame, delivery: int) -> None:
     """Apply a stream's delivery. A repeated one is still computed, as that commits stream state."""
     if not table.apply(rows, delivery):
         rows.write.format("noop").mode("append").save()

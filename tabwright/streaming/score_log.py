@@ -3,7 +3,7 @@
 Rows may come late, twice or out of order by any amount, so no job here sets a watermark.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.dates import utc_date
@@ -14,7 +14,12 @@ from tabwright.operators.sweeps import sweep_bins, sweep_from_bins
 from tabwright.plans.score_log import CASE_AND_MODEL, MODEL, REPORT_ORDER, SCORE_ORDER
 from tabwright.sources.tables import stream_table
 from tabwright.sources.workspace import Outputs
-from tabwright.streaming.runner import for_each_delivery, publish_totals, upsert_stream
+from tabwright.streaming.runner import (
+    drop_repeats,
+    for_each_delivery,
+    publish_totals,
+    upsert_stream,
+)
 from tabwright.streaming.stored import UpsertTable
 
 
@@ -26,8 +31,7 @@ def stream_daily_confusion(
     Keeps the counts and their rates as ``days``.
     """
     outputs = Outputs(spark, "stream_daily_confusion", output_dir)
-    score_date = utc_date(F.col("scored_at"))
-    scores = _distinct_scores(spark, data_dir).withColumn("score_date", score_date)
+    scores = _distinct_scores(spark, data_dir, utc_date(F.col("scored_at")).alias("score_date"))
     day = (*MODEL, "score_date")
     counts = with_rates(confusion_counts(scores, day), "accuracy", "precision")
     return publish_totals(counts, outputs, "days", day)
@@ -85,6 +89,7 @@ def latest_score_upsert(
     return table.read()
 
 
-def _distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _distinct_scores(spark: SparkSession, data_dir: str, *extra: Column) -> DataFrame:
+    """Each evaluable score once, with its model, its label and the ``extra`` columns."""
     scores = evaluable(stream_table(spark, data_dir, "scored_rows"))
-    return scores.drop("case_id", "segment").dropDuplicates(["score_id"])
+    return drop_repeats(scores.select("score_id", *MODEL, "score", "label", *extra), "score_id")

@@ -91,7 +91,7 @@ def test_grid_search_delivers_the_refitted_best_depth(spark, data_dir, tmp_path)
     assert best == found.max_depth[found.score_rank == 1].min()
 
     _, x, y = images(data_dir)
-    nodes = FittedPipeline.load(spark, str(tmp_path / "model")).model.node_table(spark).collect()
+    nodes = FittedPipeline.load(str(tmp_path / "model")).model.node_table(spark).collect()
     refitted = {r.node: (r.feature, r.threshold, r.class_counts) for r in nodes}
     assert refitted == plain.tree(x, y, best, 10)
 

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import PySparkException
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression as MllibLogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
 from tabwright.models import logistic, training
 from tabwright.models.descent import Descent, descend, in_batches
@@ -18,7 +19,7 @@ from tabwright.models.grouped import fit_per_group
 from tabwright.models.growing import DecisionTree
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
-from tabwright.models.pipeline import FittedPipeline
+from tabwright.models.pipeline import ClassifierPipeline, FittedPipeline
 from tabwright.models.selection import compare_classifiers, grid_search
 from tabwright.models.training import TrainingSet
 from tabwright.operators.splits import train_test_split
@@ -85,9 +86,9 @@ def test_logistic_copes_with_separable_constant_and_huge_features(spark):
 
 @pytest.mark.parametrize("settings", [LogisticRegression(), LogisticRegression(0.1, "l2", True)])
 def test_the_wide_solver_finds_the_same_weights(rows, monkeypatch, settings):
-    narrow = FittedPipeline.fit(rows, settings, ["a", "b"], ["kind"], scale=False)
+    narrow = ClassifierPipeline(settings, ["a", "b"], ["kind"], scale=False).fit(rows)
     monkeypatch.setattr(logistic, "NEWTON_MAX_WIDTH", 2)
-    wide = FittedPipeline.fit(rows, settings, ["a", "b"], ["kind"], scale=False)
+    wide = ClassifierPipeline(settings, ["a", "b"], ["kind"], scale=False).fit(rows)
     assert_allclose(wide.model.weights, narrow.model.weights, atol=1e-4)
 
 
@@ -121,7 +122,7 @@ def test_lda_handles_singular_scatter_and_large_offsets(rows, sample):
     shifted = rows.selectExpr(
         "id", "a + 1e7 AS a", "b", "0.1D AS c", "coalesce(kind, 'w') AS kind", "label"
     )
-    pipeline = FittedPipeline.fit(shifted, LinearDiscriminant(), NUMERIC, ["kind"])
+    pipeline = ClassifierPipeline(LinearDiscriminant(), NUMERIC, ["kind"]).fit(shifted)
     x = pd.get_dummies(sample[["a", "b", "kind"]].fillna("w")).to_numpy(float)
     _, margins = plain.lda_margins(x, sample.label, x)
     found = np.stack(pipeline.transform(shifted).toPandas().sort_values("id").margins)
@@ -225,7 +226,16 @@ def test_a_grid_may_mix_kinds_and_the_earliest_best_wins(rows):
 def test_a_stored_pipeline_scores_like_the_fitted_one(
     spark, rows, tmp_path, classifier, categories
 ):
-    fitted = FittedPipeline.fit(rows, classifier, NUMERIC, categories, scale=bool(categories))
-    fitted.save(spark, str(tmp_path / "model"))
-    loaded = FittedPipeline.load(spark, str(tmp_path / "model"))
+    fitted = ClassifierPipeline(classifier, NUMERIC, categories, scale=bool(categories)).fit(rows)
+    fitted.save(str(tmp_path / "model"))
+    loaded = FittedPipeline.load(str(tmp_path / "model"))
     assert rows_of(loaded.transform(rows)) == rows_of(fitted.transform(rows))
+
+
+def test_a_pipeline_is_a_stage_of_an_mllib_pipeline(rows, sample, tmp_path):
+    product = SQLTransformer(statement="SELECT *, a * b AS ab FROM __THIS__")
+    classifier = ClassifierPipeline(LogisticRegression(), ["ab"], scale=False)
+    Pipeline(stages=[product, classifier]).fit(rows).save(str(tmp_path / "model"))
+    found = PipelineModel.load(str(tmp_path / "model")).transform(rows).toPandas().sort_values("id")
+    x = sample.a * sample.b
+    assert_allclose(found.score, plain.scores(x, plain.logistic(x, sample.label)))

@@ -86,7 +86,7 @@ def test_penalty_grid_search_delivers_the_refitted_winner(spark, data_dir, tmp_p
         assert row.score_rank == 1 + (found.mean_score > row.mean_score).sum()
     (best,) = found.setting[found.is_best]
     assert best == found.setting[found.score_rank == 1].iloc[0]
-    stored = FittedPipeline.load(spark, str(tmp_path / "model")).model
+    stored = FittedPipeline.load(str(tmp_path / "model")).model
     assert_allclose(stored.weights, plain.logistic(x, y, *SETTINGS[best]), atol=1e-9)
 
 

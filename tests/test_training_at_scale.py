@@ -17,7 +17,7 @@ from tabwright.models.grouped import fit_per_group
 from tabwright.models.growing import DecisionTree
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
-from tabwright.models.pipeline import FittedPipeline
+from tabwright.models.pipeline import ClassifierPipeline
 from tabwright.models.selection import cross_val_score, scorer_accuracies
 from tabwright.models.training import TrainingSet
 from tests import brute_force as plain
@@ -126,9 +126,9 @@ def test_the_kernel_classifier_on_many_copies_of_few_points(spark, monkeypatch):
 
 @pytest.mark.parametrize("settings", [LogisticRegression(0.01), LogisticRegression(0.01, "l1")])
 def test_the_wide_solver_standardizes_too(rows, monkeypatch, settings):
-    narrow = FittedPipeline.fit(rows, settings, NUMERIC, ["team"])
+    narrow = ClassifierPipeline(settings, NUMERIC, ["team"]).fit(rows)
     monkeypatch.setattr(logistic, "NEWTON_MAX_WIDTH", 2)
-    wide = FittedPipeline.fit(rows, settings, NUMERIC, ["team"])
+    wide = ClassifierPipeline(settings, NUMERIC, ["team"]).fit(rows)
     assert_allclose(wide.model.weights, narrow.model.weights, atol=1e-4)
 
 
