@@ -6,14 +6,7 @@ from dataclasses import fields, replace
 
 import numpy as np
 from pyspark import ml
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from tabwright.models.base import Classifier, Model
@@ -22,6 +15,7 @@ from tabwright.models.kernel import KernelModel
 from tabwright.models.linear import DiscriminantModel, LogisticModel
 from tabwright.models.tree import Nodes, TreeModel
 from tabwright.operators.encoding import Vocabulary, code_column
+from tabwright.sources.tables import local_table
 from tabwright.sources.workspace import join_path
 
 _STORABLE = {
@@ -111,8 +105,13 @@ class _Writer(MLWriter):
             model = replace(model, nodes=model.nodes.cut(model.max_depth))
         if vocabulary is not None:
             vocabulary.save(join_path(path, "vocabulary"))
-        extra = {"model": json.dumps(model, default=_to_json), "hasVocabulary": bool(vocabulary)}
-        DefaultParamsWriter.saveMetadata(self.pipeline, path, self.sparkSession, extra)
+        metadata = {
+            "class": f"{__name__}.{FittedPipeline.__name__}",
+            "model": json.dumps(model, default=_to_json),
+            "hasVocabulary": vocabulary is not None,
+        }
+        line = local_table(self.sparkSession, [(json.dumps(metadata),)], "value string")
+        line.write.text(join_path(path, "metadata"))
 
 
 class _Reader(MLReader):

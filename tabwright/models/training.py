@@ -14,7 +14,7 @@ from tabwright.functions.columns import column, columns
 from tabwright.models.blocks import PACKED, Block, pack, packed_batch, unpacked
 from tabwright.models.features import Features
 from tabwright.session import core_count
-from tabwright.sources.tables import spread
+from tabwright.sources.tables import is_small, spread
 
 Measure = Callable[[Block], np.ndarray]
 TaskMeasure = Callable[[Iterator[Block]], Iterator[np.ndarray]]
@@ -54,9 +54,9 @@ class TrainingSet:
             for batch in batches:
                 yield packed_batch(pack(labelled_block(features, n_classes, *batch.columns)))
 
-        self._partitions = max(core_count(self.rows.sparkSession), self.rows.rdd.getNumPartitions())
         table = self._distinct_rows() if features.discrete else self._single_rows()
         self.blocks = table.mapInArrow(pack_batches, PACKED).persist()
+        self._partitions = self.blocks.rdd.getNumPartitions()
         return self
 
     def __exit__(self, *error) -> None:
@@ -117,7 +117,8 @@ class TrainingSet:
             F.count("*").alias("_copies"), *(count.alias(name) for name, count in counts.items())
         )
         table = tallies.select(*self._block_columns(F.col("_copies"), columns(counts)))
-        return table.coalesce(self._partitions)
+        # Spark leaves the partitions of a cached shuffle as they are, however small.
+        return table.coalesce(core_count(rows.sparkSession)) if is_small(self.rows) else table
 
     def _block_columns(self, copies: Column, member: Sequence[Column]) -> list[Column]:
         """The columns that :func:`labelled_block` takes."""

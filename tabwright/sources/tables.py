@@ -13,6 +13,8 @@ from tabwright.session import core_count
 from tabwright.sources.workspace import is_folder, join_path
 
 DELIVERY_BYTES_PER_CORE = 1 << 30
+# Spark does not cut files into pieces below 4 MB.
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,13 +53,22 @@ def collect_at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the sources behind ``df`` are so small that their scan leaves most cores idle.
+
+    This asks the plan's statistics, as counting partitions would run every shuffle in the plan.
+    """
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return n_bytes < _SMALL_BYTES_PER_CORE * core_count(df.sparkSession)
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Give every core a partition before heavy per-row work. Large inputs are left as they are.
 
     Name a unique ``key`` if there is one: dealing rows out without one makes Spark sort them first.
     """
-    cores = core_count(df.sparkSession)
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores, *columns(key))
+    return df.repartition(core_count(df.sparkSession), *columns(key)) if is_small(df) else df
 
 
 @contextmanager

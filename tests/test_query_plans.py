@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.catalog import jobs
 from tabwright.operators.curves import ScoreRanking
 from tabwright.plans import census, digits, flowers, score_log, survey
+from tabwright.sources.tables import spread
 
 SCORE_JOBS = {name: job for name, job in jobs().items() if job.__module__ == score_log.__name__}
 # These end in a window over one row per model or per threshold.
@@ -54,6 +55,13 @@ def test_a_curve_reads_only_the_rows_and_columns_that_it_needs(spark, small_dir,
     assert re.search(r"PushedFilters: .*IsNotNull\(label\)", plan)
 
 
+def test_only_small_inputs_are_spread_and_deciding_runs_no_job(spark):
+    failing = spark.range(10**12).groupBy(F.raise_error("was run").cast("int")).count()
+    assert spread(failing) is failing
+    small = spread(spark.range(100, numPartitions=1))
+    assert small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_model_with_a_third_of_the_scores_is_spread_over_the_tasks(spark):
     scores = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, -1, id % 50) AS model", "sin(id) AS score", "int(id % 2) AS label"
