@@ -1,4 +1,4 @@
-"""Binary logistic regression with an L1 or L2 penalty, in three or four passes.
+"""Binary logistic regression with an L1 or L2 penalty, in a handful of passes.
 
 In the first pass every task fits its own first block, and approximates the loss of all its rows by
 a quadratic around that fit. The minimum of the summed quadratics is already close to the optimum.

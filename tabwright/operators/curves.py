@@ -53,9 +53,14 @@ class ScoreRanking:
         """
         rows = outcomes(df, by, score, label)
         tallies = rows.groupBy(*columns(by), "score").agg(*class_counts())
-        if not stage:
-            return cls(tallies, tuple(by), range_edges(rows, "score", max_rows=df.count()))
-        tallies = staged(tallies, "score-tallies")
+        if stage:
+            return cls.of_tallies(staged(tallies, "score-tallies"), by)
+        return cls(tallies, tuple(by), range_edges(rows, "score", max_rows=df.count()))
+
+    @classmethod
+    def of_tallies(cls, tallies: DataFrame, by: Sequence[str] = ()) -> "ScoreRanking":
+        """Rank a stored table of ``positives`` and ``negatives`` per group and ``score``."""
+        tallies = tallies.select(*columns(by), "score", "positives", "negatives")
         return cls(tallies, tuple(by), range_edges(tallies, "score"))
 
     def roc_curve(self, drop_intermediate: bool = True) -> DataFrame:

@@ -18,7 +18,7 @@ from tabwright.operators.table import drop_columns, drop_missing, head
 from tabwright.plans.csv_files import layout_of, load_delivery
 from tabwright.session import side_by_side
 from tabwright.sources.csv import valid_records
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_table, spread
 from tabwright.sources.workspace import Outputs
 
 NUMERIC = ("age", "education_years", "capital_gain", "capital_loss", "hours_per_week")
@@ -61,7 +61,7 @@ def census_dummies(spark: SparkSession, data_dir: str, output_dir: str | None =
     labelled = vocabulary.encode(census, ["income"], reject_unseen=False).drop("income")
     features = text_columns(labelled)
     outputs = Outputs(spark, "census_dummies", output_dir)
-    outputs.write("wide", vocabulary.dummies(labelled, features))
+    outputs.write("wide", vocabulary.dummies(spread(labelled, "row_id"), features))
     encoded = vocabulary.encode(labelled, features, reject_unseen=False)
     dummies = vocabulary.indicators(features).alias("dummies")
     return encoded.select("row_id", *NUMERIC, "income_code", dummies)

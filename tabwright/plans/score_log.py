@@ -7,6 +7,7 @@ a repeated row each time, and takes label 1 as positive and any other label as n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import with_sql
 from tabwright.functions.dates import utc_week_start
 from tabwright.functions.missing import is_finite, present
 from tabwright.functions.scoring import threshold_label
@@ -14,7 +15,13 @@ from tabwright.operators import sweeps
 from tabwright.operators.areas import estimate_roc_auc, rank_by_auc, trapezoid_area
 from tabwright.operators.curves import ScoreRanking, overlay_roc
 from tabwright.operators.joins import align_on_key, hot_keys
-from tabwright.operators.metrics import accuracy, confusion_counts, evaluable, with_rates
+from tabwright.operators.metrics import (
+    accuracy,
+    class_counts,
+    confusion_counts,
+    evaluable,
+    with_rates,
+)
 from tabwright.operators.table import latest_per_key
 from tabwright.sources.tables import read_table
 from tabwright.sources.workspace import staged
@@ -138,18 +145,25 @@ def late_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate each model again after the latest reports have replaced or withdrawn its labels."""
     log = read_table(spark, data_dir, "scored_rows").where(is_finite(F.col("score")))
     scores = log.select("score_id", "case_id", *MODEL, "score", "label")
-    final_label = "if(label_id IS NULL, label, reported_label)"
-    relabelled = _with_latest_report(scores, read_table(spark, data_dir, "late_labels")).selectExpr(
-        *MODEL, "score", f"{final_label} AS label", f"NOT label <=> {final_label} AS changed"
+    relabelled = with_sql(
+        _with_latest_report(scores, read_table(spark, data_dir, "late_labels")),
+        {"final_label": "if(label_id IS NULL, label, reported_label)"},
+        # Unlabelled scores are only counted, so one tally per model takes them all.
+        {"positive": "final_label = 1", "score": "if(final_label IS NULL, NULL, score)"},
     )
-    relabelled = staged(relabelled, "relabelled-scores")
-    counts = relabelled.groupBy(*MODEL).agg(
+    tallies = relabelled.groupBy(*MODEL, "score").agg(
+        *class_counts(),
         F.count("*").alias("n_scores"),
-        F.count("label").alias("n_labeled"),
-        F.count_if("changed").alias("n_changed"),
+        F.expr("count_if(label IS DISTINCT FROM final_label) AS n_changed"),
     )
-    quality = ScoreRanking.of(relabelled, MODEL).roc_summary().select(*MODEL, "accuracy", "roc_auc")
-    return counts.join(quality, list(MODEL), "left")
+    tallies = staged(tallies, "relabelled-tallies")
+    counts = tallies.groupBy(*MODEL).agg(
+        F.sum("n_scores").alias("n_scores"),
+        F.expr("sum(positives + negatives) AS n_labeled"),
+        F.sum("n_changed").alias("n_changed"),
+    )
+    quality = ScoreRanking.of_tallies(tallies.where("score IS NOT NULL"), MODEL).roc_summary()
+    return counts.join(quality.select(*MODEL, "accuracy", "roc_auc"), list(MODEL), "left")
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,12 +207,12 @@ def read_csv(spark: SparkSession, path: str, layout: StructType | None = None) -
     does not fit its column fails the job; use :func:`load_lines` to set such lines aside instead.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    fields = [unless_missing(quoted(name)) for name in text.columns]
     if layout is None:
-        inferred = infer_types(text, F.expr(f"array({', '.join(fields)})"), text.columns)
+        inferred = infer_types(text, F.array(*columns(text.columns)), text.columns)
         types = {row.column_name: row.inferred_type for row in sorted(inferred.collect())}
     else:
         types = {field.name: field.dataType.simpleString() for field in layout}
+    fields = [unless_missing(quoted(name)) for name in text.columns]
     values = [
         f"""if({field} IS NULL OR {fits(typed(field, kind), kind)}, {typed(field, kind)},
             raise_error('not a valid {kind}: ' || {field})) AS {quoted(name)}"""
