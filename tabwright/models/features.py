@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quoted
 from tabwright.models.blocks import Block
-from tabwright.operators.encoding import Vocabulary, code_column
+from tabwright.operators.encoding import code_column
+
+if TYPE_CHECKING:
+    # Features are sent to every task, and with them any class that their annotations refer to.
+    from tabwright.operators.encoding import Vocabulary
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class Features:
     divisor: Sequence[float] | None = None
 
     @classmethod
-    def of(cls, numeric: Sequence[str], vocabulary: Vocabulary, **options) -> "Features":
+    def of(cls, numeric: Sequence[str], vocabulary: "Vocabulary", **options) -> "Features":
         """The numeric columns plus all columns of the vocabulary, for rows that it has encoded."""
         coded = [(code_column(name), size) for name, size in vocabulary.sizes.items()]
         return cls(numeric, coded, **options)

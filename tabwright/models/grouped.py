@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from tabwright.functions.columns import column, columns
 from tabwright.models.blocks import Block
 from tabwright.models.features import Features
-from tabwright.models.logistic import LogisticRegression, fit_weights, row_losses
+from tabwright.models.logistic import Fit, LogisticRegression, fit_weights, row_losses
+from tabwright.models.newton import Penalty
 from tabwright.models.training import Measure, TrainingSet, labelled_block
 from tabwright.sources.tables import collect_at_most, local_table
 from tabwright.sources.workspace import staged
@@ -56,15 +57,16 @@ def fit_per_group(
     else:
         tallies = rows.withColumn("_copies", F.lit(1))
 
+    penalty = settings.penalty_on(features.width + 1)
     large, large_fits = _large_groups(tallies, rows_per_task), []
     for names in batched(large, _GROUPS_PER_PASS):
         subsets = [F.col("_group") == name for name in names]
         with TrainingSet(rows.where(F.col("_group").isin(*names)), features, subsets) as training:
-            large_fits += _fit(training.total, names, settings, features)
+            large_fits += _fit(training.total, names, penalty, features)
 
     small = tallies.where(~F.col("_group").isin(large))
     return (
-        _fit_in_tasks(small, settings, features, schema)
+        _fit_in_tasks(small, penalty, features, schema)
         .unionByName(local_table(df.sparkSession, large_fits, schema))
         .where("0 < n_positive AND n_positive < n_rows")
         .withColumnRenamed("_group", group)
@@ -80,14 +82,14 @@ def _large_groups(tallies: DataFrame, rows_per_task: int) -> list:
 
 
 def _fit_in_tasks(
-    tallies: DataFrame, settings: LogisticRegression, features: Features, schema: StructType
+    tallies: DataFrame, penalty: Penalty, features: Features, schema: StructType
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(table: pa.Table) -> pa.Table:
         names, numbers, hot, label, copies = (values.combine_chunks() for values in table.columns)
         block = labelled_block(features, 2, numbers, hot, label, copies, copies)
-        (found,) = _fit(lambda measure: measure(block), [names[0].as_py()], settings, features)
+        (found,) = _fit(lambda measure: measure(block), [names[0].as_py()], penalty, features)
         return pa.Table.from_pylist([dict(zip(arrow_schema.names, found))], arrow_schema)
 
     inputs = tallies.select("_group", *features.inputs, "label", "_copies")
@@ -95,13 +97,10 @@ def _fit_in_tasks(
 
 
 def _fit(
-    total: Callable[[Measure], np.ndarray],
-    names: Sequence,
-    settings: LogisticRegression,
-    features: Features,
+    total: Callable[[Measure], np.ndarray], names: Sequence, penalty: Penalty, features: Features
 ) -> list[tuple]:
     """One result row for each of the groups ``names``, which are the subsets behind ``total``."""
-    weights = fit_weights(total, [(settings, subset) for subset in range(len(names))], features)
+    weights = fit_weights(total, [Fit(penalty, subset) for subset in range(len(names))], features)
 
     def describe(rows: Block, found: np.ndarray) -> np.ndarray:
         margins = rows.margins(found)

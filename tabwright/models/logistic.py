@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 
@@ -58,10 +59,8 @@ class LogisticRegression(Classifier):
         if features.width > NEWTON_MAX_WIDTH:
             weights = [fit_wide_logistic(training, i, **asdict(settings)) for settings, i in fits]
         else:
-            weights = []
-            for together in batched(fits, max(1, _CELLS_PER_PASS // (features.width + 1) ** 2)):
-                starts = _starting_points(training, together)
-                weights += fit_weights(training.total, together, features, starts)
+            n_terms = features.width + 1
+            weights = _fit_in_passes(training, [Fit(s.penalty_on(n_terms), i) for s, i in fits])
         models = [LogisticModel(features, found.tolist()) for found in weights]
         return [list(own) for own in batched(models, len(subsets))]
 
@@ -72,7 +71,11 @@ class LogisticRegression(Classifier):
         return Penalty(factors, none) if self.penalty == "l1" else Penalty(none, factors)
 
 
-Fit = tuple[LogisticRegression, int]
+class Fit(NamedTuple):
+    """One set of weights to be found: under a penalty, on a subset of the training rows."""
+
+    penalty: Penalty
+    subset: int
 
 
 def fit_weights(
@@ -81,18 +84,17 @@ def fit_weights(
     features: Features,
     starts: Sequence[newton.Start] | None = None,
 ) -> list[np.ndarray]:
-    """The optimal weights for each pair of settings and subset; ``total`` sums over the rows."""
+    """The optimal weights for each fit; ``total`` sums over the rows."""
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> list[Expansion]:
-        wanted = [(fits[problem][1], weights) for problem, weights in trials.items()]
+        wanted = [(fits[problem].subset, weights) for problem, weights in trials.items()]
 
         def measure(block: Block) -> np.ndarray:
             return np.array([_log_loss(block.training(s), features, w).flat() for s, w in wanted])
 
         return [Expansion.of_flat(sums) for sums in total(measure)]
 
-    penalties = [settings.penalty_on(features.width + 1) for settings, _ in fits]
-    return newton.minimize(evaluate, penalties, starts)
+    return newton.minimize(evaluate, [fit.penalty for fit in fits], starts)
 
 
 def row_losses(margins: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -101,14 +103,22 @@ def row_losses(margins: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.maximum(wrongness, 0) + np.log1p(np.exp(-np.abs(wrongness)))
 
 
+def _fit_in_passes(training: TrainingSet, fits: Sequence[Fit]) -> list[np.ndarray]:
+    features, weights = training.features, []
+    for together in batched(fits, max(1, _CELLS_PER_PASS // (features.width + 1) ** 2)):
+        starts = _starting_points(training, together)
+        weights += fit_weights(training.total, together, features, starts)
+    return weights
+
+
 def _starting_points(training: TrainingSet, fits: Sequence[Fit]) -> list[newton.Start]:
     """One pass: per fit, the minimum of the tasks' approximations, and the loss at zero."""
-    subsets = sorted({subset for _, subset in fits})
+    subsets = sorted({fit.subset for fit in fits})
     sums = training.total_over_tasks(partial(_approximate_losses, training.features, subsets))
     zero, starts = np.zeros(training.features.width + 1), []
-    for settings, subset in fits:
+    for penalty, subset in fits:
         quadratic = Expansion.of_flat(sums[subsets.index(subset)])
-        weights, _ = newton.step(zero, quadratic, settings.penalty_on(len(zero)))
+        weights, _ = newton.step(zero, quadratic, penalty)
         starts.append(newton.Start(weights, quadratic.value))
     return starts
 

@@ -158,8 +158,8 @@ def _prefix_at(share: Fraction | float) -> str:
 def _count_by_prefix(df: DataFrame, key: str, bands: dict[int, _Band]) -> dict[int, dict[str, int]]:
     """Per seed, the rows under each prefix in its band, and those below the band under ``""``."""
     digests = ", ".join(
-        f"""named_struct('seed', {seed}, 'digest', {_digest(key, seed)},
-            'low', '{band.low}', 'high', '{band.high}g', 'digits', {band.digits})"""
+        f"""named_struct('seed', {seed}, 'digest', {_digest(key, seed)}, 'digits', {band.digits},
+            'low', '{band.low[: band.digits]}', 'high', '{band.high[: band.digits]}g')"""
         for seed, band in bands.items()
     )
     counted = (

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.missing import all_finite, is_finite_array
+from tabwright.functions.scoring import logistic_score, threshold_label
 from tabwright.models.descent import descend, in_batches
 from tabwright.models.features import Features
-from tabwright.models.linear import LogisticModel
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.selection import scorer_accuracies
 from tabwright.models.training import TrainingSet
@@ -82,12 +82,13 @@ def usable(flowers: DataFrame) -> DataFrame:
 
 def with_given_score(flowers: DataFrame) -> DataFrame:
     """Add ``score`` and ``predicted``, which are null without exactly four finite measures."""
-    sound = F.when(is_finite_array(F.col("features"), len(MEASURES)), F.col("features"))
-    measured = flowers.withColumn("_sound", sound).withColumns(
-        {name: F.get("_sound", position) for position, name in enumerate(MEASURES)}
+    is_sound = is_finite_array(F.col("features"), len(MEASURES))
+    return (
+        flowers.withColumns({name: F.get("features", i) for i, name in enumerate(MEASURES)})
+        .withColumn("score", F.when(is_sound, logistic_score(MEASURES, GIVEN_WEIGHTS)))
+        .withColumn("predicted", threshold_label(F.col("score"), inclusive=False))
+        .drop(*MEASURES)
     )
-    scored = LogisticModel(FEATURES, GIVEN_WEIGHTS).transform(measured)
-    return scored.drop("_sound", *MEASURES)
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One study generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
