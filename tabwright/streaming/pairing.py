@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.missing import is_finite
 from tabwright.operators.joins import pair_within
-from tabwright.sources.tables import stream_table
+from tabwright.sources.tables import collect_at_most, stream_table
 from tabwright.sources.workspace import Outputs
 from tabwright.streaming.runner import for_each_delivery
 from tabwright.streaming.stored import AppendTable
 
 PAIRING_WINDOW = timedelta(hours=336)
+_WEEK = timedelta(weeks=1)
+_MAX_SPANS = 100
 _PAIRS = """score_id bigint, label_id bigint, case_id bigint, model_name string, score double,
     reported_label int"""
 
@@ -63,10 +65,16 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _within_reach(events: DataFrame) -> Column:
-    """Whether another event is close enough in time to pair with, or to repeat, one of these."""
-    first, last = events.agg(F.min("at"), F.max("at")).first()
-    reach = PAIRING_WINDOW // timedelta(microseconds=1)
-    return F.col("at").between(F.lit(first) - reach, F.lit(last) + reach)
+    """A filter that passes every event which could pair with one of these, or repeat one.
+
+    It has a span for each week in which these events lie, so a very late one widens it little.
+    """
+    week, reach = (span // timedelta(microseconds=1) for span in (_WEEK, PAIRING_WINDOW))
+    starts = collect_at_most(events.selectExpr(f"at - pmod(at, {week})").distinct(), _MAX_SPANS)
+    if starts is None:
+        return F.lit(True)
+    spans = [f"at BETWEEN {start - reach} AND {start + week + reach}" for (start,) in starts]
+    return F.expr(" OR ".join(spans) or "false")
 
 
 def _pairs(scores_from: DataFrame, reports_from: DataFrame) -> DataFrame:
