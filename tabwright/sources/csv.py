@@ -21,7 +21,7 @@ from tabwright.functions.csv_fields import (
     unless_missing,
 )
 from tabwright.sources.tables import local_table, spread
-from tabwright.sources.workspace import fresh_folder, staged
+from tabwright.sources.workspace import result_folder, staged
 
 # A line gets the first status that applies.
 STATUSES = ("header", "blank", "bad_quotes", "bad_width", "bad_type", "valid")
@@ -136,7 +136,7 @@ def sort_out_lines(lines: DataFrame, layout: StructType) -> DataFrame:
 def load_lines(lines: DataFrame, layout: StructType, path: str | None = None) -> CsvLoad:
     """Parse the lines once, into ``path/outcome=loaded`` and ``path/outcome=rejected``."""
     spark = lines.sparkSession
-    path = path or fresh_folder(spark, "csv-load")
+    path = path or result_folder(spark, "csv-load")
     outcomes = sort_out_lines(spread(lines, "line_id"), layout)
     outcomes.write.partitionBy("outcome").parquet(path)
     return CsvLoad.of(spark.read.schema(outcomes.schema).parquet(path), layout)

@@ -1,20 +1,28 @@
 """Where jobs write: the cluster's shared folder, staged tables and a job's outputs.
 
-Nothing here deletes or overwrites. Every run writes to new paths, so a failed run cannot damage
-an earlier one, and clearing the shared folder is left to its retention policy.
+Intermediate tables go under ``tabwright/scratch`` in the shared folder, and whatever a job delivers
+goes under ``tabwright/results``, so that each can have a retention policy of its own. Every run
+writes to new paths, so a failed run cannot damage an earlier one.
 """
 
 import logging
-import tempfile
+import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.session import is_local, side_by_side
+from tabwright.session import fallback_settings, is_local, side_by_side
 
 logger = logging.getLogger(__name__)
 
+LOCAL_FOLDER_VARIABLE = "TABWRIGHT_LOCAL_DIR"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def join_path(folder: str, *names: str) -> str:
     """Join the parts of a path or URI."""
@@ -24,21 +32,25 @@ def join_path(folder: str, *names: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset. It then uses the folder in ``TABWRIGHT_LOCAL_DIR``, or
+    else its warehouse.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate data."""
+    return _unused_path(spark, "scratch", purpose)
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return join_path(shared_folder(spark), "tabwright", f"{purpose}-{uuid.uuid4().hex}")
+
+def result_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for something that a job delivers."""
+    return _unused_path(spark, "results", purpose)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -49,7 +61,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, cutting its lineage."""
-    return write_table(df, fresh_folder(df.sparkSession, purpose))
+    return write_table(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function like :func:`staged`, for tables that nothing reads after the block.
+
+    They share a new folder, which is removed when the block ends. The shuffle files behind each
+    table are released as soon as it is written.
+    """
+    folder = scratch_folder(spark, purpose)
+    try:
+        with fallback_settings(spark, _RELEASE_SHUFFLES):
+            yield lambda df: write_table(df, join_path(folder, uuid.uuid4().hex))
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 class Outputs:
@@ -57,7 +85,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or fresh_folder(spark, job)
+        self.folder = folder or result_folder(spark, job)
         logger.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
@@ -86,6 +114,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def _unused_path(spark: SparkSession, prefix: str, purpose: str) -> str:
+    return join_path(shared_folder(spark), "tabwright", prefix, f"{purpose}-{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
