@@ -10,11 +10,12 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
