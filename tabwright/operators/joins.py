@@ -14,20 +14,31 @@ from tabwright.session import shuffle_width, side_by_side
 from tabwright.sources.tables import local_table
 
 _PROBED_SHARE = 0.01
+# Smaller pieces are not worth repeating their partners for, and the probe cannot tell them apart.
+_MIN_ROWS_PER_PIECE = 2000
 
 
 def hot_keys(df: DataFrame, key: str) -> dict:
     """The keys that would overload a task, each with the number of pieces to split it into.
 
-    There are at most twice as many such keys as shuffle tasks. Shares are estimated from a probe
-    of the rows, which affects only the balance of a join and never its result.
+    A piece is half of an even task's rows, so there are at most twice as many such keys as shuffle
+    tasks. Sizes are estimated from a probe of the rows, which affects only the balance of a join
+    and never its result.
     """
     slots = 2 * shuffle_width(df.sparkSession)
     probe = df.select(column(key).alias("key")).dropna().sample(_PROBED_SHARE, seed=0)
     commonest = probe.rollup("key").count().orderBy(F.desc("count"), "key").limit(slots + 1)
     counts = dict(commonest.collect())
-    total = counts.pop(None, 0)
-    return {value: math.ceil(slots * n / total) for value, n in counts.items() if slots * n > total}
+    piece = max(counts.pop(None, 0) / slots, _MIN_ROWS_PER_PIECE * _PROBED_SHARE)
+    return {value: math.ceil(n / piece) for value, n in counts.items() if n > piece}
+
+
+def piece_grid(n_left: int, n_right: int, n_tasks: int) -> tuple[int, int]:
+    """Shrink the pieces of a key's two sides alike, until there is a task for every pair."""
+    shrink = min(math.sqrt(n_tasks / (n_left * n_right)), 1)
+    fewer = max(math.floor(min(n_left, n_right) * shrink), 1)
+    more = min(max(n_left, n_right), n_tasks // fewer)
+    return (fewer, more) if n_left < n_right else (more, fewer)
 
 
 def align_on_key(
@@ -81,7 +92,8 @@ def _salted_join(
         .add("_left_pieces", "integer")
         .add("_right_pieces", "integer")
     )
-    plan = [(k, hot_left.get(k, 1), hot_right.get(k, 1)) for k in {*hot_left, *hot_right}]
+    n_tasks, hot = shuffle_width(left.sparkSession), {*hot_left, *hot_right}
+    plan = [(k, *piece_grid(hot_left.get(k, 1), hot_right.get(k, 1), n_tasks)) for k in hot]
     pieces = F.broadcast(local_table(left.sparkSession, plan, schema))
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:

@@ -13,6 +13,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tabwright.functions.columns import (
     array_literal,
@@ -37,26 +38,38 @@ EARLIER_CELLS = f"{CELLS} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_CELLS = f"{CELLS} {_WHOLE_FRAME}"
 
 
-def range_edges(df: DataFrame, name: str, max_rows: int | None = None) -> list[float]:
-    """Ascending values that cut a numeric column into ranges with about equally many rows.
+def range_edges(df: DataFrame, name: str, max_rows: int | None = None) -> list:
+    """Ascending values that cut a number or text column into ranges of about equally many rows.
 
     Pass ``max_rows`` if a bound on the number of rows is cheaper to get than their count.
     """
+    edge_type = _edge_type(df, name)
     n_rows = df.count() if max_rows is None else max_rows
     if n_rows == 0:
         return []
     wanted = max(_RANGES_PER_TASK * core_count(df.sparkSession), n_rows / ROWS_PER_RANGE)
     ranges = min(math.ceil(wanted), MAX_RANGES)
-    draws = df.select(column(name).cast("double").alias("value")).sample(
+    draws = df.select(column(name).cast(edge_type).alias("value")).sample(
         min(1.0, _DRAWS_PER_RANGE * ranges / n_rows), seed=0
     )
     shares = [step / ranges for step in range(1, ranges)]
-    return sorted(set(draws.approxQuantile("value", shares, 0.25 / ranges)))
+    if edge_type == "double":
+        return sorted(set(draws.approxQuantile("value", shares, 0.25 / ranges)))
+    texts = sorted(text for (text,) in draws.dropna().collect())
+    return sorted({texts[int(share * len(texts))] for share in shares if texts})
+
+
+def _edge_type(df: DataFrame, name: str) -> str:
+    """The type in which ranges are cut, which must order values as the column itself does."""
+    kind = df.schema[name].dataType
+    if not isinstance(kind, (NumericType, StringType)):
+        raise TypeError(f"{name} must be a number or a text to order rows by")
+    return "string" if isinstance(kind, StringType) else "double"
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows ordered by a numeric ``key`` that is unique and not null within each ``by`` group.
+    """Rows ordered by a number or text ``key``, unique and not null within each ``by`` group.
 
     Methods take SQL expressions by name. Over rows, these may use the window :attr:`inside`. Over
     cell summaries they may use ``CELLS``, ``EARLIER_CELLS`` and ``ALL_CELLS``.
@@ -80,14 +93,14 @@ class OrderedRows:
         key: str,
         by: Sequence[str] = (),
         descending: bool = False,
-        edges: Sequence[float] | None = None,
+        edges: Sequence | None = None,
     ) -> "OrderedRows":
         """Order ``df``. Pass ``edges`` from a cheaper table with the same keys to spare passes.
 
         Empty edges leave each group in one cell, which suits groups that are known to be small.
         """
         edges = range_edges(df, key) if edges is None else edges
-        place = edges_below(quoted(key), edges)
+        place = edges_below(quoted(key), edges, _edge_type(df, key))
         group = F.expr(f"struct({', '.join(map(quoted, by))}) AS group")
         cell = F.struct((-place if descending else place).alias("range"), group)
         n_tasks, task = None, "hash(_cell.group)"
@@ -180,9 +193,10 @@ def cut_keys(df: DataFrame, key: str, parts: int) -> list:
     The first ``n mod parts`` parts get one more row, and empty parts have no key. The table is read
     once, and only the ranges that hold a cut are sorted.
     """
+    edge_type = _edge_type(df, key)
     with cached(df.select(column(key).alias("key"))) as keys:
         edges = range_edges(keys, "key")
-        keys = keys.withColumn("range", edges_below("key", edges))
+        keys = keys.withColumn("range", edges_below("key", edges, edge_type))
         sizes = dict(keys.groupBy("range").count().collect())
         starts = list(accumulate((sizes.get(i, 0) for i in range(len(edges) + 1)), initial=0))
 

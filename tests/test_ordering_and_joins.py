@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import edges_below
-from tabwright.operators.joins import align_on_key, hot_keys, pair_on_key, pair_within
+from tabwright.operators import joins
+from tabwright.operators.joins import align_on_key, hot_keys, pair_on_key, pair_within, piece_grid
 from tabwright.operators.ordered import OrderedRows, range_edges
+from tabwright.operators.splits import kfold_assign
 from tests.comparing import rows_of
 
 
@@ -50,6 +52,17 @@ def test_ranges_are_balanced_when_values_bunch(spark):
     assert len(sizes) >= 16
 
 
+@pytest.mark.parametrize("prefix", ["", "k\\'é"])
+def test_text_keys_give_even_folds_in_text_order(spark, prefix):
+    rows = spark.range(1000).selectExpr(f"'{prefix}' || id AS key")
+    assert [fold for _, fold in rows_of(kfold_assign(rows, "key"))] == list(np.arange(1000) // 200)
+
+
+def test_a_key_that_cannot_be_ranged_is_refused(spark):
+    with pytest.raises(TypeError, match="at must be a number or a text"):
+        kfold_assign(spark.range(5).selectExpr("timestamp_seconds(id) AS at"), "at")
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 500, 1)) AS key")
@@ -61,6 +74,20 @@ def test_only_the_hot_key_is_split(skewed):
     assert hot[7] >= 4
 
 
+def test_a_wide_cluster_splits_only_keys_with_many_rows(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_width", lambda spark: 8000)
+    assert hot_keys(spark.range(600), "id") == {}
+    assert hot_keys(skewed, "key") == {7: pytest.approx(5, abs=2)}
+
+
+@pytest.mark.parametrize(
+    ("wanted", "given"),
+    [((3, 5), (3, 5)), ((1, 900), (1, 100)), ((400, 100), (20, 5)), ((2, 5000), (1, 100))],
+)
+def test_a_key_has_no_more_pairs_of_pieces_than_there_are_tasks(wanted, given):
+    assert piece_grid(*wanted, n_tasks=100) == given
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_aligning_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(5, 400).selectExpr("id AS key", "id * 2 AS value")
