@@ -44,7 +44,13 @@ def sweep_bins(
 def sweep_from_bins(
     bins: DataFrame, by: Sequence[str] = (), thresholds: Sequence[float] = PERCENT_STEPS
 ) -> DataFrame:
-    """Turn :func:`sweep_bins` into the sweep. A group has at most one bin more than thresholds."""
+    """Turn :func:`sweep_bins` into the sweep. A group has at most one bin more than thresholds.
+
+    Without ``by`` there is a row for every threshold, even if no row was usable.
+    """
+    if not by:
+        empty_bin = bins.sparkSession.sql("SELECT 0 AS reached, 0L AS positives, 0L AS negatives")
+        bins = bins.unionByName(empty_bin)
     upwards = Window.partitionBy(*columns(by)).orderBy("reached")
     from_here = upwards.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     group = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

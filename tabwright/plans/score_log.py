@@ -88,8 +88,9 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trapezoid_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrate the ROC, precision-recall and swept curves of each model that saw both classes."""
-    areas = _ranking(spark, data_dir).summary().where(F.col("roc_auc").isNotNull())
-    swept = trapezoid_area(threshold_sweep(spark, data_dir), "fpr", "tpr", MODEL, point="step")
+    ranking = ScoreRanking.of(read_table(spark, data_dir, "scored_rows"), MODEL, stage=True)
+    areas = ranking.summary().where(F.col("roc_auc").isNotNull())
+    swept = trapezoid_area(ranking.sweep(), "fpr", "tpr", MODEL, point="step")
     return areas.join(swept, list(MODEL)).selectExpr(
         *MODEL, "roc_auc AS roc_area", "pr_area", "area AS sweep_area"
     )
@@ -128,9 +129,8 @@ def best_threshold_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_roc_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the exact and the swept ROC curve of all models' scores together, for a single chart."""
-    scores = read_table(spark, data_dir, "scored_rows")
-    exact = ScoreRanking.of(scores).roc_curve(drop_intermediate=False)
-    return overlay_roc(exact, sweeps.threshold_sweep(scores))
+    ranking = ScoreRanking.of(read_table(spark, data_dir, "scored_rows"), stage=True)
+    return overlay_roc(ranking.roc_curve(drop_intermediate=False), ranking.sweep())
 
 
 def align_labels_on_key(spark: SparkSession, data_dir: str) -> DataFrame:

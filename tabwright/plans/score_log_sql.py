@@ -149,7 +149,8 @@ TRAPEZOID_AREAS = f"""
 POOLED_ROC_OVERLAY = f"""
     SELECT 'exact' AS series, point, threshold, fpr, tpr FROM ({_with_origin(_steps(_POOLED))})
     UNION ALL
-    SELECT 'sweep', 99 - step, threshold, fpr, tpr FROM ({sweep(_POOLED)})"""
+    SELECT 'sweep', 99 - step, step / 100, fpr, tpr
+    FROM range(1, 100) steps (step) LEFT JOIN ({sweep(_POOLED)}) USING (step)"""
 
 ALIGN_LABELS_ON_KEY = f"""
     SELECT score_id, case_id, model_name, if(isnan(score), NULL, score) AS score, label_id,

@@ -180,10 +180,11 @@ def survey_feature_set_comparison(
     ranking = _rank(holdout.test(respondents), models, "feature_set")
     curves, areas = _deliver_curves(ranking, outputs)
     curve_areas = trapezoid_area(curves, "fpr", "tpr", ["feature_set"])
-    return areas.join(curve_areas, "feature_set").select(
+    names = local_table(spark, zip(FEATURE_SETS), "feature_set string")
+    return names.join(areas.join(curve_areas, "feature_set"), "feature_set", "left").select(
         "feature_set",
         F.lit(holdout.n_train).cast("bigint").alias("n_train"),
-        F.col("n_rows").alias("n_test"),
+        F.lit(holdout.n_test).cast("bigint").alias("n_test"),
         "roc_auc",
         F.col("area").alias("curve_area"),
     )
