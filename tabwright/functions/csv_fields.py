@@ -55,6 +55,12 @@ def split_fields(line: str) -> str:
         END"""
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line opens a quoted field that it does not close."""
+    closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+    return rf"""{line} RLIKE r'^(?:{closed_field},)*+"{_QUOTED_TEXT}\z'"""
+
+
 def undoubled(field: str) -> str:
     """The text of a field from :func:`split_fields`."""
     return f"""replace({field}, '""', '"')"""

@@ -14,14 +14,16 @@ from pyspark.sql.types import StructType
 from tabwright.functions.columns import columns, quoted, with_sql
 from tabwright.functions.csv_fields import (
     all_well_spelt,
+    ends_inside_quotes,
     fits,
     split_fields,
     typed,
     undoubled,
     unless_missing,
 )
+from tabwright.operators.ordered import OrderedRows
 from tabwright.sources.tables import local_table, spread
-from tabwright.sources.workspace import result_folder, staged
+from tabwright.sources.workspace import result_folder, staged, write_table
 
 # A line gets the first status that applies.
 STATUSES = ("header", "blank", "bad_quotes", "bad_width", "bad_type", "valid")
@@ -50,32 +52,13 @@ class CsvLoad:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Turn CSV files into a line table, with ``line_id`` in the order of file name and line.
-
-    Many tasks may read one file, a block each. The blocks' sizes then give every line its number.
-    """
-    text = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
+    """Turn CSV files into a line table, with ``line_id`` in the order of file name and line."""
+    return _in_file_order(spark.read.text(path).select(_origin(), "value")).selectExpr(
+        "_position + 1 AS line_id",
+        "_origin.file AS file_name",
+        "_position_in_file + 1 AS line_no",
         "value AS raw_line",
     )
-    # Serial numbers depend on how blocks are assigned to tasks, so they are fixed by writing them.
-    text = staged(text, "csv-lines")
-    # There is one row per block, as in the list of blocks that Spark keeps to plan the scan.
-    blocks = (
-        text.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .selectExpr(
-            "file_name",
-            "block",
-            "sum(n_lines) OVER (ORDER BY file_name, block) - last_serial AS id_shift",
-            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS line_shift",
-        )
-    )
-    return text.join(blocks, ["file_name", "block"]).selectExpr(
-        "serial + id_shift AS line_id", "file_name", "serial + line_shift AS line_no", "raw_line"
-    )
 
 
 def parse_lines(lines: DataFrame, layout: StructType) -> DataFrame:
@@ -200,25 +183,96 @@ def infer_types(df: DataFrame, fields: Column, names: list[str]) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, layout: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    layout: StructType | None = None,
+    multi_line: bool = True,
+    position: str | None = None,
+) -> DataFrame:
     """Read CSV files that have a header, with every missing token as null.
 
-    Without a ``layout``, one extra pass infers the types from all values. With one, a value that
-    does not fit its column fails the job; use :func:`load_lines` to set such lines aside instead.
+    A quoted field may hold line breaks. A short record is padded with nulls, and a long one fails
+    the job. Without a ``layout``, one extra pass infers the types from all values. With one, a
+    value that does not fit its column fails the job; use :func:`load_lines` to set such lines aside
+    instead.
+
+    Each file is read by one task. Turn ``multi_line`` off to let many tasks share a large file; a
+    line that ends inside quotes is then an error. ``position`` names a column to number the records
+    in, from 0 and through all files in the order of their names.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    text = _read_fields(spark, path, multi_line)
+    names = text.columns[1:]
     if layout is None:
-        inferred = infer_types(text, F.array(*columns(text.columns)), text.columns)
+        inferred = infer_types(text, F.array(*columns(names)), names)
         types = {row.column_name: row.inferred_type for row in sorted(inferred.collect())}
     else:
         types = {field.name: field.dataType.simpleString() for field in layout}
-    fields = [unless_missing(quoted(name)) for name in text.columns]
+    fields = [unless_missing(quoted(name)) for name in names]
     values = [
         f"""if({field} IS NULL OR {fits(typed(field, kind), kind)}, {typed(field, kind)},
             raise_error('not a valid {kind}: ' || {field})) AS {quoted(name)}"""
         for field, (name, kind) in zip(fields, types.items(), strict=True)
     ]
-    return text.selectExpr(*values)
+    if position is None:
+        return text.selectExpr(*values)
+    return _in_file_order(text).selectExpr(f"_position AS {quoted(position)}", *values)
+
+
+def import_csv(
+    spark: SparkSession, files: str, layout: StructType | None = None, path: str | None = None
+) -> DataFrame:
+    """Write the records of CSV files as a typed table, keyed by their source ``position``."""
+    records = read_csv(spark, files, layout, position="position")
+    return write_table(records, path or result_folder(spark, "csv-import"))
+
+
+def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Each record's ``_origin``, and its fields as text."""
+    if not multi_line:
+        unclosed = spark.read.text(path).where(ends_inside_quotes("value")).first()
+        if unclosed:
+            raise ValueError(f"a line ends inside quotes, which needs multi_line: {unclosed.value}")
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    header = spark.read.csv(path, **options).schema
+    names, schema = header.names, StructType(list(header)).add("_misfit", "string")
+    records = spark.read.csv(path, schema, columnNameOfCorruptRecord="_misfit", **options)
+    # Spark notices a wrong width only if all fields are read, so the error quotes them all.
+    n_fields = F.size(F.expr(split_fields(r"trim(BOTH '\r\n' FROM _misfit)")))
+    problem = F.concat_ws(",", F.lit("a record is too long or badly quoted"), *columns(names))
+    check = F.assert_true(F.col("_misfit").isNull() | n_fields.between(1, len(names)), problem)
+    return records.select(_origin(), *columns(names)).where(check.isNull())
+
+
+def _origin() -> Column:
+    """Where a row of a file scan comes from. Serial numbers ascend within a block."""
+    return F.expr("""struct(_metadata.file_path AS file, _metadata.file_block_start AS block,
+        monotonically_increasing_id() AS serial) AS _origin""")
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Add ``_position`` and ``_position_in_file``, from 0, to rows that have their ``_origin``.
+
+    Only one row per block is ordered. The blocks' sizes then give every row its number.
+    """
+    # Serial numbers depend on how blocks are assigned to tasks, so they are fixed by writing them.
+    rows = staged(rows, "csv-rows")
+    block = F.expr("_origin.file || char(1) || lpad(_origin.block, 19, '0')")
+    rows = rows.withColumn("_block", block)
+    sizes = rows.groupBy("_block", "_origin.file").agg(
+        F.count("*").alias("size"), (F.max("_origin.serial") + 1).alias("next_serial")
+    )
+    shifts = (
+        OrderedRows.of(staged(sizes, "csv-blocks"), "_block")
+        .running_sums({"end": "size"})
+        .selectExpr(
+            "_block",
+            "end - next_serial AS _position",
+            "sum(size) OVER (PARTITION BY file ORDER BY _block) - next_serial AS _position_in_file",
+        )
+    )
+    shifted = {name: f"_origin.serial + {name}" for name in ("_position", "_position_in_file")}
+    return with_sql(rows.join(staged(shifts, "csv-blocks"), "_block"), shifted)
 
 
 def _rows_where(parsed: DataFrame, condition: Column, *kept: Column | str) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 import re
 from itertools import product
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tabwright.functions.csv_fields import MISSING_TOKENS
 from tabwright.session import fallback_settings
 from tabwright.sources.csv import (
+    import_csv,
     infer_line_types,
     load_lines,
     parse_lines,
@@ -134,3 +136,42 @@ def test_a_value_that_breaks_the_declared_layout_fails_the_read(spark, tmp_path)
     (tmp_path / "a.csv").write_text("n\n1\n70 kg\n")
     with pytest.raises(PySparkException, match="not a valid int: 70 kg"):
         read_csv(spark, str(tmp_path), StructType.fromDDL("n int")).collect()
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'id,note\n1,"a\nb, c"\n2,d',
+        'id,note,n\r\n1,"x ""y""",2\r\n\r\n2\r\n3,z\r\n',
+        'id,note,n\n1,"\n\n2,b,3\n"\n2,5\'10",7\n3,"\\",\n',
+        "id,note,n\n" + "".join(f'{n},"{"long\n" * 5000}"\n' for n in range(100)),
+    ],
+    ids=["line break", "short records", "records inside a field", "long fields"],
+)
+def test_files_are_read_as_pandas_reads_them(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    found = read_csv(spark, str(tmp_path)).toPandas().fillna(-1)
+    pd.testing.assert_frame_equal(found, pd.read_csv(tmp_path / "a.csv").fillna(-1))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text('a,b\n1\n2,5"\n')
+    layout = StructType.fromDDL("a int, b string")
+    assert rows_of(read_csv(spark, str(tmp_path), layout, multi_line)) == [(1, None), (2, '5"')]
+    (tmp_path / "b.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(PySparkException, match="too long"):
+        read_csv(spark, str(tmp_path), layout, multi_line).select("a").collect()
+
+
+def test_reading_by_lines_never_invents_a_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"a\nb, c"\n2,d')
+    with pytest.raises(ValueError, match="ends inside quotes"):
+        read_csv(spark, str(tmp_path), multi_line=False)
+
+
+def test_imported_records_are_numbered_through_the_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,note\n7,"x\ny"\n5\n')
+    (tmp_path / "a.csv2").write_text("n,note\n6,z\n")
+    found = import_csv(spark, f"{tmp_path}/a.*", path=str(tmp_path / "table"))
+    assert rows_of(found) == [(0, 7, "x\ny"), (1, 5, None), (2, 6, "z")]
