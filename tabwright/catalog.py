@@ -32,8 +32,8 @@ def stated_sql(job: Job) -> str | None:
 
 
 def _is_job(member) -> bool:
-    """A job is a public function of ``(spark, data_dir)`` that may also take an ``output_dir``."""
+    """A job is a public function of ``(spark, data_dir)`` and of optional settings."""
     if not isfunction(member) or member.__name__.startswith("_"):
         return False
-    parameters = [name for name in signature(member).parameters if name != "output_dir"]
-    return parameters == ["spark", "data_dir"]
+    needed = [p.name for p in signature(member).parameters.values() if p.default is p.empty]
+    return needed == ["spark", "data_dir"]

@@ -1,7 +1,7 @@
-"""The two interfaces that every kind of classifier implements."""
+"""The interfaces that every kind of classifier implements."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Self
 
 import numpy as np
@@ -11,8 +11,6 @@ from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 from tabwright.models.training import TrainingSet
 
-Checker = Callable[[Block], np.ndarray]
-
 
 class Model(ABC):
     """A fitted classifier."""
@@ -21,9 +19,17 @@ class Model(ABC):
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the class number ``predicted`` and the scores behind it."""
 
+
+class BlockModel(Model):
+    """A model whose size does not grow with the rows, so that tasks can apply it to blocks."""
+
+    @abstractmethod
+    def hits(self, block: Block) -> np.ndarray:
+        """Which rows of a labelled block the model predicts right."""
+
     @abstractmethod
-    def checker(self) -> Checker:
-        """A function for tasks: which rows of a labelled block the model predicts right."""
+    def margins(self, block: Block) -> np.ndarray:
+        """For two classes, a number for each row that grows with the chance of class 1."""
 
 
 class Classifier(ABC):

@@ -39,10 +39,6 @@ class Block:
         """The rows that a training subset leaves out."""
         return self._with_copies(self.copies - self.member[:, subset])
 
-    def thinned(self, stride: int) -> "Block":
-        """One training row in every ``stride``, standing in for the others too."""
-        return self._rows(slice(None, None, stride), self.copies * stride)
-
     def slices(self, length: int) -> Iterator["Block"]:
         """The block in pieces of at most ``length`` rows. An empty block gives one empty piece."""
         for start in range(0, max(len(self), 1), length):

@@ -81,7 +81,7 @@ def descend(
     An epoch visits the subsets of ``training`` in turn, as batches. Each adds to the weights
     ``rate`` times its mean of ``(label - p) * p * (1 - p) * (1, x)``, where ``p`` is the score.
     """
-    features, batches = training.features, len(training.subsets)
+    features, batches = training.scaled[0], len(training.subsets)
     if epochs < 1 or features.coded or features.mean is not None:
         raise ValueError("a descent takes at least one epoch, on unscaled numeric features")
     weights = np.zeros(features.width + 1) if start is None else np.array(start, dtype=float)

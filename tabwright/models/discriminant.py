@@ -10,7 +10,6 @@ from tabwright.models.features import Features
 from tabwright.models.linear import DiscriminantModel
 from tabwright.models.training import TrainingSet
 
-MAX_WIDTH = 1024
 # With every term scaled to unit size, a direction with less scatter than this has none.
 _RANK_TOLERANCE = 1e-10
 
@@ -21,16 +20,19 @@ class LinearDiscriminant(Classifier):
 
     ``m`` is the class mean, ``q`` its share of the rows and ``P`` the Moore-Penrose inverse of the
     pooled within-class covariance, which constant terms and full sets of indicators make singular.
+    Each task holds that matrix once per subset, so a fit with over ``max_width`` terms is refused.
     """
 
+    max_width: int = 4096
+
     def fit_subsets(self, training: TrainingSet) -> list[DiscriminantModel]:
         features, n_classes = training.features, training.n_classes
-        if features.width > MAX_WIDTH:
-            raise ValueError(f"{features.width} terms are too many for a covariance matrix")
+        if features.width > self.max_width:
+            raise ValueError(f"{features.width} terms exceed max_width, which is {self.max_width}")
         subsets = range(len(training.subsets))
 
         # Products are summed around the overall mean, so that a large offset costs no precision.
-        sums = training.total(lambda block: block.copies @ block.dense)
+        sums = training.term_sums.sum(axis=0)[: len(features.numeric) + 1]
         centre = np.concatenate([[0.0], sums[1:] / max(sums[0], 1)])
 
         def moments(rows: Block) -> np.ndarray:
@@ -39,7 +41,8 @@ class LinearDiscriminant(Classifier):
             return np.vstack([class_sums, rows.gram(rows.copies)])
 
         totals = training.total(lambda b: np.array([moments(b.training(s)) for s in subsets]))
-        return [_solve(features, t[:n_classes], t[n_classes:], centre) for t in totals]
+        by_subset = zip(training.scaled, totals)
+        return [_solve(scaled, t[:n_classes], t[n_classes:], centre) for scaled, t in by_subset]
 
 
 def _solve(

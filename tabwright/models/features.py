@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import quoted
+from tabwright.functions.columns import column, quoted
+from tabwright.functions.missing import is_finite_array
 from tabwright.models.blocks import Block
-from tabwright.operators.encoding import code_column
+from tabwright.operators.encoding import code_column, codes_in_vector
 
 if TYPE_CHECKING:
     # Features are sent to every task, and with them any class that their annotations refer to.
@@ -27,6 +28,7 @@ class Features:
         coded: Columns of category codes, each with its number of codes. Indicators are never
             materialized; a row carries only its codes.
         matrix: An array column that holds the numeric features.
+        one_hot: A vector column that holds the indicators, in place of the code columns.
         discrete: Whether many rows have the same features, as with ratings or rounded
             measurements. Fits then count identical rows once, in a shuffle, and pass over the
             distinct rows only. This changes the cost of a fit and never its result.
@@ -36,6 +38,7 @@ class Features:
     numeric: Sequence[str] = ()
     coded: Sequence[tuple[str, int]] = ()
     matrix: str | None = None
+    one_hot: str | None = None
     discrete: bool = False
     mean: Sequence[float] | None = None
     divisor: Sequence[float] | None = None
@@ -61,7 +64,7 @@ class Features:
     def columns(self) -> list[str]:
         """The columns that the terms are read from."""
         numeric = [self.matrix] if self.matrix else self.numeric
-        return [*numeric, *(name for name, _ in self.coded)]
+        return [*numeric, *([self.one_hot] if self.one_hot else dict(self.coded))]
 
     @property
     def numbers(self) -> list[str]:
@@ -70,19 +73,37 @@ class Features:
             return [f"get({quoted(self.matrix)}, {i})" for i in range(len(self.numeric))]
         return [quoted(name) for name in self.numeric]
 
+    @property
+    def codes(self) -> list[Column]:
+        """Each category column's code; null if the row has none."""
+        if self.one_hot:
+            return codes_in_vector(self.one_hot, [size for _, size in self.coded])
+        return [column(name) for name, _ in self.coded]
+
     @property
     def inputs(self) -> tuple[Column, Column]:
-        """The arrays that :meth:`block` reads: a row's ``numbers`` and its ``hot`` terms."""
-        numbers = quoted(self.matrix) if self.matrix else f"array({', '.join(self.numbers)})"
-        start, hot = len(self.numeric) + 1, []
-        for name, size in self.coded:
-            hot.append(f"coalesce({quoted(name)} + {start}, {self.width + 1})")
+        """The arrays that :meth:`block` reads: a row's ``numbers`` and its ``hot`` terms.
+
+        A ``matrix`` array of the wrong length counts as all null.
+        """
+        n_numbers, numbers = len(self.numeric), f"array({', '.join(self.numbers)})"
+        if self.matrix:
+            matrix, nulls = quoted(self.matrix), f"array_repeat(NULL, {n_numbers})"
+            numbers = f"if(size({matrix}) = {n_numbers}, {matrix}, {nulls})"
+        start, hot = n_numbers + 1, []
+        for code, (_, size) in zip(self.codes, self.coded):
+            hot.append(F.coalesce(code + start, F.lit(self.width + 1)))
             start += size
         return (
-            F.expr(f"cast({numbers} AS array<double>) AS numbers"),
-            F.expr(f"cast(array({', '.join(hot)}) AS array<int>) AS hot"),
+            F.expr(f"cast({numbers} AS array<double>)").alias("numbers"),
+            F.array(*hot).cast("array<int>").alias("hot"),
         )
 
+    @property
+    def is_complete(self) -> Column:
+        """A filter for the rows that have every numeric feature, as a finite number."""
+        return is_finite_array(self.inputs[0], len(self.numeric)) if self.numeric else F.lit(True)
+
     def scale(self, sums: np.ndarray) -> np.ndarray:
         """Standardize raw terms, or weighted sums of them, along the first axis."""
         if self.mean is None:
@@ -102,8 +123,6 @@ class Features:
     def block(self, numbers: pa.ListArray, hot: pa.ListArray) -> Block:
         """Turn the Arrow form of :attr:`inputs` into a block. A null number becomes NaN."""
         n_rows, n_numbers = len(numbers), len(self.numeric)
-        if (numbers.value_lengths().to_numpy(zero_copy_only=False) != n_numbers).any():
-            raise ValueError(f"every row must have {n_numbers} numeric features")
         dense = np.ones((n_rows, n_numbers + 1))
         dense[:, 1:] = numbers.flatten().to_numpy(zero_copy_only=False).reshape(n_rows, n_numbers)
         hot_terms = hot.flatten().to_numpy().reshape(n_rows, len(self.coded))

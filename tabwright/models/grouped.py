@@ -5,11 +5,10 @@ they are fitted where their rows lie, in passes that they share.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +19,10 @@ from tabwright.models.features import Features
 from tabwright.models.logistic import Fit, LogisticRegression, fit_weights, row_losses
 from tabwright.models.newton import Penalty
 from tabwright.models.training import Measure, TrainingSet, labelled_block
-from tabwright.sources.tables import collect_at_most, local_table
+from tabwright.sources.tables import by_pages
 from tabwright.sources.workspace import staged
 
 ROWS_PER_TASK = 200_000
-# The names and models of the large groups are held in memory.
-MAX_LARGE_GROUPS = 100_000
 _GROUPS_PER_PASS = 64
 _RESULT = """n_rows bigint, n_positive bigint, coefficients array<double>, log_loss double,
     accuracy double"""
@@ -58,29 +55,24 @@ def fit_per_group(
         tallies = rows.withColumn("_copies", F.lit(1))
 
     penalty = settings.penalty_on(features.width + 1)
-    large, large_fits = _large_groups(tallies, rows_per_task), []
-    for names in batched(large, _GROUPS_PER_PASS):
+
+    def fit_together(groups: Sequence[Row]) -> list[tuple]:
+        names = [name for (name,) in groups]
         subsets = [F.col("_group") == name for name in names]
-        with TrainingSet(rows.where(F.col("_group").isin(*names)), features, subsets) as training:
-            large_fits += _fit(training.total, names, penalty, features)
+        with TrainingSet(rows.where(F.col("_group").isin(names)), features, subsets) as training:
+            return _fit(training.total, names, penalty, features)
 
-    small = tallies.where(~F.col("_group").isin(large))
+    large = tallies.groupBy("_group").count().where(F.col("count") > rows_per_task).drop("count")
+    large_fits = by_pages(large, _GROUPS_PER_PASS, fit_together, schema)
+    small = tallies.join(large_fits, "_group", "left_anti")
     return (
         _fit_in_tasks(small, penalty, features, schema)
-        .unionByName(local_table(df.sparkSession, large_fits, schema))
+        .unionByName(large_fits)
         .where("0 < n_positive AND n_positive < n_rows")
         .withColumnRenamed("_group", group)
     )
 
 
-def _large_groups(tallies: DataFrame, rows_per_task: int) -> list:
-    sizes = tallies.groupBy("_group").count().where(F.col("count") > rows_per_task)
-    large = collect_at_most(sizes, MAX_LARGE_GROUPS)
-    if large is None:
-        raise ValueError(f"over {MAX_LARGE_GROUPS} groups are large; raise rows_per_task")
-    return sorted(name for name, _ in large)
-
-
 def _fit_in_tasks(
     tallies: DataFrame, penalty: Penalty, features: Features, schema: StructType
 ) -> DataFrame:
@@ -100,7 +92,7 @@ def _fit(
     total: Callable[[Measure], np.ndarray], names: Sequence, penalty: Penalty, features: Features
 ) -> list[tuple]:
     """One result row for each of the groups ``names``, which are the subsets behind ``total``."""
-    weights = fit_weights(total, [Fit(penalty, subset) for subset in range(len(names))], features)
+    weights = fit_weights(total, [Fit(penalty, subset, features) for subset in range(len(names))])
 
     def describe(rows: Block, found: np.ndarray) -> np.ndarray:
         margins = rows.margins(found)

@@ -5,6 +5,10 @@ the node that they have reached. A node that is small by then is grown to the en
 others stay spread over many tasks, each of which now counts for few nodes, so that partial
 histograms remain small however wide the tree gets.
 
+Only the tops of the trees, down to those small nodes, are held in memory. The subtrees go straight
+into a table. A tree's held-out rows travel with its training rows, so that table also has their
+class counts at every node, from which any depth can be scored.
+
 MLlib's tree is no substitute: it tries sampled thresholds only, and it merges sibling leaves that
 favour the same class, which changes which leaves have a majority.
 """
@@ -12,6 +16,7 @@ favour the same class, which changes which leaves have a majority.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -25,15 +30,13 @@ from tabwright.models.blocks import PACKED, pack, packed_batch, unpack, unpacked
 from tabwright.models.gini import best_splits, count_columns
 from tabwright.models.ranked import RankedBlock, filled
 from tabwright.models.training import TrainingSet
-from tabwright.models.tree import Frontier, Nodes, Splits, TreeModel
+from tabwright.models.tree import LEAF, Branches, Frontier, Nodes, Splits, TreeModel
 from tabwright.operators.ordered import range_edges
 from tabwright.session import core_count
 from tabwright.sources.tables import cached
-from tabwright.sources.workspace import staged
+from tabwright.sources.workspace import Stage, staged, staging
 
 MAX_DEPTH = 30
-# Fitted trees are held in memory and sent to tasks, so a fit that could exceed this is refused.
-MAX_NODES = 1 << 23
 _NODE_BLOCKS = "tree long, node long, piece long, packed binary"
 # Nodes differ in size, so they are dealt to more partitions than there are cores.
 _PARTITIONS_PER_CORE = 3
@@ -43,10 +46,10 @@ _ROWS_PER_BLOCK = 100_000
 
 @dataclass(frozen=True)
 class DecisionTree(Classifier):
-    """A tree on numeric features that stops only at ``max_depth`` or at nodes it cannot split.
+    """A tree that stops only at ``max_depth`` or at nodes it cannot split.
 
     See :class:`TreeModel` for ``needs_majority``. The other settings bound what one task holds
-    and have no effect on the tree.
+    and have no effect on the tree. Neither would scaling, so a tree takes the raw terms.
     """
 
     max_depth: int
@@ -63,20 +66,30 @@ class DecisionTree(Classifier):
     ) -> list[list[TreeModel]]:
         """A split never depends on the depth limit, so every candidate is a top of the deepest."""
         deepest = max(candidates, key=lambda candidate: candidate.max_depth)
-        roots = _roots(training, deepest)
-        with cached(training.blocks.mapInArrow(_rank, PACKED)) as blocks:
-            trees = _grow(blocks, roots, deepest)
+        if not 0 <= deepest.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, not {deepest.max_depth}")
+        ranked = training.blocks.mapInArrow(_rank, PACKED)
+        with cached(ranked) as blocks, staging(ranked.sparkSession, "tree-rows") as stage:
+            nodes = staged(_grow(training, blocks, deepest, stage), "tree-nodes")
+        trees = [nodes.where(F.col("tree") == tree) for tree in range(len(training.subsets))]
+        features, n_classes = training.features, training.n_classes
         return [
-            [TreeModel(training.features, nodes, c.max_depth, c.needs_majority) for nodes in trees]
+            [TreeModel(features, tree, n_classes, c.max_depth, c.needs_majority) for tree in trees]
             for c in candidates
         ]
 
 
-def _grow(blocks: DataFrame, trees: list[Nodes], settings: DecisionTree) -> list[Nodes]:
-    n_classes, limit, finished = trees[0].counts.shape[1], settings.rows_per_task, []
+def _grow(
+    training: TrainingSet, blocks: DataFrame, settings: DecisionTree, stage: Stage
+) -> DataFrame:
+    """The nodes of each subset's ``tree``."""
+    n_classes, limit, all_blocks = training.n_classes, settings.rows_per_task, blocks
+    indicators = np.eye(n_classes)
+    class_counts = training.total(lambda block: block.member.T @ indicators[block.label])
+    tops, subtrees = [Nodes.leaves([1], [counts]) for counts in class_counts], []
     edges = _value_edges(blocks, limit)
     for depth in range(settings.max_depth):
-        frontiers = [nodes.frontier(depth) for nodes in trees]
+        frontiers = [nodes.frontier(depth) for nodes in tops]
         sizes = np.concatenate([f.open_sizes[f.open_sizes > 0] for f in frontiers])
         if not len(sizes):
             break
@@ -85,28 +98,15 @@ def _grow(blocks: DataFrame, trees: list[Nodes], settings: DecisionTree) -> list
         if depth and (can_finish or depth % settings.levels_per_shuffle == 0):
             if sizes.min() <= limit:
                 small = _regroup(blocks, frontiers, limit, large=False)
-                finished.append(_finish(small, len(trees), n_classes, settings.max_depth))
+                subtrees.append(_finish(small, len(tops), n_classes, settings.max_depth))
             if sizes.max() <= limit:
                 break
-            blocks = staged(_regroup(blocks, frontiers, limit, large=True), "tree-rows")
+            blocks = stage(_regroup(blocks, frontiers, limit, large=True))
         splits = best_splits(_histograms(blocks, frontiers, n_classes), n_classes, edges)
-        found = _by_tree(splits, len(trees))
-        trees = [nodes.split(Splits(*arrays)) for nodes, arrays in zip(trees, found)]
-    return [nodes.merged(*subtrees) for nodes, *subtrees in zip(trees, *finished)]
-
-
-def _roots(training: TrainingSet, settings: DecisionTree) -> list[Nodes]:
-    """One unsplit tree per subset, after checking that the grown trees will fit in memory."""
-    if training.features.coded or training.features.mean is not None:
-        raise ValueError("a tree takes unscaled numeric features only")
-    if not 0 <= settings.max_depth <= MAX_DEPTH:
-        raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, not {settings.max_depth}")
-    indicators = np.eye(training.n_classes)
-    class_counts = training.total(lambda block: block.member.T @ indicators[block.label])
-    most_nodes = 2 * np.minimum(class_counts.sum(axis=1), 2**settings.max_depth).sum()
-    if most_nodes > MAX_NODES:
-        raise ValueError(f"these trees could have {most_nodes:.0f} nodes; lower max_depth")
-    return [Nodes.leaves([1], [counts]) for counts in class_counts]
+        found = _by_tree(splits, len(tops))
+        tops = [nodes.split(Splits(*arrays)) for nodes, arrays in zip(tops, found)]
+    parts = [_top_nodes(all_blocks, tops), *subtrees]
+    return _merged(reduce(DataFrame.unionByName, parts), n_classes)
 
 
 def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +147,14 @@ def _regroup(
 ) -> DataFrame:
     """The rows of the large, or of the small, open nodes in blocks of one ``tree`` and ``node``.
 
-    A small node becomes a single block. A large one is dealt out in pieces to many tasks.
+    A small node becomes a single block. A large one is dealt out in pieces to many tasks. Held-out
+    rows follow in blocks of their own, whose ``tree`` is their column of ``member``.
     """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
         for block in unpacked(batches, RankedBlock):
-            for tree, node, size, rows in block.open_nodes(frontiers):
+            for tree, node, size, rows in block.open_nodes(2 * frontiers):
                 pieces = math.ceil(size / rows_per_task)
                 if (pieces > 1) == large:
                     yield _block_batch(tree, node, source % pieces, block.part(rows, tree))
@@ -166,24 +167,71 @@ def _regroup(
     n_rows = sum(frontier.open_sizes.sum() for frontier in frontiers)
     cores = core_count(blocks.sparkSession)
     partitions = max(_PARTITIONS_PER_CORE * cores, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    owner = F.col("tree") % len(frontiers)
     return (
         blocks.mapInArrow(route, _NODE_BLOCKS)
-        .repartition(partitions, "tree", "node", "piece")
-        .sortWithinPartitions("tree", "node")
+        .repartition(partitions, owner, "node", "piece")
+        .sortWithinPartitions(owner, "node", "tree")
         .mapInArrow(gather, _NODE_BLOCKS)
     )
 
 
-def _finish(small: DataFrame, n_trees: int, n_classes: int, max_depth: int) -> list[Nodes]:
-    """Grow each small node's subtree in the task that holds its rows."""
+def _finish(small: DataFrame, n_trees: int, n_classes: int, max_depth: int) -> DataFrame:
+    """Grow each small node's subtree in the task that holds its rows, held-out ones too."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tree, root, block in _node_blocks(batches):
-            nodes = block.grow(tree, root, max_depth, n_classes)
-            yield _node_batch(tree, nodes.node, nodes.feature, nodes.threshold, nodes.counts)
+        by_node = groupby(_node_blocks(batches), lambda entry: (entry[0] % n_trees, entry[1]))
+        for (tree, root), entries in by_node:
+            nodes = next(entries)[2].grow(tree, root, max_depth, n_classes)
+            visits = (block.visits(nodes, column, n_classes) for column, _, block in entries)
+            # The root is also a leaf of the tree's top, where its rows are counted.
+            is_below = (nodes.node != root)[:, None]
+            held_out = sum(visits, 0 * nodes.counts)
+            yield _counted_batch(tree, nodes, nodes.counts * is_below, held_out * is_below)
+
+    return small.mapInArrow(grow, _node_schema(2 * n_classes))
+
+
+def _top_nodes(blocks: DataFrame, tops: list[Nodes]) -> DataFrame:
+    """Rows with the training counts of the nodes held in memory, and rows with held-out counts."""
+    n_classes, shapes = tops[0].counts.shape[1], [nodes.branches for nodes in tops]
 
-    grown = small.mapInArrow(grow, _node_schema(n_classes))
-    return [Nodes(*arrays) for arrays in _by_tree(grown, n_trees)]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in unpacked(batches, RankedBlock):
+            for tree, branches in enumerate(shapes):
+                visits = block.visits(branches, len(shapes) + tree, n_classes)
+                yield _counted_batch(tree, branches, 0 * visits, visits).filter(visits.any(axis=1))
+
+    trained = [_counted_batch(tree, n, n.counts, 0 * n.counts) for tree, n in enumerate(tops)]
+    held_out = blocks.mapInArrow(count, _node_schema(2 * n_classes))
+    return held_out.unionByName(blocks.sparkSession.createDataFrame(pa.Table.from_batches(trained)))
+
+
+def _merged(parts: DataFrame, n_classes: int) -> DataFrame:
+    """One row per node, with the columns of a node table and its ``held_out_counts``."""
+    counts = count_columns(2 * n_classes)
+    trained, held_out = counts[:n_classes], counts[n_classes:]
+    nodes = parts.groupBy("tree", "node").agg(
+        F.expr(f"max(if(feature = {LEAF}, NULL, struct(feature, value))) AS split"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+    return nodes.selectExpr(
+        "tree",
+        "int(node) AS node",
+        "length(bin(node)) - 1 AS depth",
+        "int(split.feature) AS feature",
+        "split.value AS threshold",
+        f"{' + '.join(trained)} AS n_rows",
+        f"array({', '.join(trained)}) AS class_counts",
+        f"array({', '.join(held_out)}) AS held_out_counts",
+    )
+
+
+def _counted_batch(
+    tree: int, nodes: Branches, trained: np.ndarray, held_out: np.ndarray
+) -> pa.RecordBatch:
+    counts = np.hstack([trained, held_out])
+    return _node_batch(tree, nodes.node, nodes.feature, nodes.threshold, counts)
 
 
 def _block_batch(tree: int, node: int, piece: int, block: RankedBlock) -> pa.RecordBatch:
@@ -213,7 +261,7 @@ def _node_batch(
 
 
 def _by_tree(df: DataFrame, n_trees: int) -> list[tuple[np.ndarray, ...]]:
-    """Fetch a table with at most one row per node: its nodes, features, thresholds and counts."""
+    """Fetch one level's splits: their nodes, features, thresholds and counts."""
     tree, node, feature, threshold, *counts = (values.to_numpy() for values in df.toArrow().columns)
     arrays = node, feature, threshold, np.column_stack(counts)
     return [tuple(array[tree == index] for array in arrays) for index in range(n_trees)]

@@ -6,40 +6,39 @@ Seeger, 2001). Their weights are fitted on all training rows, by Newton steps on
 corner is smoothed (Chapelle, 2007).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scoring import threshold_label
-from tabwright.models.base import Checker, Classifier, Model
-from tabwright.models.blocks import PACKED, Block, packed_batch, unpacked
+from tabwright.models.base import BlockModel, Classifier
+from tabwright.models.blocks import Block, unpacked
 from tabwright.models.features import Features
 from tabwright.models.newton import MAX_PASSES, Expansion
 from tabwright.models.training import TrainingSet
+from tabwright.session import side_by_side
 from tabwright.sources.tables import spread
 
-MAX_WIDTH = 4096
 _CANDIDATES_PER_LANDMARK = 8
 _ROWS_PER_SLICE = 1024
-_PILOT_ROWS = 100_000
-_MAX_STRIDE = 64
+_FITS_PER_PASS = 8
 # Half the width of the parabola that replaces the hinge's corner.
 _CORNER = 0.3
 # Stop when a step promises less than this share of the objective. Beyond that, the landmarks and
 # not the solver limit how closely the predictions follow the exact classifier.
 _TOLERANCE = 3e-3
-# Training passes run in single precision. Adding this share keeps their Hessians definite.
+# Kernel terms are rounded to single precision. Adding this share keeps their Hessians definite.
 _PRECISION = 1e-5
 
 
 @dataclass(frozen=True)
-class KernelModel(Model):
+class KernelModel(BlockModel):
     """``weights[0] + sum(weights[j + 1] * exp(-gamma * |x - landmarks[j]|**2))``."""
 
     features: Features
@@ -58,11 +57,10 @@ class KernelModel(Model):
         scored = spread(df).withColumn("margin", margin(*self.features.inputs))
         return scored.withColumn("predicted", predicted)
 
-    def checker(self) -> Checker:
-        return lambda block: (self.margins(block) > 0) == block.label
+    def hits(self, block: Block) -> np.ndarray:
+        return (self.margins(block) > 0) == block.label
 
     def margins(self, block: Block) -> np.ndarray:
-        """The decision value of each row."""
         kernel = _Kernel(self.landmarks, self.gamma)
         slices = (_points(self.features, rows) for rows in block.slices(_ROWS_PER_SLICE))
         return np.concatenate([kernel.terms(points) @ self.weights for points in slices])
@@ -72,48 +70,32 @@ class KernelModel(Model):
 class RbfSvm(Classifier):
     """A soft-margin classifier with a free intercept; ``gamma`` defaults to 1 over the width.
 
-    The landmarks are training rows, drawn by ``seed`` from the rows as they are stored.
+    The landmarks are training rows, drawn by a hash of ``seed`` and their content. The model
+    therefore does not depend on how the rows are ordered or partitioned. Tasks write rows out
+    densely, so a fit with over ``max_width`` terms is refused.
     """
 
     c: float = 1.0
     gamma: float | None = None
     n_landmarks: int = 512
     seed: int = 0
+    max_width: int = 16_384
 
     def fit_subsets(self, training: TrainingSet) -> list[KernelModel]:
-        if training.features.width > MAX_WIDTH:
-            raise ValueError(f"{training.features.width} terms are too many for dense distances")
-        sizes = training.total(lambda block: block.member.sum(axis=0))
-        return [self._fit(training, subset, n_rows) for subset, n_rows in enumerate(sizes)]
-
-    def _fit(self, training: TrainingSet, subset: int, n_rows: float) -> KernelModel:
-        features = training.features
-        gamma = self.gamma or 1 / features.width
-        chance = _CANDIDATES_PER_LANDMARK * self.n_landmarks / max(n_rows, 1)
-        candidates = _draw_points(training, subset, chance, self.seed)
-        landmarks = _spread_out(candidates, self.n_landmarks, gamma, self.seed)
-        kernel = _Kernel(landmarks, gamma)
-        ridge = np.pad(kernel.terms(landmarks)[:, 1:], (1, 0)) / self.c
-
-        def objective(weights: np.ndarray, corner: float = _CORNER, stride: int = 1) -> Expansion:
-            def measure(block: Block) -> np.ndarray:
-                rows = block.training(subset).thinned(stride)
-                return _hinge(rows, features, kernel, weights, corner).flat()
-
-            loss, gradient, hessian = Expansion.of_flat(training.total(measure))
-            hessian += _PRECISION * np.diag(np.diag(hessian) + 1)
-            pull = ridge @ weights
-            return Expansion(loss + weights @ pull / 2, gradient + pull, hessian + ridge)
-
-        # On a large table, cheap passes over every few rows find the weights to start from.
-        stride = int(np.clip(n_rows // _PILOT_ROWS, 1, _MAX_STRIDE))
-        # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
-        # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
-        _, gradient, damper = objective(np.zeros(len(ridge)), 1.0, stride)
-        weights = -0.9 * np.linalg.solve(damper, gradient)
-        if stride > 1:
-            weights = _minimize(partial(objective, stride=stride), weights, damper)
-        return KernelModel(features, gamma, landmarks, _minimize(objective, weights, damper))
+        return self.fit_grid([self], training)[0]
+
+    @classmethod
+    def fit_grid(
+        cls, candidates: Sequence["RbfSvm"], training: TrainingSet
+    ) -> list[list[KernelModel]]:
+        width, limit = training.features.width, min(c.max_width for c in candidates)
+        if width > limit:
+            raise ValueError(f"{width} terms exceed max_width, which is {limit}")
+        grid = []
+        for together in batched(candidates, _FITS_PER_PASS):
+            fits = [partial(_fit, training, i, together) for i in range(len(training.subsets))]
+            grid += map(list, zip(*side_by_side(training.rows.sparkSession, *fits)))
+        return grid
 
 
 class _Kernel:
@@ -127,23 +109,58 @@ class _Kernel:
 
     def terms(self, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
         centred = points - self.centre
-        lifted = np.ones((len(points), len(self.exponents)), precision)
+        lifted = np.ones((len(points), len(self.exponents)))
         lifted[:, :-2], lifted[:, -2] = centred, _lengths(centred)
-        exponent = lifted @ self.exponents.astype(precision)
-        # The floor keeps products of terms out of the subnormal range, where arithmetic is slow.
-        return np.exp(np.clip(exponent, -40.0, 0.0, out=exponent), out=exponent)
-
-
-def _minimize(
-    objective: Callable[[np.ndarray], Expansion], weights: np.ndarray, damper: np.ndarray
-) -> np.ndarray:
-    """Newton steps from ``weights``, with more of ``damper`` in the Hessian after a failed one."""
-    current, damping = objective(weights), 0.02
+        exponent = (lifted @ self.exponents).astype(precision, copy=False)
+        # The floor keeps terms out of the subnormal range, where arithmetic is slow.
+        np.exp(np.clip(exponent, -40.0, 0.0, out=exponent), out=exponent)
+        return exponent.astype(np.float64, copy=False)
+
+
+def _fit(training: TrainingSet, subset: int, candidates: Sequence[RbfSvm]) -> list[KernelModel]:
+    """Fit the candidates on one subset, in shared passes. Those that differ in c share a kernel."""
+    features = training.scaled[subset]
+    shapes = [(c.n_landmarks, c.seed, c.gamma or 1 / features.width) for c in candidates]
+    drawn = {draw: _draw_points(training, subset, *draw) for draw in {s[:2] for s in shapes}}
+    landmarks = {shape: _spread_out(drawn[shape[:2]], *shape) for shape in set(shapes)}
+    kernels = {shape: _Kernel(points, shape[2]) for shape, points in landmarks.items()}
+    solvers = [
+        _newton(np.pad(kernels[shape].terms(landmarks[shape])[:, 1:], (1, 0)) / candidate.c)
+        for candidate, shape in zip(candidates, shapes)
+    ]
+    trials, weights = dict(enumerate(map(next, solvers))), {}
+    while trials:
+        wanted = [(kernels[shapes[fit]], *trial) for fit, trial in trials.items()]
+        sums = training.total(partial(_hinges, features, subset, wanted))
+        ends = np.cumsum([Expansion.flat_size(len(w)) for w, _ in trials.values()])
+        for fit, flat in zip(list(trials), np.split(sums, ends)):
+            try:
+                trials[fit] = solvers[fit].send(Expansion.of_flat(flat))
+            except StopIteration as finished:
+                weights[fit] = finished.value
+                del trials[fit]
+    return [KernelModel(features, s[2], landmarks[s], weights[fit]) for fit, s in enumerate(shapes)]
+
+
+def _newton(ridge: np.ndarray) -> Generator[tuple[np.ndarray, float], Expansion, np.ndarray]:
+    """Damped Newton steps. Yields weights and a corner, and is sent the hinge loss there."""
+
+    def objective(weights: np.ndarray, corner: float = _CORNER):
+        loss, gradient, hessian = yield weights, corner
+        hessian += _PRECISION * np.diag(np.diag(hessian) + 1)
+        pull = ridge @ weights
+        return Expansion(loss + weights @ pull / 2, gradient + pull, hessian + ridge)
+
+    # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
+    # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
+    _, gradient, damper = yield from objective(np.zeros(len(ridge)), 1.0)
+    weights, damping = -0.9 * np.linalg.solve(damper, gradient), 0.02
+    current = yield from objective(weights)
     for _ in range(MAX_PASSES):
         step = -np.linalg.solve(current.hessian + damping * damper, current.gradient)
         if -current.gradient @ step <= _TOLERANCE * max(current.value, 1.0):
             return weights + step
-        trial = objective(weights + step)
+        trial = yield from objective(weights + step)
         if trial.value < current.value:
             weights, current, damping = weights + step, trial, damping / 4
         else:
@@ -151,43 +168,59 @@ def _minimize(
     raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
 
 
-def _hinge(
-    block: Block, features: Features, kernel: _Kernel, weights: np.ndarray, corner: float
-) -> Expansion:
-    """The hinge loss, replaced by a parabola within ``corner`` of its kink."""
-    size, single = len(weights), np.float32
-    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size), single)
-    for rows in block.slices(_ROWS_PER_SLICE):
-        terms = kernel.terms(_points(features, rows), single)
-        side = 2.0 * rows.label - 1
-        shortfall = 1 - side * (terms @ weights.astype(single))
-        pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
-        loss += rows.copies @ np.where(shortfall > corner, shortfall, corner * pull**2)
-        gradient -= (rows.copies * side * pull).astype(single) @ terms
-        in_corner = np.abs(shortfall) <= corner
-        bending = terms[in_corner]
-        bending *= np.sqrt(rows.copies[in_corner, None], dtype=single)
-        hessian += bending.T @ bending
-    return Expansion(loss, gradient, hessian / (2 * corner))
-
-
-def _draw_points(training: TrainingSet, subset: int, chance: float, seed: int) -> np.ndarray:
-    """The distinct points among training rows that are each drawn with the given chance."""
-    features = training.features
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for block in unpacked(batches):
-            drawn = random.random(len(block)) < chance * block.member[:, subset]
-            if drawn.any():
-                rows = Block(block.dense[drawn], block.hot[drawn], block.n_terms)
-                yield packed_batch(_points(features, rows).tobytes())
-
-    cells = training.blocks.mapInArrow(draw, PACKED).toArrow()["packed"].to_pylist()
-    return np.unique(np.frombuffer(b"".join(cells)).reshape(-1, features.width), axis=0)
-
-
-def _spread_out(candidates: np.ndarray, count: int, gamma: float, seed: int) -> np.ndarray:
+def _hinges(features: Features, subset: int, trials: Sequence[tuple], block: Block) -> np.ndarray:
+    """For each kernel, weights and corner: the hinge loss, with a parabola around its kink."""
+    totals = [(0.0, 0.0, 0.0)] * len(trials)
+    for rows in block.training(subset).slices(_ROWS_PER_SLICE):
+        points, side = _points(features, rows), 2.0 * rows.label - 1
+        terms = {kernel: kernel.terms(points, np.float32) for kernel in {t[0] for t in trials}}
+        for trial, (kernel, weights, corner) in enumerate(trials):
+            shortfall = 1 - side * (terms[kernel] @ weights)
+            pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
+            loss = rows.copies @ np.where(shortfall > corner, shortfall, corner * pull**2)
+            in_corner = np.abs(shortfall) <= corner
+            bending = terms[kernel][in_corner]
+            bending *= np.sqrt(rows.copies[in_corner, None] / (2 * corner))
+            own = loss, -(rows.copies * side * pull) @ terms[kernel], bending.T @ bending
+            totals[trial] = Expansion(*map(np.add, totals[trial], own))
+    return np.concatenate([total.flat() for total in totals])
+
+
+def _draw_points(training: TrainingSet, subset: int, n_landmarks: int, seed: int) -> np.ndarray:
+    """The distinct training rows with the smallest hashes, a few for each landmark.
+
+    A pass fetches the hashes below a bound, which is raised if copies have left too few.
+    """
+    features, count = training.scaled[subset], _CANDIDATES_PER_LANDMARK * n_landmarks
+    bound, n_dense = 1.25 * count / max(training.term_sums[subset, 0], 1), len(features.numeric) + 1
+    while True:
+        below = partial(_hashed_below, subset=subset, seed=seed, bound=bound)
+        rows = training.blocks.mapInArrow(below, "hash double, row array<double>").distinct()
+        drawn = rows.toArrow().sort_by("hash")["row"][:count].combine_chunks()
+        if len(drawn) == count or bound >= 1:
+            break
+        bound *= 1.25 * count / (len(drawn) + 1) + 1
+    cells = drawn.flatten().to_numpy().reshape(len(drawn), n_dense + len(features.coded))
+    block = Block(cells[:, :n_dense], cells[:, n_dense:].astype(int), features.width + 1)
+    return _points(features, block)
+
+
+def _hashed_below(
+    batches: Iterator[pa.RecordBatch], subset: int, seed: int, bound: float
+) -> Iterator[pa.RecordBatch]:
+    """The raw cells of the training rows whose hash, a number from 0 to 1, is below the bound."""
+    for block in unpacked(batches):
+        rows = block.training(subset)
+        cells, hashes = np.hstack([rows.dense, rows.hot]) + 0.0, np.full(len(rows), seed, np.uint64)
+        for values in [*cells.view(np.uint64).T, 0]:
+            hashes += values
+            hashes = (hashes ^ hashes >> 32) * 0x9E3779B97F4A7C15
+        shares = hashes / 2.0**64
+        drawn = pa.array(list(cells[shares < bound]), pa.list_(pa.float64()))
+        yield pa.record_batch({"hash": shares[shares < bound], "row": drawn})
+
+
+def _spread_out(candidates: np.ndarray, count: int, seed: int, gamma: float) -> np.ndarray:
     """Choose well-spread landmarks by randomly pivoted Cholesky (Chen et al., 2022).
 
     Each is drawn in proportion to how little of it the earlier ones explain.

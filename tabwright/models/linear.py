@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import array_literal, column
 from tabwright.functions.scoring import linear_score, sigmoid, threshold_label
-from tabwright.models.base import Checker, Model
+from tabwright.models.base import BlockModel
 from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 from tabwright.sources.tables import local_table
 
 
 @dataclass(frozen=True)
-class LogisticModel(Model):
+class LogisticModel(BlockModel):
     """A sigmoid over a weighted sum; ``weights`` has one entry per term, the intercept first."""
 
     features: Features
@@ -32,9 +32,11 @@ class LogisticModel(Model):
         scored = df.withColumn("score", self.score)
         return scored.withColumn("predicted", threshold_label(F.col("score"), inclusive=False))
 
-    def checker(self) -> Checker:
-        weights = self.features.raw_weights(self.weights)
-        return lambda block: (block.margins(weights) > 0) == block.label
+    def hits(self, block: Block) -> np.ndarray:
+        return (self.margins(block) > 0) == block.label
+
+    def margins(self, block: Block) -> np.ndarray:
+        return block.margins(self.features.raw_weights(self.weights))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weights as a table of ``position``, ``term`` and ``coefficient``."""
@@ -43,7 +45,7 @@ class LogisticModel(Model):
 
 
 @dataclass(frozen=True)
-class DiscriminantModel(Model):
+class DiscriminantModel(BlockModel):
     """One weighted sum per class. The greatest wins, and the smallest class wins a tie."""
 
     features: Features
@@ -58,10 +60,12 @@ class DiscriminantModel(Model):
         scored = df.withColumn("margins", margins.cast("array<double>"))
         return scored.withColumn("predicted", predicted)
 
-    def checker(self) -> Checker:
-        return self._hits
+    def margins(self, block: Block) -> np.ndarray:
+        if len(self.classes) < 2:
+            return np.zeros(len(block))
+        return block.margins(self.features.raw_weights(np.subtract(*self.weights[::-1])))
 
-    def _hits(self, block: Block) -> np.ndarray:
+    def hits(self, block: Block) -> np.ndarray:
         if not self.classes:
             return np.zeros(len(block), bool)
         margins = [block.margins(self.features.raw_weights(weights)) for weights in self.weights]
@@ -89,8 +93,8 @@ def _margin(features: Features, weights: Sequence[float]) -> Column:
     raw = features.raw_weights(weights).tolist()
     start = len(features.numeric) + 1
     margin = linear_score(features.numbers, raw[:start])
-    for name, size in features.coded:
+    for code, (_, size) in zip(features.codes, features.coded):
         by_code = array_literal(raw[start : start + size], "double")
-        margin += F.coalesce(F.get(by_code, column(name)), F.lit(0.0))
+        margin += F.coalesce(F.get(by_code, code), F.lit(0.0))
         start += size
     return margin

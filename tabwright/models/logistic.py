@@ -8,7 +8,7 @@ Each further pass is one Newton step on the exact loss.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,8 @@ class LogisticRegression(Classifier):
     """Minimizes ``c`` times the summed log loss plus a penalty on the weights.
 
     The penalty is ``l2`` (half the summed squares) or ``l1`` (the summed absolute values), under
-    which a weight that is zero at the optimum is exactly 0.
+    which a weight that is zero at the optimum is exactly 0. A fit that does not converge raises an
+    ``ArithmeticError``, and one without rows has zero weights.
     """
 
     c: float = 1.0
@@ -60,8 +61,9 @@ class LogisticRegression(Classifier):
             weights = [fit_wide_logistic(training, i, **asdict(settings)) for settings, i in fits]
         else:
             n_terms = features.width + 1
-            weights = _fit_in_passes(training, [Fit(s.penalty_on(n_terms), i) for s, i in fits])
-        models = [LogisticModel(features, found.tolist()) for found in weights]
+            problems = [Fit(s.penalty_on(n_terms), i, training.scaled[i]) for s, i in fits]
+            weights = _fit_in_passes(training, problems)
+        models = map(LogisticModel, cycle(training.scaled), (found.tolist() for found in weights))
         return [list(own) for own in batched(models, len(subsets))]
 
     def penalty_on(self, n_terms: int) -> Penalty:
@@ -76,21 +78,21 @@ class Fit(NamedTuple):
 
     penalty: Penalty
     subset: int
+    features: Features
 
 
 def fit_weights(
     total: Callable[[Measure], np.ndarray],
     fits: Sequence[Fit],
-    features: Features,
     starts: Sequence[newton.Start] | None = None,
 ) -> list[np.ndarray]:
     """The optimal weights for each fit; ``total`` sums over the rows."""
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> list[Expansion]:
-        wanted = [(fits[problem].subset, weights) for problem, weights in trials.items()]
+        wanted = [(fits[i].subset, fits[i].features, weights) for i, weights in trials.items()]
 
         def measure(block: Block) -> np.ndarray:
-            return np.array([_log_loss(block.training(s), features, w).flat() for s, w in wanted])
+            return np.array([_log_loss(block.training(s), f, w).flat() for s, f, w in wanted])
 
         return [Expansion.of_flat(sums) for sums in total(measure)]
 
@@ -107,16 +109,16 @@ def _fit_in_passes(training: TrainingSet, fits: Sequence[Fit]) -> list[np.ndarra
     features, weights = training.features, []
     for together in batched(fits, max(1, _CELLS_PER_PASS // (features.width + 1) ** 2)):
         starts = _starting_points(training, together)
-        weights += fit_weights(training.total, together, features, starts)
+        weights += fit_weights(training.total, together, starts)
     return weights
 
 
 def _starting_points(training: TrainingSet, fits: Sequence[Fit]) -> list[newton.Start]:
     """One pass: per fit, the minimum of the tasks' approximations, and the loss at zero."""
     subsets = sorted({fit.subset for fit in fits})
-    sums = training.total_over_tasks(partial(_approximate_losses, training.features, subsets))
+    sums = training.total_over_tasks(partial(_approximate_losses, training.scaled, subsets))
     zero, starts = np.zeros(training.features.width + 1), []
-    for penalty, subset in fits:
+    for penalty, subset, _ in fits:
         quadratic = Expansion.of_flat(sums[subsets.index(subset)])
         weights, _ = newton.step(zero, quadratic, penalty)
         starts.append(newton.Start(weights, quadratic.value))
@@ -124,14 +126,14 @@ def _starting_points(training: TrainingSet, fits: Sequence[Fit]) -> list[newton.
 
 
 def _approximate_losses(
-    features: Features, subsets: Sequence[int], blocks: Iterator[Block]
+    scaled: Sequence[Features], subsets: Sequence[int], blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
     """Per block and subset, the quadratic around the task's own fit, written around zero."""
     own_fits = {}
     for block in blocks:
         quadratics = []
         for subset in subsets:
-            rows = block.training(subset)
+            rows, features = block.training(subset), scaled[subset]
             if subset not in own_fits:
                 own_fits[subset] = _rough_fit(rows, features)
             _, gradient, hessian = _log_loss(rows, features, own_fits[subset])

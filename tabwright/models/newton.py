@@ -35,6 +35,11 @@ class Expansion(NamedTuple):
         lower = np.tri(len(self.gradient), dtype=bool)
         return np.concatenate([[self.value], self.gradient, self.hessian[lower]])
 
+    @staticmethod
+    def flat_size(n_weights: int) -> int:
+        """The length of :meth:`flat`."""
+        return (n_weights + 1) * (n_weights + 2) // 2
+
     @classmethod
     def of_flat(cls, flat: np.ndarray) -> "Expansion":
         """The inverse of :meth:`flat`."""

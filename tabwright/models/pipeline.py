@@ -13,14 +13,14 @@ from tabwright.models.base import Classifier, Model
 from tabwright.models.features import Features
 from tabwright.models.kernel import KernelModel
 from tabwright.models.linear import DiscriminantModel, LogisticModel
-from tabwright.models.tree import Nodes, TreeModel
+from tabwright.models.tree import TreeModel
 from tabwright.operators.encoding import Vocabulary, code_column
 from tabwright.sources.tables import local_table
 from tabwright.sources.workspace import join_path
 
 _STORABLE = {
     kind.__name__: kind
-    for kind in (Features, Nodes, LogisticModel, DiscriminantModel, KernelModel, TreeModel)
+    for kind in (Features, LogisticModel, DiscriminantModel, KernelModel, TreeModel)
 }
 
 
@@ -72,7 +72,7 @@ class FittedPipeline(ml.Model, MLWritable, MLReadable):
     """A model, whose features hold the scaler, and the vocabulary that encodes its categories.
 
     ``transform`` scores raw rows, where a missing or unseen category sets none of its column's
-    indicators. ``save`` writes the model as JSON and the vocabulary as Parquet.
+    indicators. ``save`` writes the model as JSON, and the vocabulary and a tree's nodes as Parquet.
     """
 
     def __init__(self, model: Model, vocabulary: Vocabulary | None = None):
@@ -102,7 +102,8 @@ class _Writer(MLWriter):
     def saveImpl(self, path: str) -> None:
         model, vocabulary = self.pipeline.model, self.pipeline.vocabulary
         if isinstance(model, TreeModel):
-            model = replace(model, nodes=model.nodes.cut(model.max_depth))
+            model.node_table().write.parquet(join_path(path, "nodes"))
+            model = replace(model, nodes=None)
         if vocabulary is not None:
             vocabulary.save(join_path(path, "vocabulary"))
         metadata = {
@@ -119,7 +120,10 @@ class _Reader(MLReader):
         metadata, vocabulary = DefaultParamsReader.loadMetadata(path, self.sparkSession), None
         if metadata["hasVocabulary"]:
             vocabulary = Vocabulary.load(self.sparkSession, join_path(path, "vocabulary"))
-        return FittedPipeline(json.loads(metadata["model"], object_hook=_from_json), vocabulary)
+        model = json.loads(metadata["model"], object_hook=_from_json)
+        if isinstance(model, TreeModel):
+            model = replace(model, nodes=self.sparkSession.read.parquet(join_path(path, "nodes")))
+        return FittedPipeline(model, vocabulary)
 
 
 def _to_json(part) -> dict:

@@ -8,7 +8,7 @@ import numpy as np
 
 from tabwright.models.blocks import Block
 from tabwright.models.gini import Histogram, best_split
-from tabwright.models.tree import LEAF, Frontier, Nodes
+from tabwright.models.tree import LEAF, Branches, Frontier, Nodes
 
 # A histogram covers as many features at a time as keep it, and its work, within this many cells.
 _CELLS_PER_HISTOGRAM = 1 << 22
@@ -29,7 +29,8 @@ class RankedBlock:
     """Labelled rows with each feature as its place among the ascending distinct ``values``.
 
     Where values are few, as with pixels, a feature takes one byte. ``member`` has one column per
-    tree, with the number of times that the row counts in it.
+    tree, with the number of times that the row counts in it, and then one per tree with the number
+    of times that it is held out.
     """
 
     values: np.ndarray
@@ -42,9 +43,12 @@ class RankedBlock:
 
     @classmethod
     def of(cls, block: Block) -> "RankedBlock":
-        """Rank the numeric features of a training block."""
-        values = np.unique(block.dense[:, 1:])
-        return cls(values, _places(block.dense[:, 1:], values), block.label, block.member)
+        """Rank the terms of a training block."""
+        cells = (block.matrix() if block.hot.size else block.dense)[:, 1:]
+        member = np.hstack([block.member, block.copies[:, None] - block.member])
+        member = member.astype(np.min_scalar_type(int(member.max())))
+        values = np.unique(cells)
+        return cls(values, _places(cells, values), block.label, member)
 
     @classmethod
     def joined(cls, blocks: Sequence["RankedBlock"]) -> "RankedBlock":
@@ -63,8 +67,8 @@ class RankedBlock:
         return RankedBlock(values, ranks, self.label[rows], member)
 
     def open_nodes(self, frontiers: Sequence[Frontier]) -> Iterator[OpenNode]:
-        """The open nodes of all trees that this block's rows have reached."""
-        for tree in np.flatnonzero(self.member.any(axis=0)):
+        """The open nodes that this block's rows have reached, with a frontier per member column."""
+        for tree in np.flatnonzero(self.member[:, : len(frontiers)].any(axis=0)):
             branches, depth, open_sizes = frontiers[tree]
             index = branches.locate(self.ranks, depth, self.values)
             rows = np.flatnonzero((open_sizes[index] > 0) & (self.member[:, tree] > 0))
@@ -72,6 +76,11 @@ class RankedBlock:
             for i in np.unique(reached):
                 yield OpenNode(tree, branches.node[i], open_sizes[i], rows[reached == i])
 
+    def visits(self, branches: Branches, column: int, n_classes: int) -> np.ndarray:
+        """Each node's class counts, over the rows of one member column."""
+        class_copies = np.eye(n_classes, dtype=np.int64)[self.label] * self.member[:, [column]]
+        return branches.visits(self.ranks, self.values, class_copies)
+
     def histograms(self, rows: np.ndarray, tree: int, classes: np.ndarray) -> Iterator[Histogram]:
         """Count some rows of a tree, whose labels are all among the ascending ``classes``."""
         ranks, copies = self.ranks[rows], self.member[rows, tree]

@@ -1,38 +1,27 @@
-"""Held-out evaluation and model selection. All fits of a study share one cached table."""
+"""Model selection. All fits of a study share one cached table.
+
+With ``scale``, each fit standardizes the terms by its own training rows. ``scoring`` names measures
+from :data:`tabwright.models.evaluation.MEASURES`, each of which becomes a column of the result.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import product
 from statistics import fmean, pstdev
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabwright.models.base import Classifier, Model
-from tabwright.models.blocks import Block
+from tabwright.models.evaluation import check_scoring, held_out_scores
 from tabwright.models.features import Features
-from tabwright.models.linear import probabilities
 from tabwright.models.training import TrainingSet
 from tabwright.operators.splits import find_holdouts, kfold_assign
 from tabwright.session import side_by_side
-from tabwright.sources.tables import collect_at_most, local_table
-
-_SCORE = "n_train bigint, n_test bigint, accuracy double"
-# Scorers are held in memory and sent to the tasks.
-MAX_SCORERS = 100_000
-_SCORERS_PER_PASS = 1000
-
-
-class HeldOutScore(NamedTuple):
-    """How a model does on the rows that its subset left out; no accuracy if there are none."""
+from tabwright.sources.tables import local_table
 
-    n_train: int
-    n_test: int
-    accuracy: float | None
+_PARAMETER_TYPES = {str: "string", int: "int", float: "double", bool: "boolean"}
 
 
 @dataclass(frozen=True)
@@ -40,7 +29,7 @@ class Search:
     """The outcome of :func:`grid_search`, with the best candidate refitted on all rows."""
 
     results: DataFrame
-    best: int | str
+    best: int | str | dict
     best_model: Model
 
 
@@ -67,25 +56,6 @@ def fit_each(
     return {name: model for name, (model,) in zip(classifiers, grid)}
 
 
-def held_out_scores(training: TrainingSet, grid: list[list[Model]]) -> list[list[HeldOutScore]]:
-    """Score every model of :func:`fit_candidates` on its subset's held-out rows, in one pass."""
-    checkers = [[model.checker() for model in models] for models in zip(*grid)]
-
-    def measure(block: Block) -> np.ndarray:
-        counts = []
-        for subset, own_checkers in enumerate(checkers):
-            rows = block.held_out(subset)
-            hits = [rows.copies @ check(rows) for check in own_checkers]
-            counts.append([block.member[:, subset].sum(), rows.copies.sum(), *hits])
-        return np.array(counts)
-
-    n_train, n_test, *hits = training.total(measure).T.astype(np.int64).tolist()
-    return [
-        [HeldOutScore(a, b, right / b if b else None) for a, b, right in zip(n_train, n_test, own)]
-        for own in hits
-    ]
-
-
 def compare_classifiers(
     df: DataFrame,
     classifiers: Mapping[str, Classifier],
@@ -93,110 +63,136 @@ def compare_classifiers(
     label: str = "label",
     n_classes: int = 2,
     scale: bool = False,
+    scoring: str | Sequence[str] = "accuracy",
 ) -> DataFrame:
-    """Fit on the rows where ``is_test`` is false, and give each ``model``'s accuracy on the rest.
-
-    With ``scale``, all classifiers see the terms standardized by the training rows' statistics.
-    """
-    with TrainingSet(df, features, [~F.col("is_test")], label, n_classes) as unscaled:
-        training = unscaled.standardized() if scale else unscaled
-        scores = held_out_scores(training, fit_candidates(list(classifiers.values()), training))
-    rows = [(name, *score) for name, (score,) in zip(classifiers, scores)]
-    return local_table(df.sparkSession, rows, f"model string, {_SCORE}")
+    """Fit on the rows where ``is_test`` is false, and score each ``model`` on the rest."""
+    training = TrainingSet(df, features, [~F.col("is_test")], label, n_classes)
+    return _score_table(training, classifiers, scale, scoring, "split", [0]).drop("split")
 
 
 def repeated_holdout(
     df: DataFrame,
-    classifier: Classifier,
+    classifier: Classifier | Mapping[str, Classifier],
     features: Features,
     key: str,
     seeds: Iterable[int] = range(10),
     test_size: float = 0.3,
     label: str = "label",
     n_classes: int = 2,
+    scale: bool = False,
+    scoring: str | Sequence[str] = "accuracy",
 ) -> DataFrame:
-    """A fresh split and fit for every ``seed``, with ``n_train``, ``n_test`` and ``accuracy``."""
+    """A fresh split and fit for every ``seed``, with ``n_train``, ``n_test`` and the scores.
+
+    Several named classifiers share the splits, and are told apart by ``model``.
+    """
     holdouts = find_holdouts(df, key, test_size, seeds)
-    subsets = [~holdout.is_test for holdout in holdouts]
-    with TrainingSet(df, features, subsets, label, n_classes) as training:
-        (scores,) = held_out_scores(training, [classifier.fit_subsets(training)])
-    rows = [(holdout.seed, *score) for holdout, score in zip(holdouts, scores)]
-    return local_table(df.sparkSession, rows, f"seed int, {_SCORE}")
+    training = TrainingSet(df, features, [~h.is_test for h in holdouts], label, n_classes)
+    return _score_table(training, classifier, scale, scoring, "seed", [h.seed for h in holdouts])
 
 
 def cross_val_score(
     df: DataFrame,
-    classifier: Classifier,
+    classifier: Classifier | Mapping[str, Classifier],
     features: Features,
     key: str,
     folds: int = 5,
     label: str = "label",
     n_classes: int = 2,
+    scale: bool = False,
+    scoring: str | Sequence[str] = "accuracy",
 ) -> DataFrame:
-    """A fresh fit for every contiguous ``fold``, with ``n_train``, ``n_test`` and ``accuracy``."""
-    subsets = [F.col("fold") != fold for fold in range(folds)]
-    with TrainingSet(kfold_assign(df, key, folds), features, subsets, label, n_classes) as training:
-        (scores,) = held_out_scores(training, [classifier.fit_subsets(training)])
-    rows = [(fold, *score) for fold, score in enumerate(scores)]
-    return local_table(df.sparkSession, rows, f"fold int, {_SCORE}")
+    """A fresh fit for every contiguous ``fold``, with ``n_train``, ``n_test`` and the scores.
+
+    Several named classifiers share the folds, and are told apart by ``model``.
+    """
+    rows = kfold_assign(df, key, folds)
+    training = TrainingSet(rows, features, _outside(folds), label, n_classes)
+    return _score_table(training, classifier, scale, scoring, "fold", range(folds))
 
 
 def grid_search(
     df: DataFrame,
-    candidates: Mapping[int, Classifier] | Mapping[str, Classifier],
+    candidates: Classifier | Mapping[int, Classifier] | Mapping[str, Classifier],
     features: Features,
     key: str,
     folds: int = 5,
     label: str = "label",
     n_classes: int = 2,
+    scale: bool = False,
+    scoring: str = "accuracy",
+    param_grid: Mapping[str, Sequence] | None = None,
 ) -> Search:
     """Cross-validate all candidates on the same folds and refit the best; the earliest wins a tie.
 
-    The results have one row per ``candidate``, with its ``fold_scores``, their ``mean_score`` and
-    population ``std_score``, its ``score_rank`` and ``is_best``.
+    Give named candidates, or one classifier and a ``param_grid`` of settings to try in every
+    combination. Each row of the results has the ``candidate`` or its settings, its ``fold_scores``,
+    their ``mean_score`` and population ``std_score``, its ``score_rank`` and ``is_best``.
     """
+    if param_grid is None:
+        names, classifiers = [{"candidate": name} for name in candidates], [*candidates.values()]
+    else:
+        names = [dict(zip(param_grid, values)) for values in product(*param_grid.values())]
+        classifiers = [replace(candidates, **settings) for settings in names]
     # No row is in fold number ``folds``, so the last subset is the refit on all rows.
-    subsets = [F.col("fold") != fold for fold in range(folds + 1)]
-    with TrainingSet(kfold_assign(df, key, folds), features, subsets, label, n_classes) as training:
-        grid = fit_candidates(list(candidates.values()), training)
-        scores = held_out_scores(training, [models[:folds] for models in grid])
+    rows = kfold_assign(df, key, folds)
+    training = TrainingSet(rows, features, _outside(folds + 1), label, n_classes)
+    grid, scores = _fit_and_score(training, classifiers, scale, [scoring], folds)
 
-    fold_scores = [[score.accuracy for score in own] for own in scores]
+    fold_scores = [[score for *_, score in own] for own in scores]
     known = [[value for value in own if value is not None] or [0.0] for own in fold_scores]
     means = [fmean(own) for own in known]
-    best, names = means.index(max(means)), list(candidates)
-    ranks = [1 + sum(other > mean for other in means) for mean in means]
-    rows = [
-        (name, fold_scores[i], means[i], pstdev(known[i]), ranks[i], i == best)
+    best, ranks = means.index(max(means)), [1 + sum(m > mean for m in means) for mean in means]
+    results = [
+        (*name.values(), fold_scores[i], means[i], pstdev(known[i]), ranks[i], i == best)
         for i, name in enumerate(names)
     ]
-    schema = f"""candidate {"string" if isinstance(names[0], str) else "int"},
+    schema = f"""{", ".join(f"{c} {_type_of([name[c] for name in names])}" for c in names[0])},
         fold_scores array<double>, mean_score double, std_score double,
         score_rank int, is_best boolean"""
-    return Search(local_table(df.sparkSession, rows, schema), names[best], grid[best][folds])
+    winner = names[best]["candidate"] if param_grid is None else names[best]
+    return Search(local_table(df.sparkSession, results, schema), winner, grid[best][folds])
 
 
-def scorer_accuracies(training: TrainingSet, scorers: DataFrame) -> DataFrame:
-    """Add ``n_rows``, ``n_right`` and ``accuracy`` on all rows to a table of logistic ``weights``.
+def _outside(folds: int) -> list[Column]:
+    return [F.col("fold") != fold for fold in range(folds)]
 
-    Rows are not multiplied by scorers: each scorer is one counter, and a pass serves a thousand.
-    """
-    listed, rows = collect_at_most(scorers, MAX_SCORERS), []
-    if listed is None:
-        raise ValueError(f"over {MAX_SCORERS} scorers are too many to compare at once")
-    for page in batched(listed, _SCORERS_PER_PASS):
-        counts = training.total(partial(_count_right, [scorer.weights for scorer in page]))
-        n_rows, *n_right = counts.astype(np.int64).tolist()
-        rows += [(*scorer, n_rows, right) for scorer, right in zip(page, n_right)]
-    schema = StructType([*scorers.schema, *StructType.fromDDL("n_rows bigint, n_right bigint")])
-    counted = local_table(scorers.sparkSession, rows, schema)
-    return counted.withColumn("accuracy", F.try_divide("n_right", "n_rows"))
-
-
-def _count_right(scorers: Sequence[Sequence[float]], block: Block) -> np.ndarray:
-    """The rows, then each scorer's right ones. Sums run left to right, as in column arithmetic."""
-    terms, counts = np.ascontiguousarray(block.dense.T), [block.copies.sum()]
-    for weights in scorers:
-        margins = sum(weight * values for weight, values in zip(weights, terms, strict=True))
-        counts.append(block.copies @ ((probabilities(margins) > 0.5) == block.label))
-    return np.array(counts)
+
+def _type_of(values: Sequence) -> str:
+    kinds = {type(value) for value in values if value is not None}
+    return "double" if float in kinds or not kinds else _PARAMETER_TYPES[kinds.pop()]
+
+
+def _fit_and_score(
+    unscaled: TrainingSet,
+    classifiers: Sequence[Classifier],
+    scale: bool,
+    scoring: Sequence[str],
+    n_scored: int,
+) -> tuple[list[list[Model]], list[list[tuple]]]:
+    """Every classifier's model of every subset, and the scores of its first ``n_scored``."""
+    check_scoring(scoring, unscaled.n_classes)
+    with unscaled:
+        training = unscaled.standardized() if scale else unscaled
+        grid = fit_candidates(classifiers, training)
+        return grid, held_out_scores(training, [models[:n_scored] for models in grid], scoring)
+
+
+def _score_table(
+    training: TrainingSet,
+    classifiers: Classifier | Mapping[str, Classifier],
+    scale: bool,
+    scoring: str | Sequence[str],
+    subset: str,
+    numbers: Sequence[int],
+) -> DataFrame:
+    """One row per classifier and subset, whose number is in the column ``subset``."""
+    is_single = isinstance(classifiers, Classifier)
+    named = {"": classifiers} if is_single else classifiers
+    scoring = [scoring] if isinstance(scoring, str) else scoring
+    _, scores = _fit_and_score(training, list(named.values()), scale, scoring, len(numbers))
+    rows = [(name, n, *score) for name, own in zip(named, scores) for n, score in zip(numbers, own)]
+    measures = ", ".join(f"{measure} double" for measure in scoring)
+    schema = f"model string, {subset} int, n_train bigint, n_test bigint, {measures}"
+    table = local_table(training.rows.sparkSession, rows, schema)
+    return table.drop("model") if is_single else table

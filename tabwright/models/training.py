@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from dataclasses import replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ _ROUNDING = 1e-12
 class TrainingSet:
     """Labelled rows, packed into NumPy blocks and cached for the length of a ``with`` block.
 
-    Labels are the class numbers 0 to ``n_classes - 1`` and numeric features must be finite. Each
-    of ``subsets`` picks the training rows of one fit; the other rows are that fit's held-out rows.
-    A lost partition is rebuilt from ``df``, which therefore has to be deterministic.
+    Labels are the class numbers 0 to ``n_classes - 1`` and numeric features must be finite. Each of
+    ``subsets`` picks the training rows of one fit; the other rows are that fit's held-out rows.
+    ``scaled`` holds the features as each fit sees them. A lost partition is rebuilt from ``df``,
+    which therefore has to be deterministic.
     """
 
     def __init__(
@@ -44,6 +46,7 @@ class TrainingSet:
         self.rows = df
         self.features = features
         self.subsets = [F.lit(True)] if subsets is None else list(subsets)
+        self.scaled = [features] * len(self.subsets)
         self.label = label
         self.n_classes = n_classes
 
@@ -83,26 +86,31 @@ class TrainingSet:
         (nothing,) = measure(iter([self._empty_block()]))
         return sum(_arrays(partial_sums.toArrow()), np.ravel(nothing) + 0.0).reshape(nothing.shape)
 
+    @cached_property
+    def term_sums(self) -> np.ndarray:
+        """Per subset, the sum of each raw term. The first term is 1, so its sum counts the rows."""
+        return self.total(lambda block: np.array([*map(block.sums, block.member.T.astype(float))]))
+
     def standardized(self) -> "TrainingSet":
-        """The same cached rows, with each term scaled by the training rows' statistics.
+        """The same cached rows, with each fit's terms scaled by its own training rows' statistics.
 
         Those are the mean and the population deviation, or 1 in its place for a constant term.
         """
-        if len(self.subsets) != 1:
-            raise ValueError("a scaler is fitted on one subset, so that held-out rows stay unseen")
-
-        def term_sums(block: Block) -> np.ndarray:
-            return block.sums(block.member[:, 0].astype(float))
-
-        sums = self.total(term_sums)
-        n_rows, n_dense = max(sums[0], 1), len(self.features.numeric) + 1
-        mean = sums / n_rows
-        squares = self.total(lambda block: block.member[:, 0] @ (block.dense - mean[:n_dense]) ** 2)
-        shares = mean[n_dense:]
-        deviation = np.sqrt(np.concatenate([squares / n_rows, shares * (1 - shares)]))
-        divisor = np.where(deviation > _ROUNDING * np.abs(mean), deviation, 1.0)
+        n_rows, n_dense = np.maximum(self.term_sums[:, :1], 1), len(self.features.numeric) + 1
+        means = self.term_sums / n_rows
+
+        def squares(block: Block) -> np.ndarray:
+            by_subset = zip(block.member.T, means[:, :n_dense])
+            return np.array([member @ (block.dense - mean) ** 2 for member, mean in by_subset])
+
+        shares = means[:, n_dense:]
+        deviations = np.sqrt(np.hstack([self.total(squares) / n_rows, shares * (1 - shares)]))
+        divisors = np.where(deviations > _ROUNDING * np.abs(means), deviations, 1.0)
         view = copy(self)
-        view.features = replace(self.features, mean=mean[1:].tolist(), divisor=divisor[1:].tolist())
+        view.scaled = [
+            replace(self.features, mean=mean[1:].tolist(), divisor=divisor[1:].tolist())
+            for mean, divisor in zip(means, divisors)
+        ]
         return view
 
     def _single_rows(self) -> DataFrame:

@@ -7,17 +7,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import indicator_array
-from tabwright.models.base import Checker, Model
-from tabwright.models.blocks import Block
+from tabwright.functions.columns import indicator_array, with_sql
+from tabwright.models.base import Model
 from tabwright.models.features import Features
 
 LEAF = -1
-# Up to this many nodes a tree is a nested SQL expression. A larger one is walked in Arrow batches.
+# These two decide what scoring costs, and never what it gives. Up to the first number of nodes a
+# tree is a nested SQL expression, and up to the second it is walked in Arrow batches. Of a larger
+# one only the top is, and each further level is a join with the table of nodes.
 INLINE_NODES = 127
+WALKED_NODES = (1 << 18) - 1
+
+# What a row of the node table predicts: its commonest class, the smallest on ties, and its share.
+PREDICTION = {
+    "top_class": "int(array_position(class_counts, array_max(class_counts))) - 1",
+    "top_share": "array_max(class_counts) / greatest(n_rows, 1)",
+}
 
 
 class Splits(NamedTuple):
@@ -58,13 +66,27 @@ class Branches:
 
         ``cells`` holds the rows' features, or their places in ``values`` if that is given.
         """
+        *_, (_, index) = self._descend(cells, max_depth, values)
+        return index
+
+    def visits(self, cells: np.ndarray, values: np.ndarray, class_copies: np.ndarray) -> np.ndarray:
+        """For each node, the sum of ``class_copies`` over the rows that pass through it."""
+        totals = np.zeros((len(self.node), class_copies.shape[1]), np.int64)
+        row, label = np.nonzero(class_copies)
+        for has_moved, index in self._descend(cells[row], self.depth[-1], values):
+            np.add.at(totals, (index, label), class_copies[row, label] * has_moved)
+        return totals
+
+    def _descend(self, cells: np.ndarray, max_depth: int, values: np.ndarray | None):
+        """Level by level, which rows have gone on to a new node, and where each row is."""
         rows, index = np.arange(len(cells)), np.zeros(len(cells), np.int64)
+        yield True, index
         for _ in range(min(max_depth, self.depth[-1])):
             feature = self.feature[index]
             tested = cells[rows, feature] if values is None else values[cells[rows, feature]]
             child = self.left[index] + ~(tested <= self.threshold[index])
             index = np.where(feature == LEAF, index, child)
-        return index
+            yield feature != LEAF, index
 
 
 class Frontier(NamedTuple):
@@ -92,16 +114,6 @@ class Nodes(Branches):
         """The tree without its counts, which are most of its size."""
         return Branches(self.node, self.feature, self.threshold)
 
-    @cached_property
-    def top_class(self) -> np.ndarray:
-        """Each node's commonest class, the smallest on ties."""
-        return self.counts.argmax(axis=1).astype(np.int32)
-
-    @cached_property
-    def top_share(self) -> np.ndarray:
-        """The share of each node's rows that its commonest class holds."""
-        return self.counts.max(axis=1) / np.maximum(self.counts.sum(axis=1), 1)
-
     def frontier(self, depth: int) -> Frontier:
         """The nodes that are to be split at this depth."""
         sizes = self.counts.sum(axis=1)
@@ -124,95 +136,90 @@ class Nodes(Branches):
             Nodes.leaves(2 * splits.node + 1, counts - splits.left_counts),
         )
 
-    def cut(self, max_depth: int) -> "Nodes":
-        """The tree as it was when it had grown to ``max_depth``."""
-        kept, inner = self.depth <= max_depth, self.depth < max_depth
-        feature = np.where(inner, self.feature, LEAF)
-        threshold = np.where(inner, self.threshold, np.nan)
-        return Nodes(self.node[kept], feature[kept], threshold[kept], self.counts[kept])
-
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """The top ``max_depth`` levels of ``nodes``.
+    """The top ``max_depth`` levels of the tree in the table ``nodes``.
 
-    With ``needs_majority`` the tree predicts one indicator per class, and sets an indicator only
-    if that class holds more than half of the leaf. A leaf without a majority is then never right.
+    A tree grows with its rows, so it stays a table; see :meth:`node_table` for its columns. With
+    ``needs_majority`` the tree predicts one indicator per class, and sets an indicator only if that
+    class holds more than half of the leaf. A leaf without a majority is then never right.
     """
 
     features: Features
-    nodes: Nodes
+    nodes: DataFrame
+    n_classes: int
     max_depth: int
     needs_majority: bool
 
+    @property
+    def needed_share(self) -> float:
+        """The share of a leaf that its commonest class must exceed."""
+        return 0.5 if self.needs_majority else 0.0
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the leaf's ``top_class`` and ``top_share``, ``predicted`` and its ``indicators``.
 
-        ``predicted`` is null where the tree abstains. A missing feature value goes to the right.
+        ``predicted`` is null where the tree abstains. All four are null for a malformed row: one
+        whose numeric features are not all there and finite.
         """
         top_class, share = F.col("top_class"), F.col("top_share")
+        indicators = F.when(share.isNotNull(), indicator_array(F.col("predicted"), self.n_classes))
         return (
-            df.withColumn("_leaf", self._leaf(self.nodes.cut(self.max_depth)))
-            .select("*", "_leaf.*")
+            self._with_leaf(df)
+            .withColumns({name: F.col("_leaf")[name] for name in PREDICTION})
             .drop("_leaf")
-            .withColumn("predicted", F.when(share > self._needed_share, top_class))
-            .withColumn("indicators", indicator_array(F.col("predicted"), self._n_classes))
+            .withColumn("predicted", F.when(share > self.needed_share, top_class))
+            .withColumn("indicators", indicators)
         )
 
-    def checker(self) -> Checker:
-        branches, max_depth, needed_share = self.nodes.branches, self.max_depth, self._needed_share
-        top_class, top_share = self.nodes.top_class, self.nodes.top_share
-        indicators = np.eye(self._n_classes, dtype=bool)
-
-        def all_match(block: Block) -> np.ndarray:
-            leaves = branches.locate(block.dense[:, 1:], max_depth)
-            predicted = indicators[top_class[leaves]] & (top_share[leaves, None] > needed_share)
-            return (predicted == indicators[block.label]).all(axis=1)
-
-        return all_match
-
-    def node_table(self, spark: SparkSession) -> DataFrame:
+    def node_table(self) -> DataFrame:
         """``node``, ``depth``, ``feature``, ``threshold``, ``n_rows`` and ``class_counts``.
 
-        ``feature`` counts the numeric features from 0. It and the threshold are null in a leaf.
+        ``feature`` counts the terms from 0. It and the threshold are null in a leaf.
         """
-        nodes = self.nodes.cut(self.max_depth)
-        is_leaf = nodes.feature == LEAF
-        table = {
-            "node": pa.array(nodes.node, pa.int32()),
-            "depth": pa.array(nodes.depth, pa.int32()),
-            "feature": pa.array(nodes.feature, pa.int32(), mask=is_leaf),
-            "threshold": pa.array(nodes.threshold, mask=is_leaf),
-            "n_rows": nodes.counts.sum(axis=1),
-            "class_counts": pa.array(nodes.counts.tolist(), pa.list_(pa.int64())),
-        }
-        return spark.createDataFrame(pa.table(table))
-
-    @property
-    def _n_classes(self) -> int:
-        return self.nodes.counts.shape[1]
-
-    @property
-    def _needed_share(self) -> float:
-        return 0.5 if self.needs_majority else 0.0
-
-    def _leaf(self, nodes: Nodes) -> Column:
-        features, max_depth = self.features, self.max_depth
-        branches, top_class, share = nodes.branches, nodes.top_class, nodes.top_share
+        is_inner = F.col("depth") < self.max_depth
+        split = [F.when(is_inner, F.col(name)).alias(name) for name in ("feature", "threshold")]
+        kept = self.nodes.where(F.col("depth") <= self.max_depth)
+        return kept.select("node", "depth", *split, "n_rows", "class_counts")
+
+    def _with_leaf(self, df: DataFrame) -> DataFrame:
+        """Add the struct ``_leaf``, which holds the row's ``node`` and its prediction."""
+        nodes = with_sql(self.node_table(), PREDICTION).drop("n_rows", "class_counts")
+        top = nodes.orderBy("node").limit(WALKED_NODES + 1).toArrow()
+        if len(top) <= WALKED_NODES:
+            return df.withColumn("_leaf", self._walk(top, self.max_depth))
+
+        walked_depth = top["depth"][-1].as_py() - 1
+        rows = df.withColumn("_node", self._walk(top, walked_depth)["node"])
+        by_node = nodes.select(F.col("node").alias("_node"), F.struct("*").alias("_leaf"))
+        numbers, hot = self.features.inputs
+        feature = F.col("_leaf.feature")
+        value = F.coalesce(F.get(numbers, feature), F.array_contains(hot, feature + 1).cast("int"))
+        child = 2 * F.col("_node").cast("long") + (value > F.col("_leaf.threshold")).cast("int")
+        for _ in range(walked_depth, nodes.agg(F.max("depth")).first()[0]):
+            rows = rows.join(by_node, "_node", "left")
+            rows = rows.withColumn("_node", F.coalesce(child, "_node")).drop("_leaf")
+        return rows.join(by_node, "_node", "left").drop("_node")
+
+    def _walk(self, top: pa.Table, max_depth: int) -> Column:
+        """Where each row ends among the ``top`` nodes, going no deeper than ``max_depth``."""
+        features, leaves = self.features, top.select(["node", *PREDICTION])
+        shape = top["node"].cast("int64"), top["feature"].fill_null(LEAF), top["threshold"]
+        branches = Branches(*(values.to_numpy() for values in shape))
 
         def branch(index: int) -> str:
-            if nodes.feature[index] == LEAF:
-                return f"struct({top_class[index]} AS top_class, {share[index]}D AS top_share)"
-            test = f"{features.numbers[nodes.feature[index]]} <= {nodes.threshold[index]}D"
-            return f"if({test}, {branch(nodes.left[index])}, {branch(nodes.left[index] + 1)})"
-
-        if len(nodes.node) <= INLINE_NODES:
-            return F.expr(branch(0))
+            if branches.feature[index] == LEAF or branches.depth[index] == max_depth:
+                node, top_class, share = (values[index] for values in leaves.columns)
+                return f"struct({node} AS node, {top_class} AS top_class, {share}D AS top_share)"
+            test = f"{features.numbers[branches.feature[index]]} <= {branches.threshold[index]}D"
+            return f"if({test}, {branch(branches.left[index])}, {branch(branches.left[index] + 1)})"
 
-        @F.arrow_udf("top_class int, top_share double")
+        @F.arrow_udf("node int, top_class int, top_share double")
         def walk(numbers: pa.Array, hot: pa.Array) -> pa.Array:
-            index = branches.locate(features.block(numbers, hot).dense[:, 1:], max_depth)
-            fields = [pa.array(top_class[index]), pa.array(share[index])]
-            return pa.StructArray.from_arrays(fields, ["top_class", "top_share"])
+            index = branches.locate(features.block(numbers, hot).matrix()[:, 1:], max_depth)
+            return leaves.take(index).to_struct_array().combine_chunks()
 
-        return walk(*features.inputs)
+        is_inlined = len(top) <= INLINE_NODES and not features.coded
+        leaf = F.expr(branch(0)) if is_inlined else walk(*features.inputs)
+        return F.when(features.is_complete, leaf)

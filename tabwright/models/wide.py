@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,66 +10,70 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column
 from tabwright.models.features import Features
 from tabwright.models.training import TrainingSet
+from tabwright.operators.encoding import with_one_hot_vector
+
+MAX_ITERATIONS = 5000
+# MLlib gives rows of one class an infinite intercept. This one predicts the same.
+_CERTAIN = 40.0
 
 
 def fit_wide_logistic(
     training: TrainingSet, subset: int, c: float, penalty: str, penalize_intercept: bool
 ) -> np.ndarray:
     """The weights of :class:`tabwright.models.logistic.LogisticRegression` on one subset."""
-    features, is_scaled = training.features, training.features.mean is not None
-    if is_scaled and penalize_intercept:
-        raise ValueError(f"cannot penalize the intercept of {features.width} standardized terms")
-    rows = _vectors(training.rows.where(training.subsets[subset]), features, training.label)
-    n_rows = rows.count()
+    features, n_rows = training.scaled[subset], float(training.term_sums[subset, 0])
+    if not n_rows:
+        return np.zeros(features.width + 1)
+    rows = _term_vectors(training.rows.where(training.subsets[subset]), features, training.label)
     # MLlib averages the loss that ``c`` multiplies as a sum.
     strength = 1 / (c * n_rows)
-    if is_scaled:
-        # MLlib standardizes by the sample deviation, not by the population deviation.
+    # MLlib scales sparse rows without centring them, which only a free intercept makes up for.
+    mllib_scales = features.mean is not None and not penalize_intercept
+    if mllib_scales:
+        # It standardizes by the sample deviation, not by the population deviation.
         strength *= (1 - 1 / n_rows) ** (0.5 if penalty == "l1" else 1.0)
+    elif features.mean is not None:
+        rows = _standardized(rows, features)
+    rows = VectorAssembler(inputCols=["one", "terms"], outputCol="features").transform(rows)
+    rows = rows.selectExpr("features", "label", "one AS weight")
     if penalize_intercept:
         # MLlib never penalizes its intercept and ignores constant features. An all-zero row makes
         # the constant term vary, and its loss is the same for any weights.
-        blank = [(Vectors.sparse(features.width + 1, {}), 0.0, float(n_rows))]
+        blank = [(Vectors.sparse(features.width + 1, {}), 0.0, n_rows)]
         rows = rows.union(rows.sparkSession.createDataFrame(blank, rows.schema))
         strength /= 2
     model = LogisticRegression(
         regParam=strength,
         elasticNetParam=float(penalty == "l1"),
         fitIntercept=not penalize_intercept,
-        standardization=is_scaled,
+        standardization=mllib_scales,
         weightCol="weight",
-        maxIter=1000,
+        maxIter=MAX_ITERATIONS,
         tol=1e-10,
     ).fit(rows)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"no convergence within {MAX_ITERATIONS} passes")
     weights = np.array(model.coefficients.toArray())
-    weights[0] += model.intercept
-    if is_scaled:
+    weights[0] += np.nan_to_num(model.intercept, posinf=_CERTAIN, neginf=-_CERTAIN)
+    if mllib_scales:
         weights[0] += weights[1:] @ features.mean
         weights[1:] *= features.divisor
     return weights
 
 
-def _vectors(df: DataFrame, features: Features, label: str) -> DataFrame:
-    """All terms, the constant included, as a sparse vector beside the label and a weight of 1."""
-    parts = {"constant": F.lit(1.0)}
-    parts |= {f"number_{i}": F.expr(f"double({sql})") for i, sql in enumerate(features.numbers)}
-    coded = [(name, size) for name, size in features.coded if size]
-    codes = [f"code_{i}" for i in range(len(coded))]
-    hot = [f"hot_{i}" for i in range(len(coded))]
-    rows = df.select(
-        column(label).cast("double").alias("label"),
-        *(value.alias(name) for name, value in parts.items()),
-        # A row without a code takes one more level, which the encoder drops as the last.
-        *(
-            F.coalesce(column(name), F.lit(size)).alias(code, metadata=_levels(size + 1))
-            for code, (name, size) in zip(codes, coded)
-        ),
-    )
-    if coded:
-        rows = OneHotEncoder(inputCols=codes, outputCols=hot).fit(rows).transform(rows)
-    rows = VectorAssembler(inputCols=[*parts, *hot], outputCol="features").transform(rows)
-    return rows.select("features", "label", F.lit(1.0).alias("weight"))
+def _term_vectors(df: DataFrame, features: Features, label: str) -> DataFrame:
+    """The ``label``, the constant ``one`` and the other ``terms`` as a sparse vector."""
+    numbers = {f"number_{i}": F.expr(f"double({sql})") for i, sql in enumerate(features.numbers)}
+    sizes = {f"code_{i}": size for i, (_, size) in enumerate(features.coded)}
+    named = {"label": column(label).cast("double"), **numbers, **dict(zip(sizes, features.codes))}
+    rows = df.select(*(value.alias(name) for name, value in named.items()))
+    assembler = VectorAssembler(inputCols=[*numbers, "hot"], outputCol="terms")
+    assembled = assembler.transform(with_one_hot_vector(rows, sizes, "hot"))
+    return assembled.selectExpr("label", "1D AS one", "terms")
 
 
-def _levels(count: int) -> dict:
-    return {"ml_attr": {"type": "nominal", "num_vals": count}}
+def _standardized(rows: DataFrame, features: Features) -> DataFrame:
+    centring = StandardScaler(withMean=True, withStd=False, inputCol="terms", outputCol="centred")
+    factors = Vectors.dense(np.reciprocal(features.divisor))
+    scaling = ElementwiseProduct(scalingVec=factors, inputCol="centred", outputCol="terms")
+    return scaling.transform(centring.fit(rows).transform(rows).drop("terms"))

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -101,10 +102,7 @@ class Vocabulary:
         """
         for name in self.sizes if names is None else names:
             value, code = present(df, name), code_column(name)
-            if self.levels is not None and self.sizes[name] <= _MAPPED_VALUES:
-                df = df.withColumn(code, self._mapped_code(name))
-            else:
-                df = self._with_joined_code(df, name)
+            df = self._with_code(df, name, code)
             if reject_unseen:
                 message = F.concat(F.lit(f"{name} has an unseen value: "), value.cast("string"))
                 unseen = F.when(value.isNotNull(), F.raise_error(message))
@@ -120,6 +118,14 @@ class Vocabulary:
         positions = (column(code_column(name)) + start for name, start in self.offsets.items())
         return F.array_compact(F.array(*positions))
 
+    def sparse_vectors(self, df: DataFrame, output: str = "features") -> DataFrame:
+        """Add each row's one-hot form as a ``pyspark.ml`` vector. An unseen value sets nothing.
+
+        MLlib's estimators take it as it is, and this library's through ``Features.one_hot``.
+        """
+        sizes = {code_column(name): size for name, size in self.sizes.items()}
+        return with_one_hot_vector(self.encode(df, reject_unseen=False), sizes, output).drop(*sizes)
+
     def dummies(
         self, df: DataFrame, names: Sequence[str] | None = None, prefix: bool = True
     ) -> DataFrame:
@@ -131,13 +137,13 @@ class Vocabulary:
         names = list(self.sizes if names is None else names)
         untouched = [name for name in df.columns if name not in names]
         taken = {name.lower() for name in untouched}
-        codes, flags = {}, []
+        flags = []
         for slot, name in enumerate(names):
-            codes[f"_code_{slot}"] = self._mapped_code(name)
-            for code, value in enumerate(self.levels[name]):
+            df = self._with_code(df, name, f"_code_{slot}")
+            for code, value in enumerate(self._values_of(name)):
                 title = _free_name(f"{name}_{value}" if prefix else str(value), taken)
                 flags.append(f"int(_code_{slot} <=> {code}) AS {quoted(title)}")
-        return df.withColumns(codes).selectExpr(*map(quoted, untouched), *flags)
+        return df.selectExpr(*map(quoted, untouched), *flags)
 
     def unseen_values(self, df: DataFrame, key: str) -> DataFrame:
         """:func:`category_counts` of the text values in ``df`` that the fit never saw."""
@@ -147,18 +153,28 @@ class Vocabulary:
         found = category_counts(df, list(self.sizes), key)
         return found.join(known, ["column_name", "category"], "left_anti")
 
+    def _values_of(self, name: str) -> Sequence:
+        """One column's values in order, for a short map or for the names of columns."""
+        if self.levels is not None:
+            return self.levels[name]
+        own = self.table.where(F.col("column_name") == name).collect()
+        return [row.value[name] for row in sorted(own, key=lambda row: row.position)]
+
+    def _with_code(self, df: DataFrame, name: str, code: str) -> DataFrame:
+        if self.sizes[name] <= _MAPPED_VALUES:
+            return df.withColumn(code, self._mapped_code(name))
+        return self._with_joined_code(df, name, code)
+
     def _mapped_code(self, name: str) -> Column:
-        if self.levels is None:
-            raise ValueError(f"{self.width} values are too many for columns; use hot_positions")
         value_type = self.table.schema["value"].dataType[name].dataType.simpleString()
-        known = array_literal(self.levels[name], value_type)
+        known = array_literal(self._values_of(name), value_type)
         codes = F.map_from_arrays(known, array_literal(range(self.sizes[name]), "int"))
         return F.try_element_at(codes, column(name))
 
-    def _with_joined_code(self, df: DataFrame, name: str) -> DataFrame:
+    def _with_joined_code(self, df: DataFrame, name: str, code: str) -> DataFrame:
         codes = self.table.where(F.col("column_name") == name).select(
             F.col("value")[name].alias("_value"),
-            (F.col("position") - self.offsets[name]).cast("int").alias(code_column(name)),
+            (F.col("position") - self.offsets[name]).cast("int").alias(code),
         )
         rows = df.withColumn("_value", column(name))
         if self.levels is not None:
@@ -193,6 +209,35 @@ def get_dummies(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     return Vocabulary.fit(df, names).dummies(df) if names else df
 
 
+def with_one_hot_vector(df: DataFrame, sizes: Mapping[str, int], output: str) -> DataFrame:
+    """Add one vector of indicators for columns of codes, each with its number of codes."""
+    filled = {name: size for name, size in sizes.items() if size}
+    # A row without a code takes one more level, which the encoder drops as the last.
+    levels = {
+        f"_level_{slot}": F.coalesce(column(name), F.lit(size)).alias(
+            f"_level_{slot}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        )
+        for slot, (name, size) in enumerate(filled.items())
+    }
+    rows, parts = df.select("*", *levels.values()), [f"{level}_hot" for level in levels]
+    if levels:
+        rows = OneHotEncoder(inputCols=list(levels), outputCols=parts).fit(rows).transform(rows)
+    return VectorAssembler(inputCols=parts, outputCol=output).transform(rows).drop(*levels, *parts)
+
+
+def codes_in_vector(vector: str, sizes: Sequence[int]) -> list[Column]:
+    """The codes that :func:`with_one_hot_vector` has put into a vector column."""
+    parts = F.unwrap_udt(column(vector))
+    # Spark stores a short vector densely, without indices.
+    written_out = F.transform(parts["values"], lambda value, place: F.when(value != 0, place))
+    positions = F.coalesce(parts["indices"], written_out)
+
+    def code(start: int, size: int) -> Column:
+        return F.get(F.filter(positions, lambda p: p.between(start, start + size - 1)), 0) - start
+
+    return list(map(code, accumulate(sizes, initial=0), sizes))
+
+
 def with_class_label(df: DataFrame, name: str, classes: Sequence) -> DataFrame:
     """Keep the rows whose value is one of ``classes``, with its place among them as ``label``."""
     label = F.coalesce(*(F.when(column(name) == value, code) for code, value in enumerate(classes)))

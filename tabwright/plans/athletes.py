@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.missing import all_finite, is_missing
+from tabwright.models.discriminant import LinearDiscriminant
 from tabwright.models.features import Features
 from tabwright.models.grouped import fit_per_group
+from tabwright.models.growing import DecisionTree
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.pipeline import ClassifierPipeline
+from tabwright.models.selection import compare_classifiers
 from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.encoding import Vocabulary, code_column, with_class_label
 from tabwright.operators.profile import cleaning_report, distinct_values
@@ -115,6 +118,39 @@ def athlete_one_hot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "label", "is_test", F.col("score").alias("p_male"))
 
 
+def athlete_sparse_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the one-hot matrix as sparse vectors, and compare three classifiers trained from it.
+
+    Delivers the ``matrix``, whose ``features`` any MLlib estimator takes too, and the column and
+    value behind each position as ``vocabulary``.
+    """
+    outputs = Outputs(spark, "athlete_sparse_model_comparison", output_dir)
+    athletes = _usable(read_table(spark, data_dir, "athletes"), MEASUREMENTS)
+    vocabulary = Vocabulary.fit(athletes, ONE_HOT)
+    vocabulary.save(outputs.path("vocabulary"))
+    vectors = vocabulary.sparse_vectors(train_test_split(athletes, "row_id", TEST_SIZE))
+    side = F.expr("if(is_test, 'test', 'train') AS side")
+    matrix = outputs.write("matrix", vectors.select("row_id", "label", side, "features"))
+
+    classifiers = {
+        "logistic": LogisticRegression(),
+        "lda": LinearDiscriminant(),
+        "tree": DecisionTree(max_depth=5, needs_majority=False),
+    }
+    features = Features.of((), vocabulary, one_hot="features")
+    split = matrix.withColumn("is_test", F.col("side") == "test")
+    n_entries = sum(matrix.agg(*map(F.count, features.codes)).first())
+    return compare_classifiers(split, classifiers, features).select(
+        "model",
+        F.lit(vocabulary.width).alias("width"),
+        F.lit(n_entries).cast("bigint").alias("n_entries"),
+        "n_test",
+        "accuracy",
+    )
+
+
 def athlete_sex_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """Predicting a person's income bracket from census answers."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,16 @@ from tabwright.models.features import Features
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.pipeline import ClassifierPipeline, FittedPipeline
-from tabwright.models.selection import compare_classifiers
+from tabwright.models.selection import compare_classifiers, cross_val_score, grid_search
+from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.encoding import Vocabulary, text_columns, with_class_label
 from tabwright.operators.profile import missing_counts
-from tabwright.operators.splits import stable_split, train_test_split
-from tabwright.operators.table import drop_columns, drop_missing, head
+from tabwright.operators.splits import find_holdout, stable_split, train_test_split
+from tabwright.operators.table import drop_columns, drop_missing, head, stack
 from tabwright.plans.csv_files import layout_of, load_delivery
 from tabwright.session import side_by_side
 from tabwright.sources.csv import valid_records
-from tabwright.sources.tables import read_table, spread
+from tabwright.sources.tables import local_table, read_table, spread
 from tabwright.sources.workspace import Outputs
 
 NUMERIC = ("age", "education_years", "capital_gain", "capital_loss", "hours_per_week")
@@ -33,6 +37,7 @@ TEXT = (
 )
 INCOMES = ("lower", "upper")
 TEST_SIZE = 0.2
+LINEAR_MODELS = {"lda": LinearDiscriminant(), "logistic": LogisticRegression()}
 
 
 def census_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +91,79 @@ def census_income_comparison(
     people = _usable(load_delivery(spark, data_dir, "census_csv", outputs).records)
     vocabulary, split = _vocabulary_and_split(people, "line_id")
     features = Features.of(NUMERIC, vocabulary)
-    classifiers = {"lda": LinearDiscriminant(), "logistic": LogisticRegression(), "svm": RbfSvm()}
+    classifiers = {**LINEAR_MODELS, "svm": RbfSvm()}
     return compare_classifiers(vocabulary.encode(split), classifiers, features, scale=True).select(
         "model", F.lit(features.width).alias("n_features"), "n_train", "n_test", "accuracy"
     )
 
 
+def census_scaled_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    models: Mapping[str, Classifier] = LINEAR_MODELS,
+    scoring: Sequence[str] = ("accuracy", "roc_auc"),
+) -> DataFrame:
+    """Cross-validate scaled classifiers on the same five folds, fitting the scaler in each."""
+    people, features, _ = _encoded(spark, data_dir)
+    return cross_val_score(people, models, features, "row_id", scale=True, scoring=scoring)
+
+
+def census_svm_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    costs: Sequence[float] = (0.1, 1.0, 10.0),
+    gamma_factors: Sequence[float] = (0.1, 1.0),
+    scoring: str = "roc_auc",
+) -> DataFrame:
+    """Tune the scaled kernel SVM by five-fold cross-validation. Smaller settings win a tie.
+
+    A kernel's gamma is its factor over the number of features. Delivers the winner, refitted on all
+    usable records with its encoder and scaler, as ``model``.
+    """
+    people, features, vocabulary = _encoded(spark, data_dir)
+    factors = {factor / features.width: float(factor) for factor in sorted(gamma_factors)}
+    grid = {"c": sorted(map(float, costs)), "gamma": list(factors)}
+    search = grid_search(
+        people, RbfSvm(), features, "row_id", scale=True, scoring=scoring, param_grid=grid
+    )
+    outputs = Outputs(spark, "census_svm_grid_search", output_dir)
+    FittedPipeline(search.best_model, vocabulary).save(outputs.path("model"))
+    factor = F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values())))[F.col("gamma")]
+    return search.results.withColumn("gamma", factor).withColumnRenamed("gamma", "gamma_factor")
+
+
+def census_model_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain with newly delivered records, and keep the new model only if it ranks them better.
+
+    The ``current`` model learns from the loaded table, and the ``refreshed`` one also from four
+    fifths of the delivery. Both are judged on the last fifth. Delivers the lines as ``records``,
+    and the kept encoder, scaler and classifier as ``model``.
+    """
+    outputs = Outputs(spark, "census_model_refresh", output_dir)
+    loaded = _usable(read_table(spark, data_dir, "census")).select(*NUMERIC, *TEXT, "label")
+    delivered = _usable(load_delivery(spark, data_dir, "census_csv", outputs).records)
+    holdout, n_loaded = find_holdout(delivered, "line_id", TEST_SIZE), loaded.count()
+    grown = loaded.union(holdout.train(delivered).select(*loaded.columns))
+    n_train = {"current": n_loaded, "refreshed": n_loaded + holdout.n_train}
+
+    fit = ClassifierPipeline(LogisticRegression(), NUMERIC, TEXT).fit
+    pipelines = dict(zip(n_train, side_by_side(spark, partial(fit, loaded), partial(fit, grown))))
+    scored = {name: p.transform(holdout.test(delivered)) for name, p in pipelines.items()}
+    ranking = ScoreRanking.of(stack(scored, "model"), ["model"], stage=True)
+    areas = dict(ranking.roc_summary().select("model", "roc_auc").collect())
+    kept = max(pipelines, key=lambda name: areas.get(name) or 0.0)
+    pipelines[kept].save(outputs.path("model"))
+    rows = [
+        (name, pipeline.model.features.width, n_train[name], holdout.n_test, areas.get(name))
+        for name, pipeline in pipelines.items()
+    ]
+    schema = "model string, n_features int, n_train bigint, n_test bigint, roc_auc double"
+    return local_table(spark, rows, schema).withColumn("is_kept", F.col("model") == kept)
+
+
 def census_lda_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every usable record with a scaler and linear discriminant fitted on four fifths."""
     scored = _predict_all(spark, data_dir, LinearDiscriminant())
@@ -136,6 +208,12 @@ def _usable(census: DataFrame) -> DataFrame:
     return with_class_label(drop_missing(census, NUMERIC), "income", INCOMES)
 
 
+def _encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Features, Vocabulary]:
+    people = _usable(read_table(spark, data_dir, "census"))
+    vocabulary = Vocabulary.fit(people, TEXT)
+    return vocabulary.encode(people), Features.of(NUMERIC, vocabulary), vocabulary
+
+
 def _vocabulary_and_split(people: DataFrame, key: str) -> list[Vocabulary | DataFrame]:
     """The text features' values among all usable records, and those records with ``is_test``."""
     return side_by_side(

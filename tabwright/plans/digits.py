@@ -80,7 +80,7 @@ def digit_train_test_tables(
 def digit_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a depth-5 tree on all usable images and list its nodes."""
     tree = TREE.fit(_usable(spark, data_dir), FEATURES, "target", N_DIGITS)
-    return tree.node_table(spark).withColumnRenamed("feature", "pixel")
+    return tree.node_table().withColumnRenamed("feature", "pixel")
 
 
 def digit_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +130,13 @@ def digit_tree_grid_search(
 
     Delivers the best depth, refitted on all usable images, as ``model``.
     """
-    candidates = {depth: DecisionTree(depth) for depth in SEARCHED_DEPTHS}
-    images = _usable(spark, data_dir)
-    search = grid_search(images, candidates, FEATURES, "row_id", label="target", n_classes=N_DIGITS)
+    images, depths = _usable(spark, data_dir), {"max_depth": SEARCHED_DEPTHS}
+    search = grid_search(
+        images, TREE, FEATURES, "row_id", label="target", n_classes=N_DIGITS, param_grid=depths
+    )
     outputs = Outputs(spark, "digit_tree_grid_search", output_dir)
     FittedPipeline(search.best_model).save(outputs.path("model"))
-    return search.results.withColumnRenamed("candidate", "max_depth")
+    return search.results
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:

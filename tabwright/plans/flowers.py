@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.missing import all_finite, is_finite_array
 from tabwright.functions.scoring import logistic_score, threshold_label
 from tabwright.models.descent import descend, in_batches
+from tabwright.models.evaluation import scorer_accuracies
 from tabwright.models.features import Features
 from tabwright.models.logistic import LogisticRegression
-from tabwright.models.selection import scorer_accuracies
 from tabwright.models.training import TrainingSet
 from tabwright.operators.table import exclude_class, matrix_to_table, recode_values
 from tabwright.sources.tables import local_table, read_table
@@ -51,9 +51,9 @@ def flower_scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     with _training_set(spark, data_dir) as training:
         (fitted,) = LogisticRegression().fit_subsets(training)
         descended = descend(training, LEARNING_RATE, EPOCHS).model
-        scorers = {"fitted": fitted.weights, "given": GIVEN_WEIGHTS, "descent": descended.weights}
-        table = local_table(spark, scorers.items(), "scorer string, weights array<double>")
-        scores = scorer_accuracies(training, table)
+    scorers = {"fitted": fitted.weights, "given": GIVEN_WEIGHTS, "descent": descended.weights}
+    table = local_table(spark, scorers.items(), "scorer string, weights array<double>")
+    scores = scorer_accuracies(training.rows, FEATURES, table)
     weights = [f"weights[{term}] AS w{term}" for term in range(len(GIVEN_WEIGHTS))]
     return scores.selectExpr("scorer", *weights, "n_rows", "accuracy")
 
@@ -62,8 +62,7 @@ def coefficient_set_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the proposed weight lists by their accuracy on the flowers, skipping malformed lists."""
     proposals = read_table(spark, data_dir, "coefficient_sets").select("set_id", "weights")
     sound = proposals.where(is_finite_array(F.col("weights"), len(GIVEN_WEIGHTS)))
-    with _training_set(spark, data_dir) as training:
-        scores = scorer_accuracies(training, sound)
+    scores = scorer_accuracies(usable(read_table(spark, data_dir, "flowers")), FEATURES, sound)
     best_first = Window.orderBy(F.desc("n_right"))
     return scores.drop("weights").withColumn("set_rank", F.rank().over(best_first))
 

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.models.evaluation import held_out_scores
 from tabwright.models.linear import LogisticModel, stacked_scores
 from tabwright.models.logistic import LogisticRegression
-from tabwright.models.selection import fit_each, held_out_scores
+from tabwright.models.selection import fit_each
 from tabwright.models.training import TrainingSet
 from tabwright.operators.curves import ScoreRanking
 from tabwright.operators.splits import Holdout, find_holdouts

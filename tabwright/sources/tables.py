@@ -1,7 +1,8 @@
 """Parquet tables in a data folder, each a file or a folder named ``<table>.parquet``."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import columns
 from tabwright.session import core_count
-from tabwright.sources.workspace import is_folder, join_path
+from tabwright.sources.workspace import is_folder, join_path, scratch_folder
 
 DELIVERY_BYTES_PER_CORE = 1 << 30
 # Spark does not cut files into pieces below 4 MB.
@@ -22,16 +23,22 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{table}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream of its files, working off a backlog in bounded deliveries."""
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, files_per_delivery: int | None = None
+) -> DataFrame:
+    """Read a table as a stream of its files, working off a backlog in bounded deliveries.
+
+    By default a delivery is sized to keep the cluster busy. A job whose result depends on where
+    deliveries are cut must set ``files_per_delivery``, which is the same on any cluster.
+    """
     path = join_path(data_dir, f"{table}.parquet")
     if not is_folder(spark, path):
         # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
         path = join_path(data_dir, f"{{{table}}}.parquet")
-    delivery_bytes = DELIVERY_BYTES_PER_CORE * core_count(spark)
+    size = {"maxBytesPerTrigger": DELIVERY_BYTES_PER_CORE * core_count(spark)}
     return (
         spark.readStream.schema(read_table(spark, data_dir, table).schema)
-        .option("maxBytesPerTrigger", delivery_bytes)
+        .options(**{"maxFilesPerTrigger": files_per_delivery} if files_per_delivery else size)
         # By default a file is skipped if it is a week older than the newest one seen.
         .option("maxFileAge", "36500d")
         .parquet(path)
@@ -53,6 +60,25 @@ def collect_at_most(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def by_pages(
+    df: DataFrame,
+    page_rows: int,
+    compute: Callable[[Sequence[Row]], Iterable[Sequence]],
+    schema: StructType,
+) -> DataFrame:
+    """The rows that ``compute`` returns for each page of a table of work, such as fits to make.
+
+    Only one page is held in memory. If there are several, their results are written as they come.
+    """
+    spark, rows = df.sparkSession, collect_at_most(df, page_rows)
+    if rows is not None:
+        return local_table(spark, compute(rows) if rows else [], schema)
+    folder = scratch_folder(spark, "pages")
+    for page in batched(df.toLocalIterator(), page_rows):
+        local_table(spark, compute(page), schema).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether the sources behind ``df`` are so small that their scan leaves most cores idle.
 

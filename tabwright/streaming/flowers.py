@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.models.descent import descend, in_batches
-from tabwright.models.selection import scorer_accuracies
+from tabwright.models.evaluation import scorer_accuracies
 from tabwright.plans.flowers import BATCHES, FEATURES, LEARNING_RATE, usable, with_given_score
 from tabwright.sources.tables import local_table, stream_table
 from tabwright.sources.workspace import Outputs
@@ -13,6 +13,7 @@ from tabwright.streaming.runner import append_stream, for_each_delivery
 from tabwright.streaming.stored import AppendTable
 
 EPOCHS_PER_DELIVERY = 20
+FILES_PER_DELIVERY = 1
 _WEIGHTS = [f"w{term}" for term in range(FEATURES.width + 1)]
 _HISTORY = f"""delivery bigint, n_rows bigint, accuracy_before double, accuracy_after double,
     squared_error double, {", ".join(f"{name} double" for name in _WEIGHTS)}"""
@@ -42,7 +43,8 @@ def stream_online_descent(
 ) -> DataFrame:
     """Keep training the sigmoid scorer, continuing from the stored weights with each delivery.
 
-    Keeps ``weights``, one row per delivery; the last has the current scorer. ``accuracy_before`` is
+    Each file is a delivery, in order of arrival, so any cluster learns the same weights. Keeps
+    ``weights``, one row per delivery; the last has the current scorer. ``accuracy_before`` is
     measured before the scorer has seen the delivery, so it is a held-out estimate.
     """
     outputs = Outputs(spark, "stream_online_descent", output_dir)
@@ -55,11 +57,12 @@ def stream_online_descent(
         before = history.read(learned[-1:]).select(*_WEIGHTS).first() or [0.0] * len(_WEIGHTS)
         with in_batches(flowers, FEATURES, "row_id", BATCHES) as training:
             descent = descend(training, LEARNING_RATE, EPOCHS_PER_DELIVERY, before)
-            after = descent.model.weights
-            scorers = local_table(spark, [(list(before),), (after,)], "weights array<double>")
-            old, new = scorer_accuracies(training, scorers).collect()
+        after = descent.model.weights
+        scorers = local_table(spark, [(list(before),), (after,)], "weights array<double>")
+        old, new = scorer_accuracies(flowers, FEATURES, scorers).collect()
         row = (delivery, new.n_rows, old.accuracy, new.accuracy, descent.squared_errors[-1], *after)
         history.apply(local_table(spark, [row], history.schema), delivery)
 
-    for_each_delivery(usable(stream_table(spark, data_dir, "flowers")), outputs, learn)
+    arriving = stream_table(spark, data_dir, "flowers", FILES_PER_DELIVERY)
+    for_each_delivery(usable(arriving), outputs, learn)
     return history.read()

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.classification import NaiveBayes
 
 from tabwright.operators.encoding import Vocabulary
 from tabwright.plans import athletes
@@ -51,6 +52,23 @@ def test_per_sport_models(spark, data_dir):
         assert found[sport].accuracy == pytest.approx(((p > 0.5) == rows.label).mean())
 
 
+def test_three_models_learn_from_stored_vectors_that_mllib_takes_too(spark, data_dir, tmp_path):
+    rows = register(data_dir, ["height", "weight"])
+    x = pd.get_dummies(rows[list(athletes.ONE_HOT)], columns=list(athletes.ONE_HOT)).to_numpy(float)
+    y, test = rows.label.to_numpy(), plain.is_test(rows.row_id, 0)
+    predicted = {
+        "lda": plain.lda_margins(x[~test], y[~test], x[test])[1].argmax(axis=1),
+        "logistic": plain.scores(x[test], plain.logistic(x[~test], y[~test])) > 0.5,
+        "tree": plain.leaf_counts(plain.tree(x[~test], y[~test], 5, 2), x[test], 5).argmax(axis=1),
+    }
+    found = athletes.athlete_sparse_model_comparison(spark, data_dir, str(tmp_path))
+    sizes = x.shape[1], x.sum(), test.sum()
+    assert rows_of(found) == [(m, *sizes, (p == y[test]).mean()) for m, p in predicted.items()]
+    matrix = spark.read.parquet(str(tmp_path / "matrix"))
+    assert np.array_equal([r.features.toArray() for r in matrix.orderBy("row_id").collect()], x)
+    assert NaiveBayes().fit(matrix).numFeatures == x.shape[1]
+
+
 def test_one_hot_classifier(spark, data_dir):
     rows = register(data_dir, ["height", "weight"])
     x = pd.get_dummies(rows[list(athletes.ONE_HOT)], columns=list(athletes.ONE_HOT)).to_numpy(float)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from tabwright.models.pipeline import FittedPipeline
 from tabwright.plans import census
 from tabwright.plans.shared_sql import valid_records
 from tests import brute_force as plain
@@ -73,6 +74,65 @@ def test_income_comparison(spark, data_dir):
         assert found[name].accuracy == pytest.approx((predicted == y[test]).mean(), abs=tolerance)
 
 
+def test_income_comparison_with_a_thousand_stray_spellings(spark, medium_dir, tmp_path):
+    lines = pd.read_parquet(f"{medium_dir}/census_csv.parquet")
+    plain_lines = lines[lines.raw_line.str.fullmatch(r'[^"]*,(lower|upper)')].raw_line[:1300]
+    for number, line in plain_lines.items():
+        answers, _, income = line.rsplit(",", 2)
+        lines.loc[number, "raw_line"] = f"{answers},made-up country {number},{income}"
+    lines.to_parquet(tmp_path / "census_csv.parquet")
+    found = census.census_income_comparison(spark, str(tmp_path)).toPandas()
+    assert (found.n_features > 1100).all() and (found.accuracy > 0.7).all()
+
+
+def test_cross_validation_scales_each_fold_by_itself(spark, data_dir):
+    rows, x, y = usable(pd.read_parquet(f"{data_dir}/census.parquet"))
+    found = census.census_scaled_cross_validation(spark, data_dir).collect()
+    assert len(found) == 10
+    for row in found:
+        test = plain.folds(rows.row_id) == row.fold
+        scaled = plain.standardize(x, ~test)
+        if row.model == "lda":
+            odds = np.diff(plain.lda_margins(scaled[~test], y[~test], scaled[test])[1]).ravel()
+        else:
+            odds = plain.with_ones(scaled[test]) @ plain.logistic(scaled[~test], y[~test])
+        quality = ((odds > 0) == y[test]).mean(), plain.roc_auc(odds.round(9), y[test])
+        assert row[2:] == pytest.approx(((~test).sum(), test.sum(), *quality))
+
+
+def test_the_svm_search_follows_exact_models_and_delivers_its_winner(spark, medium_dir, tmp_path):
+    rows, x, y = usable(pd.read_parquet(f"{medium_dir}/census.parquet"))
+    found = census.census_svm_grid_search(spark, medium_dir, str(tmp_path)).collect()
+    test = plain.folds(rows.row_id) == 2
+    x = plain.standardize(x, ~test)
+    for row in found:
+        gamma = row.gamma_factor / x.shape[1]
+        exact = plain.exact_svm_margins(x[~test], y[~test], x[test], gamma, row.c)
+        assert row.fold_scores[2] == pytest.approx(plain.roc_auc(exact, y[test]), abs=0.03)
+    (best,) = [row for row in found if row.is_best]
+    winner = FittedPipeline.load(str(tmp_path / "model"))
+    assert len(found) == 6 and best.mean_score == max(row.mean_score for row in found)
+    assert winner.model.gamma == best.gamma_factor / x.shape[1]
+    assert_allclose(winner.model.features.mean[:5], rows[NUMERIC].mean())
+
+
+def test_a_refresh_keeps_the_model_that_ranks_new_records_better(spark, data_dir, tmp_path):
+    loaded = usable(pd.read_parquet(f"{data_dir}/census.parquet"))[0]
+    new, new_x, new_y = usable(run_sql(valid_records("census_csv"), data_dir).to_pandas())
+    test = plain.is_test(new.line_id, 0, "0.2")
+    found = census.census_model_refresh(spark, data_dir, str(tmp_path)).collect()
+    for row, training in zip(found, [loaded, pd.concat([loaded, new[~test]])], strict=True):
+        _, x, y = usable(training)
+        held_out = new_x[test].reindex(columns=x.columns, fill_value=0)
+        scaled = plain.standardize(np.vstack([x, held_out]), slice(len(x)))
+        scores = plain.scores(scaled[len(x) :], plain.logistic(scaled[: len(x)], y))
+        wanted = x.shape[1], len(x), test.sum(), plain.roc_auc(scores, new_y[test])
+        assert row[1:5] == pytest.approx(wanted)
+    (kept,) = [row for row in found if row.is_kept]
+    assert kept == max(found, key=lambda row: row.roc_auc)
+    assert FittedPipeline.load(str(tmp_path / "model")).model.features.width == kept.n_features
+
+
 def test_new_files_are_scored_by_the_stored_pipeline(spark, data_dir, tmp_path):
     _, x, y = usable(pd.read_parquet(f"{data_dir}/census.parquet"))
     new = run_sql(valid_records("census_csv"), data_dir).to_pandas().sort_values("line_id")

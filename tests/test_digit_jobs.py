@@ -17,11 +17,14 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def is_sound(pixels) -> bool:
+    return pixels is not None and len(pixels) == 64 and np.isfinite(pixels).all()
+
+
 @cache
 def images(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     table = pd.read_parquet(f"{data_dir}/digits.parquet").sort_values("row_id")
-    is_sound = table.pixels.map(lambda p: p is not None and len(p) == 64 and np.isfinite(p).all())
-    rows = table[is_sound & table.target.between(0, 9)]
+    rows = table[table.pixels.map(is_sound) & table.target.between(0, 9)]
     return rows.row_id.to_numpy(), np.stack(rows.pixels), rows.target.to_numpy(int)
 
 
@@ -91,9 +94,13 @@ def test_grid_search_delivers_the_refitted_best_depth(spark, data_dir, tmp_path)
     assert best == found.max_depth[found.score_rank == 1].min()
 
     _, x, y = images(data_dir)
-    nodes = FittedPipeline.load(str(tmp_path / "model")).model.node_table(spark).collect()
+    pipeline = FittedPipeline.load(str(tmp_path / "model"))
+    nodes = pipeline.model.node_table().collect()
     refitted = {r.node: (r.feature, r.threshold, r.class_counts) for r in nodes}
     assert refitted == plain.tree(x, y, best, 10)
+    assert len(pd.read_parquet(tmp_path / "model" / "nodes")) == len(refitted)
+    raw = pipeline.transform(spark.read.parquet(f"{data_dir}/digits.parquet")).toArrow().to_pandas()
+    assert (raw.top_class.notna() == raw.pixels.map(is_sound)).all()
 
 
 def test_lda_cross_validation(spark, data_dir):

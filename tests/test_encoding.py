@@ -6,7 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tabwright.operators.encoding import INLINE_VALUES, Vocabulary, get_dummies
+from tabwright.operators.encoding import (
+    INLINE_VALUES,
+    Vocabulary,
+    code_column,
+    codes_in_vector,
+    get_dummies,
+)
 from tabwright.operators.scaling import scaler_statistics, standard_scale
 from tests.comparing import rows_of
 
@@ -58,8 +64,24 @@ def test_a_large_vocabulary_with_a_hot_value_stays_a_table(spark):
     wrong = "NOT size_code <=> if(id % 3 = 0, 0, id - id div 3)"
     encoded = vocabulary.encode(rows)
     assert encoded.selectExpr("count(*)", f"count_if({wrong})").collect() == [(30_000, 0)]
-    with pytest.raises(ValueError, match="too many for columns"):
-        vocabulary.dummies(rows)
+
+
+def test_dummies_drop_no_value_of_a_large_vocabulary(spark):
+    rows = spark.range(4100, numPartitions=1).selectExpr("id", "string(id) AS a", "'x' AS b")
+    wide = get_dummies(rows)
+    assert len(wide.columns) == 1 + 4100 + 1
+    assert rows_of(wide.where("a_4099 = 1").select("id", "a_0", "b_x")) == [(4099, 0, 1)]
+
+
+@pytest.mark.parametrize("names", [["text", "nothing", "number"], ["text"]])
+def test_sparse_vectors_hold_the_codes(mixed, names):
+    vocabulary = Vocabulary.fit(mixed, names)
+    decoded = F.array(*codes_in_vector("features", list(vocabulary.sizes.values())))
+    rows = vocabulary.encode(vocabulary.sparse_vectors(mixed)).select(
+        "features", vocabulary.indicators(names), decoded, F.array(*map(code_column, names))
+    )
+    for vector, indicators, found, codes in rows.collect():
+        assert list(vector.toArray()) == indicators and found == codes
 
 
 def test_a_column_of_middling_size_is_encoded_by_a_join(spark):

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression as MllibLogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
-from tabwright.models import logistic, training
+from tabwright.models import logistic, training, tree, wide
 from tabwright.models.descent import Descent, descend, in_batches
 from tabwright.models.discriminant import LinearDiscriminant
 from tabwright.models.features import Features
@@ -20,7 +20,7 @@ from tabwright.models.growing import DecisionTree
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.pipeline import ClassifierPipeline, FittedPipeline
-from tabwright.models.selection import compare_classifiers, grid_search
+from tabwright.models.selection import compare_classifiers, cross_val_score, grid_search
 from tabwright.models.training import TrainingSet
 from tabwright.operators.splits import train_test_split
 from tests import brute_force as plain
@@ -45,8 +45,8 @@ def rows(spark, sample):
     return spark.createDataFrame(sample)
 
 
-def node_dict(spark, model) -> dict:
-    nodes = model.node_table(spark).collect()
+def node_dict(model) -> dict:
+    nodes = model.node_table().collect()
     return {r.node: (r.feature, r.threshold, r.class_counts) for r in nodes}
 
 
@@ -92,6 +92,18 @@ def test_the_wide_solver_finds_the_same_weights(rows, monkeypatch, settings):
     assert_allclose(wide.model.weights, narrow.model.weights, atol=1e-4)
 
 
+@pytest.mark.parametrize("max_width", [1024, 2], ids=["narrow", "wide"])
+def test_both_solvers_take_no_rows_or_one_class_and_report_failure(rows, monkeypatch, max_width):
+    monkeypatch.setattr(logistic, "NEWTON_MAX_WIDTH", max_width)
+    assert LogisticRegression().fit(rows.where("id < 0"), FEATURES).weights == [0.0] * 4
+    sure = LogisticRegression().fit(rows.where("label = 1"), FEATURES)
+    assert np.isfinite(sure.weights).all() and sure.transform(rows).where("score < 0.999").isEmpty()
+    monkeypatch.setattr(logistic.newton, "MAX_PASSES", 1)
+    monkeypatch.setattr(wide, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        LogisticRegression().fit(rows, FEATURES)
+
+
 def test_sums_over_many_partitions_are_merged_by_tasks(rows, sample, monkeypatch):
     monkeypatch.setattr(training, "MERGE_FAN_IN", 3)
     with TrainingSet(rows.repartition(20), FEATURES) as cached:
@@ -180,7 +192,7 @@ def test_a_split_without_any_gain_is_still_made(spark):
     x, y = np.array([[0.0, 0], [0, 1], [1, 0], [1, 1]]), np.array([0, 1, 1, 0])
     table = spark.createDataFrame(zip(*x.T.tolist(), y.tolist()), ["a", "b", "label"])
     model = DecisionTree(4).fit(table, Features(["a", "b"]))
-    assert node_dict(spark, model) == plain.tree(x, y, 4, 2)
+    assert node_dict(model) == plain.tree(x, y, 4, 2)
 
 
 @pytest.mark.parametrize(
@@ -191,15 +203,62 @@ def test_a_split_without_any_gain_is_still_made(spark):
     ],
     ids=["finished in tasks", "large nodes and many values"],
 )
-def test_task_limits_do_not_change_the_tree(spark, rows, sample, settings):
+def test_task_limits_do_not_change_the_tree(rows, sample, settings):
     x, y = sample[NUMERIC].to_numpy(), sample.label.to_numpy()
     model, wanted = settings.fit(rows, FEATURES), plain.tree(x, y, settings.max_depth, 2)
-    assert node_dict(spark, model) == wanted
+    assert node_dict(model) == wanted
     counts = plain.leaf_counts(wanted, x, settings.max_depth)
     found = model.transform(rows).toPandas().sort_values("id")
     assert_allclose(found.top_share, counts.max(axis=1) / counts.sum(axis=1))
 
 
+@pytest.mark.parametrize(
+    ("inline_nodes", "walked_nodes"), [(127, 1000), (0, 1000), (0, 9)], ids=["sql", "walk", "join"]
+)
+def test_a_tree_scores_alike_at_any_size(spark, sample, monkeypatch, inline_nodes, walked_nodes):
+    monkeypatch.setattr(tree, "INLINE_NODES", inline_nodes)
+    monkeypatch.setattr(tree, "WALKED_NODES", walked_nodes)
+    x, y = sample[NUMERIC].to_numpy(), sample.label.to_numpy()
+    schema = "id int, x array<double>, label int"
+    sound = spark.createDataFrame(zip(range(600), x.tolist(), y.tolist()), schema)
+    arrays = [None, [], [1.0] * 2, [1.0] * 4, [1.0, None, 1.0], [1.0, 1.0, np.nan], [np.inf] * 3]
+    malformed = spark.createDataFrame([(600, array, 0) for array in arrays], schema)
+    model = DecisionTree(5).fit(sound, Features(NUMERIC, matrix="x"))
+    found = model.transform(sound.union(malformed)).toPandas().sort_values("id")
+    counts = plain.leaf_counts(plain.tree(x, y, 5, 2), x, 5)
+    assert_allclose(found.top_share[:600], counts.max(axis=1) / counts.sum(axis=1))
+    assert found[600:][["top_class", "top_share", "predicted", "indicators"]].isna().all(axis=None)
+
+
+@pytest.mark.parametrize("rows_per_task", [10_000, 100])
+def test_fold_trees_are_scored_from_their_table_of_nodes(rows, sample, rows_per_task):
+    deep = DecisionTree(6, rows_per_task=rows_per_task, levels_per_shuffle=2)
+    trees, scoring = {"2": replace(deep, max_depth=2), "6": deep}, ["accuracy", "roc_auc"]
+    x, y = sample[NUMERIC].to_numpy(), sample.label.to_numpy()
+    for row in cross_val_score(rows, trees, FEATURES, "id", 2, scoring=scoring).collect():
+        test, depth = plain.folds(sample.id, 2) == row.fold, int(row.model)
+        nodes = plain.tree(x[~test], y[~test], depth, 2)
+        counts = plain.leaf_counts(nodes, x[test], depth)
+        assert row.accuracy == plain.majority_accuracy(nodes, x[test], y[test], depth)
+        assert row.roc_auc == pytest.approx(plain.roc_auc(counts[:, 1] / counts.sum(1), y[test]))
+
+
+def test_a_grid_of_settings_is_scored_by_the_chosen_measure(rows, sample):
+    grid, measure = {"c": [0.001, 1], "penalty": ["l1", "l2"]}, "average_precision"
+    search = grid_search(
+        rows, LogisticRegression(), FEATURES, "id", 2, scale=True, scoring=measure, param_grid=grid
+    )
+    results, test = search.results.collect(), plain.folds(sample.id, 2) == 0
+    x = plain.standardize(sample[NUMERIC], ~test)
+    for row in results:
+        scores = plain.scores(x, plain.logistic(x[~test], sample.label[~test], row.c, row.penalty))
+        wanted = plain.average_precision(scores[test], sample.label[test])
+        assert row.fold_scores[0] == pytest.approx(wanted)
+    assert [search.best] == [{"c": r.c, "penalty": r.penalty} for r in results if r.is_best]
+    with pytest.raises(ValueError, match="cannot score"):
+        cross_val_score(rows, LogisticRegression(), FEATURES, "id", scoring="luck")
+
+
 def test_a_grid_may_mix_kinds_and_the_earliest_best_wins(rows):
     candidates = {
         "stump": DecisionTree(0),

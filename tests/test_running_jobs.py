@@ -12,7 +12,7 @@ import pytest
 from tabwright.__main__ import main
 from tabwright.catalog import jobs, stated_sql
 from tabwright.session import fallback_settings
-from tabwright.sources.workspace import shared_folder, staged
+from tabwright.sources.workspace import Outputs, shared_folder, staged, staging
 from tests.comparing import rows_of
 
 ROOT = Path(__file__).parents[1]
@@ -61,6 +61,29 @@ def test_empty_tables_do_not_fail_a_job_or_leave_a_cache(spark, empty_dir, name)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
 
 
+@pytest.mark.parametrize(
+    ("name", "n_rows", "rates"),
+    [
+        ("pooled_roc_overlay", 99, ["fpr", "tpr"]),
+        ("survey_threshold_study", 99, ["fpr", "tpr"]),
+        ("survey_feature_set_comparison", 2, ["roc_auc", "curve_area"]),
+        ("census_scaled_cross_validation", 10, ["accuracy", "roc_auc"]),
+        ("census_model_refresh", 2, ["roc_auc"]),
+        ("athlete_sparse_model_comparison", 3, ["accuracy"]),
+    ],
+)
+def test_without_usable_rows_a_study_keeps_its_shape(spark, empty_dir, name, n_rows, rates):
+    assert rows_of(jobs()[name](spark, empty_dir).select(rates)) == [(None,) * len(rates)] * n_rows
+
+
+def test_scratch_data_lies_apart_from_results_and_staging_removes_only_its_own(spark):
+    kept = staged(spark.range(1), "example")
+    with staging(spark, "example") as stage:
+        (file,) = stage(spark.range(1).coalesce(1)).inputFiles()
+    assert "/tabwright/scratch/" in file and "/tabwright/results/" in Outputs(spark, "job").folder
+    assert not Path(file.removeprefix("file:")).exists() and kept.count() == 1
+
+
 def test_tables_are_staged_in_the_shared_folder(spark):
     (file,) = staged(spark.range(1).coalesce(1), "example").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

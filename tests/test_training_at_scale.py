@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tabwright.models import grouped, kernel, logistic, selection
+from tabwright.models import evaluation, grouped, logistic
 from tabwright.models.blocks import Block, pack, unpack
 from tabwright.models.descent import descend, in_batches
 from tabwright.models.discriminant import LinearDiscriminant
@@ -18,7 +18,7 @@ from tabwright.models.growing import DecisionTree
 from tabwright.models.kernel import RbfSvm
 from tabwright.models.logistic import LogisticRegression
 from tabwright.models.pipeline import ClassifierPipeline
-from tabwright.models.selection import cross_val_score, scorer_accuracies
+from tabwright.models.selection import cross_val_score
 from tabwright.models.training import TrainingSet
 from tests import brute_force as plain
 from tests.comparing import rows_of
@@ -111,8 +111,7 @@ def test_an_outlier_does_not_slow_the_descent_down(spark, sample, passes, outlie
     assert len(passes) <= 25
 
 
-def test_the_kernel_classifier_on_many_copies_of_few_points(spark, monkeypatch):
-    monkeypatch.setattr(kernel, "_PILOT_ROWS", 10_000)
+def test_the_kernel_classifier_on_many_copies_of_few_points(spark):
     rings = spark.range(100_000).selectExpr(
         "pmod(hash(id), 60) AS point",
         "point % 2 AS label",
@@ -124,28 +123,64 @@ def test_the_kernel_classifier_on_many_copies_of_few_points(spark, monkeypatch):
     assert model.transform(rings).where("predicted != label").count() == 0
 
 
-@pytest.mark.parametrize("settings", [LogisticRegression(0.01), LogisticRegression(0.01, "l1")])
-def test_the_wide_solver_standardizes_too(rows, monkeypatch, settings):
+def test_the_kernel_classifier_does_not_depend_on_partitioning_or_order(spark):
+    points = spark.range(8000).selectExpr(
+        "id", "sin(id) AS a", "cos(3 * id * id) AS b", "int(a * b + sin(7 * id) / 3 > 0) AS label"
+    )
+    layouts = [*map(points.repartition, (1, 3, 8)), points.orderBy("b")]
+    models = []
+    for layout in layouts:
+        # Rows of unknown size keep the partitions that they come in.
+        unsized = spark.createDataFrame(layout.rdd, points.schema)
+        models.append(RbfSvm(n_landmarks=64).fit(unsized, SINGLE, scale=True))
+    for model in models[1:]:
+        assert_allclose(model.landmarks, models[0].landmarks, atol=1e-12)
+        found, first = (rows_of(m.transform(points).drop("margin")) for m in (model, models[0]))
+        assert found == first
+
+
+def test_many_folds_of_deep_trees_run_on_a_large_table(spark):
+    table = spark.range(600_000).selectExpr("id", "id % 7 AS a", "0 AS b", "int(a > 2) AS label")
+    found = cross_val_score(table, DecisionTree(19), SINGLE, "id", folds=10).collect()
+    assert [(row.n_test, row.accuracy) for row in found] == [(60_000, 1.0)] * 10
+
+
+@pytest.mark.parametrize("penalize_intercept", [False, True])
+@pytest.mark.parametrize("penalty", ["l2", "l1"])
+def test_the_wide_solver_standardizes_too(rows, monkeypatch, penalty, penalize_intercept):
+    settings = LogisticRegression(0.01, penalty, penalize_intercept)
     narrow = ClassifierPipeline(settings, NUMERIC, ["team"]).fit(rows)
     monkeypatch.setattr(logistic, "NEWTON_MAX_WIDTH", 2)
     wide = ClassifierPipeline(settings, NUMERIC, ["team"]).fit(rows)
     assert_allclose(wide.model.weights, narrow.model.weights, atol=1e-4)
 
 
-def test_a_scaler_is_not_shared_between_subsets(rows):
-    training = TrainingSet(rows, SINGLE, [rows.id < 10, rows.id >= 10])
-    with pytest.raises(ValueError, match="fitted on one subset"):
-        training.standardized()
+def test_each_subset_has_a_scaler_of_its_own(rows, sample):
+    with TrainingSet(rows, SINGLE, [rows.id < 10, rows.id >= 10]) as training:
+        scaled = training.standardized().scaled
+    for features, own in zip(scaled, [sample[NUMERIC][:10], sample[NUMERIC][10:]], strict=True):
+        assert_allclose([features.mean, features.divisor], [own.mean(), own.std(ddof=0)])
+
+
+def test_a_scaled_discriminant_reuses_the_first_pass_of_its_scaler(rows, passes):
+    LinearDiscriminant().fit(rows, SINGLE, scale=True)
+    assert len(passes) == 3
+
+
+def test_groups_and_scorers_are_worked_off_in_pages(spark, rows, sample, monkeypatch):
+    monkeypatch.setattr(grouped, "_GROUPS_PER_PASS", 2)
+    fits = fit_per_group(rows, "team", SINGLE, rows_per_task=10).collect()
+    assert {fit.team: fit.n_rows for fit in fits} == sample.team.value_counts().to_dict()
+    monkeypatch.setattr(evaluation, "_SCORERS_PER_PASS", 2)
+    scorers = spark.range(5).selectExpr("id", "array(double(id), 1D, -1D) AS weights")
+    found = rows_of(evaluation.scorer_accuracies(rows, SINGLE, scorers).select("id", "n_right"))
+    assert found == [(n, ((n + sample.a - sample.b > 0) == sample.label).sum()) for n in range(5)]
 
 
-def test_what_is_held_in_memory_is_checked(spark, rows, monkeypatch):
-    monkeypatch.setattr(grouped, "MAX_LARGE_GROUPS", 2)
-    with pytest.raises(ValueError, match="groups are large"):
-        fit_per_group(rows, "team", SINGLE, rows_per_task=10)
-    monkeypatch.setattr(selection, "MAX_SCORERS", 2)
-    scorers = spark.range(3).selectExpr("array(0D, 1D, -1D) AS weights")
-    with pytest.raises(ValueError, match="scorers are too many"):
-        scorer_accuracies(TrainingSet(rows, SINGLE), scorers)
+@pytest.mark.parametrize("kind", [LinearDiscriminant, RbfSvm])
+def test_the_caller_sets_how_wide_a_dense_fit_may_be(rows, kind):
+    with pytest.raises(ValueError, match="2 terms exceed max_width"):
+        kind(max_width=1).fit(rows, SINGLE)
 
 
 @pytest.mark.parametrize(("value", "size"), [(16.0, 1), (-3.0, 2), (0.5, 4), (0.1, 8), (1e300, 8)])
