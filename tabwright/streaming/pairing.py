@@ -1,26 +1,28 @@
 """Pairing live scores with the label reports that follow them.
 
 Either side may arrive first and any time late, so no watermark could ever expire the state of a
-stream-stream join, and that state would put all rows of a hot case in one task. The history is
-kept as a table instead. Each delivery is joined with the part of it that lies within reach.
+stream-stream join, and that state would put all rows of a hot case in one task. The history is kept
+as a table instead, in slices by side and week. A delivery reads the slices within its reach once,
+keeps the rows of its own cases, and works with those.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.missing import is_finite
 from tabwright.operators.joins import pair_within
-from tabwright.sources.tables import collect_at_most, stream_table
-from tabwright.sources.workspace import Outputs
+from tabwright.sources.tables import stream_table
+from tabwright.sources.workspace import Outputs, staging
 from tabwright.streaming.runner import for_each_delivery
 from tabwright.streaming.stored import AppendTable
 
 PAIRING_WINDOW = timedelta(hours=336)
-_WEEK = timedelta(weeks=1)
-_MAX_SPANS = 100
+_WEEK_SECONDS = 7 * 24 * 3600
+_SLICE = f"if(is_report, 'reports_', 'scores_') || floor(unix_seconds(at) / {_WEEK_SECONDS})"
 _PAIRS = """score_id bigint, label_id bigint, case_id bigint, model_name string, score double,
     reported_label int"""
 
@@ -34,16 +36,19 @@ def stream_score_label_join(
     """
     outputs = Outputs(spark, "stream_score_label_join", output_dir)
     events = _events(spark, data_dir)
-    arrivals = AppendTable(spark, outputs.path("arrivals"), events.schema)
+    arrivals = AppendTable(spark, outputs.path("arrivals"), events.schema, _SLICE)
     pairs = AppendTable(spark, outputs.path("pairs"), StructType.fromDDL(_PAIRS))
 
     def pair_up(rows: DataFrame, delivery: int) -> None:
-        old = arrivals.read(range(delivery))
-        if delivery:
-            old = old.where(_within_reach(rows))
-        arrivals.apply(rows.distinct().join(old, ["is_report", "id"], "left_anti"), delivery)
-        new = arrivals.read([delivery])
-        pairs.apply(_pairs(new, new.unionByName(old)).unionByName(_pairs(old, new)), delivery)
+        with staging(spark, "pairing-history") as stage:
+            old = arrivals.read([])
+            if delivery:
+                nearby = arrivals.read(range(delivery), _within_reach(arrivals.slices_of(rows)))
+                old = stage(nearby.join(rows.select("case_id").distinct(), "case_id", "left_semi"))
+            arrivals.apply(rows.distinct().join(old, ["is_report", "id"], "left_anti"), delivery)
+            new = arrivals.read([delivery])
+            found = _pairs(new, new.unionByName(old))
+            pairs.apply(found.unionByName(_pairs(old, new)) if delivery else found, delivery)
 
     for_each_delivery(events, outputs, pair_up)
     return pairs.read()
@@ -59,29 +64,23 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = reports.selectExpr(
         "true AS is_report", "label_id AS id", "case_id", "recorded_at AS at", "label"
     )
-    # Spark writes timestamps without Parquet statistics, while a number lets scans skip old files.
-    events = scores.unionByName(reports, allowMissingColumns=True)
-    return events.withColumn("at", F.unix_micros("at"))
+    return scores.unionByName(reports, allowMissingColumns=True)
 
 
-def _within_reach(events: DataFrame) -> Column:
-    """A filter that passes every event which could pair with one of these, or repeat one.
-
-    It has a span for each week in which these events lie, so a very late one widens it little.
-    """
-    week, reach = (span // timedelta(microseconds=1) for span in (_WEEK, PAIRING_WINDOW))
-    starts = collect_at_most(events.selectExpr(f"at - pmod(at, {week})").distinct(), _MAX_SPANS)
-    if starts is None:
-        return F.lit(True)
-    spans = [f"at BETWEEN {start - reach} AND {start + week + reach}" for (start,) in starts]
-    return F.expr(" OR ".join(spans) or "false")
+def _within_reach(slices: set[str]) -> set[str]:
+    """The slices whose events could repeat one in these, or pair with one."""
+    reach, partners = math.ceil(PAIRING_WINDOW.total_seconds() / _WEEK_SECONDS), set()
+    for side, week in (name.split("_") for name in slices):
+        other, direction = ("reports", 1) if side == "scores" else ("scores", -1)
+        partners |= {f"{other}_{int(week) + direction * step}" for step in range(reach + 1)}
+    return slices | partners
 
 
 def _pairs(scores_from: DataFrame, reports_from: DataFrame) -> DataFrame:
     scores = scores_from.where("NOT is_report").selectExpr(
-        "id AS score_id", "case_id", "model_name", "score", "timestamp_micros(at) AS scored_at"
+        "id AS score_id", "case_id", "model_name", "score", "at AS scored_at"
     )
     reports = reports_from.where("is_report").selectExpr(
-        "id AS label_id", "case_id", "label AS reported_label", "timestamp_micros(at) AS known_at"
+        "id AS label_id", "case_id", "label AS reported_label", "at AS known_at"
     )
     return pair_within(scores, reports, "case_id", ("scored_at", "known_at"), PAIRING_WINDOW)

@@ -1,19 +1,18 @@
 """Running a stream over the files that have arrived, into a table that takes each row once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tabwright.functions.columns import quoted
 from tabwright.session import fallback_settings
 from tabwright.sources.workspace import Outputs
-from tabwright.streaming.stored import DeliveredTable, UpsertTable
+from tabwright.streaming.stored import AppendTable, DeliveredTable, UpsertTable
 
-# State that must outlast any delay grows with the data, so it is kept on disk and not on the heap.
+# An aggregate's state grows with its groups, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,21 +22,6 @@ _STATE_SETTINGS = {
 }
 
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on the first row with each numeric ``key``, however late its repeats arrive.
-
-    A stream's ``dropDuplicates`` shuffles every row. Repeats are thinned out before it, so that a
-    row which is delivered over and over cannot swamp one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 def append_stream(stream: DataFrame, outputs: Outputs, name: str, partition_by: str) -> DataFrame:
     """Append the stream's rows to the Parquet table ``name``, and return that table."""
     path = outputs.path(name)
@@ -67,6 +51,43 @@ def publish_totals(totals: DataFrame, outputs: Outputs, name: str, key: Sequence
     return table.read().drop("delivery")
 
 
+def count_distinct_rows(
+    stream: DataFrame,
+    outputs: Outputs,
+    name: str,
+    count: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    row_id: str,
+    date: str,
+) -> DataFrame:
+    """Keep the table ``name`` at what ``count`` would give for the stream without its repeats.
+
+    ``count`` returns additive counts per ``key``. Copies of a row share its ``row_id`` and
+    ``date``. The rows counted so far are kept by date in the table ``seen``, and a delivery reads
+    only the ids of its own dates. No state is tied to the first run's partitioning, and old dates
+    can be archived.
+    """
+    spark, schema = stream.sparkSession, count(stream).withColumn("delivery", F.expr("0L")).schema
+    seen = AppendTable(spark, outputs.path("seen"), stream.schema, f"string({quoted(date)})")
+    totals = UpsertTable(spark, outputs.path(name), schema, key, ["delivery"])
+    sums = [F.sum(counter).alias(counter) for counter in schema.names[:-1] if counter not in key]
+
+    def add(rows: DataFrame, delivery: int) -> None:
+        new = rows.distinct()
+        if delivery:
+            new = new.join(seen.read(range(delivery), seen.slices_of(rows)), row_id, "left_anti")
+        seen.apply(new, delivery)
+        counts = count(seen.read([delivery]))
+        if delivery:
+            old = totals.read().drop("delivery")
+            touched = old.join(counts, [old[c].eqNullSafe(counts[c]) for c in key], "left_semi")
+            counts = touched.unionByName(counts).groupBy(*key).agg(*sums)
+        totals.apply(counts.withColumn("delivery", F.lit(delivery).cast("long")), delivery)
+
+    for_each_delivery(stream, outputs, add)
+    return totals.read().drop("delivery")
+
+
 def for_each_delivery(
     stream: DataFrame,
     outputs: Outputs,

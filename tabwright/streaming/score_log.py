@@ -3,7 +3,9 @@
 Rows may come late, twice or out of order by any amount, so no job here sets a watermark.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.dates import utc_date
@@ -14,12 +16,7 @@ from tabwright.operators.sweeps import sweep_bins, sweep_from_bins
 from tabwright.plans.score_log import CASE_AND_MODEL, MODEL, REPORT_ORDER, SCORE_ORDER
 from tabwright.sources.tables import stream_table
 from tabwright.sources.workspace import Outputs
-from tabwright.streaming.runner import (
-    drop_repeats,
-    for_each_delivery,
-    publish_totals,
-    upsert_stream,
-)
+from tabwright.streaming.runner import count_distinct_rows, for_each_delivery, upsert_stream
 from tabwright.streaming.stored import UpsertTable
 
 
@@ -28,23 +25,27 @@ def stream_daily_confusion(
 ) -> DataFrame:
     """Track each model's confusion counts per UTC day, where a late score updates its day.
 
-    Keeps the counts and their rates as ``days``.
+    Keeps the counts as ``days``, and the scores behind them as ``seen``.
     """
     outputs = Outputs(spark, "stream_daily_confusion", output_dir)
-    scores = _distinct_scores(spark, data_dir, utc_date(F.col("scored_at")).alias("score_date"))
-    day = (*MODEL, "score_date")
-    counts = with_rates(confusion_counts(scores, day), "accuracy", "precision")
-    return publish_totals(counts, outputs, "days", day)
+    scores, day = _dated_scores(spark, data_dir), (*MODEL, "score_date")
+    count = partial(confusion_counts, by=day)
+    days = count_distinct_rows(scores, outputs, "days", count, day, "score_id", "score_date")
+    return with_rates(days, "accuracy", "precision")
 
 
 def stream_threshold_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each model's 99-point sweep current. Keeps ``bins``, at most 100 counters per model."""
+    """Keep each model's 99-point sweep current.
+
+    Keeps at most 100 counters per model as ``bins``, and the scores behind them as ``seen``.
+    """
     outputs = Outputs(spark, "stream_threshold_sweep", output_dir)
-    bins = sweep_bins(_distinct_scores(spark, data_dir), MODEL)
-    stored = publish_totals(bins, outputs, "bins", (*MODEL, "reached"))
-    return sweep_from_bins(stored, MODEL).drop("fn", "tn")
+    scores, key = _dated_scores(spark, data_dir), (*MODEL, "reached")
+    count = partial(sweep_bins, by=MODEL)
+    bins = count_distinct_rows(scores, outputs, "bins", count, key, "score_id", "score_date")
+    return sweep_from_bins(bins, MODEL).drop("fn", "tn")
 
 
 def stream_latest_label_upsert(
@@ -89,7 +90,7 @@ def latest_score_upsert(
     return table.read()
 
 
-def _distinct_scores(spark: SparkSession, data_dir: str, *extra: Column) -> DataFrame:
-    """Each evaluable score once, with its model, its label and the ``extra`` columns."""
+def _dated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = evaluable(stream_table(spark, data_dir, "scored_rows"))
-    return drop_repeats(scores.select("score_id", *MODEL, "score", "label", *extra), "score_id")
+    date = utc_date(F.col("scored_at")).alias("score_date")
+    return scores.select("score_id", *MODEL, "score", "label", date)

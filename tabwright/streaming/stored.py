@@ -6,11 +6,12 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import columns
@@ -49,13 +50,16 @@ class DeliveredTable:
         kind = "snapshot" if is_snapshot else "changes"
         sequence = parts[-1].sequence + 1 if parts else 0
         folder = join_path(self.path, f"{sequence:010d}_{delivery}_{kind}_{uuid.uuid4().hex}")
-        content.write.option(_MARK_SUCCESS, True).parquet(folder)
+        self._writer(content).option(_MARK_SUCCESS, True).parquet(folder)
         return True
 
     def _content(self, rows: DataFrame, parts: list[_Part]) -> tuple[DataFrame, bool]:
         """What to write for a delivery, and whether that replaces the earlier parts."""
         return rows, False
 
+    def _writer(self, content: DataFrame) -> DataFrameWriter:
+        return content.write
+
     def _parts(self) -> list[_Part]:
         parts = []
         for marker in matching_paths(self.spark, join_path(self.path, "*", "_SUCCESS")):
@@ -64,20 +68,42 @@ class DeliveredTable:
             parts.append(_Part(int(sequence), int(delivery), kind == "snapshot", folder))
         return parts
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class AppendTable(DeliveredTable):
-    """A table that keeps the rows of every delivery."""
+    """A table that keeps the rows of every delivery.
 
-    def read(self, deliveries: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given deliveries, or of all."""
-        parts = self._parts()
-        return self._scan([p for p in parts if deliveries is None or p.delivery in deliveries])
+    ``slice_by`` is SQL for a plain name, such as a date. Rows are then stored in one folder per
+    name, and a reader opens only the slices that it asks for.
+    """
+
+    slice_by: str | None = None
+
+    def read(
+        self, deliveries: Collection[int] | None = None, slices: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of the given deliveries and slices, or of all."""
+        folders = {p.path for p in self._parts() if deliveries is None or p.delivery in deliveries}
+        if slices is None:
+            return self._scan(sorted(folders))
+        stored = matching_paths(self.spark, join_path(self.path, "*", "slice=*"))
+        wanted = {join_path(folder, f"slice={name}") for folder in folders for name in slices}
+        return self._scan(sorted(wanted.intersection(stored)))
+
+    def slices_of(self, rows: DataFrame) -> set[str]:
+        """The slices that these rows belong to."""
+        return {name for (name,) in rows.selectExpr(self.slice_by).distinct().collect()}
+
+    def _writer(self, content: DataFrame) -> DataFrameWriter:
+        if self.slice_by is None:
+            return content.write
+        sliced = content.withColumn("slice", F.expr(self.slice_by)).hint("rebalance", "slice")
+        return sliced.write.partitionBy("slice")
 
 
 @dataclass(frozen=True)
@@ -96,14 +122,14 @@ class UpsertTable(DeliveredTable):
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live(self._parts())
-        rows = self._scan(live)
+        rows = self._scan([part.path for part in live])
         return latest_per_key(rows, self.key, self.order) if len(live) > 1 else rows
 
     def _content(self, rows: DataFrame, parts: list[_Part]) -> tuple[DataFrame, bool]:
         live = self._live(parts)
         is_snapshot = len(live) >= self.compact_after
         if is_snapshot:
-            rows = rows.unionByName(self._scan(live))
+            rows = rows.unionByName(self._scan([part.path for part in live]))
         return latest_per_key(rows, self.key, self.order), is_snapshot
 
     @staticmethod

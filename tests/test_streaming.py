@@ -1,5 +1,6 @@
 """Incremental jobs end with the same tables however files arrive and wherever a run stops."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,10 @@ from numpy.testing import assert_allclose
 from pyspark.sql.types import StructType
 
 from tabwright.catalog import jobs, stated_sql
+from tabwright.sources import tables
 from tabwright.sources.tables import local_table
-from tabwright.streaming import flowers, intake, score_log
-from tabwright.streaming.stored import AppendTable, UpsertTable
+from tabwright.streaming import flowers, intake, pairing, score_log
+from tabwright.streaming.stored import AppendTable, DeliveredTable, UpsertTable
 from tests import brute_force as plain
 from tests.awkward_tables import TABLES
 from tests.comparing import assert_matches_sql, rows_of
@@ -92,6 +94,60 @@ def test_online_descent_continues_from_its_stored_weights(spark, medium_dir, tmp
     assert wanted[-1][2] > 0.85
 
 
+def test_online_descent_learns_the_same_on_any_cluster(spark, small_dir, tmp_path, monkeypatch):
+    for part in range(2):
+        deliver(small_dir, tmp_path, part, parts=2)
+    on_many_cores = rows_of(flowers.stream_online_descent(spark, str(tmp_path)))
+    monkeypatch.setattr(tables, "DELIVERY_BYTES_PER_CORE", 1)
+    assert len(on_many_cores) == 2
+    assert_allclose(rows_of(flowers.stream_online_descent(spark, str(tmp_path))), on_many_cores)
+
+
+@pytest.mark.parametrize(
+    ("job", "history", "slices"),
+    [
+        (score_log.stream_daily_confusion, "seen", ["2025-03-21"]),
+        (score_log.stream_threshold_sweep, "seen", ["2025-03-21"]),
+        (
+            pairing.stream_score_label_join,
+            "arrivals",
+            ["reports_2881", "reports_2882", "reports_2883", "scores_2881"],
+        ),
+    ],
+)
+def test_a_small_delivery_reads_nearby_history_once_and_in_the_jvm(
+    spark, small_dir, tmp_path, monkeypatch, capsys, job, history, slices
+):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    deliver(small_dir, inbox, 0, parts=1)
+    job(spark, str(inbox), str(output))
+    late = spark.sql("""SELECT -1L AS score_id, 7L AS case_id, 'late' AS model_name,
+        'web' AS segment, TIMESTAMP '2025-03-21 12:00:00Z' AS scored_at,
+        0.9D AS score, 1 AS label""")
+    pq.write_table(late.toArrow(), inbox / "scored_rows.parquet" / "part-1.parquet")
+
+    apply, read = DeliveredTable.apply, AppendTable.read
+    opened = []
+
+    def explained(table, rows, delivery):
+        rows.explain()
+        return apply(table, rows, delivery)
+
+    def watched(table, *choice):
+        rows = read(table, *choice)
+        opened.extend({Path(file).parent for file in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(DeliveredTable, "apply", explained)
+    monkeypatch.setattr(AppendTable, "read", watched)
+    assert_matches_sql(job(spark, str(inbox), str(output)), stated_sql(job), str(inbox))
+    earlier = [folder.name for folder in opened if folder.match(f"{history}/0000000000_*/*")]
+    assert sorted(earlier) == [f"slice={name}" for name in slices]
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and not re.search("Python|Arrow|Pandas", plans)
+    assert not (output / "progress" / "state").exists()
+
+
 def test_a_half_written_or_repeated_delivery_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), StructType.fromDDL("id long"))
     assert table.apply(spark.range(2), 0)
