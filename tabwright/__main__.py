@@ -3,26 +3,26 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from tabwright.catalog import jobs
+from tabwright.catalog import Job, jobs
 from tabwright.session import build_session
 from tabwright.sources.csv import read_lines
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's arguments, name."""
-    parser = _parser()
+    parser, catalog = _parser(), catalog or jobs()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
     if options.command == "list":
-        for name, job in sorted(jobs().items()):
+        for name, job in sorted(catalog.items()):
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "import":
         read_lines(build_session(options.master), options.files).write.parquet(options.table)
     else:
-        _run(parser, options)
+        _run(parser, options, catalog.get(options.job))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -45,8 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
-    job = jobs().get(options.job)
+def _run(parser: argparse.ArgumentParser, options: argparse.Namespace, job: Job | None) -> None:
     if job is None:
         parser.error(f"there is no job {options.job!r}; see 'tabwright list'")
     if options.output_dir and "output_dir" not in inspect.signature(job).parameters:

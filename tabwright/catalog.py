@@ -5,6 +5,7 @@ from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
 from inspect import getmembers, isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,11 @@ def jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that these modules hold."""
     return {name: job for module in modules for name, job in getmembers(module, _is_job)}
 
 
