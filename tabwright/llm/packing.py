@@ -65,6 +65,16 @@ def pack(
     )
 
 
+def assemble_sequences(placed: DataFrame, ids: str = "ids") -> DataFrame:
+    """One row per sequence: sequence_id, the binary ``ids`` of its pieces, and their offsets.
+
+    A sequence has at most as many pieces as its capacity.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", column(ids).alias("ids"))))
+    joined = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    return placed.groupBy("sequence_id").agg(joined.alias(ids), pieces["offset"].alias("offsets"))
+
+
 def plan_packing(counts: np.ndarray) -> list[Pattern]:
     """Pack ``counts[n]`` pieces of each length ``n`` into sequences of ``len(counts) - 1``.
 

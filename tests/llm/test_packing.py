@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabwright.llm.packing import best_fit_decreasing, pack, plan_packing, reduce_by_dominance
+from tabwright.llm.packing import (
+    assemble_sequences,
+    best_fit_decreasing,
+    pack,
+    plan_packing,
+    reduce_by_dominance,
+)
 from tabwright.llm.token_pieces import WordEncoder, token_pieces
 from tabwright.sources.tables import local_table
 from tests.comparing import rows_of
@@ -86,6 +92,13 @@ def test_every_piece_gets_its_own_place_on_any_partitioning(spark):
     assert table.sequence_id.nunique() <= 1.01 * table.length.sum() / 100
 
 
+def test_sequences_are_assembled_in_order_of_offset(spark):
+    rows = [(n, 0, len(ids), ids) for n, ids in enumerate([b"a", b"bbb", b"cc", b"dddd"])]
+    pieces = local_table(spark, rows, "doc_id long, piece int, length int, ids binary")
+    found = rows_of(assemble_sequences(pack(pieces, 5)).drop("sequence_id"))
+    assert found == [(b"bbbcc", [0, 3]), (b"dddda", [0, 4])]
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="1 pieces"):
         pack(local_table(spark, [(1, 0, 101)], "doc_id long, piece int, length int"), 100)
