@@ -5,6 +5,8 @@ but the last return the documents that they keep, with their columns unchanged.
 null, empty and repeated rows is stated by its operator in :mod:`tabwright.llm`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.llm.jobs import CONTEXT_TOKENS, TOXIC_SCORE, fit_toxicity, training_pieces
 from tabwright.llm.language_id import LanguageId
 from tabwright.llm.packing import pack
+from tabwright.session import build_session
 from tabwright.sources.tables import read_table, spread
 from tabwright.sources.workspace import Outputs
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each text beside its whole row, which a model's new columns then cannot overwrite."""
     return spread(docs, "doc_id").select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
