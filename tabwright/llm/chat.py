@@ -18,7 +18,7 @@ from tabwright.sources.workspace import staged, staging
 
 # A prefix is named by two independent 64-bit hashes.
 _HALVES = ("high", "low")
-_UNNUMBERED = -(1 << 63)
+_TIE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -49,18 +49,17 @@ def format_chats(
     closing, in that row's text.
 
     A null role is ``unknown`` and a null text is empty. A repeated row counts once. Different rows
-    with one turn number all stay, ordered by role and text, and rows without a number come first.
-    Rows with a null key belong to no conversation and are left out.
+    with one turn number all stay, in the order of a hash of their content, and make more parts if
+    they are very many. Rows without a number come first. Rows with a null key belong to no
+    conversation and are left out.
     """
     messages = turns.where(column(key).isNotNull()).select(
         column(key).alias("chat"),
-        F.coalesce(F.floor(column(turn) / turns_per_part), F.lit(_UNNUMBERED)).alias("run"),
-        F.struct(
-            column(turn).alias("turn"),
-            F.coalesce(column(role), F.lit("unknown")).alias("role"),
-            F.coalesce(column(text), F.lit("")).alias("text"),
-        ).alias("message"),
+        column(turn).alias("turn"),
+        F.coalesce(column(role), F.lit("unknown")).alias("role"),
+        F.coalesce(column(text), F.lit("")).alias("text"),
     )
+    messages = _in_runs(messages, turns_per_part)
     in_order = F.sort_array(F.collect_set("message")).alias("messages")
     parts = messages.groupBy("chat", "run").agg(in_order)
     parts = staged(parts.withColumn("digests", F.transform("messages", _digest)), "chat-parts")
@@ -74,6 +73,25 @@ def format_chats(
     )
 
 
+def _in_runs(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``message`` with its ``run``, which names its part and sorts like the turns in it.
+
+    A run is a stretch of turn numbers. If tied turns overfill one, it is cut further by number and
+    by the hash that breaks the ties.
+    """
+    stretch = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+    tie = F.shiftrightunsigned(F.xxhash64("role", "text"), 64 - _TIE_BITS)
+    messages = messages.withColumns({"stretch": stretch, "tie": tie})
+    n_cuts = F.floor(F.count_distinct(F.struct("turn", "tie")) / turns_per_part).alias("n_cuts")
+    crowded = messages.groupBy("chat", "stretch").agg(n_cuts).where("n_cuts > 1")
+    cut = F.expr(f"if(n_cuts > 1, struct(turn, shiftright(tie * n_cuts, {_TIE_BITS}) AS n), NULL)")
+    return messages.join(staged(crowded, "crowded-turns"), ["chat", "stretch"], "left").select(
+        "chat",
+        F.struct("stretch", cut.alias("cut")).alias("run"),
+        F.struct("turn", "tie", "role", "text").alias("message"),
+    )
+
+
 def _maximal_parts(parts: DataFrame) -> DataFrame:
     """``chat, run, part, n_copies`` for the parts of the conversations to keep."""
     with staging(parts.sparkSession, "chat-prefixes") as stage:

@@ -1,6 +1,7 @@
 """Collapsing and rendering chat logs. All turns here are made up for the tests."""
 
 import random
+from itertools import permutations
 
 import pytest
 
@@ -45,14 +46,23 @@ def test_odd_turns_and_loss_spans(spark):
     long_text = "😀" * 200_000
     rows = [(1, 2, "assistant", long_text), (1, 0, None, "b"), (1, 0, None, "a")]
     rows += [(1, 1, "assistant", None), (1, None, "system", "s"), (None, 0, "user", "lost")]
-    unnumbered, numbered = format_chats(turns_of(spark, rows)).orderBy("part").collect()
-    assert (unnumbered.text, unnumbered.loss_spans) == (rendered([("system", "s")]), [])
-    assert numbered.text == rendered(
-        [("unknown", "a"), ("unknown", "b"), ("assistant", ""), ("assistant", long_text)]
-    )
-    trained = [numbered.text[start:end] for start, end in numbered.loss_spans]
+    (chat,) = format_chats(turns_of(spark, rows)).collect()
+    assert chat.text in {
+        rendered([("system", "s"), *tied, ("assistant", ""), ("assistant", long_text)])
+        for tied in permutations([("unknown", "a"), ("unknown", "b")])
+    }
+    trained = [chat.text[start:end] for start, end in chat.loss_spans]
     assert trained == ["<|im_end|>\n", long_text + "<|im_end|>\n"]
 
 
+def test_very_many_tied_turns_make_bounded_parts_in_the_same_order(spark):
+    rows = [(key, 1, "user", str(n)) for key in (1, 2) for n in range(2000)]
+    turns = turns_of(spark, [*rows, (2, 2, "assistant", "last")])
+    parts = format_chats(turns, turns_per_part=100).orderBy("part").collect()
+    (whole,) = format_chats(turns, turns_per_part=5000).collect()
+    assert whole.conv_id == 2 and "".join(part.text for part in parts) == whole.text
+    assert max(part.n_turns for part in parts) < 200
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_chats(turns_of(spark, [])).isEmpty()
