@@ -1,9 +1,8 @@
 """Toxicity scores of documents, with the character offsets of the offending words.
 
 A conditional random field (see :mod:`tabwright.llm.crf`) gives every word its probability of being
-toxic. Runs of words above one half are the offending spans. The probabilities are summed into a
-soft count of toxic words, after squaring so that faint ones do not pile up in a long text. A
-logistic curve turns that count into the document's score.
+toxic. Runs of words above one half are the offending spans. The squared probabilities are summed
+into a soft count of toxic words, which a logistic curve turns into the document's score.
 """
 
 from dataclasses import dataclass, field, replace
@@ -22,6 +21,8 @@ from tabwright.llm.words import Alphabet, LocatedWords
 from tabwright.sources.tables import spread
 from tabwright.sources.workspace import staging
 
+# Every unfamiliar word has a faint probability, which must not pile up in a very long text.
+_NOISE_FLOOR = 0.05
 # The curve's terms are 1, log(1 + toxic words) and log(1 + words). Before any example, it
 # passes one half at one toxic word, whatever the length.
 _PRIOR_CURVE = np.array([-5.0, 7.2, 0.0])
@@ -105,7 +106,8 @@ class Toxicity:
 
 
 def _curve_terms(words: LocatedWords, marginals: np.ndarray) -> np.ndarray:
-    n_toxic, n_words = arrays.row_sums(marginals**2, words.offsets), np.diff(words.offsets)
+    n_toxic = arrays.row_sums(marginals**2 * (marginals > _NOISE_FLOOR), words.offsets)
+    n_words = np.diff(words.offsets)
     return np.column_stack([np.ones(len(n_words)), np.log1p(n_toxic), np.log1p(n_words)])
 
 
