@@ -31,7 +31,11 @@ def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def with_computed(
-    docs: DataFrame, text: str, compute: Callable[[pa.Array], Columns], schema: str
+    docs: DataFrame,
+    text: str,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from each slice of texts.
 
@@ -42,7 +46,7 @@ def with_computed(
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, slice_bytes):
                 yield _as_batch(compute(texts[rows]), layout).to_struct_array()
 
     result = F.arrow_udf(computed, struct)(text_of(text))

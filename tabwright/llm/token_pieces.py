@@ -1,23 +1,27 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
-from functools import partial
-from itertools import filterfalse
+import re
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tabwright.functions.columns import column
 from tabwright.llm import arrays
-from tabwright.llm.tasks import Columns, with_computed
+from tabwright.llm.tasks import Columns, text_slices, with_computed
+from tabwright.llm.transducer import byte_letters
 from tabwright.sources.tables import spread
 
-_REMEMBERED_WORDS = 1 << 19
-_LONGEST_REMEMBERED = 64
+_BYTES_AT_ONCE = 4 << 20
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+_TAG = r"<[\w|/]+>"
 _SPACES, _STOPS = " \t\r\n", ".,;:!?"
 _BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
@@ -43,82 +47,97 @@ def token_pieces(
     cut = partial(_cut, encoder=encoder, max_length=max_length, end_id=end_id)
     texts = spread(docs.select(column(key).alias("key"), column(text).alias("text")), "key")
     schema = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-    pieces = with_computed(texts, "text", cut, schema)
+    pieces = with_computed(texts, "text", cut, schema, _BYTES_AT_ONCE)
     # An inner explode would add a filter on the array, and so tokenize every text twice.
     return pieces.select(F.col("key").alias(key), F.inline_outer("pieces"))
 
 
 class WordEncoder:
-    """Gives the library's ids, while asking it about each distinct word only once.
+    """Gives the ids of the ``tokenizers`` library, while encoding each distinct word only once.
 
     The byte-level split pattern always breaks before white space that follows a visible character,
-    and between a letter and punctuation, so a text can be cut there. Other kinds of tokenizer get
-    whole texts.
+    and between a letter and punctuation, so a text can be cut there. A word of plain letters needs
+    no further splitting, and ``tiktoken`` applies the same merges to it several times faster. Other
+    kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _breaks_after_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._merger, stated = None, json.loads(definition)
+        if _is_plain_byte_bpe(stated):
+            byte_of = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
+            vocabulary, n_tokens = stated["model"]["vocab"], 256 + len(stated["model"]["merges"])
+            names = sorted(vocabulary, key=vocabulary.get)[:n_tokens]
+            ranks = {name.translate(byte_of).encode("latin-1"): vocabulary[name] for name in names}
+            self._merger = Encoding("lines", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.array([len(name) for name in names])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the offset of each text."""
+        if self._merger is None:
+            return arrays.from_binary(self._split_and_merge(texts), np.uint32)
         data, offsets = arrays.from_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            is_cut[2:-1] = _word_ends(data)
+        is_cut[2:-1] = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = arrays.to_binary(data, cuts).dictionary_encode()
-        encoded = self._look_up(_listed(words.dictionary)).take(words.indices)
-        ids, word_offsets = arrays.from_binary(encoded, np.uint32)
+        words = arrays.to_binary(data, cuts).view(pa.string()).dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD).to_numpy(False)
+        plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(~is_plain)
+        encoded = pa.concat_arrays([self._merge(plain), self._split_and_merge(others)])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        ids, word_offsets = arrays.from_binary(encoded.take(places[words.indices]), np.uint32)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = list(filterfalse(self._known.__contains__, words))
-        encoding = self._tokenizer.encode(
-            list(map(bytes.decode, new)), is_pretokenized=True, add_special_tokens=False
-        )
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        ids = arrays.to_binary(np.array(encoding.ids, np.uint32), offsets)
-        self._known.update(zip(new, _listed(ids)))
-        found = pa.array(list(map(self._known.get, words)), pa.binary())
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED:
-                del self._known[word]
-        return found
+    def _merge(self, words: pa.Array) -> pa.Array:
+        ids = self._merger.encode_to_numpy("\n".join(_listed(words)))
+        token_offsets = arrays.offsets_of(self._token_bytes[ids])
+        return arrays.to_binary(ids, np.searchsorted(token_offsets, arrays.from_bytes(words)[1]))
+
+    def _split_and_merge(self, texts: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
+        for parts in (_listed(texts[rows]) for rows in text_slices(texts)):
+            encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
+            encoded.append(arrays.to_binary(np.array(encoding.ids, np.uint32), offsets))
+        return pa.concat_arrays(encoded)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks the bytes, from the third on, before which UTF-8 text can be cut."""
-    earlier, last, following = data[:-2], data[1:-1], data[2:]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
-    is_visible = (last > 0x20) & (last < 0x7F) | (earlier >= 0xC3) & (earlier <= 0xDF)
-    is_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_space, is_stop = (
-        np.isin(np.arange(256), list(characters.encode())).take(following)
+        reduce(np.logical_or, (data[2:] == byte for byte in characters.encode()))
         for characters in (_SPACES, _STOPS)
     )
-    return is_visible & is_space | is_letter & is_stop
+    starts_line = is_visible[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
+    return is_visible[1:-1] & is_space | is_letter[1:-1] & is_stop | starts_line
 
 
-def _breaks_after_words(definition: dict) -> bool:
+def _is_plain_byte_bpe(stated: dict) -> bool:
+    """Whether texts can be cut into words, and token ids follow the order of the merges."""
+    model = stated["model"]
+    merged = ("".join(pair).replace(" ", "") for pair in model.get("merges", []))
     return (
-        definition["normalizer"] is None
-        and _BYTE_LEVEL_SPLIT.items() <= (definition["pre_tokenizer"] or {}).items()
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_SPACES + _STOPS)
-            for token in definition["added_tokens"]
+        stated["normalizer"] is None
+        and _BYTE_LEVEL_SPLIT.items() <= (stated["pre_tokenizer"] or {}).items()
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(model["vocab"].get(name) == token for token, name in enumerate(merged, 256))
+        and all(
+            re.fullmatch(_TAG, token["content"]) and not (token["lstrip"] or token["rstrip"])
+            for token in stated["added_tokens"]
         )
     )
 
 
-def _listed(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _listed(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 def _cut(texts: pa.Array, encoder: WordEncoder, max_length: int, end_id: int) -> Columns:

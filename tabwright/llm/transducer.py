@@ -107,7 +107,7 @@ class MergeAutomaton:
 
     def __init__(self, merges: list[list[str]], suffix: str):
         # Tokens are numbered as they come into being: bytes, bytes that end a word, then merges.
-        names = [letter + ending for ending in ("", suffix) for letter in _byte_letters()]
+        names = [letter + ending for ending in ("", suffix) for letter in byte_letters()]
         spellings = [(byte, *ending) for ending in ((), (_WORD_END,)) for byte in range(256)]
         numbers = {name: token for token, name in enumerate(names)}
         self._halves, self._merged = [None] * len(names), {}
@@ -228,17 +228,17 @@ class CountingTransducer:
         return number
 
 
-def _packed(scanning: int, paths: list[tuple]) -> bytes:
-    return array("i", sum(paths, (scanning,))).tobytes()
-
-
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """How a vocabulary writes each byte: as itself if it is visible, else as a spare letter."""
     spare = map(chr, range(256, 512))
     letters = map(chr, range(256))
     return [letter if letter.isprintable() and letter != " " else next(spare) for letter in letters]
 
 
+def _packed(scanning: int, paths: list[tuple]) -> bytes:
+    return array("i", sum(paths, (scanning,))).tobytes()
+
+
 def _require_supported(stated: dict) -> None:
     model, options = stated["model"], ("dropout", "continuing_subword_prefix", "ignore_merges")
     flags = ("normalized", "single_word", "lstrip", "rstrip")

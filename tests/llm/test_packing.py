@@ -119,6 +119,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     assert [ids.tolist() for ids in found] == expected
 
 
+def test_words_made_of_any_two_tokens_are_merged_as_the_library_does(encoders):
+    encoder, tokenizer = encoders
+    stems = [name.lstrip("Ġ") for name in sorted(tokenizer.get_vocab()) if name.isalpha()]
+    text = " ".join(stems + [*map("".join, zip(stems, random.Random(8).sample(stems, len(stems))))])
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_pieces_join_up_to_their_documents(spark, byte_tokenizer):
     tokenizer, docs = Tokenizer.from_file(byte_tokenizer), documents(spark, ODD_TEXTS)
     placed = pack(token_pieces(docs, byte_tokenizer, 512, end_id=0), 512).toPandas()
