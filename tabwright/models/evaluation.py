@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import column, with_sql
+from tabwright.functions.columns import column, named_sql, with_sql
 from tabwright.functions.scoring import threshold_label
 from tabwright.models.base import BlockModel, Model
 from tabwright.models.blocks import Block, unpacked
@@ -39,18 +39,15 @@ def held_out_scores(
     check_scoring(scoring, training.n_classes)
     trees = {n: models for n, models in enumerate(grid) if isinstance(models[0], TreeModel)}
     others = {n: models for n, models in enumerate(grid) if n not in trees}
-    n_train, n_test, *hits = _count_in_blocks(training, others, len(grid[0]))
-    n_right = {(n, s): right for n, own in zip(others, hits) for s, right in enumerate(own)}
-    if trees:
-        is_right = "if(top_share > needed_share, held_out_counts[top_class], 0)"
-        sums = _tree_leaves(trees).groupBy("candidate", "subset").agg(F.expr(f"sum({is_right})"))
-        n_right |= {(n, s): right for n, s, right in sums.collect()}
+    counts = _count_in_blocks(training, others) if others else {}
+    counts |= _count_in_leaves(trees) if trees else {}
     areas = {} if set(scoring) == {"accuracy"} else _areas(training, others, trees)
 
     def scores(candidate: int, subset: int) -> tuple:
-        accuracy = n_right[candidate, subset] / n_test[subset] if n_test[subset] else None
+        n_train, n_test, n_right = counts[candidate, subset]
+        accuracy = n_right / n_test if n_test else None
         known = {**areas.get((candidate, subset), {}), "accuracy": accuracy}
-        return n_train[subset], n_test[subset], *map(known.get, scoring)
+        return n_train, n_test, *map(known.get, scoring)
 
     return [[scores(n, subset) for subset in range(len(models))] for n, models in enumerate(grid)]
 
@@ -80,20 +77,31 @@ def scorer_accuracies(
     return counted.withColumn("accuracy", F.try_divide("n_right", "n_rows"))
 
 
-def _count_in_blocks(
-    training: TrainingSet, grid: Mapping[int, list[BlockModel]], n_subsets: int
-) -> list[list[int]]:
-    """By subset: the training rows, the held-out rows, and each candidate's right ones."""
+def _count_in_blocks(training: TrainingSet, grid: Mapping[int, list[BlockModel]]) -> dict:
+    """By candidate and subset: the training rows, the held-out rows, and those predicted right."""
+    by_subset = list(zip(*grid.values()))
 
     def measure(block: Block) -> np.ndarray:
         counts = []
-        for subset in range(n_subsets):
+        for subset, models in enumerate(by_subset):
             rows = block.held_out(subset)
-            hits = [rows.copies @ models[subset].hits(rows) for models in grid.values()]
-            counts.append([block.member[:, subset].sum(), rows.copies.sum(), *hits])
+            sizes = block.member[:, subset].sum(), rows.copies.sum()
+            counts += [(*sizes, rows.copies @ model.hits(rows)) for model in models]
         return np.array(counts)
 
-    return training.total(measure).T.astype(np.int64).tolist()
+    fits = [(candidate, subset) for subset in range(len(by_subset)) for candidate in grid]
+    return dict(zip(fits, training.total(measure).astype(np.int64).tolist()))
+
+
+def _count_in_leaves(trees: Mapping[int, list[TreeModel]]) -> dict:
+    """:func:`_count_in_blocks` for trees, from their nodes and without a pass over the rows."""
+    sums = {
+        "n_train": "sum(n_rows)",
+        "n_test": "sum(aggregate(held_out_counts, 0L, (total, n) -> total + n))",
+        "n_right": "sum(if(top_share > needed_share, held_out_counts[top_class], 0))",
+    }
+    by_fit = _tree_leaves(trees).groupBy("candidate", "subset").agg(*named_sql(sums))
+    return {row[:2]: row[2:] for row in by_fit.collect()}
 
 
 def _areas(
