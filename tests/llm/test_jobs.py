@@ -1,6 +1,8 @@
 """The corpus jobs and the pipeline, on the sample tables."""
 
+import re
 import zlib
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -60,6 +62,15 @@ def test_every_verbatim_benchmark_item_is_found(spark, medium_dir):
     assert result.contaminated[~is_verbatim].mean() < 0.005
 
 
+def test_the_example_in_the_guide_works(spark, small_dir, byte_tokenizer):
+    guide = (Path(__file__).parents[2] / "docs" / "corpus.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    names = {t: read_table(spark, small_dir, t) for t in ("documents", "labels", "benchmark")}
+    exec(example, {"tokenizer_file": byte_tokenizer}, names)
+    lengths = names["sequences"].toPandas().ids.map(len) / 4
+    assert lengths.max() == 2048 and lengths.mean() > 2000
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, tmp_path, is_empty):
     documents = read_table(spark, small_dir, "documents")
