@@ -150,15 +150,15 @@ class RecurrentLm:
         with staging(texts.sparkSession, "token-ids") as stage:
             shard = F.pmod("draw", F.lit(n_shards)).alias("shard")
             shards = stage(encoded.select(shard, "draw", "ids"))
-            first, stop = 0, 1
-            while first < n_shards:
-                rows = shards.where(F.col("shard").between(first, stop - 1))
+            now = range(1)
+            while now:
+                rows = shards.where(F.col("shard").between(now[0], now[-1]))
                 train = partial(self._train_shard, network=network)
-                weights = tasks.map_groups(rows, ["shard"], train, "place int, units long")
+                weights = tasks.map_shards(rows, len(now), train, "place int, units long")
                 means = weights.groupBy("place").agg(F.sum("units") / F.count("*")).toArrow()
-                vector = network.vector.copy()
-                vector[means[0].to_numpy()] = means[1].to_numpy() * _WEIGHT_UNIT
-                network, first, stop = network.with_vector(vector), stop, stop * _ROUND_GROWTH
+                network = network.with_vector(network.vector.copy())
+                network.vector[means[0].to_numpy()] = means[1].to_numpy() * _WEIGHT_UNIT
+                now = range(now.stop, min(now.stop * _ROUND_GROWTH, n_shards))
         return network
 
     def _train_shard(self, shard: pa.RecordBatch, network: gru.Network) -> tasks.Columns:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,15 +71,21 @@ def map_groups(
     df: DataFrame, keys: list[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Any number of rows for each group. A task holds a whole group, which must be bounded."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def mapped(group: pa.Table) -> pa.Table:
-        (batch,) = group.combine_chunks().to_batches()
-        return pa.Table.from_batches([_as_batch(compute(batch), layout)])
-
     # A group is far more work than its bytes suggest, so Spark must not merge these partitions.
     dealt = df.repartition(shuffle_width(df.sparkSession), *keys)
-    return dealt.groupBy(*keys).applyInArrow(mapped, schema)
+    return _per_group(dealt.groupBy(*keys), compute, schema)
+
+
+def map_shards(
+    df: DataFrame, n_shards: int, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """:func:`map_groups` for a column ``shard`` of consecutive numbers.
+
+    They go to the tasks in turn. Hashing would give some tasks several and others none.
+    """
+    n_tasks = min(n_shards, shuffle_width(df.sparkSession))
+    dealt = df.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_tasks, "shard")
+    return _per_group(dealt.groupBy("shard"), compute, schema)
 
 
 def exact_sum(name: str) -> Column:
@@ -87,5 +93,17 @@ def exact_sum(name: str) -> Column:
     return F.sum(F.col(name).cast("decimal(28, 12)")).cast("double").alias(name)
 
 
+def _per_group(
+    groups: GroupedData, compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def mapped(group: pa.Table) -> pa.Table:
+        (batch,) = group.combine_chunks().to_batches()
+        return pa.Table.from_batches([_as_batch(compute(batch), layout)])
+
+    return groups.applyInArrow(mapped, schema)
+
+
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in layout.names], layout.names).cast(layout)
