@@ -135,8 +135,14 @@ class RecurrentLm:
         return LanguageModel(counts, head, masses, network, n_tokens, n_distinct)
 
     def _head(self, counts: DataFrame) -> Head:
-        order = F.col("token") != _END_HASH, F.desc("count"), "token"
-        top = counts.orderBy(*order).limit(self.head_size).toArrow()
+        # Finding the least count first keeps every task's own top from meeting in one task.
+        # N tokens have fewer than √(2N) different counts.
+        levels = counts.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+        values, sizes = (c.to_numpy() for c in levels.sort_by([("count", "descending")]).columns)
+        least = int(values[sizes.cumsum() >= self.head_size].max(initial=0))
+        is_word = F.col("token") != _END_HASH
+        common = counts.where((F.col("count") >= least) | ~is_word)
+        top = common.orderBy(is_word, F.desc("count"), "token").limit(self.head_size).toArrow()
         hashes, frequencies = (values.to_numpy() for values in top.columns)
         ids = np.arange(len(top)) + 1
         ids[(ids > self.vocabulary_size + 1) | (frequencies < self.min_count)] = _RARE
