@@ -86,10 +86,20 @@ class JaccardJoin:
             return staged(result.drop("first", "copies").withColumnRenamed("id", key), "similar")
 
     def deduplicate(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """One row of ``docs`` for each group: that with the smallest key."""
+        """One row of ``docs`` for each group: that with the smallest key.
+
+        Of rows that share that key, one with the text that was compared stays.
+        """
         firsts = self.groups(docs, key, text).where(column(key) == F.col("component_id"))
-        kept = docs.join(firsts, docs[key] == firsts[key], "left_semi")
-        return kept.dropDuplicates([key])
+        rows = docs.select(
+            column(key).cast("long").alias("component_id"),
+            F.xxhash64(tasks.text_of(text)).alias("version"),
+            F.struct("*").alias("document"),
+        )
+        place = F.row_number().over(Window.partitionBy("component_id").orderBy("version"))
+        # Spark drops a repeated key's later rows before it shuffles, and the join adds no shuffle.
+        compared = rows.withColumn("place", place).where("place = 1")
+        return compared.join(firsts, "component_id", "left_semi").select("document.*")
 
     @property
     def _similarity(self) -> Similarity:

@@ -11,7 +11,14 @@ from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.llm.parity_sketch import Similarity
 from tabwright.sources.tables import local_table
 from tests.comparing import rows_of
-from tests.llm.corpora import ODD_TEXTS, components_of, documents, prose, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    components_of,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def shingles_of(text, width):
@@ -79,5 +86,13 @@ def test_one_row_of_each_group_stays(spark):
     assert [key for key, _ in rows_of(JaccardJoin().deduplicate(docs))] == [2, 5, 6, 7]
 
 
+def test_of_rows_with_one_key_the_compared_text_stays(spark):
+    versions = [(n, f"{side} text {n}") for n in range(20) for side in ("first", "second")]
+    copies = [(100 + n, text) for n, (_, text) in enumerate(versions)]
+    docs = local_table(spark, versions + copies, "doc_id int, text string")
+    kept = JaccardJoin().deduplicate(with_clashing_columns(docs))
+    assert rows_of(kept.select("text")) == sorted((text,) for _, text in versions)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin().deduplicate(documents(spark, [])).isEmpty()
