@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.decontamination import Decontamination
 from tabwright.llm.jaccard_join import JaccardJoin
-from tabwright.llm.jobs import CONTEXT_TOKENS, TOXIC_SCORE, fit_toxicity, training_pieces
+from tabwright.llm.jobs import CONTEXT_TOKENS, TOXIC_SCORE, training_pieces
 from tabwright.llm.language_id import LanguageId
 from tabwright.llm.packing import pack
+from tabwright.llm.toxicity import Toxicity
 from tabwright.session import build_session
 from tabwright.sources.tables import read_table, spread
 from tabwright.sources.workspace import Outputs
@@ -24,7 +25,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a tagger, fitted on the labelled ones among these documents, finds toxic."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    model = Toxicity().fit_labels(docs, read_table(spark, sf_dir, "labels"))
     return model.transform(_wrapped(docs)).where(F.col("score") < TOXIC_SCORE).select("document.*")
 
 

@@ -17,7 +17,7 @@ from tabwright.llm.lm_scoring import RecurrentLm
 from tabwright.llm.packing import pack
 from tabwright.llm.token_counts import with_token_counts
 from tabwright.llm.token_pieces import token_pieces
-from tabwright.llm.toxicity import Toxicity, ToxicityModel
+from tabwright.llm.toxicity import Toxicity
 from tabwright.llm.url_filter import declared_links, judge_urls
 from tabwright.sources.tables import local_table, read_table, spread
 
@@ -100,7 +100,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a third of the labels held out of the fit."""
     documents = _documents(spark, data_dir).withColumn("held_out", _fold(3) == 1)
-    model = fit_toxicity(documents.where("NOT held_out"), read_table(spark, data_dir, "labels"))
+    labels = read_table(spark, data_dir, "labels")
+    model = Toxicity().fit_labels(documents.where("NOT held_out"), labels)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     scored = model.transform(spread(documents, "doc_id"))
     return scored.select("doc_id", "held_out", "score", predicted, "toxic_spans")
@@ -117,12 +118,6 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from those of the documents that have a label."""
-    marks = labels.select("doc_id", "toxic")
-    return Toxicity().fit(documents.select("doc_id", "text").join(marks, "doc_id"))
-
-
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents' token ids, in pieces that fit the context."""
     return token_pieces(documents, _tokenizer_file("byte_bpe_50k.json"), CONTEXT_TOKENS, end_id=0)

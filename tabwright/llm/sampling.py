@@ -12,6 +12,7 @@ from tabwright.sources.workspace import Stage
 
 MAX_LABELS = 4096
 BYTES_PER_SHARD = 4 << 20
+_N_LOTS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -27,20 +28,44 @@ class Sample:
     @classmethod
     def draw(cls, examples: DataFrame, rows_per_label: int, stage: Stage) -> "Sample":
         """About ``rows_per_label`` rows of each label, or all that it has. Copies count once."""
-        counts = collect_at_most(examples.groupBy("label").count(), MAX_LABELS)
-        if counts is None:
-            raise ValueError(f"a text classifier takes at most {MAX_LABELS} labels")
-        schema = StructType([examples.schema["label"]]).add("weight", "double")
-        weights = [(label, max(n / rows_per_label, 1.0)) for label, n in counts]
-        rows = stage(
-            examples.join(F.broadcast(local_table(examples.sparkSession, weights, schema)), "label")
-            .withColumn("draw", F.xxhash64("text"))
-            .where(F.pmod(F.xxhash64("draw", "label"), F.lit(1 << 40)) * F.col("weight") < 1 << 40)
-            .dropDuplicates(["draw", "label"])
-        )
+        return cls._of(_thinned(_with_draw(examples), rows_per_label), stage)
+
+    @classmethod
+    def draw_by_key(
+        cls, texts: DataFrame, labels: DataFrame, rows_per_label: int, stage: Stage
+    ) -> "Sample":
+        """:meth:`draw` from two tables that share a ``key``, shuffling only the sampled texts.
+
+        Labels meet the texts' hashes. The chosen hashes, about ``rows_per_label`` of each label,
+        are then sent to the texts. A repeated row of ``labels`` counts once.
+        """
+        texts = _with_draw(texts)
+        marks = texts.select("key", "draw").join(labels.distinct(), "key").drop("key")
+        chosen = stage(_thinned(marks, rows_per_label).distinct())
+        return cls._of(texts.drop("key").join(F.broadcast(chosen), "draw"), stage)
+
+    @classmethod
+    def _of(cls, drawn: DataFrame, stage: Stage) -> "Sample":
+        rows = stage(drawn.dropDuplicates(["draw", "label"]))
         return cls(rows, dict(rows.groupBy("label").agg(F.sum(F.octet_length("text"))).collect()))
 
     def sharded(self) -> DataFrame:
         """The rows with a ``shard``, each of about ``BYTES_PER_SHARD``."""
         n_shards = max(math.ceil(sum(self.bytes_by_label.values()) / BYTES_PER_SHARD), 1)
         return self.rows.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
+
+
+def _with_draw(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("draw", F.xxhash64("text"))
+
+
+def _thinned(rows: DataFrame, rows_per_label: int) -> DataFrame:
+    """The rows that their ``draw`` and ``label`` put into the sample, with their ``weight``."""
+    counts = collect_at_most(rows.groupBy("label").count(), MAX_LABELS)
+    if counts is None:
+        raise ValueError(f"a text classifier takes at most {MAX_LABELS} labels")
+    schema = StructType([rows.schema["label"]]).add("weight", "double")
+    weights = [(label, max(n / rows_per_label, 1.0)) for label, n in counts]
+    weighted = rows.join(F.broadcast(local_table(rows.sparkSession, weights, schema)), "label")
+    lot = F.pmod(F.xxhash64("draw", "label"), F.lit(_N_LOTS))
+    return weighted.where(lot * F.col("weight") < _N_LOTS)

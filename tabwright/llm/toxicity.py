@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
@@ -82,13 +82,29 @@ class Toxicity:
 
         Their words are labelled by :mod:`tabwright.llm.toxic_cues`.
         """
-        examples = docs.select(
-            tasks.text_of(text).alias("text"), column(label).cast("int").alias("label")
-        ).where("label IN (0, 1)")
+        examples = docs.select(tasks.text_of(text).alias("text"), _binary_label(label)).dropna()
         with staging(docs.sparkSession, "toxicity-examples") as stage:
             sample = Sample.draw(examples, self.rows_per_label, stage)
             return self._fit(sample, with_cue_spans(sample, self.max_cues, stage))
 
+    def fit_labels(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        key: str = "doc_id",
+        text: str = "text",
+        label: str = "toxic",
+    ) -> ToxicityModel:
+        """:meth:`fit` with the labels in a table of their own, which spares joining all texts.
+
+        A null key has no label, and a key with both labels is an example of each.
+        """
+        texts = docs.select(column(key).alias("key"), tasks.text_of(text).alias("text"))
+        marks = labels.select(column(key).alias("key"), _binary_label(label)).dropna()
+        with staging(docs.sparkSession, "toxicity-examples") as stage:
+            sample = Sample.draw_by_key(texts, marks, self.rows_per_label, stage)
+            return self._fit(sample, with_cue_spans(sample, self.max_cues, stage))
+
     def fit_spans(self, docs: DataFrame, text: str = "text", spans: str = "spans") -> ToxicityModel:
         """Learn from texts with annotated toxic ``spans``, passing over null ones."""
         examples = docs.where(column(spans).isNotNull()).select(
@@ -105,6 +121,12 @@ class Toxicity:
         return ToxicityModel(tagger, _PRIOR_CURVE).calibrated(spread(sample.rows, "draw"))
 
 
+def _binary_label(name: str) -> Column:
+    """A column's 0 or 1 as ``label``, and null for any other value."""
+    value = column(name).try_cast("double")
+    return F.when(value == 1, 1).when(value == 0, 0).alias("label")
+
+
 def _curve_terms(words: LocatedWords, marginals: np.ndarray) -> np.ndarray:
     n_toxic = arrays.row_sums(marginals**2 * (marginals > _NOISE_FLOOR), words.offsets)
     n_words = np.diff(words.offsets)

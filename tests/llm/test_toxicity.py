@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.llm.crf import SPANS, forward_backward
 from tabwright.llm.toxicity import Toxicity
@@ -41,6 +42,17 @@ def test_document_labels_are_enough_to_find_the_offending_words(spark, model):
     assert_finds_held_out_insults(spark, model)
 
 
+def test_a_table_of_labels_gives_the_same_model_as_labelled_texts(spark):
+    docs = annotated(spark, 0, 600).withColumn("doc_id", F.xxhash64("text"))
+    labels = docs.select("doc_id", F.col("toxic").cast("string"))
+    unusable = labels.withColumn("toxic", F.explode(F.lit(["0.5", "NaN", "2", "maybe", None])))
+    estimator = Toxicity(rows_per_label=200)
+    apart = estimator.fit_labels(docs.drop("toxic"), labels.union(labels).union(unusable))
+    together = estimator.fit(docs)
+    assert np.array_equal(apart.tagger.weights, together.tagger.weights)
+    assert np.array_equal(apart.curve, together.curve)
+
+
 def test_annotated_spans_are_learned(spark):
     assert_finds_held_out_insults(spark, Toxicity().fit_spans(annotated(spark, 0, 600)))
 
