@@ -12,12 +12,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm import arrays, tasks
 from tabwright.llm.sampling import Sample
+from tabwright.llm.storage import read_parameters, write_parameters
 from tabwright.llm.words import Alphabet
 from tabwright.sources.tables import spread
 from tabwright.sources.workspace import staging
@@ -132,6 +133,32 @@ class LanguageIdModel:
             margins[:, language] = arrays.row_sums(values * dense.take(features), offsets)
         return margins
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that does not hold one yet."""
+        write_parameters(
+            spark,
+            folder,
+            type(self),
+            max_order=self.vectorizer.max_order,
+            idf=self.vectorizer.idf,
+            languages=self.languages,
+            features=self.features,
+            weights=self.weights,
+            temperature=self.temperature,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdModel":
+        """The model that :meth:`save` stored."""
+        stored = read_parameters(spark, folder, cls)
+        return cls(
+            NgramVectorizer(stored["max_order"].item(), stored["idf"]),
+            stored["languages"].tolist(),
+            stored["features"],
+            stored["weights"],
+            stored["temperature"].item(),
+        )
+
     def _predict(self, texts: pa.Array) -> tasks.Columns:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}

@@ -16,14 +16,15 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm import arrays, gru, tasks
+from tabwright.llm.storage import read_parameters, write_parameters
 from tabwright.llm.words import spaced_words
 from tabwright.sources.tables import spread
-from tabwright.sources.workspace import staged, staging
+from tabwright.sources.workspace import join_path, staged, staging
 
 _SMOOTHING = 0.5
 _END_HASH = 0
@@ -95,6 +96,37 @@ class LanguageModel:
             (log_counts + F.col("fit")).alias("score"),
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that does not hold one yet. The counts stay a table."""
+        self.counts.write.parquet(join_path(folder, "counts"))
+        write_parameters(
+            spark,
+            folder,
+            type(self),
+            head_hashes=self.head.hashes.to_numpy(),
+            head_counts=self.head.counts,
+            head_ids=self.head.ids,
+            masses=self.masses,
+            class_offsets=self.network.class_offsets,
+            width=self.network.width,
+            weights=self.network.vector,
+            train_tokens=self.train_tokens,
+            distinct_tokens=self.distinct_tokens,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that :meth:`save` stored."""
+        stored = read_parameters(spark, folder, cls)
+        return cls(
+            spark.read.parquet(join_path(folder, "counts")),
+            Head(pd.Index(stored["head_hashes"]), stored["head_counts"], stored["head_ids"]),
+            stored["masses"],
+            gru.Network(stored["class_offsets"], stored["width"].item(), stored["weights"]),
+            stored["train_tokens"].item(),
+            stored["distinct_tokens"].item(),
+        )
+
 
 @dataclass(frozen=True)
 class RecurrentLm:

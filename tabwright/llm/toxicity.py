@@ -9,13 +9,14 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm import arrays, tasks
 from tabwright.llm.crf import SPANS, Crf, SpanTagger, spans_of
 from tabwright.llm.sampling import Sample
+from tabwright.llm.storage import read_parameters, write_parameters
 from tabwright.llm.toxic_cues import with_cue_spans
 from tabwright.llm.words import Alphabet, LocatedWords
 from tabwright.sources.tables import spread
@@ -58,6 +59,16 @@ class ToxicityModel:
         values = np.column_stack([values.to_numpy() for values in table.sort_by("draw").columns])
         return replace(self, curve=_fit_curve(values[:, :3], values[:, 3], values[:, 4]))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that does not hold one yet."""
+        write_parameters(spark, folder, type(self), weights=self.tagger.weights, curve=self.curve)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that :meth:`save` stored."""
+        stored = read_parameters(spark, folder, cls)
+        return cls(SpanTagger(stored["weights"]), stored["curve"])
+
     def _judge(self, texts: pa.Array) -> tasks.Columns:
         words = self.alphabet.words(texts)
         marginals = self.tagger.marginals(words)
