@@ -5,7 +5,7 @@ ranges (see :mod:`tabwright.operators.ordered`), so no model's scores have to fi
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tabwright.sources.workspace import staged
 
 ROC_COLUMNS = ("point", "threshold", "fpr", "tpr")
 
-_CLASS_SUMS = {"tp": "positives", "fp": "negatives"}
+_RUNNING_SUMS = {"tp": "positives", "fp": "negatives", "depth": "1"}
 _IS_TOP = "tp + fp = positives + negatives"
 _PRECISION = "tp / (tp + fp)"
 _FPR = "try_divide(fp, fp_total)"
@@ -31,12 +31,14 @@ _TPR = "try_divide(tp, tp_total)"
 class ScoreRanking:
     """The ``positives`` and ``negatives`` at every distinct ``score`` of each group.
 
-    Build it once with :meth:`of` and take as many curves and areas from it as needed.
+    Build it once with :meth:`of` and take as many curves and areas from it as needed. Each of them
+    sorts the tallies, unless :meth:`sorted_once` has stored the ``points`` that they are read from.
     """
 
     tallies: DataFrame
     by: tuple[str, ...]
     edges: Sequence[float]
+    points: DataFrame | None = None
 
     @classmethod
     def of(
@@ -63,6 +65,10 @@ class ScoreRanking:
         tallies = tallies.select(*columns(by), "score", "positives", "negatives")
         return cls(tallies, tuple(by), range_edges(tallies, "score"))
 
+    def sorted_once(self) -> "ScoreRanking":
+        """This ranking with its running sums stored, for when several results are wanted."""
+        return replace(self, points=staged(self._curve_points(), "ranked-scores"))
+
     def roc_curve(self, drop_intermediate: bool = True) -> DataFrame:
         """``point``, ``threshold``, ``fpr`` and ``tpr`` by descending threshold.
 
@@ -70,9 +76,9 @@ class ScoreRanking:
         score whose class counts equal those of the next lower one, as it lies on a straight line.
         """
         if drop_intermediate:
-            points = self._roc_corners()
+            points = with_sql(self._curve_points(), {"point": "corner"}).where("point IS NOT NULL")
         else:
-            points = self._ordered().running_sums({**_CLASS_SUMS, "point": "1"})
+            points = with_sql(self._running_sums(), {"point": "depth"})
         own = f"struct(point, score AS threshold, {_FPR} AS fpr, {_TPR} AS tpr)"
         no_rates = f"0 * {_FPR} AS fpr, 0 * {_TPR} AS tpr"
         origin = f"struct(0L AS point, score + 1 AS threshold, {no_rates})"
@@ -84,12 +90,7 @@ class ScoreRanking:
         The curve starts at the lowest positive score, and ends at precision 1 and recall 0 with a
         null threshold. Groups without positives have no curve.
         """
-        ordered, amounts = self._ordered(), {**_CLASS_SUMS, "depth": "1"}
-        cells = with_sql(
-            ordered.summaries(amounts, last_positive="max(if(positives > 0, depth, NULL))"),
-            {"full_recall_depth": f"max(depth_before + last_positive) OVER ({ALL_CELLS})"},
-        )
-        points = ordered.running_sums(amounts, cells).where("depth <= full_recall_depth")
+        points = self._curve_points().where("depth <= full_recall_depth")
         points = with_sql(points, {"point": "full_recall_depth - depth"})
         own = f"struct(point, score AS threshold, {_PRECISION} AS precision, {_TPR} AS recall)"
         end = "struct(point + 1 AS point, double(NULL) AS threshold, 1D AS precision, 0D AS recall)"
@@ -104,6 +105,8 @@ class ScoreRanking:
           half. It is exactly ``half_wins / half_pairs``.
         """
         sums = _roc_sums(threshold)
+        if self.points is not None:
+            return self._summary(self.points, sums)
         cells = self._ordered().summaries({"tp": "positives"}, **sums)
         # Pairs from different cells are won by the earlier cell, so cell totals decide them.
         totals = {name: f"sum({name})" for name in sums}
@@ -122,8 +125,7 @@ class ScoreRanking:
             "average_precision": f"try_divide(sum(positives * ({_PRECISION})), sum(positives))",
             "pr_area": f"try_divide(sum(positives * {midway}), sum(positives))",
         }
-        points = self._ordered().running_sums(_CLASS_SUMS)
-        return self._summary(points, _roc_sums(threshold), **areas)
+        return self._summary(self._running_sums(), _roc_sums(threshold), **areas)
 
     def sweep(self, thresholds: Sequence[float] = PERCENT_STEPS) -> DataFrame:
         """:func:`tabwright.operators.sweeps.threshold_sweep`, taken from the tallies."""
@@ -142,8 +144,7 @@ class ScoreRanking:
         above_top = "if(first.depth - 1 < first.depth, first.depth - 1, double('-inf'))"
         origin = f"struct({above_top} AS depth, 0D AS fpr, 0D AS tpr)"
         corners = (
-            self._ordered()
-            .running_sums(_CLASS_SUMS)
+            self._running_sums()
             .where("tp_total > 0 AND fp_total > 0")
             .groupBy(*columns(self.by), F.expr(f"floor(({_FPR} + {_TPR}) * {stretches} / 2)"))
             .agg(
@@ -165,29 +166,46 @@ class ScoreRanking:
     def _ordered(self) -> OrderedRows:
         return OrderedRows.of(self.tallies, "score", self.by, descending=True, edges=self.edges)
 
-    def _roc_corners(self) -> DataFrame:
-        """The top score and those after which the ROC curve bends, numbered by ``point`` from 1.
+    def _running_sums(self) -> DataFrame:
+        """The tallies with ``tp``, ``fp`` and their totals, and each one's ``depth`` from 1."""
+        return self._ordered().running_sums(_RUNNING_SUMS) if self.points is None else self.points
 
-        Whether a cell's last score bends depends on the next cell, so the summaries decide that.
+    def _curve_points(self) -> DataFrame:
+        """:meth:`_running_sums` with what numbers the points of both curves.
+
+        ``full_recall_depth`` is the depth of the lowest positive score. ``corner`` counts, from 1,
+        the top score and those after which the ROC curve bends, and is null for the others. Whether
+        a cell's last score bends depends on the next cell, so the summaries decide that.
         """
+        if self.points is not None:
+            return self.points
         step, ordered = "struct(positives, negatives)", self._ordered()
         ordered = ordered.with_columns({"bends": f"{step} != lead({step}) OVER ({ordered.inside})"})
-        amounts = {**_CLASS_SUMS, "inner_bends": "int(bends IS TRUE)"}
+        amounts = {**_RUNNING_SUMS, "inner_bends": "int(bends IS TRUE)"}
         cells = ordered.summaries(
             amounts,
             first_step=f"max_by({step}, score)",
             first_bends="max_by(bends, score)",
             last_step=f"min_by({step}, score)",
+            last_positive="max(if(positives > 0, depth, NULL))",
         )
         at_edge = {"last_bends": f"NOT last_step <=> lead(first_step) OVER ({CELLS})"}
         carried = {
             "edge_bends": f"count_if(last_bends) OVER ({EARLIER_CELLS})",
             "top_bends": f"first(coalesce(first_bends, last_bends)) OVER ({ALL_CELLS})",
+            "full_recall_depth": f"max(depth_before + last_positive) OVER ({ALL_CELLS})",
         }
         kept_above = "inner_bends - int(bends IS TRUE) + edge_bends + int(NOT top_bends)"
         points = ordered.running_sums(amounts, with_sql(cells, at_edge, carried))
-        corners = points.where(f"coalesce(bends, last_bends) OR {_IS_TOP}")
-        return with_sql(corners, {"point": f"if({_IS_TOP}, 1, 1 + {kept_above})"})
+        corner = f"if({_IS_TOP}, 1, if(coalesce(bends, last_bends), 1 + {kept_above}, NULL))"
+        return points.selectExpr(
+            *map(quoted, self.tallies.columns),
+            *_RUNNING_SUMS,
+            "tp_total",
+            "fp_total",
+            "full_recall_depth",
+            f"{corner} AS corner",
+        )
 
     def _summary(self, parts: DataFrame, counts: Mapping[str, str], **areas: str) -> DataFrame:
         """Aggregate to the groups, and derive the rates from ``counts`` like :func:`_roc_sums`."""

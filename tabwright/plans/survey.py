@@ -150,7 +150,7 @@ def survey_model_report(
     records = load_delivery(spark, data_dir, "survey_csv", outputs).records
     respondents = usable(records)
     holdout = find_holdout(respondents, "line_id", TEST_SIZE, REPORT_SEED)
-    ranking = ScoreRanking.of(_held_out_scores(respondents, holdout), stage=True)
+    ranking = ScoreRanking.of(_held_out_scores(respondents, holdout), stage=True).sorted_once()
     report = ranking.summary().select(
         F.lit(holdout.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
@@ -226,7 +226,7 @@ def survey_threshold_study(
     """
     outputs = Outputs(spark, "survey_threshold_study", output_dir)
     scored = _held_out_scores(*_split(spark, data_dir, REPORT_SEED))
-    ranking = ScoreRanking.of(scored, stage=True)
+    ranking = ScoreRanking.of(scored, stage=True).sorted_once()
     sweep = ranking.sweep()
     outputs.write_all(
         roc_overlay=overlay_roc(ranking.roc_curve(), sweep), pr_curve=ranking.pr_curve()

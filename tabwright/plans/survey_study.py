@@ -66,7 +66,7 @@ def survey_full_study(
     studies, holdout_figures = _fit_studies(records)
     scores = stack({name: study.scores() for name, study in studies.items()}, "study")
     weights = stack({name: study.coefficients() for name, study in studies.items()}, "study")
-    ranking = ScoreRanking.of(scores, _KEY, stage=True)
+    ranking = ScoreRanking.of(scores, _KEY, stage=True).sorted_once()
     written = outputs.write_all(
         profile=profile_of(records),
         coefficients=weights.coalesce(1),

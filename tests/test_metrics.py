@@ -86,6 +86,15 @@ def test_curves_and_summaries_do_not_depend_on_the_ranges(example, edges):
     assert short.collect() == usual.summary().select(short.columns).collect()
 
 
+@pytest.mark.parametrize("edges", [[], [0.45, 0.75]])
+def test_stored_points_give_the_same_curves_and_summary(example, edges):
+    usual = ScoreRanking.of(example)
+    stored = replace(usual, edges=edges).sorted_once()
+    for result in (ScoreRanking.roc_curve, ScoreRanking.pr_curve, ScoreRanking.roc_summary):
+        assert rows_of(result(stored)) == rows_of(result(usual))
+    assert stored.summary().first().average_precision == pytest.approx(38 / 45)
+
+
 def test_sweeps_of_the_example(example):
     sweep = threshold_sweep(example)
     assert rows_of(sweep) == rows_of(ScoreRanking.of(example).sweep())

@@ -55,6 +55,17 @@ def test_a_curve_reads_only_the_rows_and_columns_that_it_needs(spark, small_dir,
     assert re.search(r"PushedFilters: .*IsNotNull\(label\)", plan)
 
 
+def test_curves_of_stored_points_are_not_sorted_again(spark, plan_of):
+    scores = spark.range(1000).selectExpr("sin(id) AS score", "int(id % 2) AS label")
+    ranking = ScoreRanking.of(scores).sorted_once()
+    assert not re.search("Sort|Exchange", plan_of(ranking.roc_curve().union(ranking.pr_curve())))
+    assert "Window" not in plan_of(ranking.summary())
+
+
+def test_a_pr_curve_does_not_look_for_the_bends_of_the_roc_curve(spark, small_dir, plan_of):
+    assert "lead(" not in plan_of(score_log.pr_curve_points(spark, small_dir))
+
+
 def test_only_small_inputs_are_spread_and_deciding_runs_no_job(spark):
     failing = spark.range(10**12).groupBy(F.raise_error("was run").cast("int")).count()
     assert spread(failing) is failing
