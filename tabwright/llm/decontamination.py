@@ -19,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
@@ -78,12 +78,29 @@ class Decontamination:
             found = matches if found is None else found.union(matches)
         return found.withColumnRenamed("key", key)
 
+    def verdicts(
+        self, docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
+        """For each row of ``docs``: ``key``, contaminated, and its matches in order, or else null.
+
+        A row is judged by its own text, also where its key is null or shared with other rows.
+        """
+        rows = docs.select(*_identified(key, text))
+        listed = F.sort_array(F.collect_set(F.struct("start", "end", "edits", "item_id")))
+        found = self.matches(rows, benchmark, "identity").groupBy("identity")
+        return rows.join(found.agg(listed.alias("matches")), "identity", "left").select(
+            F.col("identity.key").alias(key),
+            F.isnotnull("matches").alias("contaminated"),
+            "matches",
+        )
+
     def remove(
         self, docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text"
     ) -> DataFrame:
-        """``docs`` without the keys of those that hold an item. Null counts as one key."""
-        tainted = self.matches(docs, benchmark, key, text).select(column(key))
-        return docs.join(tainted, docs[key].eqNullSafe(tainted[key]), "left_anti")
+        """The rows of ``docs`` whose own text holds no item, whatever their keys."""
+        rows = docs.select(*_identified(key, text), F.struct("*").alias("document"))
+        tainted = self.matches(rows, benchmark, "identity").select("identity")
+        return rows.join(tainted, "identity", "left_anti").select("document.*")
 
     def max_edits(self, n_words):
         """How many edits a passage of ``n_words`` may have."""
@@ -207,3 +224,9 @@ class _WindowTable:
             inside = (places >= words.offsets[row]) & (places < words.offsets[row + 1])
             symbols = words.hashes.take(places, mode="clip").astype(np.uint32) | 1
             yield part, self._hashes.keys(np.where(inside, symbols, BLANK))
+
+
+def _identified(key: str, text: str) -> tuple[Column, Column]:
+    """A row's ``identity``, which tells different texts under one key apart, and its ``text``."""
+    identity = F.struct(column(key).alias("key"), F.xxhash64(column(text)).alias("version"))
+    return identity.alias("identity"), column(text).alias("text")

@@ -42,12 +42,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and if so which ones and where."""
     documents = read_table(spark, data_dir, "documents")
-    matches = Decontamination().matches(documents, read_table(spark, data_dir, "benchmark"))
-    listed = F.sort_array(F.collect_set(F.struct("start", "end", "edits", "item_id")))
-    found = matches.groupBy("doc_id").agg(listed.alias("matches"))
-    return documents.join(found, "doc_id", "left").select(
-        "doc_id", found["matches"].isNotNull().alias("contaminated"), found["matches"]
-    )
+    return Decontamination().verdicts(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

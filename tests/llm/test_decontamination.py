@@ -1,6 +1,7 @@
 """Finding benchmark items in documents. The items and documents are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +84,19 @@ def test_removal_keeps_the_other_rows_as_they_are(spark):
     assert rows_of(Decontamination().remove(docs, benchmark)) == rows_of(docs.where("doc_id > 0"))
     assert rows_of(Decontamination().remove(docs, benchmark.limit(0))) == rows_of(docs)
     assert Decontamination().remove(docs.limit(0), benchmark).isEmpty()
+
+
+@pytest.mark.parametrize("key", ["doc_id", "item_id", "page.id"])
+def test_rows_with_a_null_or_shared_key_are_judged_by_their_own_text(spark, key):
+    leaks = [(None, "a secret answer"), (1, "a secret answer"), (1, "a secret answer")]
+    clean = [(None, "harmless"), (None, None), (1, "harmless"), (2, "")]
+    docs = local_table(spark, leaks + clean, "id long, text string").toDF(key, "text")
+    benchmark = local_table(spark, [(7, "secret answer")], ITEMS)
+
+    kept = Decontamination().remove(docs, benchmark, key)
+    assert kept.columns == docs.columns and Counter(map(tuple, kept.collect())) == Counter(clean)
+    verdicts = Decontamination().verdicts(docs, benchmark, key).collect()
+    expected = [(row[0], row in leaks) for row in leaks + clean]
+    assert Counter((row[key], row.contaminated) for row in verdicts) == Counter(expected)
+    assert all(row.matches == ([(2, 15, 0, 7)] if row.contaminated else None) for row in verdicts)
+    assert Decontamination().verdicts(docs.limit(0), benchmark, key).isEmpty()
