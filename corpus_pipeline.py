@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabwright.llm.decontamination import Decontamination
 from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.llm.jobs import CONTEXT_TOKENS, TOXIC_SCORE, training_pieces
-from tabwright.llm.language_id import LanguageId
+from tabwright.llm.language_id import LETTER, LanguageId
 from tabwright.llm.packing import pack
 from tabwright.llm.toxicity import Toxicity
 from tabwright.session import build_session
@@ -32,9 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that are not clearly in one of the corpus's languages.
 
-    The languages are learned from the documents' own ``lang``. If none has one, none is kept.
+    The languages are learned from the documents' own ``lang``. If none has one, there is nothing to
+    hold a text against, and only those without letters go.
     """
-    identified = LanguageId().fit(docs).transform(_wrapped(docs))
+    model = LanguageId().fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    identified = model.transform(_wrapped(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 

@@ -24,6 +24,7 @@ from tabwright.sources.tables import spread
 from tabwright.sources.workspace import staging
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 # With the row of a slice above it, a feature fits 32 bits.
 _FEATURE_BITS = 18
 _N_FEATURES = 1 << _FEATURE_BITS
@@ -164,7 +165,7 @@ class LanguageIdModel:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         chances = np.exp(_log_softmax(self.margins(texts) / self.temperature))
         likeliest = pa.array(self.languages).take(chances.argmax(axis=1))
-        has_letter = pc.match_substring_regex(texts, r"\pL")
+        has_letter = pc.match_substring_regex(texts, LETTER)
         return {
             "lang_pred": pc.if_else(has_letter, likeliest, UNDETERMINED),
             "score": pc.if_else(has_letter, chances.max(axis=1), 0.0),

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tabwright.llm import jobs, jobs_sql
 from tabwright.sources.tables import local_table, read_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
 
@@ -93,3 +93,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, tmp_path
     assert kept.text.is_unique
     items = table(small_dir, "benchmark").text
     assert not any(item in text for item in items for text in kept.text)
+
+
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, small_dir):
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    docs = local_table(spark, rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unidentified(spark, docs, small_dir)
+    assert rows_of(kept) == [row for row in rows if any(map(str.isalpha, row[1] or ""))]
