@@ -18,7 +18,7 @@ from tabwright.llm.packing import pack
 from tabwright.llm.toxicity import Toxicity
 from tabwright.session import build_session
 from tabwright.sources.tables import read_table, spread
-from tabwright.sources.workspace import Outputs
+from tabwright.sources.workspace import Outputs, join_path, matching_paths
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -66,14 +66,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents. Each one's result is written, and read by the next."""
-    outputs, docs = Outputs(spark, "corpus", output_dir), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
+    """Apply the stages to the documents. Each one's result is written, and read by the next.
+
+    ``resume_from`` is the output folder of an interrupted run on the same tables. The work then
+    goes on after the last stage that finished there, and that folder is only read.
+    """
+    outputs = Outputs(spark, "corpus", output_dir)
+    n_done = _finished_stages(spark, resume_from) if resume_from else 0
+    if n_done:
+        docs = spark.read.parquet(join_path(resume_from, STAGES[n_done - 1][0]))
+    else:
+        docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[n_done:]:
         docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
+def _finished_stages(spark: SparkSession, folder: str) -> int:
+    """How many stages lead up to the last table in ``folder`` that Spark marked as complete."""
+    finished = (
+        n_stages
+        for n_stages, (name, _) in enumerate(STAGES, 1)
+        if matching_paths(spark, join_path(folder, name, "_SUCCESS"))
+    )
+    return max(finished, default=0)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each text beside its whole row, which a model's new columns then cannot overwrite."""
     return spread(docs, "doc_id").select(F.struct("*").alias("document"), "text")
@@ -83,5 +104,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("output_dir", help="a new folder for the table of each stage")
+    parser.add_argument("--resume-from", help="the output folder of an interrupted run")
     options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output_dir)
+    run(build_session(), options.data_dir, options.output_dir, options.resume_from)

@@ -100,3 +100,22 @@ def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark
     docs = local_table(spark, rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.drop_unidentified(spark, docs, small_dir)
     assert rows_of(kept) == [row for row in rows if any(map(str.isalpha, row[1] or ""))]
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    even, early = keeping("doc_id % 2 = 0"), keeping("doc_id < 50")
+    broken = keeping("isnull(raise_error('interrupted'))")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("early", broken)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, small_dir, first, resume_from=str(tmp_path / "never started"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", broken), ("early", early)])
+    resumed = corpus_pipeline.run(spark, small_dir, second, resume_from=first)
+    expected = read_table(spark, small_dir, "documents").where("doc_id % 2 = 0 AND doc_id < 50")
+    assert rows_of(resumed) == rows_of(expected) != []
