@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabwright.llm import arrays, tasks
 from tabwright.llm.words import SPACE, Alphabet, LocatedWords
@@ -48,13 +47,12 @@ class Crf:
 
     def fit(self, shards: DataFrame) -> SpanTagger:
         """Learn from ``text`` and its character ``spans``, in the rows of a sharded sample."""
-        fits = tasks.map_groups(shards, ["shard"], self._fit_shard, "feature long, weight double")
-        sums = fits.groupBy("feature").agg(tasks.exact_sum("weight"), F.count("*"))
-        features, totals, n_shards = (values.to_numpy() for values in sums.toArrow().columns)
+        fits = tasks.map_groups(shards, ["shard"], self._fit_shard, tasks.WEIGHT_ROWS)
+        features, means = tasks.mean_weights(fits)
         weights = np.zeros(_COUPLING + 1, np.float32)
         weights[_BIAS] = -_MAX_LOG_ODDS
         # A shard that never met a feature has no opinion on it.
-        weights[features] = totals / n_shards
+        weights[features] = means
         return SpanTagger(weights)
 
     def _fit_shard(self, shard: pa.RecordBatch) -> tasks.Columns:
@@ -82,7 +80,7 @@ class Crf:
             squares[changed] += gradient * gradient
             weights[changed] += self.rate * gradient / np.sqrt(squares[changed] + 0.1)
         met = np.union1d(np.flatnonzero(squares), [_BIAS])
-        return {"feature": met, "weight": weights[met]}
+        return tasks.weight_rows(met, weights[met])
 
 
 def forward_backward(

@@ -30,7 +30,6 @@ _SMOOTHING = 0.5
 _END_HASH = 0
 _RARE = 1
 _ROUND_GROWTH = 8
-_WEIGHT_UNIT = 2.0**-24
 _SCORED = "key long, n_tokens long, n_known long, count_gain double, tail array<long>, fit double"
 
 
@@ -192,18 +191,17 @@ class RecurrentLm:
             while now:
                 rows = shards.where(F.col("shard").between(now[0], now[-1]))
                 train = partial(self._train_shard, network=network)
-                weights = tasks.map_shards(rows, len(now), train, "place int, units long")
-                means = weights.groupBy("place").agg(F.sum("units") / F.count("*")).toArrow()
+                weights = tasks.map_shards(rows, len(now), train, tasks.WEIGHT_ROWS)
+                places, means = tasks.mean_weights(weights)
                 network = network.with_vector(network.vector.copy())
-                network.vector[means[0].to_numpy()] = means[1].to_numpy() * _WEIGHT_UNIT
+                network.vector[places] = means
                 now = range(now.stop, min(now.stop * _ROUND_GROWTH, n_shards))
         return network
 
     def _train_shard(self, shard: pa.RecordBatch, network: gru.Network) -> tasks.Columns:
         tokens, _ = arrays.from_binary(shard.sort_by("draw")["ids"], np.uint16)
         vector = gru.train(network, tokens, self.window, self.updates_per_shard, self.rate).vector
-        # Whole numbers add up the same in any order.
-        return {"place": np.arange(len(vector)), "units": np.rint(vector / _WEIGHT_UNIT)}
+        return tasks.weight_rows(np.arange(len(vector)), vector)
 
 
 def _keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tabwright.session import shuffle_width
 
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 12
+WEIGHT_ROWS = "place int, units long"
+_WEIGHT_UNIT = 2.0**-24
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -88,6 +90,18 @@ def map_shards(
     return _per_group(dealt.groupBy("shard"), compute, schema)
 
 
+def weight_rows(places: np.ndarray, weights: np.ndarray) -> Columns:
+    """One shard's weights as ``WEIGHT_ROWS``. Whole units add up the same in any order."""
+    return {"place": places, "units": np.rint(weights / _WEIGHT_UNIT)}
+
+
+def mean_weights(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a table of :func:`weight_rows`, and the mean weight of each."""
+    mean = (F.sum("units") / F.count("*") * _WEIGHT_UNIT).cast("float")
+    places, means = rows.groupBy("place").agg(mean).toArrow().columns
+    return places.to_numpy(), means.to_numpy()
+
+
 def exact_sum(name: str) -> Column:
     """The sum of a column of doubles to twelve places, the same in whatever order it is added."""
     return F.sum(F.col(name).cast("decimal(28, 12)")).cast("double").alias(name)
