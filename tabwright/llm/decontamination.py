@@ -88,7 +88,9 @@ class Decontamination:
         rows = docs.select(*_identified(key, text))
         listed = F.sort_array(F.collect_set(F.struct("start", "end", "edits", "item_id")))
         found = self.matches(rows, benchmark, "identity").groupBy("identity")
-        return rows.join(found.agg(listed.alias("matches")), "identity", "left").select(
+        # Adaptive execution splits a much repeated row in a join with a table, not an aggregate.
+        found = staged(found.agg(listed.alias("matches")), "contaminated-rows")
+        return rows.join(found, "identity", "left").select(
             F.col("identity.key").alias(key),
             F.isnotnull("matches").alias("contaminated"),
             "matches",

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tabwright.llm.cgk import closest_passage
 from tabwright.llm.decontamination import Decontamination, ItemIndex
+from tabwright.session import fallback_settings
 from tabwright.sources.tables import local_table
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -100,3 +101,22 @@ def test_rows_with_a_null_or_shared_key_are_judged_by_their_own_text(spark, key)
     assert Counter((row[key], row.contaminated) for row in verdicts) == Counter(expected)
     assert all(row.matches == ([(2, 15, 0, 7)] if row.contaminated else None) for row in verdicts)
     assert Decontamination().verdicts(docs.limit(0), benchmark, key).isEmpty()
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_split_over_tasks(spark):
+    docs = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, NULL, id % 90) AS doc_id",
+        "if(id % 3 = 0, 'a secret answer', 'harmless') AS text",
+    )
+    benchmark = local_table(spark, [(7, "secret answer")], ITEMS)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    with fallback_settings(spark, as_if_large):
+        verdicts = Decontamination().verdicts(docs, benchmark)
+        flags = Counter(row.contaminated for row in verdicts.collect())
+    assert flags == {True: 20_000, False: 40_000}
+    assert "skew=true" in verdicts._jdf.queryExecution().executedPlan().toString()
