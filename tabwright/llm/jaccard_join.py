@@ -5,7 +5,8 @@
    pigeonhole principle, linked sets agree on one of their rarest sketch segments, so the segments
    that stem from boilerplate are the ones left out of the join.
 3. The sets that share a segment gather under its *anchor*, the first document that has it. This
-   makes one candidate group of all the segments that a family of near copies shares.
+   makes one candidate group of all the segments that a family of near copies shares. Members with
+   the same edit form further groups, which are merged into their family's.
 4. Groups are cut into blocks, and a task compares two blocks: by Hamming distance, then exactly. It
    returns counts and a spanning forest, never the pairs.
 5. The forests' connected components are the groups of near duplicates.
@@ -24,11 +25,13 @@ from tabwright.functions.columns import column
 from tabwright.llm import arrays, tasks
 from tabwright.llm.components import connected_components, smallest_reachable
 from tabwright.llm.parity_sketch import Similarity, overlaps
+from tabwright.llm.shared_segments import rarest_anchors
 from tabwright.sources.tables import spread
 from tabwright.sources.workspace import Stage, staged, staging
 
-_BAND = "struct<spare: long, keys: array<long>>"
-_SKETCH = f"size long, fingerprint binary, own_band {_BAND}, lower_band {_BAND}"
+_BANDS = ("own_band", "lower_band")
+_BAND = "struct<spare: long, keys: binary>"
+_SKETCH = f"size long, fingerprint binary, n_keys long, own_band {_BAND}, lower_band {_BAND}"
 _SHINGLES_PER_BLOCK = 1 << 19
 
 
@@ -109,15 +112,17 @@ class JaccardJoin:
         """Every document with its representative, and the members of each candidate group.
 
         Aggregates are staged before they are joined back, which lets adaptive execution split the
-        rows of a hot fingerprint, segment or anchor.
+        rows of a hot fingerprint or anchor.
         """
         with staging(texts.sparkSession, "sketches") as stage:
-            sketched = tasks.with_computed(texts, "text", self._similarity.sketches, _SKETCH)
+            sketch = partial(_packed_sketches, similarity=self._similarity)
+            sketched = tasks.with_computed(texts, "text", sketch, _SKETCH)
             row = F.monotonically_increasing_id()
             sketched = stage(sketched.drop("text").withColumn("row", row))
             documents = keep(_with_representatives(sketched, stage))
             representatives = documents.where("id = first").drop("first")
-            members = stage(_anchors(sketched, stage).join(representatives, ["id", "version"]))
+            members = stage(_anchors(sketched).join(representatives, ["id", "version"]))
+            members = stage(_merged_groups(members, stage))
             loads = F.count("*") / self.sets_per_block, F.sum("size") / _SHINGLES_PER_BLOCK
             groups = members.groupBy("anchor").agg(
                 F.count("*").alias("n_members"), F.ceil(F.greatest(*loads)).alias("n_blocks")
@@ -171,6 +176,17 @@ class JaccardJoin:
         )
 
 
+def _packed_sketches(texts: pa.Array, similarity: Similarity) -> tasks.Columns:
+    """The sketches with each band's keys as one binary value, and ``n_keys`` in both together."""
+    sketches = dict(similarity.sketches(texts), n_keys=0)
+    for name in _BANDS:
+        spare, keys = sketches[name].flatten()
+        keys, offsets = arrays.from_lists(keys)
+        sketches[name] = arrays.to_structs(spare=spare, keys=arrays.to_binary(keys, offsets))
+        sketches["n_keys"] += np.diff(offsets)
+    return sketches
+
+
 def _with_representatives(sketched: DataFrame, stage: Stage) -> DataFrame:
     """Each document with the ``first`` one that has the same set, and how many have it."""
     chosen = F.min(F.struct("version", "size", "fingerprint")).alias("chosen")
@@ -182,17 +198,26 @@ def _with_representatives(sketched: DataFrame, stage: Stage) -> DataFrame:
     )
 
 
-def _anchors(sketched: DataFrame, stage: Stage) -> DataFrame:
-    """The anchors of the segments that each text shares, bar the commonest that it can spare."""
-    bands = sketched.select("*", F.posexplode(F.array("own_band", "lower_band")))
+def _anchors(sketched: DataFrame) -> DataFrame:
+    """The anchors that each text has in either of its bands."""
+    ((n_keys,),) = sketched.agg(F.sum("n_keys")).collect()
+    bands = sketched.select("*", F.posexplode(F.array(*_BANDS)))
     sketches = bands.selectExpr("2 * row + pos AS sketch", "id", "version", "col.*")
-    segments = sketches.withColumn("key", F.explode("keys"))
-    holders = segments.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("anchor"))
-    shared = segments.select("sketch", "key").join(stage(holders.where("n > 1")), "key")
-    rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("n"), "key"))
-    rarest = shared.withColumn("rank", rank).groupBy("sketch", "anchor").max("rank")
-    chosen = rarest.toDF("sketch", "anchor", "rank").join(sketches, "sketch").where("rank > spare")
-    return chosen.select("id", "version", "anchor").distinct()
+    return rarest_anchors(sketches.where("length(keys) > 0"), n_keys or 0).distinct()
+
+
+def _merged_groups(members: DataFrame, stage: Stage) -> DataFrame:
+    """Merge each group that lies mostly within a larger one into that. No pair is separated.
+
+    A set's *home* is the largest of its groups. A group moves to the home of most of its members if
+    the others add fewer pairs there than the group itself has.
+    """
+    sizes = stage(members.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    home = F.max(F.struct("n", "anchor")).over(Window.partitionBy("id"))
+    housed = members.join(sizes, "anchor").withColumn("home", home)
+    moves = housed.groupBy("anchor", "n", "home").count().where("(n - count) / n < n / home.n / 2")
+    moved = members.join(stage(moves.selectExpr("anchor", "home.anchor AS home")), "anchor", "left")
+    return moved.withColumn("anchor", F.coalesce("home", "anchor")).drop("home").distinct()
 
 
 def _block(n_blocks: str) -> Column:

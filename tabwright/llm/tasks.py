@@ -85,9 +85,24 @@ def map_shards(
 
     They go to the tasks in turn. Hashing would give some tasks several and others none.
     """
-    n_tasks = min(n_shards, shuffle_width(df.sparkSession))
-    dealt = df.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_tasks, "shard")
-    return _per_group(dealt.groupBy("shard"), compute, schema)
+    return _per_group(_by_shard(df, n_shards), compute, schema)
+
+
+def map_paired_shards(
+    left: DataFrame,
+    right: DataFrame,
+    n_shards: int,
+    compute: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """:func:`map_shards` for two tables that have the same shards."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def mapped(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(compute(_whole(first), _whole(second)), layout)])
+
+    pairs = _by_shard(left, n_shards).cogroup(_by_shard(right, n_shards))
+    return pairs.applyInArrow(mapped, schema)
 
 
 def weight_rows(places: np.ndarray, weights: np.ndarray) -> Columns:
@@ -107,17 +122,27 @@ def exact_sum(name: str) -> Column:
     return F.sum(F.col(name).cast("decimal(28, 12)")).cast("double").alias(name)
 
 
+def _by_shard(df: DataFrame, n_shards: int) -> GroupedData:
+    n_tasks = min(n_shards, shuffle_width(df.sparkSession))
+    dealt = df.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_tasks, "shard")
+    return dealt.groupBy("shard")
+
+
 def _per_group(
     groups: GroupedData, compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(group: pa.Table) -> pa.Table:
-        (batch,) = group.combine_chunks().to_batches()
-        return pa.Table.from_batches([_as_batch(compute(batch), layout)])
+        return pa.Table.from_batches([_as_batch(compute(_whole(group)), layout)])
 
     return groups.applyInArrow(mapped, schema)
 
 
+def _whole(group: pa.Table) -> pa.RecordBatch:
+    (batch,) = group.combine_chunks().to_batches()
+    return batch
+
+
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in layout.names], layout.names).cast(layout)

@@ -1,12 +1,15 @@
 """The Jaccard self-join, against comparing all pairs of made-up texts."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabwright.llm import shared_segments
 from tabwright.llm.jaccard_join import JaccardJoin
 from tabwright.llm.parity_sketch import Similarity
 from tabwright.sources.tables import local_table
@@ -67,6 +70,37 @@ def test_skipping_connected_pairs_loses_no_link(spark, texts):
     assert rows_of(found) == [row[:3] for row in brute_force(texts, 5, 80)]
 
 
+def test_a_family_is_compared_once_and_not_under_each_shared_edit(spark, monkeypatch):
+    rng, family, seated = random.Random(2), [], []
+    story, compare = prose(rng, 200), JaccardJoin._compare
+    for _ in range(250):
+        edits = set(rng.sample(range(len(story)), 2))
+        family.append(" ".join(str(rng.random()) if n in edits else w for n, w in enumerate(story)))
+
+    def counted(join, seats, sets):
+        seated.append(seats.count())
+        return compare(join, seats, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counted)
+    found = JaccardJoin(4, 0.85).groups(documents(spark, family), count_links=True)
+    assert rows_of(found) == brute_force(family, 4, 85)
+    assert sum(seated) < 2 * len(family)
+
+
+def test_shards_agree_on_the_rarest_shared_segments(spark, monkeypatch):
+    monkeypatch.setattr(shared_segments, "_KEYS_PER_SHARD", 50)
+    rng = random.Random(3)
+    common, *others = (rng.getrandbits(64) for _ in range(500))
+    held = {n: [common, *rng.sample(others, 9)] for n in range(-50, 50)}
+    counts, wanted = Counter(key for keys in held.values() for key in keys), set()
+    for n, keys in held.items():
+        shared = sorted((-counts[key], key) for key in keys if counts[key] > 1)
+        wanted |= {(n, 0, min(m for m in held if key in held[m])) for _, key in shared[n % 4 :]}
+    rows = [(n, n, 0, n % 4, np.array(keys, np.uint64).tobytes()) for n, keys in held.items()]
+    table = local_table(spark, rows, "sketch long, id long, version long, spare long, keys binary")
+    assert rows_of(shared_segments.rarest_anchors(table, counts.total())) == sorted(wanted)
+
+
 def test_sets_at_the_threshold_share_more_keys_than_either_can_spare():
     similarity = Similarity(1, Fraction(4, 5))
     for n in range(1, 120):
