@@ -31,6 +31,11 @@ class BlockModel(Model):
     def margins(self, block: Block) -> np.ndarray:
         """For two classes, a number for each row that grows with the chance of class 1."""
 
+    @classmethod
+    def margins_of(cls, models: Sequence[Self], block: Block) -> Sequence[np.ndarray]:
+        """:meth:`margins` for each model. Subclasses share work between models."""
+        return [model.margins(block) for model in models]
+
 
 class Classifier(ABC):
     """The settings of a fit."""

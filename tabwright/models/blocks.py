@@ -1,8 +1,8 @@
 """Blocks: the NumPy form in which tasks hold rows, and their storage in a binary column."""
 
 import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,17 @@ class Block:
     def __len__(self) -> int:
         return len(self.dense)
 
+    @classmethod
+    def joined(cls, blocks: Sequence["Block"]) -> "Block":
+        """The rows of several training blocks as one."""
+        parts = [(b.dense, b.hot, b.label, b.copies, b.member) for b in blocks]
+        dense, hot, *labelling = map(np.concatenate, zip(*parts))
+        return cls(dense, hot, blocks[0].n_terms, *labelling)
+
+    def where(self, is_kept: np.ndarray) -> "Block":
+        """The marked rows of a training block, still as members of their subsets."""
+        return replace(self._rows(is_kept, self.copies), member=self.member[is_kept])
+
     def training(self, subset: int) -> "Block":
         """The rows that belong to a training subset."""
         return self._with_copies(self.member[:, subset].astype(float))

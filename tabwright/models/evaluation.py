@@ -39,7 +39,7 @@ def held_out_scores(
     check_scoring(scoring, training.n_classes)
     trees = {n: models for n, models in enumerate(grid) if isinstance(models[0], TreeModel)}
     others = {n: models for n, models in enumerate(grid) if n not in trees}
-    counts = _count_in_blocks(training, others) if others else {}
+    counts = _count_in_blocks(training, others, "accuracy" in scoring) if others else {}
     counts |= _count_in_leaves(trees) if trees else {}
     areas = {} if set(scoring) == {"accuracy"} else _areas(training, others, trees)
 
@@ -77,8 +77,10 @@ def scorer_accuracies(
     return counted.withColumn("accuracy", F.try_divide("n_right", "n_rows"))
 
 
-def _count_in_blocks(training: TrainingSet, grid: Mapping[int, list[BlockModel]]) -> dict:
-    """By candidate and subset: the training rows, the held-out rows, and those predicted right."""
+def _count_in_blocks(
+    training: TrainingSet, grid: Mapping[int, list[BlockModel]], predict: bool
+) -> dict:
+    """By candidate and subset: the training rows, the held-out rows, and any predicted right."""
     by_subset = list(zip(*grid.values()))
 
     def measure(block: Block) -> np.ndarray:
@@ -86,7 +88,7 @@ def _count_in_blocks(training: TrainingSet, grid: Mapping[int, list[BlockModel]]
         for subset, models in enumerate(by_subset):
             rows = block.held_out(subset)
             sizes = block.member[:, subset].sum(), rows.copies.sum()
-            counts += [(*sizes, rows.copies @ model.hits(rows)) for model in models]
+            counts += [(*sizes, rows.copies @ m.hits(rows) if predict else 0) for m in models]
         return np.array(counts)
 
     fits = [(candidate, subset) for subset in range(len(by_subset)) for candidate in grid]
@@ -110,16 +112,20 @@ def _areas(
     trees: Mapping[int, list[TreeModel]],
 ) -> dict[tuple, dict]:
     """The areas under each model's held-out curves, by candidate and subset."""
+    alike = {}
+    for candidate, models in grid.items():
+        for subset, model in enumerate(models):
+            alike.setdefault((type(model), subset), {})[candidate] = model
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches):
-            for candidate, models in grid.items():
-                for subset, model in enumerate(models):
-                    rows = block.held_out(subset)
+            for (kind, subset), models in alike.items():
+                rows = block.held_out(subset)
+                for candidate, margins in zip(models, kind.margins_of([*models.values()], rows)):
                     tallies = {
                         "candidate": np.full(len(rows), candidate),
                         "subset": np.full(len(rows), subset),
-                        "score": model.margins(rows).round(_MARGIN_DECIMALS),
+                        "score": margins.round(_MARGIN_DECIMALS),
                         "positives": (rows.copies * rows.label).astype(np.int64),
                         "negatives": (rows.copies * (1 - rows.label)).astype(np.int64),
                     }

@@ -31,7 +31,7 @@ class Features:
         one_hot: A vector column that holds the indicators, in place of the code columns.
         discrete: Whether many rows have the same features, as with ratings or rounded
             measurements. Fits then count identical rows once, in a shuffle, and pass over the
-            distinct rows only. This changes the cost of a fit and never its result.
+            distinct rows only. This changes the cost of a fit and never its optimum.
         mean, divisor: One value per term after the constant. If set, they standardize the terms.
     """
 

@@ -4,12 +4,18 @@ The exact classifier has a kernel term for every support vector, and there are m
 more rows there are. This one has a term for each of a fixed number of *landmarks* (Williams and
 Seeger, 2001). Their weights are fitted on all training rows, by Newton steps on a hinge loss whose
 corner is smoothed (Chapelle, 2007).
+
+From zero that takes about ten passes. On a large table of ``discrete`` features, fits on ever
+larger samples therefore find the weights to start from, and one sample supplies the Hessian that
+steers the last steps. Their loss and gradient, and so the optimum, are always those of all rows.
 """
 
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +29,15 @@ from tabwright.models.features import Features
 from tabwright.models.newton import MAX_PASSES, Expansion
 from tabwright.models.training import TrainingSet
 from tabwright.session import side_by_side
-from tabwright.sources.tables import spread
+from tabwright.sources.tables import cached, spread
 
 _CANDIDATES_PER_LANDMARK = 8
-_ROWS_PER_SLICE = 1024
+_ROWS_PER_SLICE = 256
+_ROWS_PER_PRODUCT = 1024
 _FITS_PER_PASS = 8
+_SAMPLE_GROWTH = 8
+_MIN_SAMPLE_PER_LANDMARK = 32
+_DAMPING = 0.02
 # Half the width of the parabola that replaces the hinge's corner.
 _CORNER = 0.3
 # Stop when a step promises less than this share of the objective. Beyond that, the landmarks and
@@ -61,9 +71,23 @@ class KernelModel(BlockModel):
         return (self.margins(block) > 0) == block.label
 
     def margins(self, block: Block) -> np.ndarray:
-        kernel = _Kernel(self.landmarks, self.gamma)
-        slices = (_points(self.features, rows) for rows in block.slices(_ROWS_PER_SLICE))
-        return np.concatenate([kernel.terms(points) @ self.weights for points in slices])
+        return self.margins_of([self], block)[0]
+
+    @classmethod
+    def margins_of(cls, models: Sequence["KernelModel"], block: Block) -> list[np.ndarray]:
+        """Models that were fitted together and differ only in c share their kernel terms."""
+        by_kernel, margins = {}, [[] for _ in models]
+        for n, model in enumerate(models):
+            shape = id(model.features), id(model.landmarks), model.gamma
+            by_kernel.setdefault(shape, []).append(n)
+        for alike in by_kernel.values():
+            first = models[alike[0]]
+            kernel = _Kernel(first.landmarks, first.gamma)
+            for rows in block.slices(_ROWS_PER_SLICE):
+                terms = kernel.terms(_points(first.features, rows))
+                for n in alike:
+                    margins[n].append(terms @ models[n].weights)
+        return list(map(np.concatenate, margins))
 
 
 @dataclass(frozen=True)
@@ -91,13 +115,24 @@ class RbfSvm(Classifier):
         width, limit = training.features.width, min(c.max_width for c in candidates)
         if width > limit:
             raise ValueError(f"{width} terms exceed max_width, which is {limit}")
-        grid = []
-        for together in batched(candidates, _FITS_PER_PASS):
-            fits = [partial(_fit, training, i, together) for i in range(len(training.subsets))]
-            grid += map(list, zip(*side_by_side(training.rows.sparkSession, *fits)))
+        grid, seed = [], candidates[0].seed
+        min_rows = _MIN_SAMPLE_PER_LANDMARK * max(c.n_landmarks for c in candidates)
+        with _growing_samples(training, min_rows, seed) as samples:
+            for together in batched(candidates, _FITS_PER_PASS):
+                subsets = range(len(training.subsets))
+                fits = [partial(_fit, samples, seed, subset, together) for subset in subsets]
+                grid += map(list, zip(*side_by_side(training.rows.sparkSession, *fits)))
         return grid
 
 
+class _Solution(NamedTuple):
+    """Where Newton's method stopped, and how it damped its steps by then."""
+
+    weights: np.ndarray
+    damper: np.ndarray
+    damping: float
+
+
 class _Kernel:
     """The constant term and the landmarks' kernel terms, as one product followed by ``exp``."""
 
@@ -117,32 +152,77 @@ class _Kernel:
         return exponent.astype(np.float64, copy=False)
 
 
-def _fit(training: TrainingSet, subset: int, candidates: Sequence[RbfSvm]) -> list[KernelModel]:
+@contextmanager
+def _growing_samples(
+    training: TrainingSet, min_rows: int, seed: int
+) -> Iterator[dict[float, TrainingSet]]:
+    """All rows, and nested samples with ``min_rows`` distinct ones or more, by their share.
+
+    A sample takes all copies of a row or none, so it is a good guide only if they were counted.
+    """
+    n_rows = training.term_sums[:, 0].min() if training.features.discrete else 0
+    share, sample = 1.0, training.coalesced()
+    samples = {share: sample}
+    with ExitStack() as caches:
+        while n_rows * (share := share / _SAMPLE_GROWTH) >= min_rows:
+            sample = sample.filtered(lambda rows, own=share: _stands_for([own], seed, rows)[0] > 0)
+            if _count_distinct(caches.enter_context(cached(sample.blocks)), seed) < min_rows:
+                break
+            samples[share] = sample
+        yield samples
+
+
+def _stands_for(shares: Sequence[float], seed: int, block: Block) -> np.ndarray:
+    """Per share, how many times each row counts in that sample; 0 if it is left out.
+
+    A row's chance to be drawn grows with its copies, so that none outweighs the rest by luck.
+    """
+    chances = np.minimum(np.outer(shares, block.copies), 1)
+    return (_hashes(block, seed) <= chances) / chances
+
+
+def _count_distinct(blocks: DataFrame, seed: int) -> int:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"hash": _hashes(block, seed)}) for block in unpacked(batches))
+
+    return blocks.mapInArrow(hashed, "hash double").agg(F.approx_count_distinct("hash")).first()[0]
+
+
+def _fit(
+    samples: dict[float, TrainingSet], seed: int, subset: int, candidates: Sequence[RbfSvm]
+) -> list[KernelModel]:
     """Fit the candidates on one subset, in shared passes. Those that differ in c share a kernel."""
+    training = samples[1.0]
     features = training.scaled[subset]
     shapes = [(c.n_landmarks, c.seed, c.gamma or 1 / features.width) for c in candidates]
     drawn = {draw: _draw_points(training, subset, *draw) for draw in {s[:2] for s in shapes}}
     landmarks = {shape: _spread_out(drawn[shape[:2]], *shape) for shape in set(shapes)}
     kernels = {shape: _Kernel(points, shape[2]) for shape, points in landmarks.items()}
-    solvers = [
-        _newton(np.pad(kernels[shape].terms(landmarks[shape])[:, 1:], (1, 0)) / candidate.c)
+    ridges = [
+        np.pad(kernels[shape].terms(landmarks[shape])[:, 1:], (1, 0)) / candidate.c
         for candidate, shape in zip(candidates, shapes)
     ]
-    trials, weights = dict(enumerate(map(next, solvers))), {}
-    while trials:
-        wanted = [(kernels[shapes[fit]], *trial) for fit, trial in trials.items()]
-        sums = training.total(partial(_hinges, features, subset, wanted))
-        ends = np.cumsum([Expansion.flat_size(len(w)) for w, _ in trials.values()])
-        for fit, flat in zip(list(trials), np.split(sums, ends)):
-            try:
-                trials[fit] = solvers[fit].send(Expansion.of_flat(flat))
-            except StopIteration as finished:
-                weights[fit] = finished.value
-                del trials[fit]
-    return [KernelModel(features, s[2], landmarks[s], weights[fit]) for fit, s in enumerate(shapes)]
-
-
-def _newton(ridge: np.ndarray) -> Generator[tuple[np.ndarray, float], Expansion, np.ndarray]:
+    solved, shares = [None] * len(candidates), sorted(samples)
+    for share in shares:
+        weigh = partial(_stands_for, [share, min(share, max(shares[:2]))], seed)
+        solvers = list(map(_newton, ridges, solved))
+        trials = dict(enumerate(map(next, solvers)))
+        while trials:
+            wanted = [(kernels[shapes[fit]], *trial) for fit, trial in trials.items()]
+            sums = samples[share].total(partial(_hinges, features, subset, wanted, weigh))
+            ends = np.cumsum([Expansion.flat_size(len(w)) for w, _ in trials.values()])
+            for fit, flat in zip(list(trials), np.split(sums, ends)):
+                try:
+                    trials[fit] = solvers[fit].send(Expansion.of_flat(flat))
+                except StopIteration as finished:
+                    solved[fit] = finished.value
+                    del trials[fit]
+    return [KernelModel(features, s[2], landmarks[s], f.weights) for s, f in zip(shapes, solved)]
+
+
+def _newton(
+    ridge: np.ndarray, start: _Solution | None
+) -> Generator[tuple[np.ndarray, float], Expansion, _Solution]:
     """Damped Newton steps. Yields weights and a corner, and is sent the hinge loss there."""
 
     def objective(weights: np.ndarray, corner: float = _CORNER):
@@ -151,15 +231,17 @@ def _newton(ridge: np.ndarray) -> Generator[tuple[np.ndarray, float], Expansion,
         pull = ridge @ weights
         return Expansion(loss + weights @ pull / 2, gradient + pull, hessian + ridge)
 
-    # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
-    # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
-    _, gradient, damper = yield from objective(np.zeros(len(ridge)), 1.0)
-    weights, damping = -0.9 * np.linalg.solve(damper, gradient), 0.02
+    if start is None:
+        # With a corner of 1, the first step from zero is a least-squares fit, which overshoots a
+        # little. Its Hessian covers all rows, so it damps later steps, which see only the corner.
+        _, gradient, damper = yield from objective(np.zeros(len(ridge)), 1.0)
+        start = _Solution(-0.9 * np.linalg.solve(damper, gradient), damper, _DAMPING)
+    weights, damper, damping = start.weights, start.damper, min(start.damping, _DAMPING)
     current = yield from objective(weights)
     for _ in range(MAX_PASSES):
         step = -np.linalg.solve(current.hessian + damping * damper, current.gradient)
         if -current.gradient @ step <= _TOLERANCE * max(current.value, 1.0):
-            return weights + step
+            return _Solution(weights + step, damper, damping)
         trial = yield from objective(weights + step)
         if trial.value < current.value:
             weights, current, damping = weights + step, trial, damping / 4
@@ -168,22 +250,49 @@ def _newton(ridge: np.ndarray) -> Generator[tuple[np.ndarray, float], Expansion,
     raise ArithmeticError(f"no convergence within {MAX_PASSES} passes")
 
 
-def _hinges(features: Features, subset: int, trials: Sequence[tuple], block: Block) -> np.ndarray:
-    """For each kernel, weights and corner: the hinge loss, with a parabola around its kink."""
-    totals = [(0.0, 0.0, 0.0)] * len(trials)
-    for rows in block.training(subset).slices(_ROWS_PER_SLICE):
-        points, side = _points(features, rows), 2.0 * rows.label - 1
-        terms = {kernel: kernel.terms(points, np.float32) for kernel in {t[0] for t in trials}}
-        for trial, (kernel, weights, corner) in enumerate(trials):
-            shortfall = 1 - side * (terms[kernel] @ weights)
-            pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
-            loss = rows.copies @ np.where(shortfall > corner, shortfall, corner * pull**2)
-            in_corner = np.abs(shortfall) <= corner
-            bending = terms[kernel][in_corner]
-            bending *= np.sqrt(rows.copies[in_corner, None] / (2 * corner))
-            own = loss, -(rows.copies * side * pull) @ terms[kernel], bending.T @ bending
-            totals[trial] = Expansion(*map(np.add, totals[trial], own))
-    return np.concatenate([total.flat() for total in totals])
+def _hinges(
+    features: Features, subset: int, trials: Sequence[tuple], weigh: Callable, block: Block
+) -> np.ndarray:
+    """For each kernel, weights and corner: the hinge loss, with a parabola around its kink.
+
+    ``weigh`` tells how many times each row counts in the loss, and how many in its Hessian.
+    """
+    rows, losses = block.where(block.member[:, subset] > 0), {}
+    counts = rows.member[:, subset] * weigh(rows)
+    for kernel in {trial[0] for trial in trials}:
+        own = {n: trial[1:] for n, trial in enumerate(trials) if trial[0] is kernel}
+        parts = rows.slices(_ROWS_PER_SLICE)
+        slices = (kernel.terms(_points(features, part), np.float32) for part in parts)
+        weights, corners = map(np.vstack, zip(*own.values()))
+        losses.update(zip(own, _expand(slices, 2.0 * rows.label - 1, counts, weights, corners)))
+    return np.concatenate([losses[n].flat() for n in range(len(trials))])
+
+
+def _expand(
+    slices: Iterator[np.ndarray],
+    sides: np.ndarray,
+    counts: np.ndarray,
+    weights: np.ndarray,
+    corners: np.ndarray,
+) -> Iterator[Expansion]:
+    """The loss around each row of ``weights``, from consecutive slices of one kernel's terms."""
+    losses, gradients, stop = 0.0, 0.0, 0
+    hessians, waiting = np.zeros((*weights.shape, weights.shape[1])), [[] for _ in weights]
+    for terms in slices:
+        start, stop = stop, stop + len(terms)
+        side, (in_loss, in_hessian) = sides[start:stop], counts[:, start:stop]
+        shortfall = 1 - side * (weights @ terms.T)
+        pull = np.clip((shortfall + corners) / (2 * corners), 0, 1)
+        losses += np.where(shortfall > corners, shortfall, corners * pull**2) @ in_loss
+        gradients -= (in_loss * side * pull) @ terms
+        bends = (np.abs(shortfall) <= corners) * in_hessian / (2 * corners)
+        for hessian, rows, bend in zip(hessians, waiting, bends):
+            rows.append(terms[bend > 0] * np.sqrt(bend[bend > 0, None]))
+            if stop == len(sides) or sum(map(len, rows)) >= _ROWS_PER_PRODUCT:
+                bending = np.concatenate(rows)
+                hessian += bending.T @ bending
+                rows.clear()
+    return map(Expansion, losses, gradients, hessians)
 
 
 def _draw_points(training: TrainingSet, subset: int, n_landmarks: int, seed: int) -> np.ndarray:
@@ -211,15 +320,24 @@ def _hashed_below(
     """The raw cells of the training rows whose hash, a number from 0 to 1, is below the bound."""
     for block in unpacked(batches):
         rows = block.training(subset)
-        cells, hashes = np.hstack([rows.dense, rows.hot]) + 0.0, np.full(len(rows), seed, np.uint64)
-        for values in [*cells.view(np.uint64).T, 0]:
-            hashes += values
-            hashes = (hashes ^ hashes >> 32) * 0x9E3779B97F4A7C15
-        shares = hashes / 2.0**64
+        cells, shares = _cells(rows), _hashes(rows, seed)
         drawn = pa.array(list(cells[shares < bound]), pa.list_(pa.float64()))
         yield pa.record_batch({"hash": shares[shares < bound], "row": drawn})
 
 
+def _hashes(block: Block, seed: int) -> np.ndarray:
+    """A number from 0 to 1 for each row, which depends on its features alone."""
+    hashes = np.full(len(block), seed, np.uint64)
+    for values in [*_cells(block).view(np.uint64).T, 0]:
+        hashes += values
+        hashes = (hashes ^ hashes >> 32) * 0x9E3779B97F4A7C15
+    return hashes / 2.0**64
+
+
+def _cells(block: Block) -> np.ndarray:
+    return np.hstack([block.dense, block.hot]) + 0.0
+
+
 def _spread_out(candidates: np.ndarray, count: int, seed: int, gamma: float) -> np.ndarray:
     """Choose well-spread landmarks by randomly pivoted Cholesky (Chen et al., 2022).
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from dataclasses import replace
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ TaskMeasure = Callable[[Iterator[Block]], Iterator[np.ndarray]]
 MERGE_FAN_IN = 64
 # A deviation below this share of the mean is the rounding error of a constant feature.
 _ROUNDING = 1e-12
+_FILTERED_BLOCKS_JOINED = 8
 
 
 class TrainingSet:
@@ -113,6 +115,25 @@ class TrainingSet:
         ]
         return view
 
+    def coalesced(self) -> "TrainingSet":
+        """The same cached rows in one task per core, for passes whose sums are large."""
+        view = copy(self)
+        view._partitions = max(1, min(self._partitions, core_count(self.rows.sparkSession)))
+        view.blocks = self.blocks.coalesce(view._partitions)
+        return view
+
+    def filtered(self, is_kept: Measure) -> "TrainingSet":
+        """For passes over the rows that ``is_kept`` marks, scaled as before. It is not cached."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kept = (block.where(is_kept(block)) for block in unpacked(batches))
+            for blocks in batched(kept, _FILTERED_BLOCKS_JOINED):
+                yield packed_batch(pack(Block.joined(blocks)))
+
+        view = copy(self)
+        view.blocks = self.blocks.mapInArrow(keep, PACKED)
+        return view
+
     def _single_rows(self) -> DataFrame:
         member = [F.when(subset, 1).otherwise(0) for subset in self.subsets]
         return spread(self.rows).select(*self._block_columns(F.lit(1), member))

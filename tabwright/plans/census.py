@@ -1,6 +1,7 @@
 """Predicting a person's income bracket from census answers."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,6 +123,8 @@ def census_svm_grid_search(
     usable records with its encoder and scaler, as ``model``.
     """
     people, features, vocabulary = _encoded(spark, data_dir)
+    # Each row costs dozens of kernel fits, so counting equal answers once repays its shuffle.
+    features = replace(features, discrete=True)
     factors = {factor / features.width: float(factor) for factor in sorted(gamma_factors)}
     grid = {"c": sorted(map(float, costs)), "gamma": list(factors)}
     search = grid_search(
