@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from tabwright.models.ranked import RankedBlock, filled
 from tabwright.models.training import TrainingSet
 from tabwright.models.tree import LEAF, Branches, Frontier, Nodes, Splits, TreeModel
 from tabwright.operators.ordered import range_edges
-from tabwright.session import core_count
+from tabwright.session import core_count, fallback_settings
 from tabwright.sources.tables import cached
 from tabwright.sources.workspace import Stage, staged, staging
 
@@ -42,6 +43,8 @@ _NODE_BLOCKS = "tree long, node long, piece long, packed binary"
 _PARTITIONS_PER_CORE = 3
 _ROWS_PER_PARTITION = 10_000_000
 _ROWS_PER_BLOCK = 100_000
+# A row is a whole block here, so by default a task would receive much of its partition at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,11 @@ class DecisionTree(Classifier):
         if not 0 <= deepest.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be 0 to {MAX_DEPTH}, not {deepest.max_depth}")
         ranked = training.blocks.mapInArrow(_rank, PACKED)
-        with cached(ranked) as blocks, staging(ranked.sparkSession, "tree-rows") as stage:
+        with (
+            fallback_settings(ranked.sparkSession, _SMALL_BATCHES),
+            cached(ranked) as blocks,
+            staging(ranked.sparkSession, "tree-rows") as stage,
+        ):
             nodes = staged(_grow(training, blocks, deepest, stage), "tree-nodes")
         trees = [nodes.where(F.col("tree") == tree) for tree in range(len(training.subsets))]
         features, n_classes = training.features, training.n_classes
@@ -101,7 +108,8 @@ def _grow(
                 subtrees.append(_finish(small, len(tops), n_classes, settings.max_depth))
             if sizes.max() <= limit:
                 break
-            blocks = stage(_regroup(blocks, frontiers, limit, large=True))
+            large = _regroup(blocks, frontiers, limit, large=True)
+            blocks = stage(large.mapInArrow(_gather, PACKED))
         splits = best_splits(_histograms(blocks, frontiers, n_classes), n_classes, edges)
         found = _by_tree(splits, len(tops))
         tops = [nodes.split(Splits(*arrays)) for nodes, arrays in zip(tops, found)]
@@ -147,7 +155,7 @@ def _regroup(
 ) -> DataFrame:
     """The rows of the large, or of the small, open nodes in blocks of one ``tree`` and ``node``.
 
-    A small node becomes a single block. A large one is dealt out in pieces to many tasks. Held-out
+    A small node goes to a single task. A large one is dealt out in pieces to many tasks. Held-out
     rows follow in blocks of their own, whose ``tree`` is their column of ``member``.
     """
 
@@ -159,11 +167,6 @@ def _regroup(
                 if (pieces > 1) == large:
                     yield _block_batch(tree, node, source % pieces, block.part(rows, tree))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (tree, node), entries in groupby(_node_blocks(batches), key=lambda entry: entry[:2]):
-            for block in filled((entry[2] for entry in entries), rows_per_task):
-                yield _block_batch(tree, node, 0, block)
-
     n_rows = sum(frontier.open_sizes.sum() for frontier in frontiers)
     cores = core_count(blocks.sparkSession)
     partitions = max(_PARTITIONS_PER_CORE * cores, math.ceil(n_rows / _ROWS_PER_PARTITION))
@@ -172,18 +175,26 @@ def _regroup(
         blocks.mapInArrow(route, _NODE_BLOCKS)
         .repartition(partitions, owner, "node", "piece")
         .sortWithinPartitions(owner, "node", "tree")
-        .mapInArrow(gather, _NODE_BLOCKS)
     )
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the regrouped blocks of each tree and node."""
+    for _, entries in groupby(_node_blocks(batches), key=lambda entry: entry[:2]):
+        for block in filled((entry[2] for entry in entries), _ROWS_PER_BLOCK):
+            yield packed_batch(pack(block))
+
+
 def _finish(small: DataFrame, n_trees: int, n_classes: int, max_depth: int) -> DataFrame:
     """Grow each small node's subtree in the task that holds its rows, held-out ones too."""
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_node = groupby(_node_blocks(batches), lambda entry: (entry[0] % n_trees, entry[1]))
         for (tree, root), entries in by_node:
-            nodes = next(entries)[2].grow(tree, root, max_depth, n_classes)
-            visits = (block.visits(nodes, column, n_classes) for column, _, block in entries)
+            sides = (map(itemgetter(2), side) for _, side in groupby(entries, itemgetter(0)))
+            nodes = RankedBlock.joined(list(next(sides))).grow(tree, root, max_depth, n_classes)
+            others = filled(next(sides, ()), _ROWS_PER_BLOCK)
+            visits = (block.visits(nodes, n_trees + tree, n_classes) for block in others)
             # The root is also a leaf of the tree's top, where its rows are counted.
             is_below = (nodes.node != root)[:, None]
             held_out = sum(visits, 0 * nodes.counts)

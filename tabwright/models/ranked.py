@@ -11,7 +11,7 @@ from tabwright.models.gini import Histogram, best_split
 from tabwright.models.tree import LEAF, Branches, Frontier, Nodes
 
 # A histogram covers as many features at a time as keep it, and its work, within this many cells.
-_CELLS_PER_HISTOGRAM = 1 << 22
+_CELLS_PER_HISTOGRAM = 1 << 18
 _FEW_VALUES = 32
 
 
@@ -54,7 +54,7 @@ class RankedBlock:
     def joined(cls, blocks: Sequence["RankedBlock"]) -> "RankedBlock":
         """The rows of several blocks as one."""
         values = np.unique(np.concatenate([block.values for block in blocks]))
-        parts = [(_places(b.values, values)[b.ranks], b.label, b.member) for b in blocks]
+        parts = [(block._ranks_among(values), block.label, block.member) for block in blocks]
         return cls(values, *map(np.concatenate, zip(*parts)))
 
     def part(self, rows: np.ndarray, tree: int) -> "RankedBlock":
@@ -83,17 +83,22 @@ class RankedBlock:
 
     def histograms(self, rows: np.ndarray, tree: int, classes: np.ndarray) -> Iterator[Histogram]:
         """Count some rows of a tree, whose labels are all among the ascending ``classes``."""
-        ranks, copies = self.ranks[rows], self.member[rows, tree]
-        label = np.searchsorted(classes, self.label[rows])
         n_places = min(len(self.values), max(len(rows), _FEW_VALUES))
-        width = max(1, _CELLS_PER_HISTOGRAM // max(len(classes) * n_places, len(rows)))
-        for first in range(0, ranks.shape[1], width):
-            places, values = self._compact(ranks[:, first : first + width], n_places)
-            features = np.arange(places.shape[1])
-            cells = (label * values.size)[:, None] + features * n_places
-            cells += places
-            weights = copies.repeat(len(features)) if copies.max() > 1 else None
-            counts = np.bincount(cells.ravel(), weights, len(classes) * values.size)
+        width = max(1, _CELLS_PER_HISTOGRAM // (len(classes) * n_places))
+        # Places that are compacted hold only among the rows that were compacted together.
+        height = _CELLS_PER_HISTOGRAM // min(width, max(self.ranks.shape[1], 1))
+        height = height if n_places == len(self.values) else len(rows)
+        for first in range(0, self.ranks.shape[1], width):
+            counts = 0
+            for start in range(0, len(rows), height):
+                some = rows[start : start + height]
+                places, values = self._compact(self.ranks[some, first : first + width], n_places)
+                features, copies = np.arange(places.shape[1]), self.member[some, tree]
+                label = np.searchsorted(classes, self.label[some])
+                cells = (label * values.size)[:, None] + features * n_places
+                cells += places
+                weights = copies.repeat(len(features)) if copies.max() > 1 else None
+                counts = counts + np.bincount(cells.ravel(), weights, len(classes) * values.size)
             yield Histogram(first + features, values, counts.reshape(-1, *values.shape))
 
     def grow(self, tree: int, root: int, max_depth: int, n_classes: int) -> Nodes:
@@ -112,6 +117,10 @@ class RankedBlock:
                 pending += [(2 * node, rows[goes_left]), (2 * node + 1, rows[~goes_left])]
         return Nodes(*map(np.array, zip(*sorted(grown))))
 
+    def _ranks_among(self, values: np.ndarray) -> np.ndarray:
+        is_same = len(values) == len(self.values)
+        return self.ranks if is_same else _places(self.values, values)[self.ranks]
+
     def _compact(self, ranks: np.ndarray, n_places: int) -> tuple[np.ndarray, np.ndarray]:
         """Places below ``n_places`` that keep each feature's order, and the value at each place."""
         values = np.zeros((ranks.shape[1], n_places))
