@@ -10,11 +10,12 @@ Newton's method over the updates (Lim et al., 2024):
    as accurate as the arithmetic. The rest of the replay supplies the next guesses.
 
 The first guess is always exact, so every pass completes at least one step, and the result is that
-of the step-by-step descent. A thousand steps typically take eight passes.
+of the step-by-step descent. A thousand steps typically take eight passes. Sets of rows that are
+learned in turn, such as a backlog of files, form one such sequence and share its passes.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, islice, repeat
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import column
 from tabwright.models.blocks import Block
 from tabwright.models.features import Features
 from tabwright.models.linear import LogisticModel, probabilities
@@ -42,6 +44,7 @@ _CHEAP_GUESSES = 256
 _MAX_GUESSES = 1024
 _CELLS_PER_PASS = 1 << 20
 _CELLS_PER_SLICE = 1 << 15
+_TURN = "_turn"
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,26 @@ class Descent:
 
 
 def in_batches(
-    df: DataFrame, features: Features, key: str, batches: int, label: str = "label"
+    df: DataFrame,
+    features: Features,
+    key: str,
+    batches: int,
+    label: str = "label",
+    turns: tuple[str, int] | None = None,
 ) -> TrainingSet:
-    """A training set whose subsets are contiguous runs of rows in ``key`` order."""
+    """A training set whose subsets are contiguous runs of rows in ``key`` order.
+
+    ``turns`` is a column that numbers sets of rows from 0, and how many there are. Each set is then
+    cut into batches of its own.
+    """
     subsets = [F.expr(f"fold = {batch}") for batch in range(batches)]
-    return TrainingSet(kfold_assign(df, key, batches), features, subsets, label)
+    if turns is None:
+        return TrainingSet(kfold_assign(df, key, batches), features, subsets, label)
+    turn, n_turns = turns
+    rows = kfold_assign(df.withColumn(_TURN, column(turn)), key, batches, _TURN)
+    # Counting equal rows once would scatter every turn over all blocks.
+    features = replace(features, coded=[*features.coded, (_TURN, n_turns)], discrete=False)
+    return TrainingSet(rows, features, subsets, label)
 
 
 def descend(
@@ -80,13 +98,15 @@ def descend(
 
     An epoch visits the subsets of ``training`` in turn, as batches. Each adds to the weights
     ``rate`` times its mean of ``(label - p) * p * (1 - p) * (1, x)``, where ``p`` is the score.
+    If :func:`in_batches` was given turns, each in order gets ``epochs`` epochs.
     """
-    features, batches = training.scaled[0], len(training.subsets)
-    if epochs < 1 or features.coded or features.mean is not None:
+    coded, batches = dict(training.features.coded), len(training.subsets)
+    features, turns = replace(training.scaled[0], coded=()), coded.pop(_TURN, 1)
+    if epochs < 1 or coded or features.mean is not None:
         raise ValueError("a descent takes at least one epoch, on unscaled numeric features")
     weights = np.zeros(features.width + 1) if start is None else np.array(start, dtype=float)
-    steps = _take_steps(training, weights, rate, epochs * batches)
-    errors = np.reshape([step.squared_error for step in steps], (epochs, batches))
+    steps = _take_steps(training, weights, rate, np.arange(turns).repeat(epochs * batches))
+    errors = np.reshape([step.squared_error for step in steps], (turns * epochs, batches))
     epoch_ends = [step.after for step in steps[batches - 1 :: batches]]
     return Descent(features, errors.sum(axis=1), np.array(epoch_ends))
 
@@ -112,11 +132,16 @@ class _Approximation(NamedTuple):
     error: Expansion
 
 
-def _take_steps(training: TrainingSet, start: np.ndarray, rate: float, n_steps: int) -> list[_Step]:
-    horizon = min(_MAX_GUESSES, max(1, _CELLS_PER_PASS // len(start) ** 2))
+def _take_steps(
+    training: TrainingSet, start: np.ndarray, rate: float, turn_of: np.ndarray
+) -> list[_Step]:
+    """One step for each entry of ``turn_of``, on the rows of that turn."""
+    n_steps, n_turns = len(turn_of), turn_of[-1] + 1
+    horizon = min(_MAX_GUESSES * n_turns, max(1, _CELLS_PER_PASS // len(start) ** 2))
     done, guesses = [], [start]
     while len(done) < n_steps:
-        approximations, guesses = _approximate(training, np.array(guesses), len(done)), []
+        turns = turn_of[len(done) :][: len(guesses)]
+        approximations, guesses = _approximate(training, np.array(guesses), len(done), turns), []
         replay = islice(_replay(approximations, rate), n_steps - len(done))
         for ahead, step in enumerate(replay):
             if not guesses and ahead < len(approximations) and step.distance <= _ACCURATE_WITHIN:
@@ -141,18 +166,22 @@ def _replay(approximations: Sequence[_Approximation], rate: float) -> Iterator[_
 
 
 def _approximate(
-    training: TrainingSet, guesses: np.ndarray, first_step: int
+    training: TrainingSet, guesses: np.ndarray, first_step: int, turn_of: np.ndarray
 ) -> list[_Approximation]:
     """One pass over the rows for the guesses of consecutive steps, each on its step's batch."""
     batch_of = (first_step + np.arange(len(guesses))) % len(training.subsets)
     n_terms = guesses.shape[1]
 
     def measure(block: Block) -> np.ndarray:
-        by_batch = {
-            batch: iter(_measure_batch(block.training(batch), guesses[batch_of == batch]))
-            for batch in set(batch_of)
-        }
-        return np.array([next(by_batch[batch]) for batch in batch_of])
+        shares = np.zeros((len(guesses), 1 + n_terms + Expansion.flat_size(n_terms)))
+        # A row's only code is its turn. Without codes, all rows are in turn 0.
+        turns = (block.hot - n_terms).sum(axis=1)
+        for turn in np.intersect1d(turns, turn_of):
+            rows, steps = block.where(turns == turn), np.flatnonzero(turn_of == turn)
+            for batch in set(batch_of[steps]):
+                own = steps[batch_of[steps] == batch]
+                shares[own] = _measure_batch(rows.training(batch), guesses[own])
+        return shares
 
     sums = training.total(measure)
     if not np.isfinite(sums).all():

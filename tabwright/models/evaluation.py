@@ -59,18 +59,29 @@ def check_scoring(scoring: Sequence[str], n_classes: int) -> None:
 
 
 def scorer_accuracies(
-    df: DataFrame, features: Features, scorers: DataFrame, label: str = "label"
+    df: DataFrame,
+    features: Features,
+    scorers: DataFrame,
+    label: str = "label",
+    by: str | None = None,
 ) -> DataFrame:
     """Add ``n_rows``, ``n_right`` and ``accuracy`` on ``df`` to a table of logistic ``weights``.
 
-    Rows are not multiplied by scorers: each scorer is one counter of an aggregate.
+    Rows are not multiplied by scorers: each scorer is one counter of an aggregate. If ``by`` names
+    a column of both tables, a scorer is measured on the rows that share its value.
     """
 
     def count_right(page: Sequence[Row]) -> list[tuple]:
         scores = [LogisticModel(features, scorer.weights).score for scorer in page]
         is_right = [threshold_label(score, inclusive=False) == column(label) for score in scores]
-        ((n_rows, *n_right),) = df.agg(F.count("*"), *map(F.count_if, is_right)).collect()
-        return [(*scorer, n_rows, right) for scorer, right in zip(page, n_right)]
+        if by is None:
+            ((n_rows, *n_right),) = df.agg(F.count("*"), *map(F.count_if, is_right)).collect()
+            return [(*scorer, n_rows, right) for scorer, right in zip(page, n_right)]
+        is_right = [column(by).eqNullSafe(s[by]) & right for s, right in zip(page, is_right)]
+        groups = df.groupBy(column(by)).agg(F.count("*"), *map(F.count_if, is_right))
+        counts = {group: own for group, *own in groups.collect()}
+        found = (counts.get(scorer[by], [0] * (len(page) + 1)) for scorer in page)
+        return [(*scorer, own[0], own[n]) for n, (scorer, own) in enumerate(zip(page, found), 1)]
 
     schema = StructType([*scorers.schema, *StructType.fromDDL("n_rows bigint, n_right bigint")])
     counted = by_pages(scorers, _SCORERS_PER_PASS, count_right, schema)

@@ -210,3 +210,13 @@ def cut_keys(df: DataFrame, key: str, parts: int) -> list:
             .where(F.col("position").isin(cuts))
         )
         return sorted(row.key for row in found.collect())
+
+
+def last_keys(df: DataFrame, key: str, parts: int, by: str) -> DataFrame:
+    """Per value of ``by``, the ``last_keys`` of its rows' parts, cut as by :func:`cut_keys`."""
+    keys = df.select(column(by).alias("owner"), column(key).alias("key"))
+    placed = OrderedRows.of(keys, "key", ["owner"]).running_sums({"n": "1"})
+    size, extra = f"(n_total DIV {parts})", f"n_total % {parts}"
+    ends = ", ".join(f"{part} * {size} + least({part}, {extra})" for part in range(1, parts + 1))
+    found = placed.where(f"n IN ({ends})").groupBy("owner")
+    return found.agg(F.sort_array(F.collect_list("key"))).toDF(by, "last_keys")

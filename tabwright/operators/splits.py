@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, edges_below, quoted
-from tabwright.operators.ordered import cut_keys
+from tabwright.operators.ordered import cut_keys, last_keys
 from tabwright.sources.tables import spread
 
 # No pass of the search for a cut-off returns many more counts per seed than this.
@@ -126,10 +126,18 @@ def split_balance(df: DataFrame, holdouts: Sequence[Holdout], label: str = "labe
     )
 
 
-def kfold_assign(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
-    """Add ``fold``: contiguous runs in key order, of which the first ``n mod folds`` are longer."""
+def kfold_assign(df: DataFrame, key: str, folds: int = 5, by: str | None = None) -> DataFrame:
+    """Add ``fold``: contiguous runs in key order, of which the first ``n mod folds`` are longer.
+
+    ``by`` names a column with few values, each of which gets folds of its own.
+    """
     if folds < 1:
         raise ValueError(f"folds must be positive, not {folds}")
+    if by is not None:
+        ends = F.broadcast(last_keys(df, key, folds, by).toDF("_owner", "_ends"))
+        passed = " + ".join(f"if({quoted(key)} > get(_ends, {n}), 1, 0)" for n in range(folds))
+        rows = df.join(ends, column(by).eqNullSafe(F.col("_owner")))
+        return rows.withColumn("fold", F.expr(passed)).drop("_owner", "_ends")
     key_type = df.schema[key].dataType.simpleString()
     return df.withColumn("fold", edges_below(quoted(key), cut_keys(df, key, folds), key_type))
 

@@ -1,5 +1,7 @@
 """Scoring flowers, and learning from them, as they arrive."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,13 +9,13 @@ from pyspark.sql.types import StructType
 from tabwright.models.descent import descend, in_batches
 from tabwright.models.evaluation import scorer_accuracies
 from tabwright.plans.flowers import BATCHES, FEATURES, LEARNING_RATE, usable, with_given_score
-from tabwright.sources.tables import local_table, stream_table
+from tabwright.sources.tables import cached, local_table, stream_table
 from tabwright.sources.workspace import Outputs
-from tabwright.streaming.runner import append_stream, for_each_delivery
+from tabwright.streaming.runner import append_stream, for_each_run_of_files
 from tabwright.streaming.stored import AppendTable
 
 EPOCHS_PER_DELIVERY = 20
-FILES_PER_DELIVERY = 1
+DELIVERIES_PER_RUN = 64
 _WEIGHTS = [f"w{term}" for term in range(FEATURES.width + 1)]
 _HISTORY = f"""delivery bigint, n_rows bigint, accuracy_before double, accuracy_after double,
     squared_error double, {", ".join(f"{name} double" for name in _WEIGHTS)}"""
@@ -45,24 +47,37 @@ def stream_online_descent(
 
     Each file is a delivery, in order of arrival, so any cluster learns the same weights. Keeps
     ``weights``, one row per delivery; the last has the current scorer. ``accuracy_before`` is
-    measured before the scorer has seen the delivery, so it is a held-out estimate.
+    measured before the scorer has seen the delivery, so it is a held-out estimate. A backlog is
+    worked off in runs of deliveries that share their passes, which does not change the weights.
     """
     outputs = Outputs(spark, "stream_online_descent", output_dir)
     history = AppendTable(spark, outputs.path("weights"), StructType.fromDDL(_HISTORY))
 
-    def learn(flowers: DataFrame, delivery: int) -> None:
+    def learn(arrived: DataFrame, run: int, n_files: int) -> None:
         learned = history.deliveries()
-        if delivery in learned:
+        if run in learned:
             return
-        before = history.read(learned[-1:]).select(*_WEIGHTS).first() or [0.0] * len(_WEIGHTS)
-        with in_batches(flowers, FEATURES, "row_id", BATCHES) as training:
-            descent = descend(training, LEARNING_RATE, EPOCHS_PER_DELIVERY, before)
-        after = descent.model.weights
-        scorers = local_table(spark, [(list(before),), (after,)], "weights array<double>")
-        old, new = scorer_accuracies(flowers, FEATURES, scorers).collect()
-        row = (delivery, new.n_rows, old.accuracy, new.accuracy, descent.squared_errors[-1], *after)
-        history.apply(local_table(spark, [row], history.schema), delivery)
+        stored = history.read(learned[-1:]).select("delivery", *_WEIGHTS).collect()
+        last, *start = max(stored, default=[-1] + [0.0] * len(_WEIGHTS))
+        rows = [(n, *row) for n, row in enumerate(_learn_files(arrived, n_files, start), last + 1)]
+        history.apply(local_table(spark, rows, history.schema).coalesce(1), run)
 
-    arriving = stream_table(spark, data_dir, "flowers", FILES_PER_DELIVERY)
-    for_each_delivery(usable(arriving), outputs, learn)
+    arriving = stream_table(spark, data_dir, "flowers", DELIVERIES_PER_RUN)
+    for_each_run_of_files(arriving, outputs, learn)
     return history.read()
+
+
+def _learn_files(arrived: DataFrame, n_files: int, start: list[float]) -> Iterator[tuple]:
+    """Learn from each ``file`` in turn, and yield its row of the history without the number."""
+    with cached(usable(arrived)) as flowers:
+        with in_batches(flowers, FEATURES, "row_id", BATCHES, turns=("file", n_files)) as training:
+            descent = descend(training, LEARNING_RATE, EPOCHS_PER_DELIVERY, start)
+        ends = slice(EPOCHS_PER_DELIVERY - 1, None, EPOCHS_PER_DELIVERY)
+        weights = [start, *descent.weights[ends].tolist()]
+        tried = [(file, n, weights[n]) for file in range(n_files) for n in (file, file + 1)]
+        scorers = local_table(arrived.sparkSession, tried, "file int, n int, weights array<double>")
+        measured = scorer_accuracies(flowers, FEATURES, scorers, by="file").collect()
+    scores = {(score.file, score.n): score for score in measured}
+    for file, error in enumerate(descent.squared_errors[ends]):
+        old, new = scores[file, file], scores[file, file + 1]
+        yield new.n_rows, old.accuracy, new.accuracy, error, *new.weights

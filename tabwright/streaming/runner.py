@@ -1,5 +1,6 @@
 """Running a stream over the files that have arrived, into a table that takes each row once."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tabwright.functions.columns import quoted
+from tabwright.functions.columns import array_literal, quoted
 from tabwright.session import fallback_settings
 from tabwright.sources.workspace import Outputs
 from tabwright.streaming.stored import AppendTable, DeliveredTable, UpsertTable
@@ -98,6 +99,34 @@ def for_each_delivery(
     _run(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle), outputs)
 
 
+def for_each_run_of_files(
+    stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int, int], None]
+) -> None:
+    """:func:`for_each_delivery` for a plain file stream whose files must be told apart.
+
+    ``handle`` also gets the number of files, empty ones included. Each row has the ``file`` that it
+    came from, numbered from 0 in order of arrival.
+    """
+
+    def numbered(rows: DataFrame, delivery: int) -> None:
+        paths = _delivered_paths(outputs, delivery)
+        places = array_literal(range(len(paths)), "int")
+        place = F.map_from_arrays(array_literal(paths, "string"), places)[F.col("file")]
+        unknown = F.raise_error(F.concat("file", F.lit(" is not in the progress log")))
+        handle(rows.withColumn("file", F.coalesce(place, unknown)), delivery, len(paths))
+
+    path = F.expr("replace(_metadata.file_path, ':///', ':/')")
+    for_each_delivery(stream.withColumn("file", path), outputs, numbered)
+
+
+def _delivered_paths(outputs: Outputs, delivery: int) -> list[str]:
+    """A delivery's files in order, from the progress log. Its rows would not show empty files."""
+    log = outputs.path(f"progress/sources/0/{{{delivery},{delivery}.compact}}")
+    _version, *lines = outputs.spark.read.text(log, wholetext=True).first().value.splitlines()
+    entries = (entry for entry in map(json.loads, lines) if entry["batchId"] == delivery)
+    return [entry["path"].replace(":///", ":/") for entry in entries]
+
+
 def _store(table: DeliveredTable, rows: DataFrame, delivery: int) -> None:
     """Apply a stream's delivery. A repeated one is still computed, as that commits stream state."""
     if not table.apply(rows, delivery):

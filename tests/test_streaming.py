@@ -1,5 +1,6 @@
 """Incremental jobs end with the same tables however files arrive and wherever a run stops."""
 
+import os
 import re
 from pathlib import Path
 
@@ -94,6 +95,29 @@ def test_online_descent_continues_from_its_stored_weights(spark, medium_dir, tmp
     assert wanted[-1][2] > 0.85
 
 
+def test_a_backlog_of_files_is_learned_in_order_and_in_few_runs(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(flowers, "DELIVERIES_PER_RUN", 4, raising=False)
+    table, inbox = pq.read_table(f"{medium_dir}/flowers.parquet"), tmp_path / "flowers.parquet"
+    inbox.mkdir()
+    weights, wanted = np.zeros(5), []
+    for part, n_rows in enumerate([503, 0, 211, 640, 97, 0]):
+        path = inbox / f"part {9 - part}%.parquet"
+        pq.write_table(table.slice(650 * part, n_rows), path)
+        os.utime(path, (1e9 + part, 1e9 + part))
+        x, y, right, error = [], [], [np.nan, np.nan], 0.0
+        if n_rows:
+            x, y = two_kinds(pd.read_parquet(path))
+            error, *after = plain.descent(x, y, 0.2, 20, 10, weights)[-1]
+            right = [((plain.scores(x, w) > 0.5) == y).mean() for w in (weights, after)]
+            weights = after
+        wanted.append((part, len(y), *right, error, *weights))
+    history = flowers.stream_online_descent(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_allclose(np.array(history.sort("delivery").collect(), float), wanted, rtol=1e-9)
+    assert len(list((tmp_path / "output" / "progress" / "commits").glob("[0-9]*"))) == 2
+
+
 def test_online_descent_learns_the_same_on_any_cluster(spark, small_dir, tmp_path, monkeypatch):
     for part in range(2):
         deliver(small_dir, tmp_path, part, parts=2)
