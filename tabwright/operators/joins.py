Shuffle the scores once in align_labels_on_key

Symptom: align_labels_on_key wrote and read 119 MB of shuffle for 44 MB of input, 2.7 times its size.
Evidence: All 2.4 million scores were shuffled twice: 55 MB by every column to drop repeated rows, then 57 MB by case_id for the join.
Fix: align_on_key(distinct=True) drops copies in the join's own shuffle and sort. To keep that sort small, copies under hot keys are still merged first, which costs one more scan when there are such keys, and a salt that is always 0 is left out. late_label_evaluation uses the same join.
Effect: at 1 GB of input CPU 450 -> 396 s, shuffle 1.33 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.57 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 1401 -> 1087 s, shuffle 8.09 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 3.44 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 277 MB; with hot keys, at 1 GB of input CPU 477 -> 414 s, shuffle 1.32 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.56 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 277 -> 243 MB.

@@ -1,15 +1,16 @@
 """Joins by key that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import column, columns, quoted
+from tabwright.functions.missing import is_floating
 from tabwright.session import shuffle_width, side_by_side
 from tabwright.sources.tables import local_table
 
@@ -42,15 +43,25 @@ def piece_grid(n_left: int, n_right: int, n_tasks: int) -> tuple[int, int]:
 
 
 def align_on_key(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: Mapping | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: Mapping | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Give each of ``rows`` the columns of its ``lookup`` row; ``how`` is ``left`` or ``inner``.
 
     Pass ``hot`` from :func:`hot_keys` on a cheaper table with the same keys to spare a pass.
+    With ``distinct``, equal ``rows`` count once. Unlike aligning ``rows.distinct()``, this shuffles
+    only the rows of hot keys twice, and takes a second scan of ``rows`` if there are any.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    return _salted_join(rows, lookup, key, how, hot_keys(rows, key) if hot is None else hot, {})
+    hot = hot_keys(rows, key) if hot is None else hot
+    if distinct and hot:
+        rows = _without_hot_copies(rows, key, hot)
+    return _salted_join(rows, lookup, key, how, hot, {}, distinct_left=distinct)
 
 
 def pair_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -81,11 +92,21 @@ def pair_within(
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Mapping, hot_right: Mapping
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    hot_left: Mapping,
+    hot_right: Mapping,
+    distinct_left: bool = False,
 ) -> DataFrame:
     """Deal each side's hot rows into pieces, and repeat their partners once per piece."""
+
+    def join(rows: DataFrame, partners: DataFrame, on: list[str]) -> DataFrame:
+        return (_distinct_for_join(rows, on) if distinct_left else rows).join(partners, on, how)
+
     if not hot_left and not hot_right:
-        return left.join(right, key, how)
+        return join(left, right, [key])
     schema = (
         StructType()
         .add(key, left.schema[key].dataType)
@@ -95,15 +116,41 @@ def _salted_join(
     n_tasks, hot = shuffle_width(left.sparkSession), {*hot_left, *hot_right}
     plan = [(k, *piece_grid(hot_left.get(k, 1), hot_right.get(k, 1), n_tasks)) for k in hot]
     pieces = F.broadcast(local_table(left.sparkSession, plan, schema))
+    # A side without hot keys is all one piece, so its salt would only widen the rows to be sorted.
+    salts = [f"_{side}_piece" for side, keys in [("left", hot_left), ("right", hot_right)] if keys]
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
         # A hash of the row, unlike a random salt, deals it the same way when a task is rerun.
         piece = F.pmod(F.hash(*columns(df.columns)), F.expr(f"coalesce(_{own}_pieces, 1)"))
         partners = F.expr(f"explode(sequence(0, coalesce(_{other}_pieces, 1) - 1))")
+        values = {f"_{own}_piece": piece, f"_{other}_piece": partners}
         return df.join(pieces, key, "left").select(
-            *columns(df.columns), piece.alias(f"_{own}_piece"), partners.alias(f"_{other}_piece")
+            *columns(df.columns), *(values[salt].alias(salt) for salt in salts)
         )
 
-    salts = ["_left_piece", "_right_piece"]
-    joined = salted(left, "left", "right").join(salted(right, "right", "left"), [key, *salts], how)
+    joined = join(salted(left, "left", "right"), salted(right, "right", "left"), [key, *salts])
     return joined.drop(*salts)
+
+
+def _without_hot_copies(df: DataFrame, key: str, hot: Mapping) -> DataFrame:
+    """Merge the equal rows of hot keys before any shuffle, since no salt can deal them apart."""
+    schema = StructType().add(key, df.schema[key].dataType)
+    keys = F.broadcast(local_table(df.sparkSession, [(k,) for k in hot], schema))
+    return df.join(keys, key, "anti").unionByName(df.join(keys, key, "semi").distinct())
+
+
+def _distinct_for_join(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct rows, found by the shuffle and sort that a join on these columns needs anyway.
+
+    An aggregate would shuffle the rows once more, or hold them in a hash table beside the sort.
+    """
+    rest = [name for name in df.columns if name not in on]
+    copies = Window.partitionBy(*columns([*on, *rest])).orderBy(*columns(on))
+    numbered = df.repartition(*columns(on)).withColumn("_copy", F.row_number().over(copies))
+    # -0.0 equals 0.0. Adding zero makes both 0.0, so it does not matter which of them came first.
+    unsigned_zeros = {
+        name: column(name) + F.lit(0).cast(df.schema[name].dataType)
+        for name in rest
+        if is_floating(df, name)
+    }
+    return numbered.where("_copy = 1").drop("_copy").withColumns(unsigned_zeros)

@@ -202,4 +202,4 @@ def _with_latest_report(scores: DataFrame, reports: DataFrame) -> DataFrame:
     """Each distinct score, with ``label_id`` and ``reported_label`` from its case's last report."""
     latest = latest_per_key(reports, ["case_id"], REPORT_ORDER)
     lookup = latest.selectExpr("case_id", "label_id", "label AS reported_label")
-    return align_on_key(scores.distinct(), lookup, "case_id", hot=hot_keys(scores, "case_id"))
+    return align_on_key(scores, lookup, "case_id", hot=hot_keys(scores, "case_id"), distinct=True)

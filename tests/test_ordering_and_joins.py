@@ -12,6 +12,7 @@ from tabwright.operators import joins
 from tabwright.operators.joins import align_on_key, hot_keys, pair_on_key, pair_within, piece_grid
 from tabwright.operators.ordered import OrderedRows, range_edges
 from tabwright.operators.splits import kfold_assign
+from tabwright.session import fallback_settings
 from tests.comparing import rows_of
 
 
@@ -95,6 +96,43 @@ def test_aligning_equals_a_plain_join(spark, skewed, how):
     assert rows_of(aligned) == rows_of(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("hot", [{}, {7: 3}])
+def test_aligning_distinct_rows_equals_a_plain_join_of_them(spark, how, hot):
+    scores = [-0.0, 0.0, 0.5, float("inf"), float("nan"), None]
+    one_id = [(1, key, name, x) for key in (7, 8, 9, None) for name in ("", None) for x in scores]
+    odd = [*one_id, (2, 7, "a", -0.0), (2, 8, "a", -0.0), (None, None, None, None)]
+    rows = spark.createDataFrame(2 * odd, "id long, key long, name string, `score.raw` double")
+    lookup = spark.createDataFrame([(7, 1), (8, None), (10, 0), (None, 1)], "key long, label int")
+    for left, right in [(rows, lookup), (rows.limit(0), lookup), (rows, lookup.limit(0))]:
+        found = align_on_key(left, right, "key", how, hot, distinct=True)
+        wanted = left.distinct().join(right, "key", how)
+        assert found.dtypes == wanted.dtypes
+        # As text, NaN equals itself and the two zeros differ.
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))
+
+
+def test_distinct_rows_of_a_hot_key_are_spread_over_the_tasks(spark, skewed):
+    lookup = spark.range(5, 400).selectExpr("id AS key", "id * 2 AS value")
+    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        aligned = align_on_key(skewed.union(skewed), lookup, "key", distinct=True)
+        placed = aligned.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(placed.id) == list(range(30_000))
+    assert placed.query("key == 7").task.value_counts(normalize=True).max() < 0.6
+
+
+def test_copies_of_a_hot_row_never_reach_the_sort(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_distinct_for_join", lambda df, on: df)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    assert align_on_key(rows, spark.range(5).toDF("key"), "key", distinct=True).count() == 20_001
+
+
+def test_pairing_equals_a_plain_join_with_a_hot_key_on_either_side(spark, skewed):
+    even = spark.range(60).selectExpr("id % 20 AS key", "id AS other")
+    for left, right in [(skewed, even), (even, skewed)]:
+        assert rows_of(pair_on_key(left, right, "key")) == rows_of(left.join(right, "key"))
+
+
 def test_pairing_equals_a_plain_join_with_hot_keys_on_both_sides(spark, skewed):
     right = spark.range(9000).selectExpr("if(id % 3 = 0, 2, id % 2000) AS key", "id AS other")
     digest = [F.count("*"), F.bit_xor(F.xxhash64("key", "id", "other"))]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.catalog import jobs
 from tabwright.operators.curves import ScoreRanking
 from tabwright.plans import census, digits, flowers, score_log, survey
+from tabwright.session import fallback_settings
 from tabwright.sources.tables import spread
 
 SCORE_JOBS = {name: job for name, job in jobs().items() if job.__module__ == score_log.__name__}
@@ -55,6 +56,14 @@ def test_a_curve_reads_only_the_rows_and_columns_that_it_needs(spark, small_dir,
     assert re.search(r"PushedFilters: .*IsNotNull\(label\)", plan)
 
 
+def test_aligning_labels_shuffles_and_sorts_the_scores_once(spark, small_dir, plan_of):
+    with fallback_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(score_log.align_labels_on_key(spark, small_dir))
+    steps = re.findall(r"\) (Exchange|Sort|HashAggregate)\nInput .*score_id", plan)
+    assert steps == ["Exchange", "Sort"]
+    assert "Broadcast" not in plan
+
+
 def test_curves_of_stored_points_are_not_sorted_again(spark, plan_of):
     scores = spark.range(1000).selectExpr("sin(id) AS score", "int(id % 2) AS label")
     ranking = ScoreRanking.of(scores).sorted_once()
